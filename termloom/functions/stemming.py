@@ -13,7 +13,7 @@ _RULES = (
     # adverbs and participles
     (r"(?<=...)(?:ily|ied)$", "y"),
     (r"(?<=....)ly$", ""),
-    (r"(?<=...)(?:ing|ed)$", ""),
+    (r"(?<=...)(?:edd)?(?:ing|ed)$", ""),
     # endings that make nouns, verbs and adjectives of one another
     (r"(?<=....)(?:ability|ibility|able|ible|ity|ness|ment|ism|ist|ful|ous)$", ""),
     (r"(?<=....)(?:ization|isation|ize|iz)$", ""),

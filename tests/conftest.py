@@ -41,6 +41,12 @@ def empty_dir(tmp_path_factory):
     return tables.write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(tables.AWKWARD, []))
 
 
+@pytest.fixture(scope="session", params=["awkward", "sample", "empty"])
+def data_dir(request):
+    """Each of the data folders in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @contextmanager
 def _setting(spark, name, value):
     spark.conf.set(name, value)
