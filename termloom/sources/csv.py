@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DIALECT = {"quote": '"', "escape": '"'}
+# The last option defaults to NUL, which would then vanish from text next to a quote.
+DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _TOPIC_TABLE_SCHEMA = "index int, topic int, termIndices string, termWeights string"
 
