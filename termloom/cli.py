@@ -28,6 +28,7 @@ JOBS = {
     "profile": corpus_profile.run,
     "catalog": catalog.run,
     "topics": topic_modelling.run,
+    "topics-strict": topic_modelling.run_strict,
     "resumable-topics": resumable_topics.run,
     "classify": classification.run,
     "classify-binary": partial(classification.run, binary=True),
@@ -75,7 +76,8 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--master", help="a Spark master URL, if the environment names none")
 
     query = commands.add_parser("query", parents=[common], help="run a named query")
-    query.add_argument("name", nargs="?", default=DEFAULT_QUERY, choices=all_queries(), metavar="name")
+    names = all_queries()
+    query.add_argument("name", nargs="?", default=DEFAULT_QUERY, choices=names, metavar="name")
     query.add_argument("--output", help="a new folder for the result; without it, rows are shown")
     query.set_defaults(run=_run_query)
 

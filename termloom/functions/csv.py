@@ -1,16 +1,20 @@
-"""Expressions that judge the text of a CSV file and cut it into records for `from_csv`."""
+"""Expressions that check the text of a CSV file and cut it into records for `from_csv`."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every repetition is possessive, so matching is linear and needs no stack, however long the file.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_UNQUOTED = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
+# No repetition gives back what it took, so matching is linear and needs no stack, however long
+# the file. A field with doubled quotes reads as several quoted stretches in a row.
+_QUOTED = r'(?:"(?>[^"]*)")++'
+_UNQUOTED = r'(?!")(?:[^,\r\n]+|\r(?!\n))*+'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
+_INTEGER = "[+-]?[0-9]++"
+_SPELLINGS = {"int": _INTEGER, "bigint": _INTEGER, "double": "[-+.0-9eE]++"}
+
 
 def has_sound_quoting(text: Column | str) -> Column:
     """Whether every quoted field of a file closes and doubles the quotes it holds."""
@@ -34,12 +38,12 @@ def field_count(record: Column | str) -> Column:
 
 def starts_with_integer(record: Column | str) -> Column:
     """Whether a record's first field, quoted or not, is an optional sign and digits."""
-    return F.regexp_like(record, F.lit(r'\A("?)[+-]?[0-9]++\1(?:,|\z)'))
+    return F.regexp_like(record, F.lit(rf'\A("?){_INTEGER}\1(?:,|\z)'))
 
 
 def as_type(field: Column, kind: str) -> Column:
     """Convert a field; text that is not exactly a value of that type becomes null."""
-    if kind in ("int", "bigint"):
-        # A plain cast would also accept surrounding blanks.
-        field = F.when(field.cast("string").rlike(r"\A[+-]?[0-9]+\z"), field)
+    if kind in _SPELLINGS:
+        # A plain cast would also accept surrounding blanks, and is slow to reject text.
+        field = F.when(field.cast("string").rlike(rf"\A{_SPELLINGS[kind]}\z"), field)
     return field.try_cast(kind)

@@ -17,7 +17,7 @@ from termloom.runtime import files
 from termloom.runtime.partitioning import spread
 from termloom.runtime.workspace import materialize, write_and_read
 from termloom.sources import deliveries
-from termloom.sources.csv import read_csv, write_csv
+from termloom.sources.csv import read_csv, write_report
 
 # Cleaning leaves these as they are. A null in any other column is a fault.
 _MAY_STAY_NULL = ("papers.source_id", "papers.year", "papers.title")
@@ -46,10 +46,10 @@ def _section(
 
 
 def _null_section(section: str, **tables: DataFrame) -> DataFrame:
-    sections = [
-        _section(profiling.null_counts(table), section, F.concat(F.lit(f"{kind}."), "column_name"), "n_null")
-        for kind, table in tables.items()
-    ]
+    sections = []
+    for kind, table in tables.items():
+        name = F.concat(F.lit(f"{kind}."), "column_name")
+        sections.append(_section(profiling.null_counts(table), section, name, "n_null"))
     return reduce(DataFrame.union, sections)
 
 
@@ -59,11 +59,6 @@ def _check_cleaned(nulls: DataFrame) -> None:
         raise ValueError(f"{fault.name} still holds {fault.n} nulls after cleaning")
 
 
-def _write_chart(table: DataFrame, path: str, order: str) -> DataFrame:
-    write_csv(table.repartition(1).sortWithinPartitions(order), path, header=True)
-    return read_csv(table.sparkSession, path, table.schema.toDDL(), header=True)
-
-
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write a new output folder and return all its figures as `(section, name, detail, n)`."""
     files.require_absent(spark, output_dir)
@@ -84,6 +79,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
         ("papers_per_year", profiling.papers_per_year(papers), "year", None),
     ]
     for section, table, name, detail in charts:
-        written = _write_chart(table, f"{output_dir}/{section}", order=table.columns[0])
+        write_report(table, f"{output_dir}/{section}", order=table.columns[:1])
+        written = read_csv(spark, f"{output_dir}/{section}", table.schema.toDDL(), header=True)
         report = report.union(_section(written, section, F.col(name), "num_papers", detail))
     return report

@@ -7,6 +7,7 @@ whole model, ready to be applied to other papers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +15,15 @@ from pyspark.sql import functions as F
 
 from termloom.operators.cleaning import papers_with_body
 from termloom.operators.features import term_bags
-from termloom.operators.text import Lexicon, term_rows
+from termloom.operators.text import Lexicon, english_stop_words, term_rows
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
 from termloom.operators.topics.reports import top_words, topic_terms
 from termloom.runtime import files
 from termloom.runtime.partitioning import spread
-from termloom.runtime.workspace import materialize, stage_as_parquet
+from termloom.runtime.workspace import materialize, stage_as_parquet, write_and_read
 from termloom.sources import csv, deliveries
 from termloom.sources.datasets import paper_documents, read_lexicon
-from termloom.sources.tables import read_table, table_path
-
-_RECORD_KEYS = ["file_id", "record_no"]
-_ASSIGNMENT_SCHEMA = "year int, title string, topic int"
+from termloom.sources.tables import table_path
 
 
 @dataclass(frozen=True)
@@ -37,6 +35,29 @@ class TopicRun:
     top_words: DataFrame
 
 
+def _model_papers(
+    records: DataFrame,
+    keys: Sequence[str],
+    output_dir: str,
+    lexicon: Lexicon,
+    settings: TopicSettings,
+) -> TopicRun:
+    spark = records.sparkSession
+    papers = stage_as_parquet(papers_with_body(records).select(*keys, "year", "title", "full_text"))
+    bags = materialize(term_bags(term_rows(paper_documents(papers, keys), keys, lexicon), keys))
+    features = TopicFeatures.fit(bags, keys, settings)
+    model = TopicModel.fit(features, settings)
+
+    assigned = papers.join(model.assign(features), list(keys)).select("year", "title", "topic")
+    csv.write_csv(assigned, f"{output_dir}/assignments")
+    csv.write_topic_table(model.describe(), f"{output_dir}/topic_table")
+    saved = write_and_read(model.to_table(), table_path(output_dir, "topic_model"))
+    words = top_words(topic_terms(saved))
+    csv.write_report(words, f"{output_dir}/top_words", order=["topic", "rank"])
+    assignments = csv.read_csv(spark, f"{output_dir}/assignments", assigned.schema.toDDL())
+    return TopicRun(model, assignments, words)
+
+
 def run(
     spark: SparkSession,
     input_dir: str,
@@ -46,21 +67,27 @@ def run(
 ) -> TopicRun:
     """Fit topics and write a new output folder. The lexicon defaults to the input folder's."""
     files.require_absent(spark, output_dir)
-    lexicon = lexicon or read_lexicon(spark, input_dir)
     delivered = deliveries.of_kind(deliveries.read_deliveries(spark, input_dir), "papers")
     deliveries.quarantine_broken(delivered, f"{output_dir}/rejected")
-    records = papers_with_body(deliveries.scan_typed(spread(delivered)))
-    papers = stage_as_parquet(records.select(*_RECORD_KEYS, "year", "title", "full_text"))
+    records = deliveries.scan_typed(spread(delivered))
+    lexicon = lexicon or read_lexicon(spark, input_dir)
+    return _model_papers(records, ["file_id", "record_no"], output_dir, lexicon, settings)
 
-    terms = term_rows(paper_documents(papers, _RECORD_KEYS), _RECORD_KEYS, lexicon)
-    features = TopicFeatures.fit(materialize(term_bags(terms, _RECORD_KEYS)), _RECORD_KEYS, settings)
-    model = TopicModel.fit(features, settings)
 
-    assigned = papers.join(model.assign(features), _RECORD_KEYS).select("year", "title", "topic")
-    csv.write_csv(assigned, f"{output_dir}/assignments")
-    csv.write_topic_table(model.describe(), f"{output_dir}/topic_table")
-    model.to_table().write.parquet(table_path(output_dir, "topic_model"))
-    words = top_words(topic_terms(read_table(spark, output_dir, "topic_model")))
-    ordered = words.repartition(1).sortWithinPartitions("topic", "rank")
-    csv.write_csv(ordered, f"{output_dir}/top_words", header=True)
-    return TopicRun(model, csv.read_csv(spark, f"{output_dir}/assignments", _ASSIGNMENT_SCHEMA), words)
+def run_strict(
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str,
+    lexicon: Lexicon | None = None,
+    settings: TopicSettings = TopicSettings(),
+) -> TopicRun:
+    """`run` for paper files too large to check whole: they are streamed, and a stray quote fails.
+
+    The lexicon defaults to Spark's English stop list, without lemmas.
+    """
+    files.require_absent(spark, output_dir)
+    records = csv.scan_csv(spark, csv_path, deliveries.PAPER_SCHEMA)
+    # The numbers are stored before anything uses them, so a retried task cannot change them.
+    numbered = records.withColumn("record_no", F.monotonically_increasing_id())
+    lexicon = lexicon or Lexicon.of(None, english_stop_words(spark))
+    return _model_papers(numbered, ["record_no"], output_dir, lexicon, settings)

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from termloom.functions.arrays import best_position
+from termloom.runtime.sizing import collect_bounded
 
 MAX_CLASSES = 10_000
 
 
 @dataclass(frozen=True)
 class Classes:
-    """Distinct labels of any orderable type, ascending, so that the first of a tie is the lowest."""
+    """Distinct labels of any orderable type, ascending, so that a tie goes to the lowest."""
 
     labels: tuple
     label_type: DataType
@@ -38,3 +39,10 @@ class Classes:
         """The label with the highest of `scores`, and that score."""
         index = best_position(scores) - 1
         return F.get(self.as_array(), index), F.get(scores, index)
+
+
+def read_classes(sizes: DataFrame) -> tuple[Classes, tuple[int, ...]]:
+    """The classes and their sizes, from rows of a label and its number of documents."""
+    rows = sorted(collect_bounded(sizes, MAX_CLASSES, "classes"))
+    classes = Classes(tuple(label for label, _ in rows), sizes.schema[0].dataType)
+    return classes, tuple(n for _, n in rows)

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import array_sum, sum_by_position
-from termloom.operators.bayes.classes import MAX_CLASSES, Classes
-from termloom.operators.bayes.model import NaiveBayesModel, term_occurrences
+from termloom.operators.bayes.classes import Classes, read_classes
+from termloom.operators.bayes.model import NaiveBayesModel, explode_terms
 from termloom.operators.lookup import Lookup
 from termloom.operators.ranking import tie_rounded, top_rows_per_group
-from termloom.runtime.sizing import collect_bounded
 from termloom.runtime.workspace import materialize
 
 
@@ -23,55 +22,49 @@ def _from_training_slices(value: Column, within: Sequence[str], earlier_only: bo
     return F.sum(value).over(frame) - value
 
 
-def predict_held_out(
-    documents: DataFrame, key: str, slicing: Column, earlier_only: bool
-) -> DataFrame:
-    """Classify each slice of the labelled documents with a model of the other or earlier slices.
+def _training_totals(column: str, width: int, within: Sequence[str], earlier_only: bool) -> Column:
+    """`_from_training_slices` for an array of one count per class."""
+    sums = [_from_training_slices(F.col(column)[i], within, earlier_only) for i in range(width)]
+    return F.array(*sums).cast("array<bigint>")
 
-    Returns `(key, slice, label, n_train, predicted)`, without the slices that have nothing to
-    train on. Counts add up, so the corpus is counted once and each slice's model, its classes and
-    vocabulary included, follows from window sums that hold one row per slice.
-    """
-    labelled = documents.where(F.col("label").isNotNull()).withColumn("slice", slicing)
-    labels = collect_bounded(labelled.select("label").distinct(), MAX_CLASSES, "classes")
-    classes = Classes(tuple(sorted(row.label for row in labels)), labelled.schema["label"].dataType)
-    indexed = labelled.select("slice", classes.index_of("label"), "tokens")
 
-    def trained(column: str, *within: str) -> Column:
-        parts = [F.col(column)[index] for index in range(len(classes))]
-        sums = [_from_training_slices(part, within, earlier_only) for part in parts]
-        return F.array(*sums).cast("array<bigint>")
-
-    by_term = Window.partitionBy("term").orderBy("slice")
-    terms = materialize(
-        term_occurrences(indexed, "tokens", "slice", "class_index")
+def _slice_terms(indexed: DataFrame, classes: Classes, earlier_only: bool) -> DataFrame:
+    """For each term of each slice: its `own` counts there and the `counts` that train the slice."""
+    first_slice = F.min("slice").over(Window.partitionBy("term").orderBy("slice"))
+    return (
+        explode_terms(indexed, "tokens", "slice", "class_index")
         .groupBy("term", "slice")
         .agg(classes.tally().alias("own"))
-        .select("*", trained("own", "term").alias("counts"), F.row_number().over(by_term).alias("nth"))
+        .withColumn("counts", _training_totals("own", len(classes), ["term"], earlier_only))
+        .withColumn("is_first", F.col("slice") == first_slice)
+        .withColumn("is_known", F.array_max("counts") > 0)
     )
-    is_known = F.array_max("counts") > 0
 
+
+def _slice_models(
+    indexed: DataFrame, terms: DataFrame, classes: Classes, earlier_only: bool
+) -> DataFrame:
+    """`(slice, n_documents, n_tokens, vocabulary_size)` of the model that each slice is given."""
+    width = len(classes)
     sizes = indexed.groupBy("slice").agg(classes.tally().alias("n_documents"))
-    totals = terms.groupBy("slice").agg(
-        sum_by_position("own", len(classes)).alias("n_tokens"),
-        F.count_if(F.col("nth") == 1).alias("n_first_seen"),
-        F.count_if(~is_known).alias("n_unknown"),
-    )
-    zeros = F.array_repeat(F.lit(0).cast("bigint"), len(classes))
-    first_seen = F.col("n_first_seen")
-    seen_with_own = _from_training_slices(first_seen, [], earlier_only) + first_seen
-    models = (
-        sizes.join(totals, "slice", "left")
-        .fillna(0, ["n_first_seen", "n_unknown"])
-        .withColumn("n_tokens", F.coalesce("n_tokens", zeros))
-        .select(
-            "slice",
-            trained("n_documents").alias("n_documents"),
-            trained("n_tokens").alias("n_tokens"),
-            (seen_with_own - F.col("n_unknown")).alias("vocabulary_size"),
+    own = (
+        terms.unionByName(sizes, allowMissingColumns=True)
+        .groupBy("slice")
+        .agg(
+            sum_by_position("n_documents", width).alias("n_documents"),
+            sum_by_position("own", width).alias("n_tokens"),
+            F.count_if("is_first").alias("n_first"),
+            F.count_if(~F.col("is_known")).alias("n_unknown"),
         )
     )
-    return _apply_slice_models(labelled, key, classes, terms.where(is_known), materialize(models))
+    # The terms of the training slices and this one, less those that only this one has.
+    with_own = _from_training_slices(F.col("n_first"), [], earlier_only) + F.col("n_first")
+    return own.select(
+        "slice",
+        _training_totals("n_documents", width, [], earlier_only).alias("n_documents"),
+        _training_totals("n_tokens", width, [], earlier_only).alias("n_tokens"),
+        (with_own - F.col("n_unknown")).alias("vocabulary_size"),
+    )
 
 
 def _apply_slice_models(
@@ -104,6 +97,23 @@ def _apply_slice_models(
     return scored.select(key, "slice", "label", "n_train", predicted.alias("predicted"))
 
 
+def predict_held_out(
+    documents: DataFrame, key: str, slicing: Column, earlier_only: bool
+) -> DataFrame:
+    """Classify each slice of the labelled documents with a model of the other or earlier slices.
+
+    Returns `(key, slice, label, n_train, predicted)`, without the slices that have nothing to
+    train on. Counts add up, so the corpus is counted once and each slice's model, its classes and
+    vocabulary included, follows from window sums that hold one row per slice.
+    """
+    labelled = documents.where(F.col("label").isNotNull()).withColumn("slice", slicing)
+    classes, _ = read_classes(labelled.groupBy("label").count())
+    indexed = labelled.select("slice", classes.index_of("label"), "tokens")
+    terms = materialize(_slice_terms(indexed, classes, earlier_only))
+    models = materialize(_slice_models(indexed, terms, classes, earlier_only))
+    return _apply_slice_models(labelled, key, classes, terms.where("is_known"), models)
+
+
 def cross_validate(documents: DataFrame, key: str, n_folds: int = 5) -> DataFrame:
     """`(fold, label, predicted, n)`: a confusion table per fold of the integer `key`."""
     folds = F.pmod(key, F.lit(n_folds)).cast("int")

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from termloom.functions.arrays import array_sum, sum_by_position
 from termloom.functions.text import distinct_tokens
-from termloom.operators.bayes.classes import MAX_CLASSES, Classes
+from termloom.operators.bayes.classes import MAX_CLASSES, Classes, read_classes
 from termloom.operators.lookup import Lookup
+from termloom.operators.ranking import contenders
 from termloom.operators.text import explode_tokens, in_text_order
-from termloom.runtime.sizing import broadcast_limit, collect_bounded, total_bytes
+from termloom.runtime.sizing import collect_bounded
 from termloom.runtime.workspace import materialize
 
 
@@ -26,13 +27,7 @@ def _doubles(values: Sequence[float]) -> Column:
     return F.lit([float(value) for value in values]).cast("array<double>")
 
 
-def _read_classes(sizes: DataFrame) -> tuple[Classes, tuple[int, ...]]:
-    rows = sorted(collect_bounded(sizes, MAX_CLASSES, "classes"))
-    classes = Classes(tuple(label for label, _ in rows), sizes.schema[0].dataType)
-    return classes, tuple(n for _, n in rows)
-
-
-def term_occurrences(documents: DataFrame, tokens: Column | str, *carried: Column | str) -> DataFrame:
+def explode_terms(documents: DataFrame, tokens: Column | str, *carried: Column | str) -> DataFrame:
     """`(carried, term)` for each non-null token."""
     rows = documents.select(*carried, F.explode_outer(tokens).alias("term"))
     return rows.where(F.col("term").isNotNull())
@@ -58,16 +53,17 @@ class NaiveBayesModel:
         naive Bayes: absent words add nothing.
         """
         labelled = documents.where(F.col(label).isNotNull())
-        classes, n_documents = _read_classes(labelled.groupBy(label).count())
+        classes, n_documents = read_classes(labelled.groupBy(label).count())
         tokens = distinct_tokens("tokens") if binary else "tokens"
         indexed = labelled.select(classes.index_of(label), "tokens")
-        by_term = term_occurrences(indexed, tokens, "class_index").groupBy("term")
-        return cls.of(classes, n_documents, materialize(by_term.agg(classes.tally().alias("counts"))))
+        by_term = explode_terms(indexed, tokens, "class_index").groupBy("term")
+        counts = by_term.agg(classes.tally().alias("counts"))
+        return cls.of(classes, n_documents, materialize(counts))
 
     @classmethod
     def from_tables(cls, class_sizes: DataFrame, term_counts: DataFrame) -> NaiveBayesModel:
         """Rebuild a model from `(label, n_docs)` and `(term, label, n)` rows."""
-        classes, n_documents = _read_classes(class_sizes.select("label", "n_docs"))
+        classes, n_documents = read_classes(class_sizes.select("label", "n_docs"))
         indexed = term_counts.select("term", "n", classes.index_of("label"))
         counts = indexed.groupBy("term").agg(classes.tally("n").alias("counts"))
         return cls.of(classes, n_documents, materialize(counts))
@@ -77,9 +73,8 @@ class NaiveBayesModel:
         cls, classes: Classes, n_documents: Sequence[float], counts: DataFrame
     ) -> NaiveBayesModel:
         """Complete stored `(term, counts)` rows, whose counts may be fractions, into a model."""
-        totals = [F.count("*"), sum_by_position("counts", len(classes)), total_bytes(counts)]
-        vocabulary_size, n_tokens, n_bytes = counts.agg(*totals).first()
-        table = Lookup(counts, ("term",), n_bytes < broadcast_limit(counts.sparkSession))
+        totals = F.count("*"), sum_by_position("counts", len(classes))
+        table, (vocabulary_size, n_tokens) = Lookup.measured(counts, ["term"], *totals)
         return cls(classes, tuple(n_documents), tuple(n_tokens), vocabulary_size, table)
 
     @classmethod
@@ -158,15 +153,17 @@ class NaiveBayesModel:
             return self
         weights = self._log_likelihoods()
         impact = array_sum("counts") * (F.array_max(weights) - F.array_min(weights))
-        ranked = self.counts.table.withColumn("impact", impact).orderBy(F.desc("impact"), "term")
-        kept = materialize(ranked.limit(max_terms).drop("impact"))
+        rated = self.counts.table.withColumn("impact", impact)
+        strong = contenders(rated, F.floor("impact"), max_terms).orderBy(F.desc("impact"), "term")
+        kept = materialize(strong.limit(max_terms).drop("impact"))
         return replace(self, counts=Lookup.of(kept, "term"))
 
     def known_tokens(self, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`(keys, known, n_unknown)`: the tokens that count towards a score, and the rest."""
         marked = replace(self.counts, table=self.vocabulary().withColumn("seen", F.lit(True)))
+        tokens = explode_tokens(documents, keys, "tokens").withColumnRenamed("token", "term")
         return (
-            marked.join(explode_tokens(documents, keys, "tokens").withColumnRenamed("token", "term"))
+            marked.join(tokens)
             .groupBy(*keys)
             .agg(
                 in_text_order(F.when(F.col("seen"), F.col("term"))).alias("known"),

@@ -1,4 +1,4 @@
-"""Refining a classifier on unlabelled documents by expectation-maximisation (Nigam et al., 2000)."""
+"""Learning from unlabelled documents by expectation-maximisation (Nigam et al., 2000)."""
 
 from __future__ import annotations
 

@@ -9,16 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.lookup import Lookup
-from termloom.operators.ranking import top_rows
-from termloom.runtime.sizing import broadcast_limit, total_bytes
+from termloom.operators.ranking import contenders, top_rows
 from termloom.runtime.workspace import materialize
 
 VOCABULARY_SIZE = 50_000
 
 
 def term_frequencies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`(keys, term, tf)` from one `(keys, term)` row per occurrence."""
-    return rows.groupBy(*keys, "term").agg(F.count("*").alias("tf"))
+    """`(keys, term, tf)` from one `(keys, term)` row per occurrence; a null term has tf = 0.
+
+    Filter on `tf`: a filter on `term` is pushed down, where it spells each term a second time.
+    """
+    return rows.groupBy(*keys, "term").agg(F.count("term").alias("tf"))
 
 
 def term_bags(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,7 +35,7 @@ def _statistics(frequencies: DataFrame) -> DataFrame:
 
 def row_statistics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`(term, n, df)`, a term's occurrences and the documents that hold it, from term rows."""
-    return _statistics(term_frequencies(rows.where(F.col("term").isNotNull()), keys))
+    return _statistics(term_frequencies(rows, keys).where(F.col("tf") > 0))
 
 
 def bag_statistics(bags: DataFrame) -> DataFrame:
@@ -63,7 +65,8 @@ def fit_vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
 
     Ties go to the lower term, so the result is the same however the corpus is partitioned.
     """
-    ranked = top_rows(counts.where(F.col("term").isNotNull()), [F.desc("n"), "term"], size)
+    common = contenders(counts.where(F.col("n") > 0), F.col("n"), size)
+    ranked = top_rows(common, [F.desc("n"), "term"], size)
     return ranked.select((F.col("rank") - 1).alias("term_index"), *counts.columns)
 
 
@@ -87,8 +90,8 @@ class Vocabulary:
 
     @classmethod
     def of(cls, table: DataFrame) -> Vocabulary:
-        size, n_bytes = table.agg(F.count("*"), total_bytes(table)).first()
-        return cls(Lookup(table, ("term",), n_bytes < broadcast_limit(table.sparkSession)), size)
+        terms, (size,) = Lookup.measured(table, ["term"], F.count("*"))
+        return cls(terms, size)
 
     @classmethod
     def fit(cls, bags: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabulary:

@@ -50,7 +50,7 @@ def run_paths(model: Parameters, batch: pa.RecordBatch) -> list[pa.Array | np.nd
     """The `PATH` columns: the best path through each run and its score at the run's end."""
     lengths, opening = arrow.lengths(batch["symbol"]), _opening(model, batch)
     first, last = _pinned(batch, "first"), _pinned(batch, "last")
-    # A stitched block starts from 0, so ties are judged as finely late in a sequence as early.
+    # A stitched block starts from 0, so ties are told as finely late in a sequence as early.
     stitched, earlier = np.flatnonzero(first >= 0), np.zeros(len(batch))
     earlier[stitched] = opening[stitched, first[stitched]]
     opening[stitched] = trellis.log(np.eye(len(model.states))[first[stitched]])
@@ -58,7 +58,7 @@ def run_paths(model: Parameters, batch: pa.RecordBatch) -> list[pa.Array | np.nd
     closing = scores[trellis.last_rows(lengths)]
     last = np.where(last >= 0, last, trellis.first_best(closing))
     log_prob = earlier + closing[np.arange(len(batch)), last]
-    path = trellis.backtrace(scores, model.transitions, lengths, last[:, None])[:, 0]
+    path = trellis.backtrace(scores, model.transitions, lengths, last)
     return [arrow.to_lists(model.states[path], lengths, np.isinf(log_prob)), log_prob]
 
 
@@ -188,7 +188,7 @@ def likelihoods(model: HiddenMarkovModel, sequences: Sequences) -> DataFrame:
 
 
 def dead_ends(model: HiddenMarkovModel, sequences: Sequences) -> DataFrame:
-    """`(seq_id, t, symbol, cause)`: the step at which an impossible sequence loses its last path."""
+    """`(seq_id, t, symbol, cause)`: where each impossible sequence loses its last path."""
     runs = with_boundaries(model, sequences).select(*BLOCK_KEYS, "t", "symbol", "entry")
     added = "n_alive int, emitted boolean"
     blocks = model.map_runs(runs, BLOCK_KEYS, ["t", "symbol"], added, _run_dead_ends)
@@ -221,7 +221,8 @@ def confusion(model: HiddenMarkovModel, observations: DataFrame) -> DataFrame:
 
 def emission_lattice(states: DataFrame, emissions: DataFrame, sequences: Sequences) -> DataFrame:
     """`(seq_id, t, step, state, prob)` for each step and state; `step` counts without gaps."""
-    probs = emitters_by_symbol(emissions).select("symbol", F.map_from_entries("emitters").alias("probs"))
+    by_state = F.map_from_entries("emitters").alias("probs")
+    probs = emitters_by_symbol(emissions).select("symbol", by_state)
     steps = sequences.with_offsets().select(
         "seq_id", "offset", F.posexplode(F.arrays_zip("t", "symbol")).alias("pos", "observed")
     )

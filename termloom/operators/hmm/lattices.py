@@ -73,9 +73,9 @@ def _decode_same_size(batch: pa.RecordBatch, n_states: int) -> list[pa.Array]:
 
     scores = trellis.forward(start, transitions, by_state[cell], lengths)
     closing = scores[trellis.last_rows(lengths)]
-    last = trellis.first_best(closing)[:, None]
-    log_prob = np.take_along_axis(closing, last, axis=1)[:, 0]
-    path = trellis.backtrace(scores, transitions, lengths, last)[:, 0]
+    last = trellis.first_best(closing)
+    log_prob = closing[np.arange(len(batch)), last]
+    path = trellis.backtrace(scores, transitions, lengths, last)
     pointers = np.maximum(trellis.backpointers(scores, transitions, lengths), 0)
     paths = arrow.to_lists(path, lengths, np.isinf(log_prob))
     return [paths, pa.array(log_prob), as_stored(scores), as_stored(pointers)]

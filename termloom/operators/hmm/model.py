@@ -22,7 +22,8 @@ MAX_STATES = 1024
 
 def read_states(states: DataFrame) -> list[Row]:
     """The `(state, tag, start_prob)` rows in ascending order of state."""
-    return sorted(collect_bounded(states.select("state", "tag", "start_prob"), MAX_STATES, "states"))
+    rows = collect_bounded(states.select("state", "tag", "start_prob"), MAX_STATES, "states")
+    return sorted(rows)
 
 
 def state_array(states: Sequence[int]) -> Column:
@@ -32,7 +33,8 @@ def state_array(states: Sequence[int]) -> Column:
 def emitters_by_symbol(emissions: DataFrame) -> DataFrame:
     """`(symbol, emitters)`: the `(state, prob)` pairs of each symbol that some state emits."""
     possible = emissions.where((F.col("prob") > 0) & F.col("symbol").isNotNull())
-    return possible.groupBy("symbol").agg(F.collect_list(F.struct("state", "prob")).alias("emitters"))
+    emitters = F.collect_list(F.struct("state", "prob"))
+    return possible.groupBy("symbol").agg(emitters.alias("emitters"))
 
 
 def check_probabilities(states: DataFrame, transitions: DataFrame, emissions: DataFrame) -> None:
@@ -97,7 +99,8 @@ class HiddenMarkovModel:
         matrix = np.zeros((len(ids), len(ids)))
         for move in collect_bounded(moves, len(ids) ** 2, "transitions between these states"):
             matrix[position[move.from_state], position[move.to_state]] = move.prob
-        emitters = Lookup.of(emitters_by_symbol(emissions.where(F.col("state").isin(ids))), "symbol")
+        by_symbol = emitters_by_symbol(emissions.where(F.col("state").isin(ids)))
+        emitters = Lookup.of(by_symbol, "symbol")
         context = states.sparkSession.sparkContext
         parameters = Parameters(
             states=np.array(ids, np.int64),
@@ -108,7 +111,7 @@ class HiddenMarkovModel:
         return cls(parameters, [row.tag for row in rows], emitters)
 
     def with_floor(self, log_floor: float) -> HiddenMarkovModel:
-        """This model with no log probability below `log_floor`, so that every sequence has a path."""
+        """This model with no log probability below `log_floor`: every sequence has a path."""
         floored = replace(
             self.parameters,
             start=np.maximum(self.parameters.start, log_floor),
@@ -145,6 +148,7 @@ class HiddenMarkovModel:
         )
 
     def _join_emitters(self, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-        steps = self.emitters.join(runs.select(*keys, F.posexplode("symbol").alias("pos", "symbol")))
+        symbols = runs.select(*keys, F.posexplode("symbol").alias("pos", "symbol"))
+        steps = self.emitters.join(symbols)
         in_order = F.sort_array(F.collect_list(F.struct("pos", "emitters")))["emitters"]
         return runs.join(steps.groupBy(*keys).agg(in_order.alias("emitters")), list(keys))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.operators.lookup import Lookup
-from termloom.runtime.sizing import broadcast_limit, total_bytes
 from termloom.runtime.workspace import materialize
 
 BLOCK_KEYS = ["seq_id", "block"]
@@ -48,14 +47,14 @@ class Sequences:
         steps = observations.select("seq_id", F.floor(t / block_steps).alias("block"), *columns)
         reach = F.greatest(F.max("block"), F.lit(0)) - F.least(F.min("block"), F.lit(0))
         long = steps.where((t < 0) | (t >= block_steps)).groupBy("seq_id").agg(reach.alias("span"))
-        span, n_bytes = long.agg(F.max("span"), total_bytes(long)).first()
-        ids = Lookup(long.select("seq_id"), ("seq_id",), n_bytes < broadcast_limit(spark))
+        ids, (span,) = Lookup.measured(long, ["seq_id"], F.max("span"))
         long_steps = ids.join(steps, "left_semi") if span else steps.where(F.lit(False))
         return cls(_pack(steps, columns), _pack(long_steps, columns), span or 0, block_steps)
 
     def stored(self) -> Sequences:
         """The same sequences, packed once for repeated decoding."""
-        return replace(self, blocks=materialize(self.blocks), long_blocks=materialize(self.long_blocks))
+        blocks, long_blocks = materialize(self.blocks), materialize(self.long_blocks)
+        return replace(self, blocks=blocks, long_blocks=long_blocks)
 
     def with_offsets(self) -> DataFrame:
         """The blocks with `offset`, the number of steps in earlier blocks of their sequence."""

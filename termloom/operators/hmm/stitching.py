@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termloom.functions.arrays import TIE_TOLERANCE
 from termloom.operators.hmm import trellis
@@ -25,19 +26,25 @@ from termloom.runtime import arrow
 from termloom.runtime.workspace import materialize
 
 _PASSAGE = "best array<double>, total array<double>, preference array<bigint>"
+_BOUNDARY = (
+    "entry array<double>, entry_total array<double>, entry_from array<bigint>, "
+    "previous bigint, first bigint, last bigint"
+)
+NO_STATE = -1
 
-# `entry` and `entry_total` score reaching each state at the block's first step, by the best path
-# and by all paths, and `entry_from` holds the best predecessors. The rest are the best path's
-# states just before the block, at its first step and at its last. States are given by position,
-# or as -1 where there is none.
-BOUNDARY_TYPES = {
-    "entry": "array<double>",
-    "entry_total": "array<double>",
-    "entry_from": "array<bigint>",
-    "previous": "bigint",
-    "first": "bigint",
-    "last": "bigint",
-}
+
+class Boundary(NamedTuple):
+    """What a stretch of steps needs to know of the rest of its sequence. States are positions."""
+
+    # The score of reaching each state at the first step, by the best path and by all paths.
+    entry: np.ndarray
+    entry_total: np.ndarray
+    # Each state's best predecessor there.
+    entry_from: np.ndarray
+    # The sequence's best path just before the stretch, at its first step and at its last.
+    previous: int = NO_STATE
+    first: int = NO_STATE
+    last: int = NO_STATE
 
 
 class Passage(NamedTuple):
@@ -74,8 +81,8 @@ def _block_passages(model: Parameters, batch: pa.RecordBatch) -> list[pa.Array]:
     runs = (model.transitions, emissions[np.arange(len(shift)) + shift], lengths)
     opening = trellis.log(np.eye(n_states))[firsts]
     scores = trellis.forward(opening, *runs)
-    every_state = np.tile(np.arange(n_states), (len(blocks), 1))
-    paths = trellis.backtrace(scores, model.transitions, lengths, every_state)
+    pointers = trellis.backpointers(scores, model.transitions, lengths)
+    paths = trellis.all_backtraces(pointers, lengths)
 
     shape = (len(sizes), n_states, n_states)
     best, total, preference = np.full(shape, -np.inf), np.full(shape, -np.inf), np.zeros(shape, int)
@@ -99,48 +106,57 @@ def _compose(transitions: np.ndarray, group: pa.Table) -> pa.Table:
     move = Passage(transitions, transitions, np.indices(transitions.shape)[0])
     passages = _read_passages(group.sort_by("block"), len(transitions))
     whole = reduce(lambda done, following: done.then(move).then(following), passages)
-    matrices = {name: arrow.matrix_rows(part.reshape(1, -1)) for name, part in whole._asdict().items()}
+    matrices = {name: pa.array([matrix.ravel()]) for name, matrix in whole._asdict().items()}
     return pa.table({"seq_id": group["seq_id"][:1], "block": group["parent"][:1], **matrices})
 
 
+def _sweep_forward(
+    opening: Boundary, passages: list[Passage], transitions: np.ndarray
+) -> tuple[list[Boundary], np.ndarray]:
+    """Each passage's incoming scores, and the best scores at the end of the last one."""
+    boundaries = [opening]
+    for passage in passages:
+        best = (boundaries[-1].entry[:, None] + passage.best).max(axis=0)
+        total = trellis.log_sum(boundaries[-1].entry_total[:, None] + passage.total)
+        onward = best + transitions.T
+        onward_total = trellis.log_sum(total[:, None] + transitions)
+        boundaries.append(Boundary(onward.max(axis=1), onward_total, trellis.first_best(onward)))
+    return boundaries[:-1], best
+
+
+def _sweep_back(boundaries: list[Boundary], passages: list[Passage], last: int) -> list[Boundary]:
+    """Add the states of the best path that ends in `last`."""
+    traced = []
+    for boundary, passage in zip(reversed(boundaries), reversed(passages)):
+        preferred = passage.preference[:, last].argsort()
+        first = preferred[trellis.first_best((boundary.entry + passage.best[:, last])[preferred])]
+        previous = boundary.entry_from[first]
+        traced.append(boundary._replace(previous=previous, first=first, last=last))
+        last = previous
+    return traced[::-1]
+
+
 def _divide(start: np.ndarray, transitions: np.ndarray, group: pa.Table) -> pa.Table:
     """The boundary of each passage in a group, from the group's own or the sequence's start."""
     group = group.sort_by("block")
     passages = _read_passages(group, len(start))
-    outer = {"entry": start, "entry_total": start, "entry_from": [-1] * len(start), "previous": -1}
     if "entry" in group.column_names:
-        outer = group.select(list(BOUNDARY_TYPES)).slice(0, 1).to_pylist()[0]
-
-    entries, totals = [np.array(outer["entry"])], [np.array(outer["entry_total"])]
-    pointers, exits = [np.array(outer["entry_from"])], []
-    for passage in passages:
-        exits.append((entries[-1][:, None] + passage.best).max(axis=0))
-        onward = exits[-1] + transitions.T
-        entries.append(onward.max(axis=1))
-        pointers.append(trellis.first_best(onward))
-        leaving = trellis.log_sum(totals[-1][:, None] + passage.total)
-        totals.append(trellis.log_sum(leaving[:, None] + transitions))
-
-    # ends[i] is the state just before passage i, and so the last state of passage i - 1.
-    ends, firsts = np.full(len(passages) + 1, -1), np.full(len(passages), -1)
-    ends[0] = outer["previous"]
-    ends[-1] = outer.get("last", trellis.first_best(exits[-1]) if exits[-1].max() > -np.inf else -1)
-    for i in reversed(range(len(passages)) if ends[-1] >= 0 else []):
-        through = entries[i] + passages[i].best[:, ends[i + 1]]
-        by_preference = passages[i].preference[:, ends[i + 1]].argsort()
-        firsts[i] = by_preference[trellis.first_best(through[by_preference])]
-        if i > 0:
-            ends[i] = pointers[i][firsts[i]]
-
-    vectors = [arrow.matrix_rows(np.array(rows[:-1])) for rows in (entries, totals, pointers)]
-    columns = [*group.select(BLOCK_KEYS).columns, *vectors, ends[:-1], firsts, ends[1:]]
-    return pa.table(columns, names=[*BLOCK_KEYS, *BOUNDARY_TYPES])
+        opening = Boundary(*[arrow.values(group[name][:1]) for name in Boundary._fields[:3]])
+        boundaries, _ = _sweep_forward(opening, passages, transitions)
+        last = group["last"][0].as_py()
+    else:
+        opening = Boundary(start, start, np.full(len(start), NO_STATE))
+        boundaries, closing = _sweep_forward(opening, passages, transitions)
+        last = trellis.first_best(closing) if np.isfinite(closing).any() else NO_STATE
+    if last != NO_STATE:
+        boundaries = _sweep_back(boundaries, passages, last)
+    columns = [*group.select(BLOCK_KEYS).columns, *map(pa.array, zip(*boundaries))]
+    return pa.table(columns, names=[*BLOCK_KEYS, *Boundary._fields])
 
 
 def _boundaries(model: Parameters, passages: DataFrame, span: int, fan_out: int) -> DataFrame:
     start, transitions = model.start, model.transitions
-    columns = {**dict(passages.select(*BLOCK_KEYS).dtypes), **BOUNDARY_TYPES}
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    schema = f"{passages.select(*BLOCK_KEYS).schema.toDDL()}, {_BOUNDARY}"
     if span < fan_out:
         groups = passages.groupBy("seq_id")
     else:
@@ -155,10 +171,10 @@ def _boundaries(model: Parameters, passages: DataFrame, span: int, fan_out: int)
 
 
 def with_boundaries(model: HiddenMarkovModel, sequences: Sequences) -> DataFrame:
-    """The blocks with the columns of `BOUNDARY_TYPES`, null for a block that is a whole sequence."""
+    """The blocks with the fields of `Boundary`, which are null for a sequence within block 0."""
     if sequences.span == 0:
-        nulls = {name: F.lit(None).cast(kind) for name, kind in BOUNDARY_TYPES.items()}
-        return sequences.blocks.withColumns(nulls)
+        fields = StructType.fromDDL(_BOUNDARY)
+        return sequences.blocks.withColumns({f.name: F.lit(None).cast(f.dataType) for f in fields})
     matrix_cells = len(model.tags) ** 2
     runs = sequences.long_blocks.select(*BLOCK_KEYS, "symbol")
     passages = model.map_runs(runs, BLOCK_KEYS, [], _PASSAGE, _block_passages, matrix_cells)

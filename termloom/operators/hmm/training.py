@@ -72,7 +72,7 @@ def train_supervised(observations: DataFrame, states: DataFrame) -> DataFrame:
         .distinct()
     )
     # Neighbours meet in a join on their position, which no long sequence can skew.
-    before = annotated.select("seq_id", (F.col("t") + 1).alias("t"), F.col("state").alias("previous"))
+    before = annotated.select("seq_id", F.col("t") + 1, "state").toDF("seq_id", "t", "previous")
     steps = annotated.join(before, ["seq_id", "t"], "left").withColumn("is_start", F.col("t") == 0)
     uses = materialize(_count_uses(steps))
     outcomes = (
@@ -105,10 +105,11 @@ def viterbi_training(
     Only the model's positive probabilities are estimated, and impossible sequences are skipped.
     """
     positive = F.col("prob") > 0
+    move = _entry("transition", "from_state", F.col("to_state"))
     entries = (
         states.where(F.col("start_prob") > 0)
         .select(_entry("start", "state", F.lit("")).alias("entry"))
-        .union(transitions.where(positive).select(_entry("transition", "from_state", F.col("to_state"))))
+        .union(transitions.where(positive).select(move))
         .union(emissions.where(positive).select(_entry("emission", "state", F.col("symbol"))))
         .select("entry.*")
     )

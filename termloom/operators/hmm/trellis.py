@@ -66,22 +66,33 @@ def forward(
     scores[first_rows(lengths)] += opening
     for step, n_runs in enumerate(reaching[1:], start=1):
         rows = starts[:n_runs] + step
-        scores[rows] += combine(np.add(scores[rows - 1].T[:, :, None], moves[:, :n_runs], order="C"))
+        ways = np.add(scores[rows - 1].T[:, :, None], moves[:, :n_runs], order="C")
+        scores[rows] += combine(ways)
     return scores
 
 
 def backtrace(
-    scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray, final_states: np.ndarray
+    scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray, last_states: np.ndarray
 ) -> np.ndarray:
-    """The state at each step of the best paths into `final_states`, a row of them per run."""
+    """The state at each step of each run's best path into its given last state."""
     runs, starts, reaching = _longest_first(lengths)
     moves = _per_run(transitions, lengths)
-    paths = np.empty((len(scores), final_states.shape[1]), np.int32)
-    paths[last_rows(lengths)] = final_states
+    path = np.empty(len(scores), np.int32)
+    path[last_rows(lengths)] = last_states
     for step in range(len(reaching) - 1, 0, -1):
         rows = starts[: reaching[step]] + step
-        into = moves[runs[: len(rows), None], :, paths[rows]]
-        paths[rows - 1] = first_best(scores[rows - 1, None, :] + into)
+        path[rows - 1] = first_best(scores[rows - 1] + moves[runs[: len(rows)], :, path[rows]])
+    return path
+
+
+def all_backtraces(pointers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One column per last state: the best path into it, from the result of `backpointers`."""
+    _, starts, reaching = _longest_first(lengths)
+    paths = np.empty_like(pointers)
+    paths[last_rows(lengths)] = np.arange(pointers.shape[1])
+    for step in range(len(reaching) - 1, 0, -1):
+        rows = starts[: reaching[step]] + step
+        paths[rows - 1] = pointers[rows[:, None], paths[rows]]
     return paths
 
 

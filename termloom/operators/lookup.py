@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.ranking import top_rows
 from termloom.runtime.partitioning import shuffle_width
-from termloom.runtime.sizing import fits_broadcast
+from termloom.runtime.sizing import broadcast_limit, fits_broadcast, total_bytes
 from termloom.runtime.workspace import materialize
 
 
@@ -25,6 +26,14 @@ class Lookup:
     def of(cls, table: DataFrame, *keys: str) -> Lookup:
         return cls(table, keys, fits_broadcast(table))
 
+    @classmethod
+    def measured(
+        cls, table: DataFrame, keys: Sequence[str], *aggregates: Column
+    ) -> tuple[Lookup, list]:
+        """Like `of`, and the pass that measures the table also returns `aggregates` of it."""
+        n_bytes, *results = table.agg(total_bytes(table), *aggregates).first()
+        return cls(table, tuple(keys), n_bytes < broadcast_limit(table.sparkSession)), results
+
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join `rows` to the table; `how` is left, inner, left_semi or left_anti."""
         if self.small:

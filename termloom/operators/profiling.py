@@ -99,5 +99,5 @@ def source_id_problems(papers: DataFrame, authors: DataFrame) -> DataFrame:
         .when(F.col("n_author_rows") == 0, "no_authors")
     )
     counts = ["n_paper_rows", "n_versions", "n_author_rows"]
-    judged = both.fillna(0, counts).select("source_id", problem.alias("problem"), *counts)
-    return judged.where(F.col("problem").isNotNull())
+    checked = both.fillna(0, counts).select("source_id", problem.alias("problem"), *counts)
+    return checked.where(F.col("problem").isNotNull())

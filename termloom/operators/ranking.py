@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.runtime.partitioning import shuffle_width
+from termloom.runtime.workspace import materialize
+
+_MAX_MERGED_ROWS = 16_000_000
+
 
 def top_rows(table: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first k rows under a total order, with `rank` from 1. Only those k are numbered."""
@@ -14,6 +19,21 @@ def top_rows(table: DataFrame, order: Sequence[Column | str], k: int) -> DataFra
     return table.orderBy(*order).limit(k).select(rank.alias("rank"), "*")
 
 
+def contenders(table: DataFrame, level: Column, k: int) -> DataFrame:
+    """Drop the rows that cannot be among the k of highest `level`, an integer such as a count.
+
+    A top-k merges k rows from every task in one place, which is too many when k is large and
+    the cluster wide. A histogram of the levels then gives the exact cut-off beforehand.
+    """
+    if k * shuffle_width(table.sparkSession) <= _MAX_MERGED_ROWS:
+        return table
+    stored = materialize(table)
+    histogram = stored.groupBy(level.alias("level")).count()
+    reached = histogram.withColumn("total", F.sum("count").over(Window.orderBy(F.desc("level"))))
+    cut_off = reached.where(F.col("total") >= k).agg(F.max("level")).first()[0]
+    return stored if cut_off is None else stored.where(level >= cut_off)
+
+
 def top_rows_per_group(
     table: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

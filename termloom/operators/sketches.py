@@ -22,9 +22,9 @@ def frequent_terms(occurrences: DataFrame, support: float = 0.001) -> DataFrame:
     """
     counters = math.ceil(16 / support)
     sketch = F.expr(f"approx_top_k(term, {math.ceil(2 / support)}, {counters})")
-    summary = occurrences.where(F.col("term").isNotNull()).agg(
-        sketch.alias("items"), F.count("*").alias("total")
-    )
+    # A generator keeps the filter from being pushed down to spell each term a second time.
+    terms = occurrences.select(F.explode(F.array("term")).alias("term")).dropna()
+    summary = terms.agg(sketch.alias("items"), F.count("*").alias("total"))
     estimates = summary.select(F.inline("items").alias("term", "estimate"), "total")
     return estimates.where(F.col("estimate") >= 0.75 * support * F.col("total"))
 

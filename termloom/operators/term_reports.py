@@ -69,7 +69,7 @@ def merge_stems(term_rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def keywords(weights: DataFrame, keys: Sequence[str], k: int = 10) -> DataFrame:
-    """`(keys, rank, term, tfidf)`: each document's most distinctive terms of two letters or more."""
+    """`(keys, rank, term, tfidf)`: each document's heaviest terms of two letters or more."""
     candidates = weights.where(F.length("term") > 1).select(*keys, "term", "tfidf")
     return top_rows_per_group(candidates, keys, [tie_rounded("tfidf").desc(), "term"], k)
 

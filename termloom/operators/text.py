@@ -20,6 +20,8 @@ from termloom.runtime.partitioning import cluster_by, spread
 # Citation and PDF debris that is as common in research papers as function words are.
 CORPUS_STOP_WORDS = ("et", "al", "cid", "arXiv", "yi")
 
+_MAX_INLINED_WORDS = 2000
+
 
 def english_stop_words(spark: SparkSession, extra: Iterable[str] = CORPUS_STOP_WORDS) -> DataFrame:
     """Spark's English stop list plus `extra`, for corpora that bring no list of their own."""
@@ -27,9 +29,29 @@ def english_stop_words(spark: SparkSession, extra: Iterable[str] = CORPUS_STOP_W
     return spark.createDataFrame([(word,) for word in words], "word string")
 
 
-def _stop_list(words: DataFrame) -> Lookup:
-    folded = words.select(F.lower("word").alias("word")).distinct()
-    return Lookup.of(folded.withColumn("is_stop_word", F.lit(True)), "word")
+@dataclass(frozen=True)
+class StopList:
+    """Words to drop, in lower case. A list of usual size is a set in the plan, not a join."""
+
+    words: DataFrame
+    inlined: tuple[str, ...] | None
+
+    @classmethod
+    def of(cls, words: DataFrame) -> StopList:
+        """Build from `(word)` rows in any case, repeats allowed."""
+        folded = words.select(F.lower("word").alias("word"))
+        rows = folded.take(_MAX_INLINED_WORDS + 1)
+        inlined = tuple(sorted({row.word for row in rows} - {None}))
+        return cls(folded, inlined if len(rows) <= _MAX_INLINED_WORDS else None)
+
+    def mark(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add `is_stop_word`, which ignores the case of `column` and is never null."""
+        if self.inlined is not None:
+            found = F.lower(column).isin(*self.inlined)
+            return rows.withColumn("is_stop_word", found.eqNullSafe(True))
+        listed = Lookup.of(self.words.distinct().withColumn("listed", F.lit(True)), "word")
+        joined = listed.join(rows.withColumn("word", F.lower(column)))
+        return joined.withColumn("is_stop_word", F.isnotnull("listed")).drop("word", "listed")
 
 
 @dataclass(frozen=True)
@@ -37,7 +59,7 @@ class Lexicon:
     """The lemma dictionary and stop list that turn tokens into terms."""
 
     lemmas: Lookup | None
-    stop_words: Lookup
+    stop_list: StopList
     lowercase: bool = False
 
     @classmethod
@@ -46,14 +68,14 @@ class Lexicon:
     ) -> Lexicon:
         """Build from `(form, lemma)` rows with unique forms, if any, and `(word)` rows."""
         if lemmas is None:
-            return cls(None, _stop_list(stop_words), lowercase)
+            return cls(None, StopList.of(stop_words), lowercase)
         entries = lemmas.select(F.col("form").alias("token"), "lemma")
-        return cls(Lookup.of(entries, "token"), _stop_list(stop_words), lowercase)
+        return cls(Lookup.of(entries, "token"), StopList.of(stop_words), lowercase)
 
     def with_stop_words(self, words: DataFrame) -> Lexicon:
         """This lexicon with more `(word)` rows on its stop list."""
-        extended = self.stop_words.table.select("word").union(words.select("word"))
-        return replace(self, stop_words=_stop_list(extended))
+        extended = self.stop_list.words.union(words.select("word"))
+        return replace(self, stop_list=StopList.of(extended))
 
     def add_lemma(self, tokens: DataFrame) -> DataFrame:
         """Add each `token`'s `lemma`; a token the dictionary lacks is its own lemma."""
@@ -61,18 +83,13 @@ class Lexicon:
             return tokens.withColumn("lemma", F.col("token"))
         return self.lemmas.join(tokens).withColumn("lemma", F.coalesce("lemma", "token"))
 
-    def mark_stop_words(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add `is_stop_word`, comparing `column` with the stop list in lower case."""
-        marked = self.stop_words.join(rows.withColumn("word", F.lower(column))).drop("word")
-        return marked.withColumn("is_stop_word", F.col("is_stop_word").isNotNull())
-
     def to_terms(self, tokens: DataFrame) -> DataFrame:
         """Replace `token` by `term`, which is null for stop words and tokens without letters."""
         term = letters_only("lemma")
         spelled = self.add_lemma(tokens).withColumn(
             "term", F.lower(term) if self.lowercase else term
         )
-        marked = self.mark_stop_words(spelled.drop("token", "lemma"), "term")
+        marked = self.stop_list.mark(spelled.drop("token", "lemma"), "term")
         kept = ~F.col("is_stop_word") & (F.col("term") != "")
         return marked.withColumn("term", F.when(kept, F.col("term"))).drop("is_stop_word")
 
@@ -115,10 +132,10 @@ def lemmatize(documents: DataFrame, keys: Sequence[str], lexicon: Lexicon) -> Da
     )
 
 
-def remove_stop_words(tokenized: DataFrame, keys: Sequence[str], lexicon: Lexicon) -> DataFrame:
+def remove_stop_words(tokenized: DataFrame, keys: Sequence[str], stop_list: StopList) -> DataFrame:
     """`(keys, tokens, n_removed)` for documents that already have a `tokens` array."""
     return (
-        lexicon.mark_stop_words(explode_tokens(tokenized, keys, "tokens"), "token")
+        stop_list.mark(explode_tokens(tokenized, keys, "tokens"), "token")
         .groupBy(*keys)
         .agg(
             in_text_order(F.when(~F.col("is_stop_word"), F.col("token"))).alias("tokens"),

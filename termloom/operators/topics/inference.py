@@ -126,7 +126,9 @@ class SavedTopics:
         n_topics = self.n_topics
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_expected_counts(batch["entries"], n_topics) for batch in batches)
+            for batch in batches:
+                for part in arrow.slices(batch, arrow.lengths(batch["entries"]) * n_topics):
+                    yield _expected_counts(part["entries"], n_topics)
 
         documents = self._weighted_documents(term_rows, keys).select("entries")
         partial = documents.mapInArrow(count, "term_index bigint, counts array<double>")

@@ -38,7 +38,7 @@ class TopicSettings:
     vocabulary_size: int = VOCABULARY_SIZE
     iterations: int = 20
     batch_share: float = 0.05
-    learning_offset: float = 4.0
+    learning_offset: float = 64.0
 
 
 def sparse_vector(size: int, indices: str, values: str) -> Column:

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termloom.functions.arrays import sum_by_position
 from termloom.operators.features import Vocabulary

@@ -155,7 +155,8 @@ def nb_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare multinomial and binary naive Bayes by precision and recall on held-out reviews."""
     labelled = read_reviews(spark, data_dir).where(F.col("label").isNotNull())
     held_out = _held_out("review_id")
-    return evaluation.compare_variants(labelled.where(~held_out), labelled.where(held_out), "review_id")
+    training, tested = labelled.where(~held_out), labelled.where(held_out)
+    return evaluation.compare_variants(training, tested, "review_id")
 
 
 def film_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

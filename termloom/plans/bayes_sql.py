@@ -154,7 +154,8 @@ WITH worded AS (
     SELECT 0 AS model, doc_id AS id, lang,
            coalesce(regexp_extract_all(lower(text), '\pL+'), []) AS tokens
     FROM documents),
-training AS (SELECT model, lang AS label, tokens FROM worded WHERE id % 5 <> 0 AND lang IS NOT NULL),
+training AS (
+    SELECT model, lang AS label, tokens FROM worded WHERE id % 5 <> 0 AND lang IS NOT NULL),
 tested AS (SELECT * FROM worded WHERE id % 5 = 0),
 {_WINNERS}
 SELECT id AS doc_id, lang, predicted, log_score FROM predictions"""

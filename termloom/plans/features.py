@@ -39,7 +39,8 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bigram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose and number the 50,000 commonest pairs of adjacent terms."""
-    prepared = text.prepare_text(_documents(spark, data_dir), PAPER_KEY, read_lexicon(spark, data_dir))
+    lexicon = read_lexicon(spark, data_dir)
+    prepared = text.prepare_text(_documents(spark, data_dir), PAPER_KEY, lexicon)
     statistics = features.array_statistics(prepared, bigrams("terms"))
     return features.fit_vocabulary(statistics).withColumnRenamed("term", "bigram")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.jobs import catalog, corpus_profile
 from termloom.runtime.partitioning import spread
-from termloom.runtime.workspace import scratch_path
+from termloom.runtime.workspace import report_path, scratch_path
 from termloom.sources import csv, deliveries
 from termloom.sources.tables import read_table
 
@@ -15,7 +15,7 @@ def _screened(spark: SparkSession, data_dir: str, kind: str | None = None) -> Da
     """The delivered files, once the broken ones have been reported and copied aside."""
     delivered = deliveries.read_deliveries(spark, data_dir)
     chosen = deliveries.of_kind(delivered, kind) if kind else delivered
-    deliveries.quarantine_broken(chosen, scratch_path(spark, "quarantine"))
+    deliveries.quarantine_broken(chosen, report_path(spark, "quarantine"))
     return chosen
 
 
@@ -32,7 +32,7 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every delivered file before loading, and quarantine the broken ones."""
+    """Check every delivered file before loading, and quarantine the broken ones."""
     return deliveries.audit(_screened(spark, data_dir))
 
 

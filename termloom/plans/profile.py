@@ -85,7 +85,8 @@ def papers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the authorships of every institution."""
-    return profiling.count_by_key(read_table(spark, data_dir, "authors"), ["institution"], "source_id")
+    authors = read_table(spark, data_dir, "authors")
+    return profiling.count_by_key(authors, ["institution"], "source_id")
 
 
 def top_institutions(spark: SparkSession, data_dir: str) -> DataFrame:

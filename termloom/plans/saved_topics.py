@@ -69,7 +69,8 @@ def vector_to_array(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the topic table's indices to words, with how often the papers use each word."""
-    terms = reports.resolve_terms(_described(spark, data_dir), read_table(spark, data_dir, "topic_model"))
+    vocabulary = read_table(spark, data_dir, "topic_model")
+    terms = reports.resolve_terms(_described(spark, data_dir), vocabulary)
     documents = paper_documents(read_table(spark, data_dir, "papers"))
     counts = term_counts(documents, read_lexicon(spark, data_dir))
     n = F.coalesce("n", F.lit(0)).alias("n")

@@ -54,8 +54,8 @@ def normalize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the stop words from each review and count them."""
-    reviews = read_reviews(spark, data_dir)
-    return text.remove_stop_words(reviews, REVIEW_KEY, read_lexicon(spark, data_dir))
+    stop_list = text.StopList.of(read_table(spark, data_dir, "stop_words"))
+    return text.remove_stop_words(read_reviews(spark, data_dir), REVIEW_KEY, stop_list)
 
 
 def dedupe_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

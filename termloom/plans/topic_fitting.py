@@ -9,9 +9,11 @@ from termloom.functions.text import bigrams
 from termloom.jobs import topic_modelling
 from termloom.jobs.resumable_topics import ResumableTopics
 from termloom.operators.features import Vocabulary, term_bags
+from termloom.operators.term_reports import merge_stems
 from termloom.operators.text import collect_tokens
 from termloom.operators.topics import nmf, reports, tuning
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
+from termloom.plans.features import stem_groups
 from termloom.runtime.workspace import materialize, scratch_path
 from termloom.sources.datasets import PAPER_KEY, read_paper_terms, stored_paper_bags
 from termloom.sources.tables import read_table
@@ -48,7 +50,7 @@ def topic_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn ten topics from the delivered paper files and write assignments, table and top words."""
+    """Learn ten topics from the delivered paper files; write assignments, table and top words."""
     return topic_modelling.run(spark, data_dir, scratch_path(spark, "topics")).assignments
 
 
@@ -67,6 +69,14 @@ def lda_bigram_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.top_terms().drop("term_index")
 
 
+def lda_stemmed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn ten topics in which words with one stem count as one, named by their commonest form."""
+    groups = materialize(stem_groups(spark, data_dir))
+    terms = merge_stems(read_paper_terms(spark, data_dir), groups)
+    model, _ = _fit(materialize(term_bags(terms, PAPER_KEY)))
+    return model.top_terms().drop("term_index")
+
+
 def lda_topic_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit 5, 10 and 20 topics to the same features and score each topic, to choose their number."""
     scored = tuning.sweep_topic_counts(stored_paper_bags(spark, data_dir), PAPER_KEY)

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.runtime.sizing import estimated_bytes
+from termloom.runtime.sizing import estimated_bytes, input_file_count
 
-_TASK_BYTES = 64 << 20
+_TASK_BYTES = 32 << 20
 _MAX_TASKS = 200_000
 
 
@@ -28,7 +28,7 @@ def cluster_by(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     tasks = estimated_bytes(table) // _TASK_BYTES
     if tasks > shuffle_width(spark):
         # Estimates explode after joins and for sources without statistics; file counts do not.
-        plausible = max(shuffle_width(spark), 16 * len(table.inputFiles()))
+        plausible = max(shuffle_width(spark), 32 * input_file_count(table))
         tasks = min(tasks, plausible, _MAX_TASKS)
     return table.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BROADCAST_LIMIT_SETTING = "spark.termloom.broadcastLimit"
-DEFAULT_BROADCAST_LIMIT = 128 << 20
+DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 # Files this many times smaller than the limit pass without a job to measure their rows.
-_FILE_HEADROOM = 128
+_FILE_HEADROOM = 64
 _WORD = 8
 
 
@@ -24,6 +24,11 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_file_count(table: DataFrame) -> int:
+    """How many files a table reads, without fetching their names."""
+    return len(table._jdf.inputFiles())
+
+
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StructType):
         body = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
@@ -47,7 +52,7 @@ def total_bytes(table: DataFrame) -> Column:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the broadcast limit."""
     limit = broadcast_limit(table.sparkSession)
-    if table.inputFiles() and estimated_bytes(table) * _FILE_HEADROOM < limit:
+    if input_file_count(table) and estimated_bytes(table) * _FILE_HEADROOM < limit:
         return True
     return table.agg(total_bytes(table)).first()[0] < limit
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{files.make_temporary_folder(spark, shared_folder(spark), purpose)}/output"
 
 
+def report_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path on shared storage, for something that people will want to see afterwards."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once into shared storage, for several passes to read."""
     shared_folder(table.sparkSession)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,11 @@ def read_csv(spark: SparkSession, path: str, schema: str, header: bool = False)
     return reader.csv(path, schema, header=header, multiLine=True, lineSep="\n")
 
 
+def write_report(table: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Write a small table, such as a ranking, as one sorted CSV file with a header."""
+    write_csv(table.repartition(1).sortWithinPartitions(*order), path, header=True)
+
+
 def _bracketed(values: str) -> Column:
     items = F.array_join(F.col(values).cast("array<string>"), ", ")
     return F.concat(F.lit("["), items, F.lit("]"))
@@ -57,7 +64,7 @@ def write_topic_table(topics: DataFrame, path: str) -> None:
         _bracketed("term_indices").alias("termIndices"),
         _bracketed("term_weights").alias("termWeights"),
     )
-    write_csv(table.repartition(1).sortWithinPartitions("topic"), path, header=True)
+    write_report(table, path, order=["topic"])
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Delivered CSV files, judged one by one so that a broken file costs only its own records.
+"""Delivered CSV files, checked one by one so that a broken file costs only its own records.
 
 Spark's CSV scan either fails on a stray quote or guesses its way past it. Here each file is
 one `(file_id, kind, delivered_at, csv_text)` row, which is checked as a whole before its
@@ -19,6 +19,7 @@ from termloom.functions import csv
 from termloom.runtime import files
 from termloom.runtime.partitioning import spread
 from termloom.runtime.sizing import collect_bounded
+from termloom.runtime.workspace import write_and_read
 from termloom.sources.csv import DIALECT
 from termloom.sources.tables import read_table, stream_table, table_path
 
@@ -52,6 +53,7 @@ MISSING_MARKERS = (
 BROKEN_QUOTING = "a quoted field holds an undoubled quote or never closes"
 
 _MAX_HEADERS = 1000
+_MAX_LOGGED_FILES = 100
 _RAW_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _RAW_FILE_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 
@@ -99,11 +101,17 @@ def broken_files(deliveries: DataFrame) -> DataFrame:
 
 
 def quarantine_broken(deliveries: DataFrame, path: str) -> int:
-    """Write the broken files to a new folder, log them as an error and return their number."""
+    """Write the broken files with their errors to a new folder, and return their number.
+
+    The first few are logged as errors too.
+    """
     seen = Observation()
-    broken_files(deliveries).observe(seen, F.count("*").alias("n")).write.parquet(path)
+    written = write_and_read(broken_files(deliveries).observe(seen, F.count("*").alias("n")), path)
     if n_broken := seen.get["n"]:
-        logger.error("%d CSV files have broken quoting; each is listed in %s", n_broken, path)
+        names = written.select("path" if "path" in written.columns else "file_id")
+        for (name,) in names.take(_MAX_LOGGED_FILES):
+            logger.error("CSV file %s is rejected: %s", name, BROKEN_QUOTING)
+        logger.error("%d CSV files have broken quoting; all are kept in %s", n_broken, path)
     return n_broken
 
 

@@ -20,6 +20,8 @@ from termloom.operators.lookup import Lookup
 from termloom.runtime import files
 from termloom.runtime.sizing import estimated_bytes
 
+Merge = Callable[[GroupedData], DataFrame]
+
 _MARKER = "_COMPLETE"
 _BATCH_NAME = re.compile(r"[\w-]+")
 
@@ -105,7 +107,7 @@ class KeyedTable(StoredTable):
     """
 
     keys: Sequence[str]
-    merge: Callable[[GroupedData], DataFrame]
+    merge: Merge
     max_versions: int = 32
 
     def upsert(self, rows: DataFrame, batch: str | int) -> None:

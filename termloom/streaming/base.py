@@ -16,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
 from termloom.operators.lookup import Lookup
-from termloom.runtime.sizing import broadcast_limit, total_bytes
+from termloom.runtime.sizing import input_file_count
+from termloom.runtime.workspace import materialize
+from termloom.sources.store import KeyedTable, Merge, StoredTable
 
 
 class StreamJob(ABC):
@@ -26,6 +28,12 @@ class StreamJob(ABC):
         self.spark = spark
         self.output_dir = output_dir
 
+    def table(self, name: str, schema: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.output_dir}/{name}", schema)
+
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str], merge: Merge) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, keys, merge)
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. Doing so again, after any part of it, must change nothing."""
@@ -46,22 +54,24 @@ class StreamJob(ABC):
         return self.result()
 
 
-def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str], clock: str) -> DataFrame:
+def matching(stored: StoredTable, batch: DataFrame, keys: Sequence[str], clock: str) -> DataFrame:
     """The stored rows whose keys occur in a batch.
 
     Rows with equal keys must agree in `clock`, a column that tends to grow with time. The batch's
     range of it is pushed into the scan, which so skips most of the history.
     """
-    wanted = batch.select(*dict.fromkeys([*keys, clock])).distinct()
+    history = stored.read()
+    if not input_file_count(history):
+        return history.where(F.lit(False))
+    wanted = materialize(batch.select(*dict.fromkeys([*keys, clock])).distinct())
     # Timestamps are collected as numbers, which no local time zone can shift.
     is_time = isinstance(batch.schema[clock].dataType, TimestampType)
     position = F.unix_micros(clock) if is_time else F.col(clock)
-    *ends, n_bytes = wanted.agg(F.min(position), F.max(position), total_bytes(wanted)).first()
+    lookup, ends = Lookup.measured(wanted, keys, F.min(position), F.max(position))
     low, high = (F.timestamp_micros(F.lit(end)) if is_time else F.lit(end) for end in ends)
-    lookup = Lookup(wanted.select(*keys), tuple(keys), n_bytes < broadcast_limit(batch.sparkSession))
-    return lookup.join(stored.where(F.col(clock).between(low, high)), "left_semi")
+    return lookup.join(history.where(F.col(clock).between(low, high)), "left_semi")
 
 
-def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str], clock: str) -> DataFrame:
+def unseen(batch: DataFrame, stored: StoredTable, keys: Sequence[str], clock: str) -> DataFrame:
     """The rows of a batch, one per key, whose keys are not stored yet."""
     return batch.join(matching(stored, batch, keys, clock).select(*keys), list(keys), "left_anti")

@@ -9,7 +9,6 @@ from termloom.operators.cleaning import NO_ABSTRACT, clean_papers
 from termloom.runtime.partitioning import spread
 from termloom.runtime.workspace import materialize
 from termloom.sources import deliveries
-from termloom.sources.store import KeyedTable, StoredTable
 from termloom.sources.tables import SCHEMAS
 from termloom.streaming.base import StreamJob, unseen
 
@@ -20,9 +19,9 @@ class PaperIngest(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         records = f"file_id bigint, delivered_at timestamp, {deliveries.PAPER_SCHEMA}"
-        self.papers = StoredTable(spark, f"{output_dir}/papers", records)
+        self.papers = self.table("papers", records)
         rejected = f"{SCHEMAS['csv_files']}, error string"
-        self.quarantine = StoredTable(spark, f"{output_dir}/quarantine", rejected)
+        self.quarantine = self.table("quarantine", rejected)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delivered = deliveries.of_kind(batch, "papers")
@@ -46,12 +45,12 @@ class InstitutionCounts(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         schema = "institution string, num_papers bigint, distinct_papers bigint"
-        self.counts = KeyedTable(spark, f"{output_dir}/counts", schema, ["institution"], _add_counts)
-        self.pairs = StoredTable(spark, f"{output_dir}/pairs", "institution string, source_id bigint")
+        self.counts = self.keyed_table("counts", schema, ["institution"], _add_counts)
+        self.pairs = self.table("pairs", "institution string, source_id bigint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         pairs = materialize(batch.dropna(subset=self._PAIR).groupBy(*self._PAIR).count())
-        new_pairs = materialize(unseen(pairs, self.pairs.read(), self._PAIR, clock="source_id"))
+        new_pairs = materialize(unseen(pairs, self.pairs, self._PAIR, clock="source_id"))
         authorships = pairs.select(
             "institution", F.col("count").alias("num_papers"), F.lit(0).alias("distinct_papers")
         )

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from termloom.functions.arrays import sum_by_position
 from termloom.operators.cleaning import papers_with_body
-from termloom.operators.features import inverse_document_frequency
+from termloom.operators.features import inverse_document_frequency, term_frequencies
 from termloom.operators.text import Lexicon, term_rows
 from termloom.operators.topics.inference import SavedTopics
 from termloom.sources.datasets import PAPER_KEY, paper_documents
-from termloom.sources.store import KeyedTable, StoredTable
 from termloom.streaming.base import StreamJob
 
 
@@ -31,15 +30,16 @@ class TermStatistics(StreamJob):
         super().__init__(spark, output_dir)
         self.lexicon = lexicon
         schema = "term string, n bigint, df bigint, first_year int"
-        self.counts = KeyedTable(spark, f"{output_dir}/counts", schema, ["term"], _add_statistics)
+        self.counts = self.keyed_table("counts", schema, ["term"], _add_statistics)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         keys = [*PAPER_KEY, "year"]
         documents = paper_documents(batch, keys)
-        terms = term_rows(documents, keys, self.lexicon).where(F.col("term").isNotNull())
-        held = terms.groupBy(*keys, "term").agg(F.count("*").alias("n"))
+        counted = term_frequencies(term_rows(documents, keys, self.lexicon), keys)
+        held = counted.where(F.col("tf") > 0).withColumnRenamed("tf", "n")
         rows = held.union(documents.select(*keys, F.lit(self._EVERY_PAPER), F.lit(0)))
-        self.counts.upsert(rows.withColumns({"df": F.lit(1), "first_year": F.col("year")}), batch_id)
+        per_paper = {"df": F.lit(1), "first_year": F.col("year")}
+        self.counts.upsert(rows.withColumns(per_paper), batch_id)
 
     def result(self) -> DataFrame:
         """`(term, n, df, idf, first_year)`."""
@@ -58,10 +58,11 @@ class TopicAssignment(StreamJob):
         super().__init__(spark, output_dir)
         self.lexicon, self.model = lexicon, model
         schema = "paper_no bigint, year int, title string, topic int"
-        self.assignments = StoredTable(spark, f"{output_dir}/assignments", schema)
+        self.assignments = self.table("assignments", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        topics = self.model.infer(term_rows(paper_documents(batch), PAPER_KEY, self.lexicon), PAPER_KEY)
+        terms = term_rows(paper_documents(batch), PAPER_KEY, self.lexicon)
+        topics = self.model.infer(terms, PAPER_KEY)
         titles = papers_with_body(batch).select(*PAPER_KEY, "year", "title")
         self.assignments.append(topics.join(titles, list(PAPER_KEY)), batch_id)
 
@@ -89,7 +90,7 @@ class TopicModelUpdate(StreamJob):
         super().__init__(spark, output_dir)
         self.lexicon, self.n_topics = lexicon, model.n_topics
         schema = "version int, term_index bigint, term string, idf double, counts array<double>"
-        self.versions = StoredTable(spark, f"{output_dir}/versions", schema)
+        self.versions = self.table("versions", schema)
         counts = F.transform("weights", lambda weight: weight * prior_weight)
         first = model.terms.table.withColumns({"version": F.lit(0), "counts": counts})
         self.versions.replace(first, "start")

@@ -11,14 +11,14 @@ from termloom.functions.dates import utc_date
 from termloom.operators.bayes.model import NaiveBayesModel
 from termloom.runtime.workspace import materialize
 from termloom.sources.datasets import REVIEW_KEY, distinct_reviews
-from termloom.sources.store import KeyedTable, StoredTable
+from termloom.sources.store import StoredTable
 from termloom.sources.tables import SCHEMAS
 from termloom.streaming.base import StreamJob, unseen
 
 
 def _first_deliveries(batch: DataFrame, taken: StoredTable) -> DataFrame:
     # A redelivered review keeps its first arrival time, which says where to look for it.
-    return unseen(distinct_reviews(batch), taken.read(), REVIEW_KEY, clock="arrived_at")
+    return unseen(distinct_reviews(batch), taken, REVIEW_KEY, clock="arrived_at")
 
 
 class ReviewClassifier(StreamJob):
@@ -28,7 +28,7 @@ class ReviewClassifier(StreamJob):
         super().__init__(spark, output_dir)
         self.model = model
         schema = "review_id bigint, film_id bigint, arrived_at timestamp, predicted int"
-        self.predictions = StoredTable(spark, f"{output_dir}/predictions", schema)
+        self.predictions = self.table("predictions", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         reviews = _first_deliveries(batch.where(F.isnull("label")), self.predictions)
@@ -60,9 +60,9 @@ class DailySentiment(StreamJob):
         super().__init__(spark, output_dir)
         self.model, self.max_delay = model, max_delay
         schema, keys = "posted_on date, sentiment int, n_reviews bigint", ["posted_on", "sentiment"]
-        self.counts = KeyedTable(spark, f"{output_dir}/counts", schema, keys, _add_counts)
-        self.late = StoredTable(spark, f"{output_dir}/late", SCHEMAS["reviews"])
-        self.seen = StoredTable(spark, f"{output_dir}/seen", "review_id bigint, arrived_at timestamp")
+        self.counts = self.keyed_table("counts", schema, keys, _add_counts)
+        self.late = self.table("late", SCHEMAS["reviews"])
+        self.seen = self.table("seen", "review_id bigint, arrived_at timestamp")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         reviews = materialize(_first_deliveries(batch, self.seen))

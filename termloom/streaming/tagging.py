@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from termloom.operators.hmm.decoding import best_paths
 from termloom.operators.hmm.model import HiddenMarkovModel
 from termloom.operators.hmm.sequences import Sequences
-from termloom.sources.store import KeyedTable, StoredTable
 from termloom.streaming.base import StreamJob, matching
 
 _WORDS = "seq_id bigint, t int, symbol string, arrived_at timestamp"
-_PATHS = "seq_id bigint, n_steps bigint, last_arrival timestamp, path array<bigint>, log_prob double"
+_PATHS = (
+    "seq_id bigint, n_steps bigint, last_arrival timestamp, path array<bigint>, log_prob double"
+)
 
 
 def _longest(decodings: GroupedData) -> DataFrame:
@@ -31,15 +32,16 @@ class PathTracker(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, model: HiddenMarkovModel) -> None:
         super().__init__(spark, output_dir)
         self.model = model
-        self.words = StoredTable(spark, f"{output_dir}/words", _WORDS)
-        self.paths = KeyedTable(spark, f"{output_dir}/paths", _PATHS, ["seq_id"], _longest)
+        self.words = self.table("words", _WORDS)
+        self.paths = self.keyed_table("paths", _PATHS, ["seq_id"], _longest)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.words.append(batch, batch_id)
-        touched = matching(self.words.read(), batch, ["seq_id"], clock="seq_id")
+        earlier = matching(self.words, batch, ["seq_id"], clock="seq_id")
+        touched = earlier.unionByName(batch.select(earlier.columns))
         arrivals = touched.groupBy("seq_id").agg(F.max("arrived_at").alias("last_arrival"))
         decoded = best_paths(self.model, Sequences.of(touched)).join(arrivals, "seq_id")
         self.paths.upsert(decoded, batch_id)
+        self.words.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.paths.read()

@@ -16,11 +16,15 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimizing compiler's work.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -38,7 +42,8 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return tables.write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(tables.AWKWARD, []))
+    no_rows = dict.fromkeys(tables.AWKWARD, [])
+    return tables.write_tables(tmp_path_factory.mktemp("empty"), **no_rows)
 
 
 @pytest.fixture(scope="session", params=["awkward", "sample", "empty"])

@@ -97,7 +97,9 @@ _FILES = [
     ("authors", f'{AUTHOR_HEADER}\n13,"a"b,c,d\n'),
     ("authors", f"{AUTHOR_HEADER}\n\n"),
 ]
-CSV_FILES = [(i, kind, at(1, 9 - i % 3), text) for i, (kind, text) in enumerate(_FILES + _FILES[:1])]
+CSV_FILES = [
+    (i, kind, at(1, 9 - i % 3), text) for i, (kind, text) in enumerate(_FILES + _FILES[:1])
+]
 
 LEMMAS = [
     ("graphs", "graph"),
@@ -146,7 +148,13 @@ _REVIEWS = [
 ]
 REVIEWS = _REVIEWS + _REVIEWS[::3] + _REVIEWS[11:12] * 3
 
-HMM_STATES = [(7, "verb", 0.1), (2, "det", 0.5), (5, "noun", 0.1), (9, "twin", 0.1), (11, "end", 0.0)]
+HMM_STATES = [
+    (7, "verb", 0.1),
+    (2, "det", 0.5),
+    (5, "noun", 0.1),
+    (9, "twin", 0.1),
+    (11, "end", 0.0),
+]
 HMM_TRANSITIONS = [
     (2, 5, 0.4),
     (2, 9, 0.4),

@@ -101,7 +101,10 @@ def refined_predictions(reviews):
     labelled = [review for review in reviews if review["label"] is not None]
     labels = sorted({review["label"] for review in labelled})
     vocabulary = {token for review in labelled for token in review["tokens"] or []} - {None}
-    bags = {r["review_id"]: Counter(t for t in r["tokens"] or [] if t in vocabulary) for r in reviews}
+    bags = {
+        review["review_id"]: Counter(t for t in review["tokens"] or [] if t in vocabulary)
+        for review in reviews
+    }
     given = {review["review_id"]: np.equal(labels, review["label"]) * 1.0 for review in labelled}
     soft = {}
     for _ in range(6 if labels else 0):
@@ -113,7 +116,7 @@ def refined_predictions(reviews):
         for review_id in bags.keys() - given.keys():
             score = prior + sum(n * np.log(counts[t] / totals) for t, n in bags[review_id].items())
             soft[review_id] = np.exp(score - np.logaddexp.reduce(score))
-    return [(i, labels[posterior.argmax()], float(posterior.max())) for i, posterior in soft.items()]
+    return [(i, labels[shares.argmax()], float(shares.max())) for i, shares in soft.items()]
 
 
 def test_soft_labelling(spark, data_dir):

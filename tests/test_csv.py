@@ -73,7 +73,8 @@ def test_strict_scan_keeps_markers_and_fails_on_a_stray_quote(spark, tmp_path):
 def test_names_come_from_headers_and_types_from_values(spark):
     files = delivered(spark, "id,share,name\n1,0.5,NA\nx,2,b\n", '"name",id,a.b\nc,3,n/a\nd,NULL')
     scanned = deliveries.scan_inferred(files).drop("file_id")
-    assert dict(scanned.dtypes) == {"id": "bigint", "share": "double", "name": "string", "a.b": "string"}
+    types = {"id": "bigint", "share": "double", "name": "string", "a.b": "string"}
+    assert dict(scanned.dtypes) == types
     expected = [(1, 0.5, None), (None, 2.0, "b"), (3, None, "c"), (None, None, "d")]
     assert_rows(scanned.select("id", "share", "name"), expected)
 
@@ -89,7 +90,8 @@ def test_broken_files_are_reported_and_kept_unchanged(spark, awkward_dir, tmp_pa
 def test_profile_job_on_loose_files(spark, tmp_path):
     inbox, output = tmp_path / "in", tmp_path / "out"
     inbox.mkdir()
-    (inbox / "papers.csv").write_text(f"{tables.PAPER_HEADER}\n1,1999,t,,x\n2,1987,t,,x\n3,1999,t,,")
+    papers = "1,1999,t,,x\n2,1987,t,,x\n3,1999,t,,"
+    (inbox / "papers.csv").write_text(f"{tables.PAPER_HEADER}\n{papers}")
     (inbox / "authors.csv").write_text(f"{tables.AUTHOR_HEADER}\n1,a,b,B\n1,c,,B\n1,e,f,A\n2,e,f,A")
     report = corpus_profile.run(spark, str(inbox), str(output)).collect()
     assert ("nulls_before", "papers.abstract", "", 3) in report

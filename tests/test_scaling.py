@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from termloom.operators import ranking
 from termloom.operators.lookup import Lookup
+from termloom.operators.text import StopList, remove_stop_words
 from termloom.plans import bayes, features, files, profile, saved_topics, streams, tagging, text
 from termloom.runtime import sizing, workspace
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
@@ -37,7 +39,8 @@ def test_results_hold_when_nothing_is_broadcast(spark, awkward_dir, nothing_fits
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, how):
     rows = spark.range(300).select("id", F.nullif(F.col("id") ** 2 % 7, F.lit(2.0)).alias("key"))
-    table = spark.createDataFrame([(1.0, "a"), (0.0, "b"), (5.0, "c"), (None, "d")], ["key", "value"])
+    entries = [(1.0, "a"), (0.0, "b"), (5.0, "c"), (None, "d")]
+    table = spark.createDataFrame(entries, ["key", "value"])
     salted = Lookup(table, ("key",), small=False).join(rows, how)
     assert_rows(salted, rows_of(rows.join(table, "key", how)))
 
@@ -51,6 +54,21 @@ def test_salted_join_spreads_a_hot_key(spark, nothing_fits_broadcast, hot_key):
     assert loads.agg(F.max("n")).first()[0] < 400_000 / 3
 
 
+def test_a_wide_top_k_is_cut_at_the_exact_level_first(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "shuffle_width", lambda _: 10**9)
+    counts = spark.range(100).select("id", (F.col("id") / 10).cast("int").alias("n"))
+    sizes = [ranking.contenders(counts, F.col("n"), k).count() for k in (10, 11, 500)]
+    assert sizes == [10, 20, 100]
+
+
+def test_a_long_stop_list_is_joined(spark):
+    words = spark.range(5000).select(F.concat(F.lit("W"), F.col("id") % 3000).alias("word"))
+    stop_list = StopList.of(words)
+    reviews = spark.createDataFrame([(1, ["w7", None, "kept", "W2999"])], ["id", "tokens"])
+    assert stop_list.inlined is None
+    assert_rows(remove_stop_words(reviews, ["id"], stop_list), [(1, ["kept"], 2)])
+
+
 def test_size_check_measures_rows_that_have_no_files(spark):
     def table(n_rows):
         return spark.range(n_rows).select(F.array(F.repeat(F.lit("x"), 1 << 20)).alias("texts"))
@@ -83,11 +101,12 @@ def test_plans_stay_in_the_jvm_and_join_on_keys(spark, awkward_dir, query):
 @each(text.prepare_text, text.lemmatize, saved_topics.infer_topic_mixture)
 def test_documents_are_shuffled_once_and_their_tokens_never(spark, awkward_dir, query):
     shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(query(spark, awkward_dir)))
-    assert [key for key in shuffles if key != "word"] == ["paper_no"]
+    assert shuffles == ["paper_no"]
 
 
 def test_groups_are_trimmed_before_they_are_shuffled(spark, awkward_dir):
-    assert re.search("WindowGroupLimit .*Partial", plan_of(features.paper_keywords(spark, awkward_dir)))
+    plan = plan_of(features.paper_keywords(spark, awkward_dir))
+    assert re.search("WindowGroupLimit .*Partial", plan)
 
 
 def test_filters_reach_the_scan_through_deduplication(spark, awkward_dir):

@@ -76,7 +76,8 @@ def test_paths(spark, data_dir):
 
 
 def test_late_and_undated_reviews_are_set_aside_once(spark, awkward_dir, tmp_path):
-    job = DailySentiment(spark, str(tmp_path), NaiveBayesModel.train(read_reviews(spark, awkward_dir)))
+    model = NaiveBayesModel.train(read_reviews(spark, awkward_dir))
+    job = DailySentiment(spark, str(tmp_path), model)
     job.catch_up(stream_table(spark, awkward_dir, "reviews"))
     assert_rows(job.late.read().select("review_id"), [(3,), (4,), (21,), (23,)])
 
@@ -131,5 +132,6 @@ def test_topic_model_takes_in_each_batch_once(spark, awkward_dir, tmp_path):
 
 
 def test_updated_topics_stay_distributions(spark, sample_dir):
-    weights = [row.weights for row in streams.stream_topic_model_update(spark, sample_dir).collect()]
+    updated = streams.stream_topic_model_update(spark, sample_dir)
+    weights = [row.weights for row in updated.collect()]
     assert np.min(weights) > 0 and np.sum(weights, axis=0) == pytest.approx([1.0] * 10)

@@ -26,7 +26,8 @@ from tests.support.compare import assert_rows, read_rows, rows_of
 def decoded(data_dir):
     """`(seq_id, steps, path, log_prob)` for every sequence."""
     tagger = Tagger.read(data_dir)
-    return [(i, steps, *tagger.decode(symbols_of(steps))) for i, steps in sequences(data_dir).items()]
+    observed = sequences(data_dir).items()
+    return [(seq_id, steps, *tagger.decode(symbols_of(steps))) for seq_id, steps in observed]
 
 
 def decoded_steps(data_dir):
@@ -168,7 +169,9 @@ def test_positions_may_span_all_integers(spark, tmp_path):
 
 def test_no_block_grows_with_a_long_sequence_or_its_copies(spark):
     words = spark.range(60_000).select(
-        F.lit(1).alias("seq_id"), F.least("id", F.lit(20_000)).alias("t"), F.lit("a").alias("symbol")
+        F.lit(1).alias("seq_id"),
+        F.least("id", F.lit(20_000)).alias("t"),
+        F.lit("a").alias("symbol"),
     )
     packed = Sequences.of(words)
     largest, total = packed.blocks.agg(F.max(F.size("t")), F.sum(F.size("t"))).first()
@@ -239,7 +242,8 @@ def test_windows_cover_each_step_once_across_blocks(spark, awkward_dir, tiny_blo
     ],
 )
 def test_a_value_that_is_no_probability_fails(spark, tmp_path, table, row):
-    folder = tables.write_tables(tmp_path, **{**tables.AWKWARD, table: [*tables.AWKWARD[table], row]})
+    spoiled = {**tables.AWKWARD, table: [*tables.AWKWARD[table], row]}
+    folder = tables.write_tables(tmp_path, **spoiled)
     with pytest.raises(ValueError, match="outside 0 to 1"):
         tagging.viterbi_decode_job(spark, folder)
 
@@ -272,7 +276,10 @@ def expected_lattice(lattice):
     tagger = Tagger(dict(enumerate(lattice["start_probs"])), moves, emits)
     steps = range(len(lattice["emission_probs"][0]))
     path, score = tagger.decode(steps)
-    matrices = [[[c[s] for c in columns] for s in tagger.states] for columns in tagger.trellis(steps)]
+    matrices = [
+        [[column[state] for column in columns] for state in tagger.states]
+        for columns in tagger.trellis(steps)
+    ]
     return (lattice["lattice_id"], "ok" if path else "impossible", path, score, *matrices)
 
 
@@ -284,6 +291,39 @@ def test_lattices(spark, data_dir):
     assert_rows(tagging.viterbi_lattice_job(spark, data_dir), [row[:4] for row in valid] + invalid)
 
 
+def test_textbook_sentence(spark, tmp_path):
+    # "Janet will back the bill" from Jurafsky and Martin, Speech and Language Processing, with
+    # those of its probabilities that some path through this sentence uses.
+    tags = ["NNP", "MD", "VB", "JJ", "NN", "RB", "DT"]
+    moves = {
+        "NNP": {"MD": 0.0110, "VB": 0.0009, "NN": 0.0584},
+        "MD": {"VB": 0.7968, "JJ": 0.0005, "NN": 0.0008, "RB": 0.1698},
+        "VB": {"NNP": 0.0322, "VB": 0.0005, "JJ": 0.0837, "NN": 0.0615, "RB": 0.0514, "DT": 0.2231},
+        "JJ": {"NNP": 0.0366, "DT": 0.0036},
+        "NN": {"NNP": 0.0096, "VB": 0.0014, "JJ": 0.0086, "NN": 0.1216, "RB": 0.0177, "DT": 0.0068},
+        "RB": {"NNP": 0.0068, "DT": 0.0479},
+        "DT": {"VB": 0.0002, "NN": 0.4744},
+    }
+    emits = {
+        "Janet": {"NNP": 0.000032},
+        "will": {"MD": 0.308431, "VB": 0.000028, "NN": 0.0002},
+        "back": {"VB": 0.000672, "JJ": 0.000340, "NN": 0.0002223, "RB": 0.010446},
+        "the": {"NNP": 0.000048, "DT": 0.506099},
+        "bill": {"VB": 0.000028, "NN": 0.002337},
+    }
+    state = tags.index
+    folder = tables.write_tables(
+        tmp_path,
+        hmm_states=[(state(tag), tag, 0.2767 if tag == "NNP" else 0.0) for tag in tags],
+        hmm_transitions=[(state(a), state(b), p) for a in moves for b, p in moves[a].items()],
+        hmm_emissions=[(state(tag), word, p) for word in emits for tag, p in emits[word].items()],
+        observations=[(0, t, word, None, tables.at(1, 1)) for t, word in enumerate(emits)],
+    )
+    (best,) = tagging.viterbi_decode_job(spark, folder).collect()
+    assert [tags[i] for i in best.path] == ["NNP", "MD", "VB", "DT", "NN"]
+    assert best.log_prob == pytest.approx(-33.838867, abs=1e-6)
+
+
 def test_lattice_job_stores_matrices_and_quarantines(spark, awkward_dir, tmp_path):
     output = f"{tmp_path}/out"
     paths = {row.lattice_id: row for row in run_lattices(spark, awkward_dir, output).collect()}
@@ -292,6 +332,7 @@ def test_lattice_job_stores_matrices_and_quarantines(spark, awkward_dir, tmp_pat
     assert spark.read.parquet(f"{output}/decoded").columns[-2:] == ["log_scores", "backpointers"]
     problems = dict(spark.read.parquet(f"{output}/quarantine")[["lattice_id", "problem"]].collect())
     assert sorted(problems) == list(range(10, 23))
-    assert (problems[14], problems[19]) == ("transitions are not N by N", "a value is not a probability")
+    assert problems[14] == "transitions are not N by N"
+    assert problems[19] == "a value is not a probability"
     with pytest.raises(FileExistsError, match=re.escape(output)):
         run_lattices(spark, awkward_dir, output)

@@ -29,7 +29,8 @@ def test_tokens_of_any_text(spark, texts):
 @pytest.mark.parametrize("lowercase, last", [(False, "Models"), (True, "models")])
 def test_default_lexicon(spark, lowercase, last):
     lexicon = text.Lexicon.of(None, text.english_stop_words(spark), lowercase)
-    documents = spark.createDataFrame([(1, "The x1 multi-task Models, et al. 2019")], ["id", "text"])
+    body = "The x1 multi-task Models, et al. 2019"
+    documents = spark.createDataFrame([(1, body)], ["id", "text"])
     assert_rows(text.prepare_text(documents, ["id"], lexicon), [(1, ["x", "multitask", last])])
 
 
@@ -54,7 +55,8 @@ def test_lemma_gaps(spark, data_dir):
     expected = [
         (token, lemmas[folded], n, holders[token])
         for token, n in Counter(token for tokens in papers for token in tokens).items()
-        if token not in lemmas and (folded := unicodedata.normalize("NFKC", token).lower()) in lemmas
+        for folded in [unicodedata.normalize("NFKC", token).lower()]
+        if token not in lemmas and folded in lemmas
     ]
     assert_rows(text_plans.lemma_gap_report(spark, data_dir), expected)
 

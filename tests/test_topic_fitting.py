@@ -15,7 +15,7 @@ from termloom.jobs import topic_modelling
 from termloom.jobs.resumable_topics import ResumableTopics
 from termloom.operators.topics import tuning
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
-from termloom.plans import topic_fitting
+from termloom.plans import features, topic_fitting
 from termloom.sources.datasets import (
     PAPER_KEY,
     read_paper_terms,
@@ -23,7 +23,7 @@ from termloom.sources.datasets import (
     stored_paper_bags,
 )
 from tests.support import brute_force, tables
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, read_rows, rows_of
 
 corpus = cache(brute_force.corpus)
 
@@ -100,8 +100,17 @@ def test_phrases_can_lead_a_topic(spark, sample_dir):
     assert any(" " in row.term for row in rows)
 
 
+def test_stemmed_topics_list_one_form_per_stem(spark, sample_dir):
+    heads = dict(rows_of(features.stem_groups(spark, sample_dir).select("term", "head_term")))
+    rows = topic_fitting.lda_stemmed_topics(spark, sample_dir).collect()
+    assert all(heads[row.term] == row.term for row in rows)
+    merged = [[heads.get(term, term) for term in paper["terms"]] for paper in corpus(sample_dir)]
+    assert_topics_hold_together(rows, merged)
+
+
 def test_topics_group_similar_papers(spark, sample_dir):
-    found = {row.paper_no: row for row in topic_fitting.lda_topic_mixture(spark, sample_dir).collect()}
+    mixtures = topic_fitting.lda_topic_mixture(spark, sample_dir)
+    found = {row.paper_no: row for row in mixtures.collect()}
     rows = [found.pop(paper["paper_no"]) for paper in corpus(sample_dir)]
     _, matrix = brute_force.tfidf_matrix([paper["terms"] for paper in corpus(sample_dir)])
     weighted = matrix.any(axis=1)
@@ -168,7 +177,8 @@ def test_a_seed_gives_one_model_however_the_input_is_split(spark, planted_dir):
 
 def test_refit_stops_a_word_that_leads_several_topics(spark, planted_dir):
     bags = stored_paper_bags(spark, planted_dir)
-    rows = tuning.refit_without_noise(bags, PAPER_KEY, PLANTED, max_refits=1, min_topics=2).collect()
+    fits = tuning.refit_without_noise(bags, PAPER_KEY, PLANTED, max_refits=1, min_topics=2)
+    rows = fits.collect()
     stopped = {row.term for row in rows if row.stopped}
     assert "Figure" in stopped and {row.fit for row in rows} == {0, 1}
     assert not stopped & {row.term for row in rows if row.fit == 1}
@@ -194,12 +204,23 @@ def test_job_writes_assignments_table_words_and_model(spark, planted_dir, tmp_pa
     _, *words = read_only_csv(f"{output}/top_words")
     assert len(words) == 5 * 20 and "x" not in {row[3] for row in words}
 
-    reapplied = read_saved_topics(spark, output).infer(read_paper_terms(spark, planted_dir), PAPER_KEY)
+    terms = read_paper_terms(spark, planted_dir)
+    reapplied = read_saved_topics(spark, output).infer(terms, PAPER_KEY)
     assert purity([(row.paper_no % 3, row.topic) for row in reapplied.collect()]) > 0.8
     with pytest.raises(FileExistsError):
         topic_modelling.run(spark, planted_dir, output, settings=PLANTED)
 
 
+def test_strict_job_streams_one_file_and_fails_on_a_broken_one(spark, planted_dir, tmp_path):
+    for row in read_rows(planted_dir, "csv_files"):
+        (tmp_path / f"{row['file_id']}.csv").write_text(row["csv_text"])
+    run = topic_modelling.run_strict(spark, f"{tmp_path}/0.csv", f"{tmp_path}/a", settings=PLANTED)
+    rows = run.assignments.collect()
+    assert len(rows) == 92 and purity([(row.title, row.topic) for row in rows]) > 0.8
+    with pytest.raises(Exception, match="Unescaped quote"):
+        topic_modelling.run_strict(spark, f"{tmp_path}/1.csv", f"{tmp_path}/b")
+
+
 def test_a_stopped_fit_resumes_to_the_same_result(spark, planted_dir, tmp_path, monkeypatch):
     unbroken = rows_of(ResumableTopics(spark, planted_dir, f"{tmp_path}/whole", PLANTED).assign())
     by_paper = {row[0]: row[1:] for row in unbroken}
