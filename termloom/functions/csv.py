@@ -1,7 +1,13 @@
-"""Expressions that check the text of a CSV file and cut it into records for `from_csv`."""
+"""Expressions that check the text of a CSV file and cut it into records and fields.
+
+`from_csv` does not serve here: it takes one record of known width and, when asked to trim, fails
+if a task's first record has a quoted field of blanks only.
+"""
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,14 +32,22 @@ def split_records(text: Column | str) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(rf"\G{_RECORD}"), 1), "")
 
 
-def header_record(text: Column | str) -> Column:
-    """The first record of a sound file; empty if it has none."""
-    return F.regexp_extract(text, rf"\A\ufeff?(?:\r?\n)*+{_RECORD}", 1)
+def split_fields(record: Column | str) -> Column:
+    """The fields of a record, still quoted. An empty last field counts."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+
+
+def field_text(field: Column, trim: bool = False) -> Column:
+    """A field without its quoting. `trim` takes trailing white space off unquoted fields."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    bare = F.rtrim(field, F.lit(string.whitespace)) if trim else field
+    return F.when(field.startswith('"'), inner).otherwise(bare)
 
 
-def field_count(record: Column | str) -> Column:
-    """How many fields a record has. An empty last field counts."""
-    return F.regexp_count(record, F.lit(rf"\G{_FIELD},")) + 1
+def header_names(text: Column | str) -> Column:
+    """The column names in the first record of a sound file."""
+    header = F.regexp_extract(text, rf"\A\N{{ZERO WIDTH NO-BREAK SPACE}}?(?:\r?\n)*+{_RECORD}", 1)
+    return F.transform(split_fields(header), lambda field: field_text(field))
 
 
 def starts_with_integer(record: Column | str) -> Column:

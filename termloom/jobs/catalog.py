@@ -7,7 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.runtime.partitioning import spread
 from termloom.sources import deliveries
 from termloom.sources.store import KeyedTable
 from termloom.sources.tables import read_table
@@ -45,9 +44,8 @@ class PaperCatalog:
 
     def merge(self, delivered: DataFrame) -> None:
         """Upsert the records of paper files. Until that is done, readers see the earlier state."""
-        records = deliveries.scan_typed(spread(delivered)).dropna(subset=["source_id"])
-        origin = {"record_no": F.col("record_no").cast("bigint"), "in_papers": F.lit(False)}
-        self.table.upsert(records.withColumns(origin), uuid.uuid4().hex)
+        records = deliveries.scan_typed(delivered).dropna(subset=["source_id"])
+        self.table.upsert(records.withColumn("in_papers", F.lit(False)), uuid.uuid4().hex)
 
     def read(self) -> DataFrame:
         """The catalogue, with each row's `file_id` and `outcome`: kept, updated or inserted."""

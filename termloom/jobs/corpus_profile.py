@@ -14,24 +14,22 @@ from pyspark.sql import functions as F
 from termloom.operators import profiling
 from termloom.operators.cleaning import clean_authors, clean_papers
 from termloom.runtime import files
-from termloom.runtime.partitioning import spread
+from termloom.runtime.concurrency import side_by_side
 from termloom.runtime.workspace import materialize, write_and_read
 from termloom.sources import deliveries
 from termloom.sources.csv import read_csv, write_report
 
 # Cleaning leaves these as they are. A null in any other column is a fault.
 _MAY_STAY_NULL = ("papers.source_id", "papers.year", "papers.title")
+_TEXTS = ("title", "abstract", "full_text")
 
 
 def _load(delivered: DataFrame, kind: str, schema: str) -> DataFrame:
-    records = deliveries.scan_inferred(spread(deliveries.of_kind(delivered, kind)), fractions=False)
-    return deliveries.conform(records, schema)
-
-
-def _without_text(papers: DataFrame) -> DataFrame:
-    """Empty the long fields, of which the profile needs only to know whether they are null."""
-    texts = ("title", "abstract", "full_text")
-    return papers.withColumns({name: F.when(F.col(name).isNotNull(), "") for name in texts})
+    """Store a kind's records without the long texts, of which only the nulls matter here."""
+    scanned = deliveries.scan_inferred(deliveries.of_kind(delivered, kind), fractions=False)
+    records = deliveries.conform(scanned, schema)
+    emptied = {name: F.when(F.isnotnull(name), "") for name in records.columns if name in _TEXTS}
+    return materialize(records.withColumns(emptied))
 
 
 def _section(
@@ -53,33 +51,43 @@ def _null_section(section: str, **tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, sections)
 
 
-def _check_cleaned(nulls: DataFrame) -> None:
+def _write_nulls(nulls: DataFrame, output_dir: str) -> DataFrame:
+    written = write_and_read(nulls, f"{output_dir}/nulls")
     cleaned = (F.col("section") == "nulls_after") & ~F.col("name").isin(*_MAY_STAY_NULL)
-    if fault := nulls.where(cleaned & (F.col("n") > 0)).first():
+    if fault := written.where(cleaned & (F.col("n") > 0)).first():
         raise ValueError(f"{fault.name} still holds {fault.n} nulls after cleaning")
+    return written
+
+
+def _write_chart(
+    table: DataFrame, output_dir: str, section: str, name: str, detail: str | None = None
+) -> DataFrame:
+    path = f"{output_dir}/{section}"
+    write_report(table, path, order=table.columns[:1])
+    written = read_csv(table.sparkSession, path, table.schema.toDDL(), header=True)
+    return _section(written, section, F.col(name), "num_papers", detail)
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write a new output folder and return all its figures as `(section, name, detail, n)`."""
     files.require_absent(spark, output_dir)
     delivered = deliveries.read_deliveries(spark, input_dir)
-    deliveries.quarantine_broken(delivered, f"{output_dir}/rejected")
-    raw_papers = materialize(_without_text(_load(delivered, "papers", deliveries.PAPER_SCHEMA)))
-    raw_authors = materialize(_load(delivered, "authors", deliveries.AUTHOR_SCHEMA))
+    raw_papers, raw_authors, _ = side_by_side(
+        spark,
+        lambda: _load(delivered, "papers", deliveries.PAPER_SCHEMA),
+        lambda: _load(delivered, "authors", deliveries.AUTHOR_SCHEMA),
+        lambda: deliveries.quarantine_broken(delivered, f"{output_dir}/rejected"),
+    )
     papers, authors = clean_papers(raw_papers), clean_authors(raw_authors)
-
     before = _null_section("nulls_before", papers=raw_papers, authors=raw_authors)
     after = _null_section("nulls_after", papers=papers, authors=authors)
-    report = write_and_read(before.union(after), f"{output_dir}/nulls")
-    _check_cleaned(report)
-
-    charts = [
-        ("top_institutions", profiling.top_institutions(authors), "institution", None),
-        ("top_authors", profiling.top_authors(authors), "author", "institution"),
-        ("papers_per_year", profiling.papers_per_year(papers), "year", None),
-    ]
-    for section, table, name, detail in charts:
-        write_report(table, f"{output_dir}/{section}", order=table.columns[:1])
-        written = read_csv(spark, f"{output_dir}/{section}", table.schema.toDDL(), header=True)
-        report = report.union(_section(written, section, F.col(name), "num_papers", detail))
-    return report
+    institutions, people = profiling.top_institutions(authors), profiling.top_authors(authors)
+    years = profiling.papers_per_year(papers)
+    sections = side_by_side(
+        spark,
+        lambda: _write_nulls(before.union(after), output_dir),
+        lambda: _write_chart(institutions, output_dir, "top_institutions", "institution"),
+        lambda: _write_chart(people, output_dir, "top_authors", "author", detail="institution"),
+        lambda: _write_chart(years, output_dir, "papers_per_year", "year"),
+    )
+    return reduce(DataFrame.union, sections)

@@ -19,7 +19,6 @@ from termloom.operators.text import Lexicon, english_stop_words, term_rows
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
 from termloom.operators.topics.reports import top_words, topic_terms
 from termloom.runtime import files
-from termloom.runtime.partitioning import spread
 from termloom.runtime.workspace import materialize, stage_as_parquet, write_and_read
 from termloom.sources import csv, deliveries
 from termloom.sources.datasets import paper_documents, read_lexicon
@@ -69,7 +68,7 @@ def run(
     files.require_absent(spark, output_dir)
     delivered = deliveries.of_kind(deliveries.read_deliveries(spark, input_dir), "papers")
     deliveries.quarantine_broken(delivered, f"{output_dir}/rejected")
-    records = deliveries.scan_typed(spread(delivered))
+    records = deliveries.scan_typed(delivered)
     lexicon = lexicon or read_lexicon(spark, input_dir)
     return _model_papers(records, ["file_id", "record_no"], output_dir, lexicon, settings)
 

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.functions.barriers import computed_once
+
 # 2^15 registers give a standard error of about 0.6%.
 _HLL_PRECISION = 15
 # A rank error of at most 0.05%.
@@ -22,8 +24,7 @@ def frequent_terms(occurrences: DataFrame, support: float = 0.001) -> DataFrame:
     """
     counters = math.ceil(16 / support)
     sketch = F.expr(f"approx_top_k(term, {math.ceil(2 / support)}, {counters})")
-    # A generator keeps the filter from being pushed down to spell each term a second time.
-    terms = occurrences.select(F.explode(F.array("term")).alias("term")).dropna()
+    terms = occurrences.select(computed_once("term").alias("term")).dropna()
     summary = terms.agg(sketch.alias("items"), F.count("*").alias("total"))
     estimates = summary.select(F.inline("items").alias("term", "estimate"), "total")
     return estimates.where(F.col("estimate") >= 0.75 * support * F.col("total"))

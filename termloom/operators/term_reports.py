@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.functions.barriers import computed_once
 from termloom.functions.stemming import stem
 from termloom.functions.text import tokenize
 from termloom.operators.features import array_statistics
@@ -42,8 +43,7 @@ def lemma_gaps(documents: DataFrame, lemmas: DataFrame) -> DataFrame:
     tokens = array_statistics(spread(documents), tokenize("text"))
     missing = dictionary.join(tokens.withColumn("form", F.col("term"))).where(F.isnull("lemma"))
     folded = F.lower(F.pandas_udf(_compatibility_form, "string")("term"))
-    # A generator keeps the join's null check from running the Python function a second time.
-    candidates = missing.select("term", "n", "df", F.explode(F.array(folded)).alias("form"))
+    candidates = missing.select("term", "n", "df", computed_once(folded).alias("form"))
     found = dictionary.join(candidates, "inner")
     return found.select(F.col("term").alias("token"), "lemma", "n", "df")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termloom.functions.arrays import array_sum, dominant_topic
+from termloom.functions.barriers import computed_once
 from termloom.operators.features import VOCABULARY_SIZE, Vocabulary
 from termloom.operators.topics.reports import resolve_terms
 from termloom.runtime import arrow
@@ -106,11 +107,8 @@ class TopicModel:
 
     def assign(self, features: TopicFeatures) -> DataFrame:
         """`(keys, n_terms, mixture, topic)`; zeros and a null topic where TF-IDF is all zero."""
-        mixtures = self.lda.transform(features.documents).withColumn(
-            "mixture", vector_to_array(F.col("topicDistribution"))
-        )
-        # A generator keeps the optimizer from repeating the inference wherever its result is used.
-        inferred = mixtures.withColumn("mixture", F.explode(F.array("mixture")))
+        mixture = computed_once(vector_to_array(F.col("topicDistribution")))
+        inferred = self.lda.transform(features.documents).withColumn("mixture", mixture)
         topic = dominant_topic("mixture", tolerance=0.0)
         return inferred.drop("features", "topicDistribution").withColumn("topic", topic)
 

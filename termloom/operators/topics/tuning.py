@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
 from termloom.operators.topics.reports import coherence
+from termloom.runtime.concurrency import side_by_side
 
 
 def sweep_topic_counts(
@@ -27,13 +26,8 @@ def sweep_topic_counts(
     between its mini-batches.
     """
     features = TopicFeatures.fit(bags, keys, settings)
-
-    @inheritable_thread_target(bags.sparkSession)
-    def fit(k: int) -> TopicModel:
-        return TopicModel.fit(features, replace(settings, n_topics=k))
-
-    with ThreadPoolExecutor(len(topic_counts)) as pool:
-        models = dict(zip(topic_counts, pool.map(fit, topic_counts)))
+    fits = [partial(TopicModel.fit, features, replace(settings, n_topics=k)) for k in topic_counts]
+    models = dict(zip(topic_counts, side_by_side(bags.sparkSession, *fits)))
     terms = [model.top_terms(10).withColumn("k", F.lit(k)) for k, model in models.items()]
     assigned = [
         model.assign(features).select(F.lit(k).alias("k"), (F.col("topic") - 1).alias("topic"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.jobs import catalog, corpus_profile
-from termloom.runtime.partitioning import spread
 from termloom.runtime.workspace import report_path, scratch_path
 from termloom.sources import csv, deliveries
 from termloom.sources.tables import read_table
@@ -21,7 +20,7 @@ def _screened(spark: SparkSession, data_dir: str, kind: str | None = None) -> Da
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the paper files under the declared schema, refusing those with stray quotes."""
-    records = deliveries.scan_typed(spread(_screened(spark, data_dir, "papers")))
+    records = deliveries.scan_typed(_screened(spark, data_dir, "papers"))
     return records.drop("delivered_at", "record_no")
 
 

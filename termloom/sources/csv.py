@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The last option defaults to NUL, which would then vanish from text next to a quote.
-DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _TOPIC_TABLE_SCHEMA = "index int, topic int, termIndices string, termWeights string"
 
@@ -18,7 +18,7 @@ def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     To set broken files aside instead, see `termloom.sources.deliveries`.
     """
-    return spark.read.options(**DIALECT).csv(
+    return spark.read.options(**_DIALECT).csv(
         path,
         schema,
         header=True,
@@ -30,7 +30,7 @@ def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_csv(table: DataFrame, path: str, header: bool = False) -> None:
     """Write a new CSV folder that `read_csv` gives back unchanged, but for '' becoming null."""
-    table.write.options(**DIALECT).csv(
+    table.write.options(**_DIALECT).csv(
         path,
         mode="errorifexists",
         header=header,
@@ -42,7 +42,7 @@ def write_csv(table: DataFrame, path: str, header: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str, header: bool = False) -> DataFrame:
     """Read a folder made by `write_csv`. The fixed line end keeps CRLF inside fields intact."""
-    reader = spark.read.options(**DIALECT)
+    reader = spark.read.options(**_DIALECT)
     return reader.csv(path, schema, header=header, multiLine=True, lineSep="\n")
 
 

@@ -1,26 +1,25 @@
 """Delivered CSV files, checked one by one so that a broken file costs only its own records.
 
 Spark's CSV scan either fails on a stray quote or guesses its way past it. Here each file is
-one `(file_id, kind, delivered_at, csv_text)` row, which is checked as a whole before its
-records go to `from_csv`.
+one `(file_id, kind, delivered_at, csv_text)` row, which is checked as a whole before it is
+cut into records.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from csv import reader as read_fields
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termloom.functions import csv
+from termloom.functions.barriers import computed_once
 from termloom.runtime import files
 from termloom.runtime.partitioning import spread
 from termloom.runtime.sizing import collect_bounded
 from termloom.runtime.workspace import write_and_read
-from termloom.sources.csv import DIALECT
 from termloom.sources.tables import read_table, stream_table, table_path
 
 logger = logging.getLogger(__name__)
@@ -115,14 +114,28 @@ def quarantine_broken(deliveries: DataFrame, path: str) -> int:
     return n_broken
 
 
-def _sound_files(deliveries: DataFrame) -> DataFrame:
-    return deliveries.where(csv.has_sound_quoting("csv_text"))
-
-
 def _records(deliveries: DataFrame, *per_file: Column) -> DataFrame:
+    """`(file_id, delivered_at, per_file, record_no, fields)` for the records of the sound files."""
     numbered = F.posexplode(csv.split_records("csv_text")).alias("record_no", "record")
-    described = _sound_files(deliveries).select("file_id", "delivered_at", "csv_text", *per_file)
-    return described.select("*", numbered).drop("csv_text").where(F.col("record_no") > 0)
+    return (
+        spread(deliveries)
+        .where(csv.has_sound_quoting("csv_text"))
+        .select("file_id", "delivered_at", "csv_text", *per_file)
+        .select("*", numbered)
+        .where(F.col("record_no") > 0)
+        .withColumn("fields", csv.split_fields("record"))
+        .drop("csv_text", "record")
+    )
+
+
+def _with_columns(
+    records: DataFrame, texts: Mapping[str, Column], missing: Sequence[str]
+) -> DataFrame:
+    """Each record's origin and its named `texts`, which are null where they read as `missing`."""
+    listed = records.withColumn("texts", computed_once(F.array(*texts.values())))
+    values = {name: F.get("texts", position) for position, name in enumerate(texts)}
+    present = [F.when(~value.isin(*missing), value).alias(name) for name, value in values.items()]
+    return listed.select("file_id", "delivered_at", "record_no", *present)
 
 
 def scan_typed(deliveries: DataFrame, schema: str = PAPER_SCHEMA) -> DataFrame:
@@ -132,47 +145,22 @@ def scan_typed(deliveries: DataFrame, schema: str = PAPER_SCHEMA) -> DataFrame:
     empty or not of its column's type is null, and its record stays.
     """
     columns = StructType.fromDDL(schema)
-    as_text = ", ".join(f"`{name}` string" for name in columns.names)
-    fields = F.from_csv("record", as_text, {**DIALECT, "ignoreTrailingWhiteSpace": "true"})
-    values = [
-        csv.as_type(F.col("fields")[column.name], column.dataType.simpleString()).alias(column.name)
-        for column in columns
-    ]
-    parsed = _records(deliveries).withColumn("fields", fields)
-    return parsed.select("file_id", "delivered_at", "record_no", *values)
-
-
-def _fields(record: Column | str, width: int) -> Column:
-    return F.from_csv(record, ", ".join(f"f{i} string" for i in range(width)), DIALECT)
-
-
-def _column_names(deliveries: DataFrame) -> dict[str, list[str]]:
-    """Each distinct header record with the column names it lists."""
-    headers = _sound_files(deliveries).select(csv.header_record("csv_text").alias("header"))
-    distinct = headers.where(F.col("header") != "").distinct()
-    rows = collect_bounded(distinct, _MAX_HEADERS, "different CSV headers")
-    return {row.header: next(read_fields([row.header])) for row in sorted(rows)}
+    texts = [csv.field_text(F.get("fields", i), trim=True) for i in range(len(columns))]
+    records = _with_columns(_records(deliveries), dict(zip(columns.names, texts)), missing=[""])
+    return conform(records, f"file_id bigint, delivered_at timestamp, record_no bigint, {schema}")
 
 
 def _scan_by_header(deliveries: DataFrame, markers: Sequence[str]) -> DataFrame:
-    headers = _column_names(deliveries)
-    if not headers:
-        return deliveries.select("file_id").where(F.lit(False))
-    records = _records(deliveries, csv.header_record("csv_text").alias("header"))
-    parsed = records.withColumn("fields", _fields("record", max(map(len, headers.values()))))
-
-    def value(name: str) -> Column:
-        field = F.coalesce(
-            *[
-                F.when(F.col("header") == header, F.col(f"fields.f{names.index(name)}"))
-                for header, names in headers.items()
-                if name in names
-            ]
-        )
-        return F.when(~field.isin(*markers), field).alias(name)
-
-    all_names = dict.fromkeys(name for names in headers.values() for name in names if name)
-    return parsed.select("file_id", *map(value, all_names))
+    """`file_id` and a text column for each name that any file's header has."""
+    header = csv.header_names("csv_text")
+    distinct = deliveries.select(F.array_compact(header)).distinct()
+    headers = sorted(collect_bounded(distinct, _MAX_HEADERS, "different CSV headers"))
+    names = list(dict.fromkeys(name for (listed,) in headers for name in listed))
+    positions = F.array(*[F.array_position(header, name) - 1 for name in names]).cast("array<int>")
+    texts = [csv.field_text(F.get("fields", F.get("positions", i))) for i in range(len(names))]
+    records = _records(deliveries, positions.alias("positions"))
+    named = _with_columns(records, dict(zip(names, texts)), missing=["", *markers])
+    return named.drop("delivered_at", "record_no")
 
 
 def _inferred_type(field: Column, fractions: bool) -> Column:
@@ -227,10 +215,10 @@ def audit(deliveries: DataFrame) -> DataFrame:
     rows = cut.select(
         "*",
         F.isnull("records").alias("broken"),
-        csv.field_count(F.get("records", 0)).alias("width"),
+        F.size(csv.split_fields(F.get("records", 0))).alias("width"),
     ).select("*", F.posexplode_outer("records").alias("record_no", "record"))
     is_record = F.col("record_no") > 0
-    surplus = csv.field_count("record") - F.col("width")
+    surplus = F.size(csv.split_fields("record")) - F.col("width")
     checks = {
         "n_records": is_record,
         "n_short": is_record & (surplus < 0),

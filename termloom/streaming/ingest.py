@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.operators.cleaning import NO_ABSTRACT, clean_papers
-from termloom.runtime.partitioning import spread
 from termloom.runtime.workspace import materialize
 from termloom.sources import deliveries
 from termloom.sources.tables import SCHEMAS
@@ -26,7 +25,7 @@ class PaperIngest(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delivered = deliveries.of_kind(batch, "papers")
         self.quarantine.append(deliveries.broken_files(delivered), batch_id)
-        records = deliveries.scan_typed(spread(delivered))
+        records = deliveries.scan_typed(delivered)
         self.papers.append(clean_papers(records, NO_ABSTRACT), batch_id)
 
     def result(self) -> DataFrame:

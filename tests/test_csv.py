@@ -47,6 +47,16 @@ def test_any_quoted_text_is_scanned_unchanged(spark, rows, line_end):
     assert_rows(scanned.select("a", "b"), without_empty_strings(rows))
 
 
+def test_a_first_record_may_hold_a_quoted_blank(spark):
+    scanned = deliveries.scan_typed(delivered(spark, 'a,b\n" ",x\x01\t'), TEXT_PAIR)
+    assert_rows(scanned.select("a", "b"), [(" ", "x\x01")])
+
+
+def test_a_byte_order_mark_is_no_part_of_a_name(spark):
+    scanned = deliveries.scan_inferred(delivered(spark, "\N{BYTE ORDER MARK}a,b\n1,x"))
+    assert_rows(scanned.select("a", "b"), [(1, "x")])
+
+
 def test_very_long_files_and_fields(spark):
     body = 'a""\n' * 200_000
     text = "a,b\n" + "1,2\n" * 50_000 + f'3,"{body}"'
