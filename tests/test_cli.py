@@ -1,10 +1,14 @@
 """The command line reaches queries, jobs and streams."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from termloom.cli import main
 from termloom.plans import bayes, tagging
 from termloom.plans.registry import all_queries
+from termloom.sources.tables import SCHEMAS, read_table
 from termloom.streaming.ingest import InstitutionCounts
 from tests.support.compare import assert_rows, rows_of
 
@@ -37,3 +41,10 @@ def test_jobs_write_their_tables(spark, awkward_dir, tmp_path, job, table, query
 def test_stream_runs_until_caught_up(spark, awkward_dir, tmp_path):
     main(["stream", "institutions", "--input", awkward_dir, "--output", str(tmp_path)])
     assert ("B", 3, 1) in rows_of(InstitutionCounts(spark, str(tmp_path)).result())
+
+
+def test_the_readme_example_runs(spark, awkward_dir):
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    names = {"spark": spark, **{name: read_table(spark, awkward_dir, name) for name in SCHEMAS}}
+    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
+    assert all(names[result].count() for result in ("topics", "languages", "tags"))
