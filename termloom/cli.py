@@ -13,6 +13,8 @@ from termloom.jobs import (
     catalog,
     classification,
     corpus_profile,
+    file_audit,
+    prepared_corpus,
     resumable_topics,
     review_model,
     tagging,
@@ -25,8 +27,10 @@ from termloom.streaming import feeds
 DEFAULT_QUERY = "nb_language_holdout"
 
 JOBS = {
+    "audit": file_audit.run,
     "profile": corpus_profile.run,
     "catalog": catalog.run,
+    "prepare": prepared_corpus.run,
     "topics": topic_modelling.run,
     "topics-strict": topic_modelling.run_strict,
     "resumable-topics": resumable_topics.run,

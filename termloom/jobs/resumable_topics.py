@@ -7,7 +7,7 @@ corpus and one choice of settings; use a new folder when either changes.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property
 
 from pyspark.ml.clustering import LocalLDAModel
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import features
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
+from termloom.runtime import files
 from termloom.sources.datasets import PAPER_KEY, read_paper_terms
 from termloom.sources.store import write_once
 
@@ -28,6 +29,14 @@ class ResumableTopics:
     work_dir: str
     settings: TopicSettings = TopicSettings()
 
+    def __post_init__(self) -> None:
+        """Refuse to continue from stages that were made under other settings."""
+        label = "settings-" + "-".join(map(str, astuple(self.settings)))
+        if not (found := files.find(self.spark, self.work_dir, "settings-*")):
+            files.touch(self.spark, f"{self.work_dir}/{label}")
+        elif not found[0].endswith(f"/{label}"):
+            raise ValueError(f"{self.work_dir} was started with other settings; use a new folder")
+
     def _table_stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         folder = f"{self.work_dir}/{name}"
         path = write_once(self.spark, folder, lambda attempt: compute().write.parquet(attempt))

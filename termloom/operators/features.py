@@ -14,6 +14,9 @@ from termloom.runtime.workspace import materialize
 
 VOCABULARY_SIZE = 50_000
 
+_MIN_PARTITIONS, _MAX_PARTITIONS = 8, 100_000
+_ENTRIES_PER_PARTITION = 2_000_000
+
 
 def term_frequencies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`(keys, term, tf)` from one `(keys, term)` row per occurrence; a null term has tf = 0.
@@ -110,6 +113,16 @@ class Vocabulary:
         """`(keys, term, tf, tfidf)` for each vocabulary term of each document."""
         return self._entries(bags, keys, "inner").select(*keys, "term", "tf", "tfidf")
 
+    def training_vectors(self, bags: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """`vectors` in a layout that follows from the corpus alone, for iterative fits.
+
+        Tasks are large enough to repay handing each a model, and a seed gives the same fit on
+        any cluster.
+        """
+        n_entries = self.table.agg(F.sum("df")).first()[0] or 0
+        partitions = min(max(n_entries // _ENTRIES_PER_PARTITION, _MIN_PARTITIONS), _MAX_PARTITIONS)
+        return self.vectors(bags.repartition(partitions, *keys), keys).sortWithinPartitions(*keys)
+
     def vectors(self, bags: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`(keys, indices, counts, tfidf)`: one sparse vector per document, indices ascending."""
         entry = F.when(F.col("term_index").isNotNull(), F.struct("term_index", "tf", "tfidf"))

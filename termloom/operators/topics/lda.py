@@ -21,8 +21,6 @@ from termloom.operators.topics.reports import resolve_terms
 from termloom.runtime import arrow
 from termloom.runtime.workspace import materialize
 
-_MIN_PARTITIONS = 8
-_ENTRIES_PER_PARTITION = 2_000_000
 _MIN_BATCH_DOCUMENTS = 2
 
 
@@ -63,11 +61,8 @@ class TopicFeatures:
 
     @classmethod
     def build(cls, bags: DataFrame, keys: Sequence[str], vocabulary: Vocabulary) -> TopicFeatures:
-        """Lay the vectors out by the data alone, so that a seed gives one model on any cluster."""
-        n_entries = vocabulary.table.agg(F.sum("df")).first()[0] or 0
-        partitions = max(_MIN_PARTITIONS, n_entries // _ENTRIES_PER_PARTITION)
-        vectors = vocabulary.vectors(bags.repartition(partitions, *keys), keys)
-        documents = vectors.sortWithinPartitions(*keys).select(
+        """Weigh a corpus by a given vocabulary, such as that of a model to assign it with."""
+        documents = vocabulary.training_vectors(bags, keys).select(
             *keys,
             array_sum("counts").cast("bigint").alias("n_terms"),
             sparse_vector(max(vocabulary.size, 1), "indices", "tfidf").alias("features"),

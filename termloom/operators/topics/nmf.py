@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from termloom.functions.arrays import sum_by_position
 from termloom.operators.features import Vocabulary
 from termloom.runtime import arrow
-from termloom.runtime.partitioning import cluster_by
 from termloom.runtime.workspace import materialize
 
 MAX_FACTOR_CELLS = 32_000_000
@@ -115,7 +114,7 @@ def factorise(
     if shape[0] * rank > MAX_FACTOR_CELLS:
         raise ValueError(f"{shape[0]:,} terms by {rank} topics is too large a model to broadcast")
     spark = bags.sparkSession
-    vectors = materialize(vocabulary.vectors(cluster_by(bags, keys), keys).drop("counts"))
+    vectors = materialize(vocabulary.training_vectors(bags, keys).drop("counts"))
     term_factors = _fit_term_factors(vectors, shape, seed, max_passes, tolerance)
     shared = spark.sparkContext.broadcast(np.asfortranarray(term_factors))
     documents = arrow.map_rows(

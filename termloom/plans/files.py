@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.jobs import catalog, corpus_profile
+from termloom.jobs import catalog, corpus_profile, file_audit
 from termloom.runtime.workspace import report_path, scratch_path
 from termloom.sources import csv, deliveries
 from termloom.sources.tables import read_table
 
 
-def _screened(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
-    """The delivered files, once the broken ones have been reported and copied aside."""
-    delivered = deliveries.read_deliveries(spark, data_dir)
-    chosen = deliveries.of_kind(delivered, kind) if kind else delivered
-    deliveries.quarantine_broken(chosen, report_path(spark, "quarantine"))
-    return chosen
+def _screened(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The delivered files of a kind, once the broken ones have been reported and copied aside."""
+    delivered = deliveries.of_kind(deliveries.read_deliveries(spark, data_dir), kind)
+    deliveries.quarantine_broken(delivered, report_path(spark, "quarantine"))
+    return delivered
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered file before loading, and quarantine the broken ones."""
-    return deliveries.audit(_screened(spark, data_dir))
+    return file_audit.run(spark, data_dir, report_path(spark, "audit"))
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:

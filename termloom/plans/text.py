@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions import text as expressions
+from termloom.jobs import prepared_corpus
 from termloom.operators import term_reports, text
 from termloom.runtime.partitioning import spread
-from termloom.runtime.workspace import stage_as_parquet
+from termloom.runtime.workspace import scratch_path
 from termloom.sources.datasets import (
     PAPER_KEY,
     REVIEW_KEY,
@@ -72,10 +73,7 @@ def prepare_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_prepared_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every paper's terms, then report the corpus's size per year from the stored copy."""
-    keys = [*PAPER_KEY, "year"]
-    documents = paper_documents(read_table(spark, data_dir, "papers"), keys)
-    stored = stage_as_parquet(text.prepare_text(documents, keys, read_lexicon(spark, data_dir)))
-    return term_reports.corpus_size(stored, "year").withColumnRenamed("n_documents", "n_papers")
+    return prepared_corpus.run(spark, data_dir, scratch_path(spark, "corpus"))
 
 
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

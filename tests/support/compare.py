@@ -9,10 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 
+def _as_arrow(table):
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def rows_of(table):
     """A DataFrame's or Arrow table's rows as tuples."""
-    arrow = table if isinstance(table, pa.Table) else table.toArrow()
-    return list(zip(*(column.to_pylist() for column in arrow.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
 def read_rows(data_dir, name):
@@ -64,7 +67,7 @@ def _type_name(kind):
 
 def assert_matches_sql(result, statement, data_dir):
     """The same column names, types and rows as the statement gives."""
-    found, wanted = result.toArrow(), run_sql(statement, data_dir)
+    found, wanted = _as_arrow(result), run_sql(statement, data_dir)
     columns = [[(f.name, _type_name(f.type)) for f in table.schema] for table in (found, wanted)]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
     assert_rows(found, rows_of(wanted))

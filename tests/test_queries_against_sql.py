@@ -1,5 +1,7 @@
 """Every query that SQL can state gives what its statement gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from termloom.plans import (
@@ -101,6 +103,19 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """Runs the selected queries several at a time, since one this small leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+
+    def run(query):
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {query: pool.submit(run, query) for query in selected}
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_statement(results, data_dir, query):
+    assert_matches_sql(results[query].result(), STATEMENTS[query], data_dir)

@@ -241,3 +241,9 @@ def test_a_stopped_fit_resumes_to_the_same_result(spark, planted_dir, tmp_path,
     files = sorted(work.rglob("*"))
     assert_rows(ResumableTopics(spark, f"{tmp_path}/gone", str(work), PLANTED).assign(), unbroken)
     assert sorted(work.rglob("*")) == files
+
+
+def test_stages_are_not_resumed_under_other_settings(spark, planted_dir, tmp_path):
+    ResumableTopics(spark, planted_dir, str(tmp_path), PLANTED)
+    with pytest.raises(ValueError, match="other settings"):
+        ResumableTopics(spark, planted_dir, str(tmp_path))
