@@ -8,8 +8,9 @@ _CELL = r"""(?:"(?:[^"]|"")*"|[^",\n][^,\n]*|)(?:,|\r?\n)"""
 # `records`: file_id, kind, delivered_at, record_no and `fields`, still quoted.
 _RECORDS = rf"""
 sound AS (
-    SELECT file_id, regexp_extract_all(csv_text || chr(10), '{_CELL}') AS cells FROM csv_files
-    WHERE regexp_full_match(csv_text || chr(10), '(?:{_CELL})*')),
+    SELECT file_id, regexp_extract_all(text, '{_CELL}') AS cells
+    FROM (SELECT file_id, csv_text || chr(13) || chr(10) AS text FROM csv_files)
+    WHERE regexp_full_match(text, '(?:{_CELL})*')),
 cells AS (
     SELECT file_id, pos, regexp_replace(cell, '(?:,|\r?\n)$', '') AS field,
            count(*) FILTER (suffix(cell, chr(10))) OVER (

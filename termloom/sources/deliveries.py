@@ -117,15 +117,14 @@ def quarantine_broken(deliveries: DataFrame, path: str) -> int:
 def _records(deliveries: DataFrame, *per_file: Column) -> DataFrame:
     """`(file_id, delivered_at, per_file, record_no, fields)` for the records of the sound files."""
     numbered = F.posexplode(csv.split_records("csv_text")).alias("record_no", "record")
-    return (
-        spread(deliveries)
-        .where(csv.has_sound_quoting("csv_text"))
+    records = (
+        deliveries.where(csv.has_sound_quoting("csv_text"))
         .select("file_id", "delivered_at", "csv_text", *per_file)
         .select("*", numbered)
         .where(F.col("record_no") > 0)
-        .withColumn("fields", csv.split_fields("record"))
-        .drop("csv_text", "record")
+        .drop("csv_text")
     )
+    return spread(records).withColumn("fields", csv.split_fields("record")).drop("record")
 
 
 def _with_columns(
@@ -194,7 +193,7 @@ def scan_inferred(
 
 
 def conform(records: DataFrame, schema: str) -> DataFrame:
-    """Give inferred records the columns a job needs, even where no file had a value to go by."""
+    """Select and convert the columns of `schema`; one that no file had is null."""
     return records.select(
         *[
             csv.as_type(

@@ -2,6 +2,8 @@
 
 import csv
 import io
+import itertools
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -9,11 +11,12 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from termloom.jobs import corpus_profile
+from termloom.plans import files, files_sql
 from termloom.sources import deliveries
 from termloom.sources.csv import read_csv, scan_csv, write_csv
 from termloom.sources.tables import SCHEMAS, read_table
 from tests.support import tables
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows
 
 TEXT_PAIR = "a string, b string"
 fields = st.text(',"\\\r\n \t#aé𝑥\x00\x1a\x85\N{LINE SEPARATOR}', max_size=6)
@@ -47,6 +50,20 @@ def test_any_quoted_text_is_scanned_unchanged(spark, rows, line_end):
     assert_rows(scanned.select("a", "b"), without_empty_strings(rows))
 
 
+def test_random_files_are_read_as_the_sql_reads_them(spark, tmp_path):
+    draw, pieces = random.Random(11), [",", ",", '"', '""', "\n", "\r\n", "\r", " ", "a", "7", "NA"]
+    bodies = ["".join(draw.choices(pieces, k=draw.randint(0, 14))) for _ in range(3000)]
+    headers = {"papers": tables.PAPER_HEADER, "authors": tables.AUTHOR_HEADER}
+    rows = [
+        (file_id, kind, tables.at(1, 1), f"{headers[kind]}\n{body}")
+        for file_id, (kind, body) in enumerate(itertools.product(headers, bodies))
+    ]
+    folder = tables.write_tables(tmp_path, csv_files=rows)
+    assert_matches_sql(files.csv_file_audit(spark, folder), files_sql.FILE_AUDIT, folder)
+    assert_matches_sql(files.csv_scan_typed(spark, folder), files_sql.PAPER_RECORDS, folder)
+    assert_matches_sql(files.csv_scan_inferred(spark, folder), files_sql.AUTHOR_RECORDS, folder)
+
+
 def test_a_first_record_may_hold_a_quoted_blank(spark):
     scanned = deliveries.scan_typed(delivered(spark, 'a,b\n" ",x\x01\t'), TEXT_PAIR)
     assert_rows(scanned.select("a", "b"), [(" ", "x\x01")])
@@ -81,8 +98,8 @@ def test_strict_scan_keeps_markers_and_fails_on_a_stray_quote(spark, tmp_path):
 
 
 def test_names_come_from_headers_and_types_from_values(spark):
-    files = delivered(spark, "id,share,name\n1,0.5,NA\nx,2,b\n", '"name",id,a.b\nc,3,n/a\nd,NULL')
-    scanned = deliveries.scan_inferred(files).drop("file_id")
+    both = delivered(spark, "id,share,name\n1,0.5,NA\nx,2,b\n", '"name",id,a.b\nc,3,n/a\nd,NULL')
+    scanned = deliveries.scan_inferred(both).drop("file_id")
     types = {"id": "bigint", "share": "double", "name": "string", "a.b": "string"}
     assert dict(scanned.dtypes) == types
     expected = [(1, 0.5, None), (None, 2.0, "b"), (3, None, "c"), (None, None, "d")]
@@ -90,8 +107,8 @@ def test_names_come_from_headers_and_types_from_values(spark):
 
 
 def test_broken_files_are_reported_and_kept_unchanged(spark, awkward_dir, tmp_path, caplog):
-    files = read_table(spark, awkward_dir, "csv_files")
-    assert deliveries.quarantine_broken(files, f"{tmp_path}/out") == 3
+    arrived = read_table(spark, awkward_dir, "csv_files")
+    assert deliveries.quarantine_broken(arrived, f"{tmp_path}/out") == 3
     assert "3 CSV files have broken quoting" in caplog.text
     kept = spark.read.parquet(f"{tmp_path}/out").drop("error")
     assert_rows(kept, [tables.CSV_FILES[file_id] for file_id in (2, 3, 10)])
