@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.runtime.concurrency import side_by_side
 from termloom.sources import deliveries
 from termloom.sources.store import KeyedTable
 from termloom.sources.tables import read_table
@@ -58,8 +59,17 @@ class PaperCatalog:
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Start the catalogue in `output_dir` if need be, merge the deliveries and return it."""
-    catalog = PaperCatalog(spark, output_dir)
-    catalog.start(read_table(spark, input_dir, "papers"))
-    catalog.merge(deliveries.of_kind(deliveries.read_deliveries(spark, input_dir), "papers"))
+    """Start `catalog` in the output folder if need be, merge the deliveries and return it.
+
+    Each run leaves the broken files that it met in a folder of its own under `rejected`.
+    """
+    catalog = PaperCatalog(spark, f"{output_dir}/catalog")
+    delivered = deliveries.of_kind(deliveries.read_deliveries(spark, input_dir), "papers")
+    rejected = f"{output_dir}/rejected/{uuid.uuid4().hex}"
+    side_by_side(
+        spark,
+        lambda: catalog.start(read_table(spark, input_dir, "papers")),
+        lambda: deliveries.quarantine_broken(delivered, rejected),
+    )
+    catalog.merge(delivered)
     return catalog.read()

@@ -19,6 +19,7 @@ from termloom.operators.text import Lexicon, english_stop_words, term_rows
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
 from termloom.operators.topics.reports import top_words, topic_terms
 from termloom.runtime import files
+from termloom.runtime.concurrency import side_by_side
 from termloom.runtime.workspace import materialize, stage_as_parquet, write_and_read
 from termloom.sources import csv, deliveries
 from termloom.sources.datasets import paper_documents, read_lexicon
@@ -34,6 +35,14 @@ class TopicRun:
     top_words: DataFrame
 
 
+def _write_model(model: TopicModel, output_dir: str) -> DataFrame:
+    """Write the whole model and each topic's top words, and return those."""
+    saved = write_and_read(model.to_table(), table_path(output_dir, "topic_model"))
+    words = top_words(topic_terms(saved))
+    csv.write_report(words, f"{output_dir}/top_words", order=["topic", "rank"])
+    return words
+
+
 def _model_papers(
     records: DataFrame,
     keys: Sequence[str],
@@ -48,11 +57,12 @@ def _model_papers(
     model = TopicModel.fit(features, settings)
 
     assigned = papers.join(model.assign(features), list(keys)).select("year", "title", "topic")
-    csv.write_csv(assigned, f"{output_dir}/assignments")
-    csv.write_topic_table(model.describe(), f"{output_dir}/topic_table")
-    saved = write_and_read(model.to_table(), table_path(output_dir, "topic_model"))
-    words = top_words(topic_terms(saved))
-    csv.write_report(words, f"{output_dir}/top_words", order=["topic", "rank"])
+    words, *_ = side_by_side(
+        spark,
+        lambda: _write_model(model, output_dir),
+        lambda: csv.write_topic_table(model.describe(), f"{output_dir}/topic_table"),
+        lambda: csv.write_csv(assigned, f"{output_dir}/assignments"),
+    )
     assignments = csv.read_csv(spark, f"{output_dir}/assignments", assigned.schema.toDDL())
     return TopicRun(model, assignments, words)
 

@@ -12,6 +12,8 @@ from termloom.operators.bayes.classes import Classes, read_classes
 from termloom.operators.bayes.model import NaiveBayesModel, explode_terms
 from termloom.operators.lookup import Lookup
 from termloom.operators.ranking import tie_rounded, top_rows_per_group
+from termloom.runtime.concurrency import side_by_side
+from termloom.runtime.partitioning import single_row
 from termloom.runtime.workspace import materialize
 
 
@@ -139,7 +141,7 @@ def precision_recall(predictions: DataFrame, classes: Classes) -> DataFrame:
     """Per class, from `(label, predicted)` rows; a ratio is null where its divisor is 0."""
     cells = predictions.groupBy(F.col("label").alias("actual"), "predicted").count()
     # An empty cell keeps every class in the report when there are no predictions.
-    padding = predictions.sparkSession.range(1).select(F.lit(None), F.lit(None), F.lit(0))
+    padding = single_row(predictions.sparkSession).select(F.lit(None), F.lit(None), F.lit(0))
     is_actual, is_predicted = (F.col(side) == F.col("label") for side in ("actual", "predicted"))
     conditions = {
         "n_actual": is_actual,
@@ -162,8 +164,11 @@ def precision_recall(predictions: DataFrame, classes: Classes) -> DataFrame:
 
 def compare_variants(training: DataFrame, held_out: DataFrame, key: str) -> DataFrame:
     """Precision and recall of multinomial training, binary training and binary on both sides."""
-    multinomial = NaiveBayesModel.train(training)
-    binary = NaiveBayesModel.train(training, binary=True)
+    multinomial, binary = side_by_side(
+        training.sparkSession,
+        lambda: NaiveBayesModel.train(training),
+        lambda: NaiveBayesModel.train(training, binary=True),
+    )
 
     def measure(variant: str, model: NaiveBayesModel, dedupe: bool) -> DataFrame:
         predictions = model.predict(held_out, [key, "label"], dedupe)

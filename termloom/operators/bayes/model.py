@@ -19,6 +19,7 @@ from termloom.operators.bayes.classes import MAX_CLASSES, Classes, read_classes
 from termloom.operators.lookup import Lookup
 from termloom.operators.ranking import contenders
 from termloom.operators.text import explode_tokens, in_text_order
+from termloom.runtime.partitioning import single_row
 from termloom.runtime.sizing import collect_bounded
 from termloom.runtime.workspace import materialize
 
@@ -93,7 +94,7 @@ class NaiveBayesModel:
     def save(self, path: str) -> None:
         """Write the model to a new folder, as the Parquet tables `classes` and `counts`."""
         totals = self._per_class(
-            self.counts.table.sparkSession.range(0, 1, 1, 1),
+            single_row(self.counts.table.sparkSession),
             n_documents=_doubles(self.n_documents),
             n_tokens=_doubles(self.n_tokens),
         )
@@ -111,6 +112,7 @@ class NaiveBayesModel:
         return F.zip_with("counts", denominators, lambda n, total: F.log((n + 1) / total))
 
     def _per_class(self, table: DataFrame, *carried: str, **arrays: Column) -> DataFrame:
+        """Unfold arrays of one value per class into one row per `label`."""
         named = [array.alias(name) for name, array in arrays.items()]
         zipped = F.arrays_zip(self.classes.as_array().alias("label"), *named)
         return table.select(*carried, F.inline(zipped))
@@ -118,7 +120,7 @@ class NaiveBayesModel:
     def priors(self) -> DataFrame:
         """`(label, n_docs, log_prior, n_tokens, vocabulary_size, denominator)` per class."""
         rows = self._per_class(
-            self.counts.table.sparkSession.range(0, 1, 1, 1),
+            single_row(self.counts.table.sparkSession),
             n_docs=F.lit(list(self.n_documents)).cast("array<bigint>"),
             log_prior=_doubles(self.log_priors),
             n_tokens=F.lit(list(self.n_tokens)).cast("array<bigint>"),
@@ -191,9 +193,7 @@ class NaiveBayesModel:
         rows = self._per_class(scored, *keys, "n_known", log_score=F.col("scores"))
         return rows.select(*keys, "label", "n_known", "log_score")
 
-    def predict(
-        self, documents: DataFrame, keys: Sequence[str], dedupe: bool = False
-    ) -> DataFrame:
+    def predict(self, documents: DataFrame, keys: Sequence[str], dedupe: bool = False) -> DataFrame:
         """`(keys, predicted, log_score)`; no rows if nothing was trained.
 
         Every occurrence of a token counts, for binary models too, unless `dedupe` is set.

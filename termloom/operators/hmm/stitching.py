@@ -89,6 +89,7 @@ def _block_passages(model: Parameters, batch: pa.RecordBatch) -> list[pa.Array]:
     ends = trellis.last_rows(lengths)
     best[blocks, firsts] = scores[ends]
     total[blocks, firsts] = trellis.forward(opening, *runs, trellis.log_sum)[ends]
+    # A block's runs lie side by side, and `lexsort` compares their paths from the last step back.
     for block, run, n_runs in zip(*np.unique(blocks, return_index=True, return_counts=True)):
         rivals = paths[ends[run] + 1 - sizes[block] : ends[run + n_runs - 1] + 1]
         order = np.lexsort(rivals.reshape(n_runs, -1, n_states).transpose(1, 2, 0))

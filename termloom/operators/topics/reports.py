@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from termloom.functions.arrays import sum_by_position
 from termloom.operators.lookup import Lookup
 from termloom.operators.ranking import tie_rounded, top_rows_per_group
+from termloom.runtime.partitioning import single_row
 from termloom.runtime.workspace import materialize
 
 
@@ -138,7 +139,7 @@ def distinct_topics(mixtures: DataFrame, group: str, exact: bool = False) -> Dat
     rows = mixtures.where(F.col("topic").isNotNull()).select(
         F.explode(scopes).alias("scope"), "topic"
     )
-    overall = mixtures.sparkSession.range(1).select(F.lit("all"), F.lit(None))
+    overall = single_row(mixtures.sparkSession).select(F.lit("all"), F.lit(None))
     n_topics = F.count_distinct("topic") if exact else F.approx_count_distinct("topic")
     return (
         rows.union(overall)

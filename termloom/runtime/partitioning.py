@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.runtime.sizing import estimated_bytes, input_file_count
 
-_TASK_BYTES = 32 << 20
+# Sizes are those of compressed files. A task of text grows some fiftyfold as counted tokens.
+_TEXT_TASK_BYTES = 8 << 20
+_SCAN_TASK_BYTES = 32 << 20
+_MAX_TASKS_PER_FILE = 128
 _MAX_TASKS = 200_000
 
 
@@ -25,17 +29,21 @@ def cluster_by(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     window or join on these ids reuses the partitioning.
     """
     spark = table.sparkSession
-    tasks = estimated_bytes(table) // _TASK_BYTES
-    if tasks > shuffle_width(spark):
-        # Estimates explode after joins and for sources without statistics; file counts do not.
-        plausible = max(shuffle_width(spark), 32 * input_file_count(table))
-        tasks = min(tasks, plausible, _MAX_TASKS)
-    return table.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    cores = spark.sparkContext.defaultParallelism
+    # Estimates explode after joins and for sources without statistics; file counts do not.
+    plausible = max(shuffle_width(spark), _MAX_TASKS_PER_FILE * input_file_count(table))
+    tasks = min(estimated_bytes(table) // _TEXT_TASK_BYTES + 1, plausible, _MAX_TASKS)
+    return table.repartition(cores * math.ceil(tasks / cores), *keys)
 
 
 def spread(table: DataFrame) -> DataFrame:
     """Give every core a share of an input too small to split. Large inputs are not shuffled."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.isStreaming or estimated_bytes(table) >= cores * _TASK_BYTES:
+    if estimated_bytes(table) >= cores * _SCAN_TASK_BYTES:
         return table
     return table.repartition(cores)
+
+
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row in one task, to select constants from."""
+    return spark.range(0, 1, numPartitions=1)

@@ -19,12 +19,13 @@ class PaperIngest(StreamJob):
         super().__init__(spark, output_dir)
         records = f"file_id bigint, delivered_at timestamp, {deliveries.PAPER_SCHEMA}"
         self.papers = self.table("papers", records)
-        rejected = f"{SCHEMAS['csv_files']}, error string"
+        rejected = f"{SCHEMAS['csv_files']}, path string, error string"
         self.quarantine = self.table("quarantine", rejected)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delivered = deliveries.of_kind(batch, "papers")
-        self.quarantine.append(deliveries.broken_files(delivered), batch_id)
+        broken = deliveries.conform(deliveries.broken_files(delivered), self.quarantine.schema)
+        self.quarantine.append(broken, batch_id)
         records = deliveries.scan_typed(delivered)
         self.papers.append(clean_papers(records, NO_ABSTRACT), batch_id)
 

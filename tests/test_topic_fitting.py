@@ -15,7 +15,7 @@ from termloom.jobs import topic_modelling
 from termloom.jobs.resumable_topics import ResumableTopics
 from termloom.operators.topics import tuning
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
-from termloom.plans import features, topic_fitting
+from termloom.plans import features, files_sql, topic_fitting
 from termloom.sources.datasets import (
     PAPER_KEY,
     read_paper_terms,
@@ -23,7 +23,7 @@ from termloom.sources.datasets import (
     stored_paper_bags,
 )
 from tests.support import brute_force, tables
-from tests.support.compare import assert_rows, read_rows, rows_of
+from tests.support.compare import assert_rows, read_rows, rows_of, run_sql
 
 corpus = cache(brute_force.corpus)
 
@@ -166,6 +166,30 @@ def test_tiny_corpora_are_fitted_too(spark, request, folder):
     assert [sorted(row.term_indices) for row in described] == [[*range(n_terms)]] * (n_terms and 10)
 
 
+def test_job_gives_each_delivered_paper_a_row(spark, data_dir):
+    records = run_sql(files_sql.PAPER_RECORDS, data_dir).to_pylist()
+    papers = [record for record in records if record["full_text"] is not None]
+    terms_of = brute_force.term_function(data_dir)
+    _, matrix = brute_force.tfidf_matrix([terms_of(paper["full_text"]) for paper in papers])
+    expected = [(p["year"], p["title"], bool(weights.any())) for p, weights in zip(papers, matrix)]
+    rows = rows_of(topic_fitting.topic_model_job(spark, data_dir))
+    assert_rows([(year, title, topic is not None) for year, title, topic in rows], expected)
+
+
+def test_a_reloaded_model_assigns_as_the_fitted_one_does(spark, awkward_dir):
+    topics = dict(rows_of(topic_fitting.lda_topic_mixture(spark, awkward_dir).drop("mixture")))
+    lengths = {paper["paper_no"]: len(paper["terms"]) for paper in corpus(awkward_dir)}
+    expected = [(paper_no, length, topics[paper_no]) for paper_no, length in lengths.items()]
+    assert_rows(topic_fitting.topic_model_resume(spark, awkward_dir), expected)
+
+
+def test_refit_copes_when_every_word_is_noise(spark, awkward_dir):
+    rows = topic_fitting.lda_stop_word_refit(spark, awkward_dir).collect()
+    stopped = {(row.fit, row.term.lower()) for row in rows if row.stopped}
+    assert (0, "x") in stopped
+    assert not any((row.fit - 1, row.term.lower()) in stopped for row in rows)
+
+
 def test_a_seed_gives_one_model_however_the_input_is_split(spark, planted_dir):
     bags = stored_paper_bags(spark, planted_dir)
     first, second = (
