@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from termloom.functions.text import lower_case
+
 # Applied in order. Each look-behind keeps enough of the word for the stem to stay distinctive.
 _RULES = (
     # plurals
@@ -30,7 +32,7 @@ _LIGATURES = {"ﬀ": "ff", "ﬁ": "fi", "ﬂ": "fl", "ﬃ": "ffi", "ﬄ": "ffl"}
 
 def stem(term: Column | str) -> Column:
     """A key that related words share, such as `priv` for `Privacy` and `private`."""
-    word = F.lower(term)
+    word = lower_case(term)
     for ligature, letters in _LIGATURES.items():
         word = F.replace(word, F.lit(ligature), F.lit(letters))
     for suffix, replacement in _RULES:

@@ -20,9 +20,14 @@ def tokenize(text: Column | str) -> Column:
     return _or_empty(F.regexp_extract_all(text, F.lit(_TOKEN), 0))
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower case by Unicode's own rules. Plain `lower` follows each JVM's locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def lowercase_words(text: Column | str) -> Column:
     """The maximal runs of letters in the lower-cased text."""
-    return _or_empty(F.regexp_extract_all(F.lower(text), F.lit(_LETTER_RUN), 0))
+    return _or_empty(F.regexp_extract_all(lower_case(text), F.lit(_LETTER_RUN), 0))
 
 
 def letters_only(token: Column | str) -> Column:

@@ -140,23 +140,21 @@ def backtest(documents: DataFrame, key: str, period: Column) -> DataFrame:
 def precision_recall(predictions: DataFrame, classes: Classes) -> DataFrame:
     """Per class, from `(label, predicted)` rows; a ratio is null where its divisor is 0."""
     cells = predictions.groupBy(F.col("label").alias("actual"), "predicted").count()
-    # An empty cell keeps every class in the report when there are no predictions.
-    padding = single_row(predictions.sparkSession).select(F.lit(None), F.lit(None), F.lit(0))
+    involved = F.explode(F.array_distinct(F.array("actual", "predicted")))
+    labels = single_row(cells.sparkSession).select(F.explode(classes.as_array()).alias("label"))
     is_actual, is_predicted = (F.col(side) == F.col("label") for side in ("actual", "predicted"))
-    conditions = {
-        "n_actual": is_actual,
-        "n_predicted": is_predicted,
-        "n_correct": is_actual & is_predicted,
-    }
-    counts = [
-        F.sum(F.when(condition, F.col("count")).otherwise(0)).alias(name)
-        for name, condition in conditions.items()
-    ]
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     return (
-        cells.union(padding)
-        .withColumn("label", F.explode(classes.as_array()))
+        labels.join(cells.withColumn("label", involved), "label", "left")
         .groupBy("label")
-        .agg(*counts)
+        .agg(
+            total(is_actual).alias("n_actual"),
+            total(is_predicted).alias("n_predicted"),
+            total(is_actual & is_predicted).alias("n_correct"),
+        )
         .withColumn("precision", F.try_divide("n_correct", "n_predicted"))
         .withColumn("recall", F.try_divide("n_correct", "n_actual"))
     )

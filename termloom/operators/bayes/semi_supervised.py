@@ -11,7 +11,7 @@ from termloom.functions.arrays import softmax, sum_by_position
 from termloom.functions.text import present_tokens
 from termloom.operators.bayes.model import NaiveBayesModel
 from termloom.runtime.partitioning import cluster_by
-from termloom.runtime.workspace import materialize
+from termloom.runtime.workspace import cached, materialize
 
 
 def posteriors(model: NaiveBayesModel, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,15 +47,12 @@ def refine(
     """Retrain so many times on soft labels. Classes and vocabulary stay those of `supervised`."""
     if not supervised.classes:
         return supervised
-    # A cache, unlike a checkpoint, keeps the partitioning: no iteration shuffles the documents.
-    documents = cluster_by(unlabelled.select(*keys, "tokens"), keys).persist()
-    try:
-        model = supervised
+    model = supervised
+    # Partitioned once by id, so that no iteration shuffles the documents.
+    with cached(cluster_by(unlabelled.select(*keys, "tokens"), keys)) as documents:
         for _ in range(iterations):
             model = _retrain(supervised, model, documents, keys)
-        return model
-    finally:
-        documents.unpersist()
+    return model
 
 
 def predict_with_confidence(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.barriers import computed_once
 from termloom.functions.stemming import stem
-from termloom.functions.text import tokenize
+from termloom.functions.text import lower_case, tokenize
 from termloom.operators.features import array_statistics
 from termloom.operators.lookup import Lookup
 from termloom.operators.ranking import tie_rounded, top_rows, top_rows_per_group
@@ -20,7 +20,7 @@ from termloom.runtime.partitioning import spread
 def stop_word_candidates(term_rows: DataFrame, keys: Sequence[str], k: int = 200) -> DataFrame:
     """`(rank, word, n_documents, n)`: the lower-cased terms that occur in most documents."""
     per_document = (
-        term_rows.groupBy(*keys, F.lower("term").alias("word"))
+        term_rows.groupBy(*keys, lower_case("term").alias("word"))
         .agg(F.count("term").alias("n"))
         .where(F.col("n") > 0)
     )
@@ -42,7 +42,7 @@ def lemma_gaps(documents: DataFrame, lemmas: DataFrame) -> DataFrame:
     dictionary = Lookup.of(lemmas.select("form", "lemma"), "form")
     tokens = array_statistics(spread(documents), tokenize("text"))
     missing = dictionary.join(tokens.withColumn("form", F.col("term"))).where(F.isnull("lemma"))
-    folded = F.lower(F.pandas_udf(_compatibility_form, "string")("term"))
+    folded = lower_case(F.pandas_udf(_compatibility_form, "string")("term"))
     candidates = missing.select("term", "n", "df", computed_once(folded).alias("form"))
     found = dictionary.join(candidates, "inner")
     return found.select(F.col("term").alias("token"), "lemma", "n", "df")

@@ -13,7 +13,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.text import letters_only, tokenize
+from termloom.functions.text import letters_only, lower_case, tokenize
 from termloom.operators.lookup import Lookup
 from termloom.runtime.partitioning import cluster_by, spread
 
@@ -39,7 +39,7 @@ class StopList:
     @classmethod
     def of(cls, words: DataFrame) -> StopList:
         """Build from `(word)` rows in any case, repeats allowed."""
-        folded = words.select(F.lower("word").alias("word"))
+        folded = words.select(lower_case("word").alias("word"))
         rows = folded.take(_MAX_INLINED_WORDS + 1)
         inlined = tuple(sorted({row.word for row in rows} - {None}))
         return cls(folded, inlined if len(rows) <= _MAX_INLINED_WORDS else None)
@@ -47,10 +47,10 @@ class StopList:
     def mark(self, rows: DataFrame, column: str) -> DataFrame:
         """Add `is_stop_word`, which ignores the case of `column` and is never null."""
         if self.inlined is not None:
-            found = F.lower(column).isin(*self.inlined)
+            found = lower_case(column).isin(*self.inlined)
             return rows.withColumn("is_stop_word", found.eqNullSafe(True))
         listed = Lookup.of(self.words.distinct().withColumn("listed", F.lit(True)), "word")
-        joined = listed.join(rows.withColumn("word", F.lower(column)))
+        joined = listed.join(rows.withColumn("word", lower_case(column)))
         return joined.withColumn("is_stop_word", F.isnotnull("listed")).drop("word", "listed")
 
 
@@ -87,7 +87,7 @@ class Lexicon:
         """Replace `token` by `term`, which is null for stop words and tokens without letters."""
         term = letters_only("lemma")
         spelled = self.add_lemma(tokens).withColumn(
-            "term", F.lower(term) if self.lowercase else term
+            "term", lower_case(term) if self.lowercase else term
         )
         marked = self.stop_list.mark(spelled.drop("token", "lemma"), "term")
         kept = ~F.col("is_stop_word") & (F.col("term") != "")

@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.text import lower_case
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
 from termloom.operators.topics.reports import coherence
 from termloom.runtime.concurrency import side_by_side
@@ -41,14 +42,15 @@ def sweep_topic_counts(
 
 def _noise_words(leaders: DataFrame, min_topics: int) -> list[str]:
     """The lower-cased leading terms that say nothing about a topic: shared ones and letters."""
-    word = F.lower("term").alias("word")
+    word = lower_case("term").alias("word")
     spread = leaders.groupBy(word).agg(F.count_distinct("topic").alias("n_topics"))
     noise = spread.where((F.col("n_topics") >= min_topics) | (F.length("word") == 1))
     return sorted(row.word for row in noise.collect())
 
 
 def _without_words(bags: DataFrame, words: Sequence[str]) -> DataFrame:
-    return bags.withColumn("bag", F.filter("bag", lambda entry: ~F.lower(entry.term).isin(*words)))
+    kept = F.filter("bag", lambda entry: ~lower_case(entry.term).isin(*words))
+    return bags.withColumn("bag", kept)
 
 
 def refit_without_noise(
@@ -69,7 +71,7 @@ def refit_without_noise(
         model = TopicModel.fit(TopicFeatures.fit(bags, keys, settings), settings)
         leaders = model.top_terms(n_leading).drop("term_index")
         noise = _noise_words(leaders, min_topics) if fit < max_refits else []
-        stopped = F.lower("term").isin(*noise)
+        stopped = lower_case("term").isin(*noise)
         fits.append(leaders.select(F.lit(fit).alias("fit"), "*", stopped.alias("stopped")))
         if not noise:
             break

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +43,18 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors for a loop. Unlike a checkpoint, this keeps its partitioning.
+
+    Its lineage stays, so the parts on a lost executor are computed again.
+    """
+    try:
+        yield table.persist()
+    finally:
+        table.unpersist()
+
+
 def write_and_read(table: DataFrame, path: str) -> DataFrame:
     """Write a table to a new Parquet folder and continue from the stored copy."""
     table.write.parquet(path)

@@ -113,6 +113,16 @@ def test_filters_reach_the_scan_through_deduplication(spark, awkward_dir):
     assert "PushedFilters: [IsNull(label)]" in plan_of(bayes.naive_bayes_job(spark, awkward_dir))
 
 
+def test_a_cache_is_used_and_then_released(spark):
+    with workspace.cached(spark.range(10).selectExpr("id * 2 AS twice")) as table:
+        assert "InMemoryTableScan" in plan_of(table.where("twice > 2"))
+    assert "InMemoryTableScan" not in plan_of(table.where("twice > 4"))
+
+
+def test_a_materialized_table_no_longer_reads_its_source(spark, awkward_dir):
+    assert "FileScan" not in plan_of(profile.materialize(spark, awkward_dir))
+
+
 def test_scratch_paths_lie_in_the_shared_folder(spark):
     first, second = (workspace.scratch_path(spark, "trial") for _ in range(2))
     assert first != second and first.startswith(workspace.shared_folder(spark))

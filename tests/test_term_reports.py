@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from termloom.functions.stemming import stem
-from termloom.functions.text import tokenize
+from termloom.functions.text import lower_case, tokenize
 from termloom.operators import features, term_reports, text
 from termloom.plans import features as feature_plans
 from termloom.plans import text as text_plans
@@ -34,6 +34,17 @@ def test_default_lexicon(spark, lowercase, last):
     assert_rows(text.prepare_text(documents, ["id"], lexicon), [(1, ["x", "multitask", last])])
 
 
+def test_lower_case_ignores_the_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        lowered = rows_of(spark.createDataFrame([("IDÉE",)], ["word"]).select(lower_case("word")))
+    finally:
+        locale.setDefault(usual)
+    assert lowered == [("idée",)]
+
+
 def test_extended_stop_list(spark):
     lexicon = text.Lexicon.of(None, text.english_stop_words(spark))
     extended = lexicon.with_stop_words(spark.createDataFrame([("FIGURE",)], ["word"]))
