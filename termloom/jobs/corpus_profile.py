@@ -18,6 +18,7 @@ from termloom.runtime.concurrency import side_by_side
 from termloom.runtime.workspace import materialize, write_and_read
 from termloom.sources import deliveries
 from termloom.sources.csv import read_csv, write_report
+from termloom.sources.fields import conform
 
 # Cleaning leaves these as they are. A null in any other column is a fault.
 _MAY_STAY_NULL = ("papers.source_id", "papers.year", "papers.title")
@@ -27,7 +28,7 @@ _TEXTS = ("title", "abstract", "full_text")
 def _load(delivered: DataFrame, kind: str, schema: str) -> DataFrame:
     """Store a kind's records without the long texts, of which only the nulls matter here."""
     scanned = deliveries.scan_inferred(deliveries.of_kind(delivered, kind), fractions=False)
-    records = deliveries.conform(scanned, schema)
+    records = conform(scanned, schema)
     emptied = {name: F.when(F.isnotnull(name), "") for name in records.columns if name in _TEXTS}
     return materialize(records.withColumns(emptied))
 

@@ -175,7 +175,7 @@ def likelihoods(model: HiddenMarkovModel, sequences: Sequences) -> DataFrame:
 
     `confidence` is the best path's share of the likelihood, per step.
     """
-    runs = with_boundaries(model, sequences).select(
+    runs = with_boundaries(model, sequences, totals=True).select(
         *BLOCK_KEYS, "symbol", "entry", "entry_total", F.size("symbol").alias("n_steps")
     )
     added = "total double, best double"

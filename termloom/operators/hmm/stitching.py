@@ -9,7 +9,7 @@ enters and leaves it. From there every block is decoded on its own.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -71,7 +71,7 @@ class Passage(NamedTuple):
         return Passage(best, total, (late * n_states + early).argsort(axis=0).argsort(axis=0))
 
 
-def _block_passages(model: Parameters, batch: pa.RecordBatch) -> list[pa.Array]:
+def _block_passages(model: Parameters, batch: pa.RecordBatch, totals: bool) -> list[pa.Array]:
     """Decode each block once from every state that can emit its first symbol."""
     n_states = len(model.states)
     sizes, emissions = arrow.lengths(batch["symbol"]), model.emissions(batch)
@@ -88,7 +88,8 @@ def _block_passages(model: Parameters, batch: pa.RecordBatch) -> list[pa.Array]:
     best, total, preference = np.full(shape, -np.inf), np.full(shape, -np.inf), np.zeros(shape, int)
     ends = trellis.last_rows(lengths)
     best[blocks, firsts] = scores[ends]
-    total[blocks, firsts] = trellis.forward(opening, *runs, trellis.log_sum)[ends]
+    if totals:
+        total[blocks, firsts] = trellis.forward(opening, *runs, trellis.log_sum)[ends]
     # A block's runs lie side by side, and `lexsort` compares their paths from the last step back.
     for block, run, n_runs in zip(*np.unique(blocks, return_index=True, return_counts=True)):
         rivals = paths[ends[run] + 1 - sizes[block] : ends[run + n_runs - 1] + 1]
@@ -171,14 +172,20 @@ def _boundaries(model: Parameters, passages: DataFrame, span: int, fan_out: int)
     return groups.applyInArrow(lambda group: _divide(start, transitions, group), schema)
 
 
-def with_boundaries(model: HiddenMarkovModel, sequences: Sequences) -> DataFrame:
-    """The blocks with the fields of `Boundary`, which are null for a sequence within block 0."""
+def with_boundaries(
+    model: HiddenMarkovModel, sequences: Sequences, totals: bool = False
+) -> DataFrame:
+    """The blocks with the fields of `Boundary`, which are null for a sequence within block 0.
+
+    Summing over all paths costs more than all the rest, so `entry_total` needs `totals`.
+    """
     if sequences.span == 0:
         fields = StructType.fromDDL(_BOUNDARY)
         return sequences.blocks.withColumns({f.name: F.lit(None).cast(f.dataType) for f in fields})
     matrix_cells = len(model.tags) ** 2
     runs = sequences.long_blocks.select(*BLOCK_KEYS, "symbol")
-    passages = model.map_runs(runs, BLOCK_KEYS, [], _PASSAGE, _block_passages, matrix_cells)
+    summarise = partial(_block_passages, totals=totals)
+    passages = model.map_runs(runs, BLOCK_KEYS, [], _PASSAGE, summarise, matrix_cells)
     fan_out = max(3, min(sequences.block_steps, arrow.CELL_BUDGET // (3 * matrix_cells)))
     boundaries = _boundaries(model.parameters, passages, sequences.span, fan_out)
     return sequences.blocks.join(boundaries, BLOCK_KEYS, "left")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.jobs import catalog, corpus_profile, file_audit
 from termloom.runtime.workspace import report_path, scratch_path
 from termloom.sources import csv, deliveries
+from termloom.sources.fields import conform
 from termloom.sources.tables import read_table
 
 
@@ -26,7 +27,7 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the author files by their headers, with inferred types and missing-value markers."""
     records = deliveries.scan_inferred(_screened(spark, data_dir, "authors"), fractions=False)
-    return deliveries.conform(records, f"file_id bigint, {deliveries.AUTHOR_SCHEMA}")
+    return conform(records, f"file_id bigint, {deliveries.AUTHOR_SCHEMA}")
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

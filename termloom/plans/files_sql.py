@@ -1,6 +1,6 @@
 """The results of `termloom.plans.files`, stated in DuckDB's SQL."""
 
-from termloom.sources.deliveries import MISSING_MARKERS
+from termloom.sources.fields import MISSING_MARKERS
 
 # A field with the comma or line end that follows it.
 _CELL = r"""(?:"(?:[^"]|"")*"|[^",\n][^,\n]*|)(?:,|\r?\n)"""

@@ -20,6 +20,7 @@ from termloom.runtime import files
 from termloom.runtime.partitioning import spread
 from termloom.runtime.sizing import collect_bounded
 from termloom.runtime.workspace import write_and_read
+from termloom.sources.fields import MISSING_MARKERS, conform, infer_types, unless_missing
 from termloom.sources.tables import read_table, stream_table, table_path
 
 logger = logging.getLogger(__name__)
@@ -27,28 +28,6 @@ logger = logging.getLogger(__name__)
 PAPER_SCHEMA = "source_id bigint, year int, title string, abstract string, full_text string"
 AUTHOR_SCHEMA = "source_id bigint, first_name string, last_name string, institution string"
 
-# The spellings of "no value" that spreadsheets and data frame libraries write.
-MISSING_MARKERS = (
-    "NA",
-    "N/A",
-    "n/a",
-    "NULL",
-    "null",
-    "None",
-    "NaN",
-    "nan",
-    "-NaN",
-    "-nan",
-    "<NA>",
-    "#NA",
-    "#N/A",
-    "#N/A N/A",
-    "1.#IND",
-    "-1.#IND",
-    "1.#QNAN",
-    "-1.#QNAN",
-)
-
 BROKEN_QUOTING = "a quoted field holds an undoubled quote or never closes"
 
 _MAX_HEADERS = 1000
@@ -128,12 +107,12 @@ def _records(deliveries: DataFrame, *per_file: Column) -> DataFrame:
 
 
 def _with_columns(
-    records: DataFrame, texts: Mapping[str, Column], missing: Sequence[str]
+    records: DataFrame, texts: Mapping[str, Column], markers: Sequence[str] = ()
 ) -> DataFrame:
-    """Each record's origin and its named `texts`, which are null where they read as `missing`."""
+    """Each record's origin and its named `texts`, which are null if empty or a marker."""
     listed = records.withColumn("texts", computed_once(F.array(*texts.values())))
     values = {name: F.get("texts", position) for position, name in enumerate(texts)}
-    present = [F.when(~value.isin(*missing), value).alias(name) for name, value in values.items()]
+    present = [unless_missing(value, markers).alias(name) for name, value in values.items()]
     return listed.select("file_id", "delivered_at", "record_no", *present)
 
 
@@ -145,7 +124,7 @@ def scan_typed(deliveries: DataFrame, schema: str = PAPER_SCHEMA) -> DataFrame:
     """
     columns = StructType.fromDDL(schema)
     texts = [csv.field_text(F.get("fields", i), trim=True) for i in range(len(columns))]
-    records = _with_columns(_records(deliveries), dict(zip(columns.names, texts)), missing=[""])
+    records = _with_columns(_records(deliveries), dict(zip(columns.names, texts)))
     return conform(records, f"file_id bigint, delivered_at timestamp, record_no bigint, {schema}")
 
 
@@ -158,51 +137,19 @@ def _scan_by_header(deliveries: DataFrame, markers: Sequence[str]) -> DataFrame:
     positions = F.array(*[F.array_position(header, name) - 1 for name in names]).cast("array<int>")
     texts = [csv.field_text(F.get("fields", F.get("positions", i))) for i in range(len(names))]
     records = _records(deliveries, positions.alias("positions"))
-    named = _with_columns(records, dict(zip(names, texts)), missing=["", *markers])
+    named = _with_columns(records, dict(zip(names, texts)), markers)
     return named.drop("delivered_at", "record_no")
 
 
-def _inferred_type(field: Column, fractions: bool) -> Column:
-    present = F.count(field)
-    integers, numbers = (F.count(csv.as_type(field, kind)) for kind in ("bigint", "double"))
-    return (
-        F.when(F.lit(fractions) & (numbers == present) & (integers < numbers), "double")
-        .when(2 * integers > present, "bigint")
-        .otherwise("string")
-    )
-
-
 def scan_inferred(
-    deliveries: DataFrame,
-    markers: Sequence[str] = MISSING_MARKERS,
-    fractions: bool = True,
+    deliveries: DataFrame, markers: Sequence[str] = MISSING_MARKERS, fractions: bool = True
 ) -> DataFrame:
     """The records of the sound files, with `file_id`, named by their headers and typed by content.
 
-    Nothing is trimmed. Empty fields and `markers` are null. A column of numbers, some with
-    fractions, is double. One of mostly integers is integer, and stray text in it is null.
-    Turn `fractions` off for data in which a fraction can only be a slip.
+    Nothing is trimmed. Empty fields and `markers` are null and say nothing about a type.
     """
     records = _scan_by_header(deliveries, markers)
-    fields = {name: records[f"`{name}`"] for name in records.columns[1:]}
-    if not fields:
-        return records
-    kinds = records.agg(*[_inferred_type(field, fractions) for field in fields.values()]).first()
-    typed = [csv.as_type(fields[name], kind).alias(name) for name, kind in zip(fields, kinds)]
-    return records.select("file_id", *typed)
-
-
-def conform(records: DataFrame, schema: str) -> DataFrame:
-    """Select and convert the columns of `schema`; one that no file had is null."""
-    return records.select(
-        *[
-            csv.as_type(
-                F.col(column.name) if column.name in records.columns else F.lit(None),
-                column.dataType.simpleString(),
-            ).alias(column.name)
-            for column in StructType.fromDDL(schema)
-        ]
-    )
+    return infer_types(records, records.columns[1:], fractions)
 
 
 def audit(deliveries: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
 from termloom.operators.lookup import Lookup
+from termloom.runtime import files
 from termloom.runtime.sizing import input_file_count
 from termloom.runtime.workspace import materialize
 from termloom.sources.store import KeyedTable, Merge, StoredTable
@@ -27,12 +28,17 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         self.output_dir = output_dir
+        self._tables: list[StoredTable] = []
 
     def table(self, name: str, schema: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output_dir}/{name}", schema)
+        table = StoredTable(self.spark, f"{self.output_dir}/{name}", schema)
+        self._tables.append(table)
+        return table
 
     def keyed_table(self, name: str, schema: str, keys: Sequence[str], merge: Merge) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, keys, merge)
+        table = KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, keys, merge)
+        self._tables.append(table)
+        return table
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -44,9 +50,14 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream every `interval`, or without one until it has no more input."""
+        checkpoint = f"{self.output_dir}/checkpoint"
+        has_run = any("0" in table.batches() for table in self._tables)
+        if has_run and not files.exists(self.spark, checkpoint):
+            # Batch ids would start over, and new batches would be mistaken for stored ones.
+            raise RuntimeError(f"{checkpoint} is missing; start again in a new output folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.output_dir}/checkpoint")
+        return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in what has arrived since the last run and return the result."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termloom.operators.cleaning import NO_ABSTRACT, clean_papers
 from termloom.runtime.workspace import materialize
 from termloom.sources import deliveries
+from termloom.sources.fields import conform
 from termloom.sources.tables import SCHEMAS
 from termloom.streaming.base import StreamJob, unseen
 
@@ -24,7 +25,7 @@ class PaperIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delivered = deliveries.of_kind(batch, "papers")
-        broken = deliveries.conform(deliveries.broken_files(delivered), self.quarantine.schema)
+        broken = conform(deliveries.broken_files(delivered), self.quarantine.schema)
         self.quarantine.append(broken, batch_id)
         records = deliveries.scan_typed(delivered)
         self.papers.append(clean_papers(records, NO_ABSTRACT), batch_id)

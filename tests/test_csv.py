@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from termloom.jobs import corpus_profile
 from termloom.plans import files, files_sql
 from termloom.sources import deliveries
-from termloom.sources.csv import read_csv, scan_csv, write_csv
+from termloom.sources.csv import read_csv, scan_csv, scan_csv_inferred, write_csv
 from termloom.sources.tables import SCHEMAS, read_table
 from tests.support import tables
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -97,6 +97,13 @@ def test_strict_scan_keeps_markers_and_fails_on_a_stray_quote(spark, tmp_path):
         bad.collect()
 
 
+def test_strict_inferred_scan_types_columns_despite_markers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,share,name\nNA,0.5,"two\nlines"\n7,n/a,None\n8,1, x \n')
+    scanned = scan_csv_inferred(spark, str(tmp_path))
+    assert [kind for _, kind in scanned.dtypes] == ["bigint", "double", "string"]
+    assert_rows(scanned, [(None, 0.5, "two\nlines"), (7, None, None), (8, 1.0, " x ")])
+
+
 def test_names_come_from_headers_and_types_from_values(spark):
     both = delivered(spark, "id,share,name\n1,0.5,NA\nx,2,b\n", '"name",id,a.b\nc,3,n/a\nd,NULL')
     scanned = deliveries.scan_inferred(both).drop("file_id")

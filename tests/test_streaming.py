@@ -8,8 +8,9 @@ import pytest
 from termloom.operators.bayes.model import NaiveBayesModel
 from termloom.plans import profile_sql, streams, streams_sql
 from termloom.sources.datasets import read_lexicon, read_reviews, read_saved_topics
-from termloom.sources.tables import stream_table
+from termloom.sources.tables import read_table, stream_table
 from termloom.streaming import feeds
+from termloom.streaming.base import matching
 from termloom.streaming.papers import TopicModelUpdate
 from termloom.streaming.reviews import DailySentiment
 from tests.support import brute_force, tables
@@ -67,6 +68,22 @@ def test_stops_and_batch_boundaries_change_nothing(spark, awkward_dir, tmp_path,
     assert_rows(result, expected(awkward_dir))
 
 
+def test_stored_tables_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_path):
+    job, stream = feeds.institution_counts(spark, awkward_dir, str(tmp_path))
+    job.process(read_table(spark, awkward_dir, "authors"), 0)
+    with pytest.raises(RuntimeError, match="checkpoint is missing"):
+        job.start(stream)
+
+
+def test_redeliveries_are_sought_only_around_their_arrival_time(spark, awkward_dir, tmp_path):
+    job, stream = feeds.review_classifier(spark, awkward_dir, str(tmp_path))
+    job.catch_up(stream)
+    again = read_table(spark, awkward_dir, "reviews").where("review_id = 21")
+    found = matching(job.predictions, again, ["review_id"], clock="arrived_at")
+    assert_rows(found.select("review_id"), [(21,)])
+    assert "GreaterThanOrEqual(arrived_at" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_topic_assignment(spark, data_dir):
     assert_rows(streams.stream_topic_assignment(spark, data_dir), assigned_topics(data_dir))
 
