@@ -14,8 +14,11 @@ from termloom.runtime.workspace import materialize
 
 VOCABULARY_SIZE = 50_000
 
-_MIN_PARTITIONS, _MAX_PARTITIONS = 8, 100_000
-_ENTRIES_PER_PARTITION = 2_000_000
+
+def _training_partitions(n_entries: int) -> int:
+    """Four to sixteen tasks for a small corpus, and beyond that one per two million entries."""
+    small = min(max(n_entries // 150_000, 4), 16)
+    return max(small, min(n_entries // 2_000_000, 100_000))
 
 
 def term_frequencies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -120,7 +123,7 @@ class Vocabulary:
         any cluster.
         """
         n_entries = self.table.agg(F.sum("df")).first()[0] or 0
-        partitions = min(max(n_entries // _ENTRIES_PER_PARTITION, _MIN_PARTITIONS), _MAX_PARTITIONS)
+        partitions = _training_partitions(n_entries)
         return self.vectors(bags.repartition(partitions, *keys), keys).sortWithinPartitions(*keys)
 
     def vectors(self, bags: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from termloom.operators.hmm import trellis
 from termloom.operators.lookup import Lookup
 from termloom.runtime import arrow
 from termloom.runtime.sizing import collect_bounded
+from termloom.runtime.workspace import materialize
 
 MAX_STATES = 1024
 
@@ -148,6 +149,8 @@ class HiddenMarkovModel:
         )
 
     def _join_emitters(self, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Give each run its steps' `emitters`, for a model that is too large to broadcast."""
+        runs = materialize(runs)
         symbols = runs.select(*keys, F.posexplode("symbol").alias("pos", "symbol"))
         steps = self.emitters.join(symbols)
         in_order = F.sort_array(F.collect_list(F.struct("pos", "emitters")))["emitters"]
