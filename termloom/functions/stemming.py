@@ -22,7 +22,7 @@ _RULES = (
     (r"(?<=....)(?:ical|ic|al)$", ""),
     (r"(?<=....)(?:ation|ative|ator|ate|at|acy|ance|ancy|ant|ence|ency|ent|ion|ive|iv)$", ""),
     # spelling changes in front of a suffix
-    (r"(?<=...)[ey]$", ""),
+    (r"(?<=...)[eiy]$", ""),
     (r"(?<=..)([bdglmnprt])\1$", "$1"),
 )
 

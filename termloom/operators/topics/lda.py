@@ -29,7 +29,7 @@ class TopicSettings:
     """What to fit.
 
     `learning_offset` is far below MLlib's 1024, which is meant for thousands of iterations and
-    after twenty leaves several topics at their random start, without documents.
+    after twenty leaves several topics with hardly any documents.
     """
 
     n_topics: int = 10

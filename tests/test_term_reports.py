@@ -119,6 +119,8 @@ def test_related_words_share_a_stem_and_others_do_not(spark):
         "ﬁlter filters filtering",
         "converge convergence convergent",
         "class classes",
+        "study studies studied",
+        "taxi taxis taxied",
         "car",
         "cat",
         "ring",
