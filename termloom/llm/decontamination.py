@@ -119,11 +119,9 @@ def _search(findings: DataFrame, phrases: _Phrases) -> DataFrame:
 
     # Marked so that the optimizer never copies it into a filter, which would index twice.
     found = F.arrow_udf(search, _FINDINGS).asNondeterministic()("row.text", "spans")
+    item_ids = F.array_sort(F.array_compact(F.array_union("item_ids", "found.item_ids")))
     return findings.withColumn("found", found).select(
-        "row",
-        "found.n_words",
-        "found.spans",
-        F.array_sort(F.array_compact(F.array_union("item_ids", "found.item_ids"))).alias("item_ids"),
+        "row", "found.n_words", "found.spans", item_ids.alias("item_ids")
     )
 
 

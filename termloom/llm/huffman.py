@@ -65,7 +65,8 @@ class HuffmanCode:
 
         # A code starts in one 32-bit word and may run over into the next.
         pairs = np.zeros(byte_offsets[-1] // 4 + 1, np.uint64)
-        np.add.at(pairs, positions >> 5, self._left_aligned[ids] >> (positions & 31).view(np.uint64))
+        placed = self._left_aligned[ids] >> (positions & 31).view(np.uint64)
+        np.add.at(pairs, positions >> 5, placed)
         words = (pairs >> 32).astype(np.uint32)
         words[1:] |= pairs[:-1].astype(np.uint32)
 

@@ -8,14 +8,53 @@ from pyspark.sql import functions as F
 from termloom.llm import recipe
 from termloom.llm.columns import held_out
 from termloom.llm.decontamination import find_contamination, words_hit
+from termloom.llm.embedding_duplicates import embedding_components
+from termloom.llm.language_model import LanguageModel
+from termloom.llm.line_duplicates import LineDuplicates
+from termloom.llm.near_duplicates import NearDuplicates
 from termloom.llm.recipe import read_corpus_table
 from termloom.llm.sharding import document_bytes, read_manifest, write_shards
 from termloom.operators.lookup import Lookup
 from termloom.runtime.workspace import scratch_path
 
+_LANGUAGE_MODEL_FOLDS = 10
 _SHARD_BYTES = 16 << 20
 
 
+def maxent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by a language model learned from nine tenths of them."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    is_held_out = held_out(_LANGUAGE_MODEL_FOLDS)
+    model = LanguageModel.fit(documents.where(~is_held_out))
+    return model.score(documents).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def minhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 75% the same."""
+    return NearDuplicates.find(read_corpus_table(spark, data_dir, "documents")).components()
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label whose cosine is at least 0.93."""
+    return embedding_components(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document without its lines that are within two edits of an earlier line."""
+    duplicates = LineDuplicates.find(read_corpus_table(spark, data_dir, "documents"))
+    return duplicates.report().select(
+        "row.doc_id", "n_lines", "n_removed", "n_near", F.col("cleaned").alias("text")
+    )
+
+
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality by how well dictionaries of good and bad text compress it."""
     documents = read_corpus_table(spark, data_dir, "documents")

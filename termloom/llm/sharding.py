@@ -27,7 +27,8 @@ _ID_BYTES = 8
 
 def document_bytes() -> Column:
     """What a document counts towards the limit: its UTF-8 text, and 8 bytes for its id."""
-    return (F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ID_BYTES).alias("n_bytes")
+    text_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return (text_bytes + _ID_BYTES).alias("n_bytes")
 
 
 def address() -> Column:
@@ -69,7 +70,8 @@ def _slots(buckets: DataFrame, bits: int, max_bytes: int) -> DataFrame:
     page_rows = F.greatest(F.floor(max_bytes / F.col("largest")), F.lit(1))
     overflows = (F.col("n_bytes") > max_bytes) & (F.col("n_bytes") > F.col("largest"))
     bucket = F.struct(name.alias("name"), F.when(overflows, page_rows).alias("page_rows"))
-    return buckets.select(F.explode(F.sequence(first, end - 1)).alias("slot"), bucket.alias("entry"))
+    slot = F.explode(F.sequence(first, end - 1))
+    return buckets.select(slot.alias("slot"), bucket.alias("entry"))
 
 
 @dataclass(frozen=True)
