@@ -7,12 +7,16 @@ tables pass through every stage, with the results that its operator describes.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.llm import recipe
 from termloom.llm.decontamination import drop_contaminated, find_contamination
 from termloom.llm.near_duplicates import NearDuplicates
-from termloom.runtime.workspace import scratch_path, write_and_read
+from termloom.runtime.session import build_session
+from termloom.runtime.workspace import scratch_path
+from termloom.sources.store import write_once
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return recipe.mix_plan(docs).apply(docs)
 
 
-def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def store_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None
+) -> DataFrame:
     """Write the Huffman-coded token store, and list the documents that it holds."""
-    return recipe.store_tokens(docs)
+    return recipe.store_tokens(docs, path)
 
 
 STAGES = [
@@ -50,10 +56,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each result on shared storage for the next."""
-    folder = scratch_path(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, and return the last one's rows.
+
+    Each stage writes `<name>/<attempt>/rows` under `output_dir`, by default a temporary folder,
+    and the last puts `store` beside them. Stages that an earlier run finished there are kept.
+    """
+    output_dir = output_dir or scratch_path(spark, "corpus")
     docs = recipe.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_and_read(stage(spark, docs, sf_dir), f"{folder}/{name}")
+
+        def write(attempt: str) -> None:
+            extra = [f"{attempt}/store"] if stage is store_token_ids else []
+            stage(spark, docs, sf_dir, *extra).write.parquet(f"{attempt}/rows")
+
+        finished = write_once(spark, f"{output_dir}/{name}", write)
+        docs = spark.read.parquet(f"{finished}/rows")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="a folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the pipeline's own folder")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output)
