@@ -65,7 +65,8 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     entry = F.struct(F.isnull("turn"), "turn", F.struct(role, text).alias("content"))
-    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry))["content"].alias("turns"))
+    turns = F.sort_array(F.collect_list(entry))["content"]
+    return rows.groupBy("conv_id").agg(turns.alias("turns"))
 
 
 def render(turns: Column | str, trained_role: str = "assistant") -> Column:

@@ -20,7 +20,7 @@ from termloom.llm.batches import bounded, joined_bytes, map_texts, split_bytes
 from termloom.llm.maxent import N_SYMBOLS, MaxEnt
 from termloom.llm.staging import staged
 from termloom.llm.words import Words
-from termloom.runtime.arrow import to_lists, values
+from termloom.runtime.arrow import to_lists
 
 SMOOTHING = 0.1
 

@@ -35,7 +35,7 @@ def test_targets_are_shared_capped_and_met(spark, corpus_dir):
     for _, size, source in rows:
         sizes[source] += size
     targets = _targets(sizes)
-    expected = in_order((i, size, sizes[source], targets[source], source) for i, size, source in rows)
+    expected = in_order((i, n, sizes[source], targets[source], source) for i, n, source in rows)
     found = in_order(queries.source_mix(spark, corpus_dir).collect())
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
@@ -73,7 +73,8 @@ def test_the_mix_repeats_whole_rows_and_skips_sources_without_weight(spark, noth
     sources = ["twice", "half", "zero", "unlisted"]
     documents = frame(spark, [(i, prose(i, 10), sources[i % 4]) for i in range(400)])
     weights = spark.createDataFrame([("twice", 9.0), ("half", 1.0), ("zero", 0.0)], WEIGHTS)
-    mixed = MixPlan.fit(documents, weights, volume=0.625, size_exponent=0).apply(documents).collect()
+    plan = MixPlan.fit(documents, weights, volume=0.625, size_exponent=0)
+    mixed = plan.apply(documents).collect()
     assert set(mixed) <= set(documents.collect())
     copies = Counter((row.source, n) for row, n in Counter(mixed).items())
     assert copies == {("twice", 2): 100, ("half", 1): 50}
