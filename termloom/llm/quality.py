@@ -35,7 +35,11 @@ def _train_dictionary(texts: list[bytes], size: int) -> bytes:
 
 
 def _features(text: Column | str, dictionaries: tuple[bytes, bytes]) -> Column:
-    """The bytes that the good dictionary saves over the bad one per byte, and shortness."""
+    """The bytes that the good dictionary saves over the bad one, per byte of text.
+
+    The compression ratio and the text's shortness follow. They tell how much a small saving means,
+    since a text that repeats itself or has few words gains little from either dictionary.
+    """
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bad, good = (
@@ -45,10 +49,10 @@ def _features(text: Column | str, dictionaries: tuple[bytes, bytes]) -> Column:
             for content in dictionaries
         )
         for texts in batches:
-            rows = np.empty((len(texts), 2))
+            rows = np.empty((len(texts), 3))
             for row, data in zip(rows, texts.cast(pa.binary()).fill_null(b"").to_pylist()):
-                saved = sum(len(bad(piece)) - len(good(piece)) for piece in _pieces(data))
-                row[:] = saved, _SHORT_BYTES
+                as_bad, as_good = (sum(map(len, map(pack, _pieces(data)))) for pack in (bad, good))
+                row[:] = as_bad - as_good, as_good, _SHORT_BYTES
                 row /= len(data) + _SHORT_BYTES
             yield matrix_rows(rows)
 
@@ -59,13 +63,13 @@ def _features(text: Column | str, dictionaries: tuple[bytes, bytes]) -> Column:
 def _calibrate(features: np.ndarray, good: np.ndarray, prior: float) -> np.ndarray:
     """Logistic regression by Newton's method, with the classes weighted back to `prior`."""
     weight = np.where(good, prior / good.mean(), (1 - prior) / (1 - good.mean()))
-    scale = np.array([features[:, 0].std() + 1e-9, 1, 1])
+    scale = np.array([features[:, 0].std() + 1e-9, features[:, 1].std() + 0.05, 1, 1])
     inputs = np.column_stack([features, np.ones(len(good))]) / scale
-    coefficients = np.zeros(3)
+    coefficients, ridge = np.zeros(len(scale)), _RIDGE * np.eye(len(scale))
     for _ in range(200):
         chance = (1 + np.tanh(inputs @ coefficients / 2)) / 2
-        gradient = inputs.T @ (weight * (good - chance)) - _RIDGE * coefficients
-        curvature = (inputs.T * weight * chance * (1 - chance)) @ inputs + _RIDGE * np.eye(3)
+        gradient = inputs.T @ (weight * (good - chance)) - ridge @ coefficients
+        curvature = (inputs.T * weight * chance * (1 - chance)) @ inputs + ridge
         step = np.linalg.solve(curvature, gradient)
         coefficients += step / max(1, np.abs(step).max())
     return coefficients / scale
@@ -93,7 +97,7 @@ class CompressionClassifier:
     """Two zstandard dictionaries, and the curve from their size difference to a probability."""
 
     dictionaries: tuple[bytes, bytes]  # bad, good
-    coefficients: tuple[float, float, float]  # saving, shortness, constant
+    coefficients: tuple[float, ...]  # saving, compression ratio, shortness, constant
 
     @classmethod
     def fit(
@@ -125,7 +129,7 @@ class CompressionClassifier:
         n_bad, n_good = labels.agg(*(F.count_if(F.col("label") == k) for k in (0, 1))).first()
         prior = (n_good + 1) / (n_bad + n_good + 2)
         if min(n_bad, n_good, max_examples) < 2:
-            return cls((b"", b""), (0.0, 0.0, float(np.log(prior / (1 - prior)))))
+            return cls((b"", b""), (0.0, 0.0, 0.0, float(np.log(prior / (1 - prior)))))
 
         examples = _examples(documents, labels, max_examples)
         size = F.octet_length("text")
