@@ -31,11 +31,14 @@ def document_bytes() -> Column:
     return (text_bytes + _ID_BYTES).alias("n_bytes")
 
 
+def _id_bits(doc_id: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(doc_id), 64 - _ID_BITS)
+
+
 def address() -> Column:
     """The 60 bits that place a document. Those of the text only matter for reused ids."""
-    of_id = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS)
     of_text = F.shiftrightunsigned(F.xxhash64("text"), 64 - _TEXT_BITS)
-    return (F.shiftleft(of_id, _TEXT_BITS) + of_text).alias("address")
+    return (F.shiftleft(_id_bits("doc_id"), _TEXT_BITS) + of_text).alias("address")
 
 
 def _leading(bits: int) -> Column:
@@ -164,3 +167,10 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """(shard, shard_documents, shard_bytes, depth) for each shard under `path`."""
     schema = "shard string, shard_documents bigint, shard_bytes bigint, depth int"
     return spark.read.schema(schema).parquet(f"{path}/manifest")
+
+
+def shards_of(manifest: DataFrame, doc_id: Column) -> DataFrame:
+    """The manifest's rows for the shards that can hold an id, which must have the stored type."""
+    bits = F.lpad(F.bin(_id_bits(doc_id)), _ID_BITS, "0")
+    bucket = F.substring(F.substring_index("shard", "-", 1), 2, _ID_BITS)
+    return manifest.where(F.startswith(bits, bucket))

@@ -4,7 +4,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from termloom.llm import queries, sharding
-from termloom.llm.sharding import ShardDirectory, address, read_manifest, write_shards
+from termloom.llm.sharding import ShardDirectory, address, read_manifest, shards_of, write_shards
 from tests.llm.corpus import ODD_ROWS, frame, in_order, prose, read_rows
 
 
@@ -50,3 +50,16 @@ def test_files_fit_the_limit_even_when_rows_repeat(spark, tmp_path):
     assert {row.shard: row.shard_bytes for row in manifest} == sizes
     assert [row.shard_documents for row in manifest if row.shard_bytes > 3000] == [1]
     assert len(glob.glob(f"{path}/shards/*/*.parquet")) == len(manifest)
+
+    wanted = shards_of(read_manifest(spark, path), F.lit(33).cast("bigint"))
+    assert wanted.select("shard").collect() == stored.where("doc_id = 33").select("shard").collect()
+
+
+def test_a_growing_corpus_only_splits_its_shards(spark):
+    rows = [(i, prose(i, 20)) for i in range(300)]
+    before, after = (
+        dict(ShardDirectory.build(some, 2500).assign(some).select("doc_id", "shard").collect())
+        for some in (frame(spark, rows[:250]), frame(spark, rows))
+    )
+    assert all(after[doc_id].startswith(shard) for doc_id, shard in before.items())
+    assert 0 < sum(after[doc_id] == shard for doc_id, shard in before.items()) < len(before)
