@@ -56,17 +56,21 @@ def _running_sums(numbers: Column) -> Column:
     return F.flatten(let(let(numbers, blocks), joined))
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """(conv_id, turns) from a table of one row per turn (conv_id, turn, role, text).
+def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
+    """(conv_id, part, turns) from a table of one row per turn (conv_id, turn, role, text).
 
-    A conversation is one training example, so it has to fit in a row. Turns go by number, null
-    last, and ties by role and text. Repeated rows all stay, null roles and texts become empty, and
-    the rows without an id form one conversation.
+    A part covers `turns_per_part` turn numbers, so a very long conversation is spread over tasks.
+    Its rendered parts, in order, add up to the rendering of the whole.
+
+    Turns go by number and ties by role and text; those without a number form a last, null part.
+    Repeated rows all stay, null roles and texts become empty, and the rows without an id form one
+    conversation.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     entry = F.struct(F.isnull("turn"), "turn", F.struct(role, text).alias("content"))
     turns = F.sort_array(F.collect_list(entry))["content"]
-    return rows.groupBy("conv_id").agg(turns.alias("turns"))
+    part = F.floor(F.col("turn") / turns_per_part)
+    return rows.groupBy("conv_id", part.alias("part")).agg(turns.alias("turns"))
 
 
 def render(turns: Column | str, trained_role: str = "assistant") -> Column:

@@ -105,12 +105,17 @@ def test_rows_gather_in_a_defined_order(spark):
         (1, 2, "user", "b"),
         (1, 2, "user", "b"),
         (1, 2, "assistant", None),
-        (1, -1, None, "first"),
+        (1, 0, None, "first"),
+        (1, 3, "user", "c"),
         (None, 0, "user", "no id"),
     ]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    first = [("", "first"), ("assistant", ""), ("user", "b"), ("user", "b"), ("user", "last")]
-    assert in_order(gather_turns(table).collect()) == [(1, first), (None, [("user", "no id")])]
+    assert in_order(gather_turns(table, turns_per_part=3).collect()) == [
+        (1, 0, [("", "first"), ("assistant", ""), ("user", "b"), ("user", "b")]),
+        (1, 1, [("user", "c")]),
+        (1, None, [("user", "last")]),
+        (None, 0, [("user", "no id")]),
+    ]
     assert gather_turns(table.limit(0)).count() == 0
 
 
