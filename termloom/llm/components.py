@@ -42,7 +42,7 @@ def connected_components(
 ) -> DataFrame:
     """(node, root) for each node of `links` (a, b). Connected nodes share one of them as root.
 
-    Each round renames every node to whichever of itself and its neighbours draws the lowest lot,
+    Each pass renames every node to whichever of itself and its neighbours draws the lowest lot,
     which shrinks the graph geometrically. A task finishes once at most `task_links` are left.
     """
     links = materialize(links.select("a", "b").where(F.col("a") != F.col("b")))

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termloom.llm import queries
+from termloom.llm import queries, queries_sql
 from termloom.llm.decontamination import (
     cut_contamination,
     drop_contaminated,
@@ -15,6 +15,7 @@ from termloom.llm.decontamination import (
 )
 from termloom.llm.fm_index import FMIndex
 from tests.llm.corpus import frame, in_order, prose, read_rows, words
+from tests.support.compare import assert_matches_sql
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ITEMS = "item_id long, text string"
@@ -38,15 +39,16 @@ def _by_brute_force(documents, items, window=10):
         yield doc_id, len(every), len(hit), sorted(map(str, found - {None}))
 
 
-def test_hits_match_brute_force(spark, corpus_dir):
+def test_hits_match_brute_force_and_sql(spark, corpus_dir):
     documents = read_rows(corpus_dir, "documents", "doc_id", "text")
     items = read_rows(corpus_dir, "benchmark", "item_id", "text")
     expected = [
         (doc_id, n, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), n_hit > 0)
         for doc_id, n, n_hit, ids in _by_brute_force(documents, items)
     ]
-    found = queries.benchmark_contamination(spark, corpus_dir).drop("n_spans")
+    found = queries.benchmark_contamination(spark, corpus_dir)
     assert in_order(found.collect()) == in_order(expected)
+    assert_matches_sql(found, queries_sql.BENCHMARK_HITS, corpus_dir)
 
 
 def test_a_benchmark_in_several_blocks_gives_the_same_findings(spark):

@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from termloom.llm import near_duplicates, queries
+from termloom.llm import near_duplicates, queries, queries_sql
 from termloom.llm.components import connected_components
 from termloom.llm.near_duplicates import NearDuplicates
 from termloom.llm.odd_sketches import Sketcher
 from termloom.llm.tiles import map_tiles
 from tests.llm.corpus import ODD_ROWS, edited, frame, in_order, prose, read_rows, words
 from tests.llm.graphs import smallest_ids
+from tests.support.compare import assert_matches_sql
 
 
 def _shingles(text):
@@ -32,9 +33,11 @@ def _by_brute_force(rows):
     return in_order((i, len(some), first, i == first) for i, some, first in zip(ids, sets, firsts))
 
 
-def test_groups_match_brute_force(spark, corpus_dir):
+def test_groups_match_brute_force_and_sql(spark, corpus_dir):
     expected = _by_brute_force(read_rows(corpus_dir, "documents", "doc_id", "text"))
-    assert in_order(queries.minhash_components(spark, corpus_dir).collect()) == expected
+    found = queries.minhash_components(spark, corpus_dir)
+    assert in_order(found.collect()) == expected
+    assert_matches_sql(found, queries_sql.SHINGLE_COMPONENTS, corpus_dir)
 
 
 def test_no_link_is_lost_between_blocks_or_tiles(spark, monkeypatch):
