@@ -6,6 +6,7 @@ The output folder gets `rejected`, the broken files; `nulls`, the profile; and t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from termloom.runtime import files
 from termloom.runtime.concurrency import side_by_side
 from termloom.runtime.workspace import materialize, write_and_read
 from termloom.sources import deliveries
-from termloom.sources.csv import read_csv, write_report
+from termloom.sources.csv import read_csv, scan_csv_inferred, write_report
 from termloom.sources.fields import conform
 
 # Cleaning leaves these as they are. A null in any other column is a fault.
@@ -25,9 +26,8 @@ _MAY_STAY_NULL = ("papers.source_id", "papers.year", "papers.title")
 _TEXTS = ("title", "abstract", "full_text")
 
 
-def _load(delivered: DataFrame, kind: str, schema: str) -> DataFrame:
-    """Store a kind's records without the long texts, of which only the nulls matter here."""
-    scanned = deliveries.scan_inferred(deliveries.of_kind(delivered, kind), fractions=False)
+def _load(scanned: DataFrame, schema: str) -> DataFrame:
+    """Store the records without the long texts, of which only the nulls matter here."""
     records = conform(scanned, schema)
     emptied = {name: F.when(F.isnotnull(name), "") for name in records.columns if name in _TEXTS}
     return materialize(records.withColumns(emptied))
@@ -69,15 +69,11 @@ def _write_chart(
     return _section(written, section, F.col(name), "num_papers", detail)
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Write a new output folder and return all its figures as `(section, name, detail, n)`."""
-    files.require_absent(spark, output_dir)
-    delivered = deliveries.read_deliveries(spark, input_dir)
-    raw_papers, raw_authors, _ = side_by_side(
+def _profile(spark: SparkSession, scan: Callable[[str], DataFrame], output_dir: str) -> DataFrame:
+    raw_papers, raw_authors = side_by_side(
         spark,
-        lambda: _load(delivered, "papers", deliveries.PAPER_SCHEMA),
-        lambda: _load(delivered, "authors", deliveries.AUTHOR_SCHEMA),
-        lambda: deliveries.quarantine_broken(delivered, f"{output_dir}/rejected"),
+        lambda: _load(scan("papers"), deliveries.PAPER_SCHEMA),
+        lambda: _load(scan("authors"), deliveries.AUTHOR_SCHEMA),
     )
     papers, authors = clean_papers(raw_papers), clean_authors(raw_authors)
     before = _null_section("nulls_before", papers=raw_papers, authors=raw_authors)
@@ -92,3 +88,28 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
         lambda: _write_chart(years, output_dir, "papers_per_year", "year"),
     )
     return reduce(DataFrame.union, sections)
+
+
+def run(
+    spark: SparkSession, input_dir: str, output_dir: str, rejected_dir: str | None = None
+) -> DataFrame:
+    """Write a new output folder and return all its figures as `(section, name, detail, n)`."""
+    files.require_absent(spark, output_dir)
+    delivered = deliveries.read_deliveries(spark, input_dir)
+    sound = deliveries.screen(delivered, rejected_dir or f"{output_dir}/rejected")
+
+    def scan(kind: str) -> DataFrame:
+        of_kind = deliveries.of_kind(sound, kind)
+        return deliveries.scan_inferred(of_kind, fractions=False, screened=True)
+
+    return _profile(spark, scan, output_dir)
+
+
+def run_strict(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """`run` for `papers*.csv` and `authors*.csv` of any size. A stray quote fails the job."""
+    files.require_absent(spark, output_dir)
+
+    def scan(kind: str) -> DataFrame:
+        return scan_csv_inferred(spark, f"{input_dir}/{kind}*.csv", fractions=False)
+
+    return _profile(spark, scan, output_dir)

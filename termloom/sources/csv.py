@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.runtime.workspace import stage_as_parquet
 from termloom.sources.fields import MISSING_MARKERS, infer_types, unless_missing
 
 # The last option defaults to NUL, which would then vanish from text next to a quote.
@@ -31,14 +32,15 @@ def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def scan_csv_inferred(
-    spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MARKERS
+    spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MARKERS, fractions: bool = True
 ) -> DataFrame:
     """`scan_csv` with names from the header, inferred types and `markers` as nulls, untrimmed."""
     texts = spark.read.options(**_DIALECT).csv(
         path, header=True, multiLine=True, enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR"
     )
     present = {name: unless_missing(texts[f"`{name}`"], markers) for name in texts.columns}
-    return infer_types(texts.withColumns(present), texts.columns)
+    # A multi-line file cannot be split, so it is parsed once and the stored copy is read on.
+    return infer_types(stage_as_parquet(texts.withColumns(present)), texts.columns, fractions)
 
 
 def write_csv(table: DataFrame, path: str, header: bool = False) -> None:

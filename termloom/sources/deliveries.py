@@ -16,12 +16,13 @@ from pyspark.sql.types import StructType
 
 from termloom.functions import csv
 from termloom.functions.barriers import computed_once
+from termloom.operators.lookup import Lookup
 from termloom.runtime import files
 from termloom.runtime.partitioning import spread
 from termloom.runtime.sizing import collect_bounded
-from termloom.runtime.workspace import write_and_read
+from termloom.runtime.workspace import stage_as_parquet, write_and_read
 from termloom.sources.fields import MISSING_MARKERS, conform, infer_types, unless_missing
-from termloom.sources.tables import read_table, stream_table, table_path
+from termloom.sources.tables import NO_FILE_IS_TOO_OLD, read_table, stream_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -64,8 +65,9 @@ def stream_deliveries(
     """`read_deliveries` as a stream."""
     if files.exists(spark, table_path(input_dir, "csv_files")):
         return stream_table(spark, input_dir, "csv_files", files_per_batch)
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_RAW_FILE_OPTIONS)
-    return _from_raw_files(reader.load(input_dir, "binaryFile", _RAW_FILE_SCHEMA))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **NO_FILE_IS_TOO_OLD)
+    raw = reader.load(input_dir, "binaryFile", _RAW_FILE_SCHEMA, **_RAW_FILE_OPTIONS)
+    return _from_raw_files(raw)
 
 
 def of_kind(deliveries: DataFrame, kind: str) -> DataFrame:
@@ -78,6 +80,11 @@ def broken_files(deliveries: DataFrame) -> DataFrame:
     return broken.withColumn("error", F.lit(BROKEN_QUOTING))
 
 
+def sound_files(deliveries: DataFrame) -> DataFrame:
+    """The files whose quoting lets them be cut into records."""
+    return deliveries.where(csv.has_sound_quoting("csv_text"))
+
+
 def quarantine_broken(deliveries: DataFrame, path: str) -> int:
     """Write the broken files with their errors to a new folder, and return their number.
 
@@ -93,14 +100,21 @@ def quarantine_broken(deliveries: DataFrame, path: str) -> int:
     return n_broken
 
 
-def _records(deliveries: DataFrame, *per_file: Column) -> DataFrame:
-    """`(file_id, delivered_at, per_file, record_no, fields)` for the records of the sound files."""
+def screen(deliveries: DataFrame, path: str) -> DataFrame:
+    """Quarantine the broken files and return the rest, told apart without a second check."""
+    if not quarantine_broken(deliveries, path):
+        return deliveries
+    rejected = deliveries.sparkSession.read.schema("file_id bigint").parquet(path)
+    return Lookup.of(rejected, "file_id").join(deliveries, "left_anti")
+
+
+def _records(deliveries: DataFrame, screened: bool, *per_file: Column) -> DataFrame:
+    """`(file_id, delivered_at, per_file, record_no, fields)`, the header being record 0."""
     numbered = F.posexplode(csv.split_records("csv_text")).alias("record_no", "record")
     records = (
-        deliveries.where(csv.has_sound_quoting("csv_text"))
+        (deliveries if screened else sound_files(deliveries))
         .select("file_id", "delivered_at", "csv_text", *per_file)
         .select("*", numbered)
-        .where(F.col("record_no") > 0)
         .drop("csv_text")
     )
     return spread(records).withColumn("fields", csv.split_fields("record")).drop("record")
@@ -110,46 +124,50 @@ def _with_columns(
     records: DataFrame, texts: Mapping[str, Column], markers: Sequence[str] = ()
 ) -> DataFrame:
     """Each record's origin and its named `texts`, which are null if empty or a marker."""
-    listed = records.withColumn("texts", computed_once(F.array(*texts.values())))
+    body = records.where(F.col("record_no") > 0)
+    listed = body.withColumn("texts", computed_once(F.array(*texts.values())))
     values = {name: F.get("texts", position) for position, name in enumerate(texts)}
     present = [unless_missing(value, markers).alias(name) for name, value in values.items()]
     return listed.select("file_id", "delivered_at", "record_no", *present)
 
 
-def scan_typed(deliveries: DataFrame, schema: str = PAPER_SCHEMA) -> DataFrame:
+def scan_typed(
+    deliveries: DataFrame, schema: str = PAPER_SCHEMA, screened: bool = False
+) -> DataFrame:
     """The records of the sound files, with `file_id`, `delivered_at` and `record_no`.
 
     Fields bind by position. Unquoted ones lose trailing white space. A field that is missing,
-    empty or not of its column's type is null, and its record stays.
+    empty or not of its column's type is null, and its record stays. `screened` says that the
+    files come from `screen` and need no check.
     """
     columns = StructType.fromDDL(schema)
     texts = [csv.field_text(F.get("fields", i), trim=True) for i in range(len(columns))]
-    records = _with_columns(_records(deliveries), dict(zip(columns.names, texts)))
+    records = _with_columns(_records(deliveries, screened), dict(zip(columns.names, texts)))
     return conform(records, f"file_id bigint, delivered_at timestamp, record_no bigint, {schema}")
 
 
-def _scan_by_header(deliveries: DataFrame, markers: Sequence[str]) -> DataFrame:
-    """`file_id` and a text column for each name that any file's header has."""
-    header = csv.header_names("csv_text")
-    distinct = deliveries.select(F.array_compact(header)).distinct()
-    headers = sorted(collect_bounded(distinct, _MAX_HEADERS, "different CSV headers"))
-    names = list(dict.fromkeys(name for (listed,) in headers for name in listed))
-    positions = F.array(*[F.array_position(header, name) - 1 for name in names]).cast("array<int>")
-    texts = [csv.field_text(F.get("fields", F.get("positions", i))) for i in range(len(names))]
-    records = _records(deliveries, positions.alias("positions"))
-    named = _with_columns(records, dict(zip(names, texts)), markers)
-    return named.drop("delivered_at", "record_no")
-
-
 def scan_inferred(
-    deliveries: DataFrame, markers: Sequence[str] = MISSING_MARKERS, fractions: bool = True
+    deliveries: DataFrame,
+    markers: Sequence[str] = MISSING_MARKERS,
+    fractions: bool = True,
+    screened: bool = False,
 ) -> DataFrame:
     """The records of the sound files, with `file_id`, named by their headers and typed by content.
 
-    Nothing is trimmed. Empty fields and `markers` are null and say nothing about a type.
+    Nothing is trimmed. Empty fields and `markers` are null and say nothing about a type. Each file
+    is parsed once, into shared storage, and the names and types are found in that copy.
     """
-    records = _scan_by_header(deliveries, markers)
-    return infer_types(records, records.columns[1:], fractions)
+    header = csv.header_names("csv_text").alias("header")
+    records = stage_as_parquet(_records(deliveries, screened, header))
+    distinct = records.where(F.col("record_no") == 0).select(F.array_compact("header")).distinct()
+    headers = sorted(collect_bounded(distinct, _MAX_HEADERS, "different CSV headers"))
+    names = list(dict.fromkeys(name for (listed,) in headers for name in listed))
+    texts = {
+        name: csv.field_text(F.get("fields", F.array_position("header", name).cast("int") - 1))
+        for name in names
+    }
+    named = _with_columns(records, texts, markers).drop("delivered_at", "record_no")
+    return infer_types(named, names, fractions)
 
 
 def audit(deliveries: DataFrame) -> DataFrame:

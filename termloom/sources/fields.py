@@ -39,11 +39,12 @@ def unless_missing(text: Column, markers: Sequence[str]) -> Column:
 
 
 def _inferred_type(text: Column, fractions: bool) -> Column:
-    present = F.count(text)
-    integers, numbers = (F.count(as_type(text, kind)) for kind in ("bigint", "double"))
+    is_integer = as_type(text, "bigint").cast("string").eqNullSafe(text)
+    is_fraction = F.lit(fractions) & text.rlike("[.eE]") & as_type(text, "double").isNotNull()
     return (
-        F.when(F.lit(fractions) & (numbers == present) & (integers < numbers), "double")
-        .when(2 * integers > present, "bigint")
+        F.when(F.count(text) == 0, "string")
+        .when(F.bool_and(is_integer), "bigint")
+        .when(F.bool_and(is_integer | is_fraction), "double")
         .otherwise("string")
     )
 
@@ -51,8 +52,9 @@ def _inferred_type(text: Column, fractions: bool) -> Column:
 def infer_types(records: DataFrame, names: Sequence[str], fractions: bool = True) -> DataFrame:
     """Type the named text columns by their content, in one pass over it.
 
-    A column of numbers, some with fractions, is double. One of mostly integers is integer, and
-    stray text in it is null. Turn `fractions` off for data in which a fraction can only be a slip.
+    No value is lost. A column is integer only if every value reads back as written, which `007`
+    would not, and double if the others are numbers with fractions. Anything else leaves it text.
+    Turn `fractions` off where their spelling matters too, as in `1.10`.
     """
     if not names:
         return records

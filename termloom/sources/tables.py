@@ -23,6 +23,9 @@ SCHEMAS = {
     "transition_probs array<array<double>>, emission_probs array<array<double>>",
 }
 
+# Left to itself, Spark skips a file dated over a week before the newest that it has seen.
+NO_FILE_IS_TOO_OLD = {"maxFileAge": "3650000d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -37,6 +40,6 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Follow a table as files are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **NO_FILE_IS_TOO_OLD)
     # The file source takes a folder or a glob; the braces let a one-file table pass as a glob.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
