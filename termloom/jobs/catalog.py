@@ -7,9 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.runtime.concurrency import side_by_side
+from termloom.operators.lookup import Lookup
+from termloom.runtime.workspace import materialize
 from termloom.sources import deliveries
-from termloom.sources.store import KeyedTable
+from termloom.sources.store import KeyedTable, StoredTable
 from termloom.sources.tables import read_table
 
 _FIELDS = ["year", "title", "abstract", "full_text"]
@@ -31,7 +32,8 @@ class PaperCatalog:
     """Each row remembers where it came from, so files may be merged in any order, or again."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, _SCHEMA, ["source_id"], _newest)
+        self.table = KeyedTable(spark, f"{path}/papers", _SCHEMA, ["source_id"], _newest)
+        self.taken = StoredTable(spark, f"{path}/files", "file_id bigint, delivered_at timestamp")
 
     def start(self, papers: DataFrame) -> None:
         """Store each id's last `papers` row, unless the catalogue was started before."""
@@ -43,10 +45,23 @@ class PaperCatalog:
         }
         self.table.upsert(papers.dropna(subset=["source_id"]).withColumns(origin), "start")
 
-    def merge(self, delivered: DataFrame) -> None:
-        """Upsert the records of paper files. Until that is done, readers see the earlier state."""
-        records = deliveries.scan_typed(delivered).dropna(subset=["source_id"])
-        self.table.upsert(records.withColumn("in_papers", F.lit(False)), uuid.uuid4().hex)
+    def merge(self, delivered: DataFrame, rejected_dir: str) -> None:
+        """Upsert the records of the paper files not met before, and set the broken ones aside.
+
+        Until that is done, readers see the earlier state.
+        """
+        taken, batch = self.taken.read(), uuid.uuid4().hex
+        new_files = materialize(delivered.select(taken.columns).subtract(taken))
+        span = F.min("file_id"), F.max("file_id")
+        wanted, (lowest, highest) = Lookup.measured(new_files, taken.columns, *span)
+        if lowest is None:
+            return
+        new = wanted.join(delivered.where(F.col("file_id").between(lowest, highest)), "left_semi")
+        sound = deliveries.screen(new, f"{rejected_dir}/{batch}")
+        records = deliveries.scan_typed(sound, screened=True).dropna(subset=["source_id"])
+        self.table.upsert(records.withColumn("in_papers", F.lit(False)), batch)
+        # Written last: after a stop, merging the same files again does no harm.
+        self.taken.append(new_files, batch)
 
     def read(self) -> DataFrame:
         """The catalogue, with each row's `file_id` and `outcome`: kept, updated or inserted."""
@@ -58,18 +73,16 @@ class PaperCatalog:
         return self.table.read().select("source_id", *_FIELDS, "file_id", outcome.alias("outcome"))
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Start `catalog` in the output folder if need be, merge the deliveries and return it.
+def run(
+    spark: SparkSession, input_dir: str, output_dir: str, rejected_dir: str | None = None
+) -> DataFrame:
+    """Start `catalog` in the output folder if need be, merge the new deliveries and return it.
 
-    Each run leaves the broken files that it met in a folder of its own under `rejected`.
+    Each run leaves the broken files that it met in a folder of its own under `rejected_dir`, by
+    default `rejected` in the output folder.
     """
     catalog = PaperCatalog(spark, f"{output_dir}/catalog")
+    catalog.start(read_table(spark, input_dir, "papers"))
     delivered = deliveries.of_kind(deliveries.read_deliveries(spark, input_dir), "papers")
-    rejected = f"{output_dir}/rejected/{uuid.uuid4().hex}"
-    side_by_side(
-        spark,
-        lambda: catalog.start(read_table(spark, input_dir, "papers")),
-        lambda: deliveries.quarantine_broken(delivered, rejected),
-    )
-    catalog.merge(delivered)
+    catalog.merge(delivered, rejected_dir or f"{output_dir}/rejected")
     return catalog.read()

@@ -17,7 +17,8 @@ from termloom.sources.tables import read_table
 def decode_observations(spark: SparkSession, input_dir: str) -> DataFrame:
     """`(seq_id, n_steps, path, log_prob)`. Fails first if a model probability is out of range."""
     model = read_tagger(spark, input_dir)
-    return best_paths(model, Sequences.of(read_table(spark, input_dir, "observations")))
+    observations = read_table(spark, input_dir, "observations")
+    return best_paths(model, Sequences.of(observations, n_states=model.n_states))
 
 
 def run_sequences(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -210,7 +210,8 @@ def least_likely(model: HiddenMarkovModel, sequences: Sequences, k: int = 100) -
 
 def confusion(model: HiddenMarkovModel, observations: DataFrame) -> DataFrame:
     """`(hand_state, decoded_state, n, share)` over the steps that have a `hand_state`."""
-    steps = step_states(model, Sequences.of(observations, ["hand_state"]), ["hand_state"])
+    sequences = Sequences.of(observations, ["hand_state"], model.n_states)
+    steps = step_states(model, sequences, ["hand_state"])
     cells = (
         steps.where(F.col("hand_state").isNotNull())
         .groupBy("hand_state", F.col("state").alias("decoded_state"))

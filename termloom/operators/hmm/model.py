@@ -111,6 +111,10 @@ class HiddenMarkovModel:
         )
         return cls(parameters, [row.tag for row in rows], emitters)
 
+    @property
+    def n_states(self) -> int:
+        return len(self.parameters.states)
+
     def with_floor(self, log_floor: float) -> HiddenMarkovModel:
         """This model with no log probability below `log_floor`: every sequence has a path."""
         floored = replace(

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.operators.lookup import Lookup
+from termloom.runtime.arrow import CELL_BUDGET
 from termloom.runtime.workspace import materialize
 
 BLOCK_KEYS = ["seq_id", "block"]
@@ -16,6 +17,12 @@ BLOCK_STEPS_SETTING = "spark.termloom.hmm.blockSteps"
 DEFAULT_BLOCK_STEPS = 1024
 
 
+def steps_per_block(spark: SparkSession, n_states: int) -> int:
+    """The configured size, or less for many states: stitching holds states² numbers per step."""
+    configured = int(spark.conf.get(BLOCK_STEPS_SETTING, str(DEFAULT_BLOCK_STEPS)))
+    return min(configured, CELL_BUDGET // max(n_states, 1) ** 2)
+
+
 def _pack(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
     # The set drops redelivered rows before the shuffle, however many copies there are.
     packed = steps.groupBy(*BLOCK_KEYS).agg(F.collect_set(F.struct(*columns)).alias("steps"))
@@ -38,16 +45,17 @@ class Sequences:
     block_steps: int
 
     @classmethod
-    def of(cls, observations: DataFrame, carried: Sequence[str] = ()) -> Sequences:
+    def of(
+        cls, observations: DataFrame, carried: Sequence[str] = (), n_states: int = 1
+    ) -> Sequences:
         """Pack `(seq_id, t, symbol)` rows, of which those equal in the first two are copies."""
-        spark = observations.sparkSession
-        block_steps = int(spark.conf.get(BLOCK_STEPS_SETTING, str(DEFAULT_BLOCK_STEPS)))
+        block_steps = steps_per_block(observations.sparkSession, n_states)
         columns = ["t", "symbol", *carried]
         t = F.col("t")
         steps = observations.select("seq_id", F.floor(t / block_steps).alias("block"), *columns)
         reach = F.greatest(F.max("block"), F.lit(0)) - F.least(F.min("block"), F.lit(0))
         long = steps.where((t < 0) | (t >= block_steps)).groupBy("seq_id").agg(reach.alias("span"))
-        ids, (span,) = Lookup.measured(long, ["seq_id"], F.max("span"))
+        ids, (span,) = Lookup.measured(materialize(long), ["seq_id"], F.max("span"))
         long_steps = ids.join(steps, "left_semi") if span else steps.where(F.lit(False))
         return cls(_pack(steps, columns), _pack(long_steps, columns), span or 0, block_steps)
 

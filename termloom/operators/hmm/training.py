@@ -113,7 +113,7 @@ def viterbi_training(
         .union(emissions.where(positive).select(_entry("emission", "state", F.col("symbol"))))
         .select("entry.*")
     )
-    sequences = Sequences.of(observations).stored()
+    sequences = Sequences.of(observations, n_states=states.count()).stored()
 
     def re_estimate(model: HiddenMarkovModel) -> DataFrame:
         return _estimate(entries, _count_uses(_path_steps(model, sequences)))

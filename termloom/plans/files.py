@@ -12,21 +12,21 @@ from termloom.sources.tables import read_table
 
 
 def _screened(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The delivered files of a kind, once the broken ones have been reported and copied aside."""
+    """The sound files of a kind, once the broken ones have been reported and copied aside."""
     delivered = deliveries.of_kind(deliveries.read_deliveries(spark, data_dir), kind)
-    deliveries.quarantine_broken(delivered, report_path(spark, "quarantine"))
-    return delivered
+    return deliveries.screen(delivered, report_path(spark, "rejected"))
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the paper files under the declared schema, refusing those with stray quotes."""
-    records = deliveries.scan_typed(_screened(spark, data_dir, "papers"))
+    records = deliveries.scan_typed(_screened(spark, data_dir, "papers"), screened=True)
     return records.drop("delivered_at", "record_no")
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the author files by their headers, with inferred types and missing-value markers."""
-    records = deliveries.scan_inferred(_screened(spark, data_dir, "authors"), fractions=False)
+    sound = _screened(spark, data_dir, "authors")
+    records = deliveries.scan_inferred(sound, fractions=False, screened=True)
     return conform(records, f"file_id bigint, {deliveries.AUTHOR_SCHEMA}")
 
 
@@ -45,9 +45,11 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paper_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new and corrected papers from the deliveries into a catalogue of one row per id."""
-    return catalog.run(spark, data_dir, scratch_path(spark, "catalog"))
+    rejected_dir = report_path(spark, "rejected")
+    return catalog.run(spark, data_dir, scratch_path(spark, "catalog"), rejected_dir)
 
 
 def corpus_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, profile and clean the delivered files, and count institutions, authors and years."""
-    return corpus_profile.run(spark, data_dir, scratch_path(spark, "profile"))
+    rejected_dir = report_path(spark, "rejected")
+    return corpus_profile.run(spark, data_dir, scratch_path(spark, "profile"), rejected_dir)

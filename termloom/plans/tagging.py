@@ -11,6 +11,7 @@ from termloom.functions.text import lowercase_words
 from termloom.jobs import tagging
 from termloom.operators.hmm import decoding, training, windows
 from termloom.operators.hmm.lattices import decode_lattices
+from termloom.operators.hmm.model import HiddenMarkovModel
 from termloom.operators.hmm.sequences import Sequences
 from termloom.runtime.partitioning import spread
 from termloom.runtime.workspace import scratch_path
@@ -21,8 +22,9 @@ from termloom.sources.tables import read_table
 UNSEEN_PROBABILITY = 1e-8
 
 
-def _sequences(spark: SparkSession, data_dir: str) -> Sequences:
-    return Sequences.of(read_table(spark, data_dir, "observations"))
+def _tagger_and_input(spark: SparkSession, data_dir: str) -> tuple[HiddenMarkovModel, Sequences]:
+    model = read_tagger(spark, data_dir)
+    return model, Sequences.of(read_table(spark, data_dir, "observations"), n_states=model.n_states)
 
 
 def viterbi_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,56 +45,57 @@ def viterbi_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def hmm_emission_lattice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each sequence's matrix of emission probabilities, one value per step and state."""
     states, emissions = (read_table(spark, data_dir, n) for n in ("hmm_states", "hmm_emissions"))
-    return decoding.emission_lattice(states, emissions, _sequences(spark, data_dir))
+    sequences = Sequences.of(read_table(spark, data_dir, "observations"))
+    return decoding.emission_lattice(states, emissions, sequences)
 
 
 def viterbi_trellis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose the decoder's score and backpointer for every sequence, step and state."""
-    return decoding.trellis_cells(read_tagger(spark, data_dir), _sequences(spark, data_dir))
+    return decoding.trellis_cells(*_tagger_and_input(spark, data_dir))
 
 
 def viterbi_backpointers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the best predecessor of just those cells that some path reaches."""
+    """List the best predecessor of the cells that some path reaches; 0 at a first step."""
     cells = viterbi_trellis(spark, data_dir)
     return cells.where(F.col("log_score") > float("-inf")).drop("log_score")
 
 
 def viterbi_best_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each sequence the log probability and the last state of its best path."""
-    return decoding.best_scores(read_tagger(spark, data_dir), _sequences(spark, data_dir))
+    return decoding.best_scores(*_tagger_and_input(spark, data_dir))
 
 
 def viterbi_best_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the best path of each possible sequence as one row per step."""
-    steps = decoding.step_states(read_tagger(spark, data_dir), _sequences(spark, data_dir), ["t"])
+    steps = decoding.step_states(*_tagger_and_input(spark, data_dir), ["t"])
     return steps.where(F.col("state").isNotNull())
 
 
 def viterbi_word_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every observed word its decoded state and that state's name."""
-    model = read_tagger(spark, data_dir)
-    steps = decoding.step_states(model, _sequences(spark, data_dir))
+    model, sequences = _tagger_and_input(spark, data_dir)
+    steps = decoding.step_states(model, sequences)
     return steps.withColumn("tag", model.tag_of(F.col("state")))
 
 
 def viterbi_windowed_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every word from the words at most 256 steps away."""
-    return windows.windowed_states(read_tagger(spark, data_dir), _sequences(spark, data_dir))
+    return windows.windowed_states(*_tagger_and_input(spark, data_dir))
 
 
 def viterbi_least_likely(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hundred possible sequences that the tagger explains worst, per word."""
-    return decoding.least_likely(read_tagger(spark, data_dir), _sequences(spark, data_dir))
+    return decoding.least_likely(*_tagger_and_input(spark, data_dir))
 
 
 def viterbi_dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each sequence that cannot be decoded: where its last path dies, and why."""
-    return decoding.dead_ends(read_tagger(spark, data_dir), _sequences(spark, data_dir))
+    return decoding.dead_ends(*_tagger_and_input(spark, data_dir))
 
 
 def hmm_sequence_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each sequence its total likelihood and the best path's share of it."""
-    return decoding.likelihoods(read_tagger(spark, data_dir), _sequences(spark, data_dir))
+    return decoding.likelihoods(*_tagger_and_input(spark, data_dir))
 
 
 def tagger_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

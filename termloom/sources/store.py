@@ -7,13 +7,14 @@ on object stores too. Each path takes one writer at a time.
 
 from __future__ import annotations
 
+import bisect
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql.types import StructType
 
 from termloom.operators.lookup import Lookup
@@ -26,15 +27,10 @@ _MARKER = "_COMPLETE"
 _BATCH_NAME = re.compile(r"[\w-]+")
 
 
-def _finished(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    markers = files.find(spark, folder, f"{pattern}/{_MARKER}")
-    return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-
-
 def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
     """The path of the finished attempt under `folder`; calls `write(path)` if there is none."""
-    if finished := _finished(spark, folder, "*"):
-        return finished[0]
+    if markers := files.find(spark, folder, f"*/{_MARKER}"):
+        return markers[0].removesuffix(f"/{_MARKER}")
     attempt = f"{folder}/{uuid.uuid4().hex}"
     write(attempt)
     files.touch(spark, f"{attempt}/{_MARKER}")
@@ -42,59 +38,123 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
 
 
 class _Version(NamedTuple):
+    """Write number `last`, which holds the rows of all writes after number `after`."""
+
+    last: int
+    after: int
     batch: str
-    is_snapshot: bool
     path: str
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table that grows by named batches. Offering a batch again changes nothing."""
+    """A table that grows by named batches. Offering a batch again changes nothing.
+
+    Every `fan_in`-th write takes in the ones since the last such write, and so on upwards. After n
+    batches, the folders that a read opens and the times a row was rewritten are both about log n.
+    Rows are partitioned by the integer `partition`, if given, so that a read can skip most of them.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    _: KW_ONLY
+    partition: Column | None = None
+    fan_in: int = 8
+
+    def has_batch(self, batch: str | int) -> bool:
+        for attempt in files.find(self.spark, f"{self.path}/data/{batch}", "*"):
+            version = self._version(int(attempt.rpartition("/")[2].partition("-")[0]))
+            if version and version.batch == str(batch):
+                return True
+        return False
 
     def batches(self) -> list[str]:
-        """The names of the batches taken so far, in order."""
-        return [version.batch for version in self._versions()]
+        """The names of all batches taken so far, in order."""
+        return [version.batch for version in self._all_versions()]
 
     def append(self, rows: DataFrame, batch: str | int) -> None:
-        self._write(rows, batch, "changes")
+        if not self.has_batch(batch):
+            number, span = self._n_writes() + 1, 1
+            while number % (span * self.fan_in) == 0:
+                span *= self.fan_in
+            if absorbed := self._live_versions(number - 1, after=number - span):
+                rows = self._load(absorbed).union(rows.select(self._columns))
+            self._write(self._merged(rows), batch, number, after=number - span)
 
     def replace(self, rows: DataFrame, batch: str | int) -> None:
         """Make `rows` the whole table. Earlier versions stay on disk, unread."""
-        self._write(rows, batch, "snapshot")
+        if not self.has_batch(batch):
+            self._write(rows, batch, self._n_writes() + 1, after=0)
 
     def read(self) -> DataFrame:
-        return self._load(self._live_versions())
+        return self._load(self._live_versions(self._n_writes()))
+
+    def read_partitions(self, partitions: Sequence[int]) -> DataFrame:
+        """The stored rows of some partitions. No file of another is listed or opened."""
+        names = ",".join(f"partition={partition}" for partition in partitions)
+        versions = self._live_versions(self._n_writes()) if partitions else []
+        found = (files.find(self.spark, version.path, f"{{{names}}}") for version in versions)
+        return self._scan([folder for folders in found for folder in folders])
+
+    def is_new(self) -> bool:
+        """Whether no batch has been taken yet."""
+        return self._version(1) is None
 
     def superseded_paths(self) -> list[str]:
-        """Folders whose Parquet files are no longer read; their markers must stay."""
-        versions = self._versions()
-        return [version.path for version in versions[: len(versions) - len(self._live_versions())]]
+        """Folders whose Parquet files are no longer read; the folders themselves must stay."""
+        live = set(self._live_versions(self._n_writes()))
+        return [version.path for version in self._all_versions() if version not in live]
+
+    @property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    def _write(self, rows: DataFrame, batch: str | int, kind: str) -> None:
+    def _write(self, rows: DataFrame, batch: str | int, number: int, after: int) -> None:
         if not _BATCH_NAME.fullmatch(str(batch)):
             raise ValueError(f"a batch name holds only letters, digits, - and _, not {batch!r}")
-        taken = self.batches()
-        if str(batch) not in taken:
-            stored = rows.select(StructType.fromDDL(self.schema).names)
-            folder = f"{self.path}/{len(taken):09d}.{batch}.{kind}"
-            write_once(self.spark, folder, stored.write.parquet)
-
-    def _versions(self) -> list[_Version]:
-        attempts = {path.split("/")[-2]: path for path in _finished(self.spark, self.path, "*/*")}
-        parts = ((name.split("."), path) for name, path in attempts.items())
-        return [_Version(batch, kind == "snapshot", path) for (_, batch, kind), path in parts]
-
-    def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
-        snapshots = [i for i, version in enumerate(versions) if version.is_snapshot]
-        return versions[max(snapshots, default=0) :]
+        rows, attempt = rows.select(self._columns), f"{number}-{uuid.uuid4().hex}"
+        if self.partition is None:
+            writer = rows.write
+        else:
+            placed = rows.withColumn("partition", self.partition).hint("rebalance", "partition")
+            writer = placed.write.partitionBy("partition")
+        writer.parquet(f"{self.path}/data/{batch}/{attempt}")
+        # A replacement among the absorbed writes hides all that came before it.
+        after = min([after, *(older.after for older in self._live_versions(number - 1, after))])
+        files.touch(self.spark, f"{self.path}/log/{number}/{after}.{batch}.{attempt}")
+
+    def _version(self, number: int) -> _Version | None:
+        for marker in files.find(self.spark, f"{self.path}/log/{number}", "*"):
+            after, batch, attempt = marker.rpartition("/")[2].split(".")
+            return _Version(number, int(after), batch, f"{self.path}/data/{batch}/{attempt}")
+        return None
+
+    def _n_writes(self) -> int:
+        """Found by bisection, as listing the log would take longer with every batch."""
+        bound = 1
+        while self._version(bound):
+            bound *= 2
+        return bisect.bisect(range(1, bound), False, bound // 2, key=lambda n: not self._version(n))
+
+    def _all_versions(self) -> list[_Version]:
+        return [self._version(number + 1) for number in range(self._n_writes())]
+
+    def _live_versions(self, last: int, after: int = 0) -> list[_Version]:
+        versions = []
+        while last > after:
+            versions.insert(0, self._version(last))
+            last = versions[0].after
+        return versions
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def _load(self, versions: Sequence[_Version]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[version.path for version in versions])
+        return self._scan([version.path for version in versions])
 
 
 @dataclass(frozen=True)
@@ -102,23 +162,17 @@ class KeyedTable(StoredTable):
     """A stored table with one row per key, for upserts.
 
     `merge` reduces the rows of one key to a single row, by adding counts or choosing the newest.
-    An upsert writes only its own rows and reading applies `merge`. After `max_versions` upserts
-    the merged table is written anew, which bounds the work of a read.
+    An upsert writes only its own rows, and reading applies `merge` to what is not yet compacted.
     """
 
     keys: Sequence[str]
     merge: Merge
-    max_versions: int = 32
 
     def upsert(self, rows: DataFrame, batch: str | int) -> None:
-        if len(self._live_versions()) < self.max_versions:
-            self.append(self._merged(rows), batch)
-        else:
-            stored = super().read()
-            self.replace(self._merged(stored.union(rows.select(stored.columns))), batch)
+        self.append(rows, batch)
 
     def read(self) -> DataFrame:
-        versions = self._live_versions()
+        versions = self._live_versions(self._n_writes())
         base, changes = self._load(versions[:1]), self._load(versions[1:])
         if len(versions) <= 1:
             return base
@@ -131,4 +185,4 @@ class KeyedTable(StoredTable):
         return self._merged(base.union(changes))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows.groupBy(*self.keys)).select(StructType.fromDDL(self.schema).names)
+        return self.merge(rows.groupBy(*self.keys)).select(self._columns)

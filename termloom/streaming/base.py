@@ -10,17 +10,19 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import TimestampType
 
 from termloom.operators.lookup import Lookup
 from termloom.runtime import files
-from termloom.runtime.sizing import input_file_count
 from termloom.runtime.workspace import materialize
 from termloom.sources.store import KeyedTable, Merge, StoredTable
 
+_ID_RANGE_BITS = 16
+_WEEK_SECONDS = 7 * 24 * 3600
+_MAX_PARTITIONS = 1024
+
 
 class StreamJob(ABC):
     """A stream's checkpoint and stored tables, which belong together in one output folder."""
@@ -30,8 +32,8 @@ class StreamJob(ABC):
         self.output_dir = output_dir
         self._tables: list[StoredTable] = []
 
-    def table(self, name: str, schema: str) -> StoredTable:
-        table = StoredTable(self.spark, f"{self.output_dir}/{name}", schema)
+    def table(self, name: str, schema: str, partition: Column | None = None) -> StoredTable:
+        table = StoredTable(self.spark, f"{self.output_dir}/{name}", schema, partition=partition)
         self._tables.append(table)
         return table
 
@@ -51,7 +53,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream every `interval`, or without one until it has no more input."""
         checkpoint = f"{self.output_dir}/checkpoint"
-        has_run = any("0" in table.batches() for table in self._tables)
+        has_run = any(table.has_batch(0) for table in self._tables)
         if has_run and not files.exists(self.spark, checkpoint):
             # Batch ids would start over, and new batches would be mistaken for stored ones.
             raise RuntimeError(f"{checkpoint} is missing; start again in a new output folder")
@@ -65,24 +67,28 @@ class StreamJob(ABC):
         return self.result()
 
 
-def matching(stored: StoredTable, batch: DataFrame, keys: Sequence[str], clock: str) -> DataFrame:
-    """The stored rows whose keys occur in a batch.
+def id_range(column: str) -> Column:
+    """A partition for each run of ids. The numbers wrap around, so sparse ids make no more."""
+    return F.pmod(F.shiftright(column, _ID_RANGE_BITS), _MAX_PARTITIONS)
+
+
+def week_of(column: str) -> Column:
+    """A partition for each week of a timestamp."""
+    return F.pmod(F.floor(F.unix_seconds(column) / _WEEK_SECONDS), _MAX_PARTITIONS)
+
 
-    Rows with equal keys must agree in `clock`, a column that tends to grow with time. The batch's
-    range of it is pushed into the scan, which so skips most of the history.
+def matching(stored: StoredTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys occur in a batch, read from just the batch's own partitions.
+
+    Rows with equal keys must belong to the same partition.
     """
-    history = stored.read()
-    if not input_file_count(history):
-        return history.where(F.lit(False))
-    wanted = materialize(batch.select(*dict.fromkeys([*keys, clock])).distinct())
-    # Timestamps are collected as numbers, which no local time zone can shift.
-    is_time = isinstance(batch.schema[clock].dataType, TimestampType)
-    position = F.unix_micros(clock) if is_time else F.col(clock)
-    lookup, ends = Lookup.measured(wanted, keys, F.min(position), F.max(position))
-    low, high = (F.timestamp_micros(F.lit(end)) if is_time else F.lit(end) for end in ends)
-    return lookup.join(history.where(F.col(clock).between(low, high)), "left_semi")
-
-
-def unseen(batch: DataFrame, stored: StoredTable, keys: Sequence[str], clock: str) -> DataFrame:
+    if stored.is_new():
+        return stored.read().where(F.lit(False))
+    wanted = materialize(batch.select(*keys, stored.partition.alias("partition")).distinct())
+    lookup, (partitions,) = Lookup.measured(wanted, keys, F.collect_set("partition"))
+    return lookup.join(stored.read_partitions(partitions), "left_semi")
+
+
+def unseen(batch: DataFrame, stored: StoredTable, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch, one per key, whose keys are not stored yet."""
-    return batch.join(matching(stored, batch, keys, clock).select(*keys), list(keys), "left_anti")
+    return batch.join(matching(stored, batch, keys).select(*keys), list(keys), "left_anti")

@@ -10,7 +10,7 @@ from termloom.runtime.workspace import materialize
 from termloom.sources import deliveries
 from termloom.sources.fields import conform
 from termloom.sources.tables import SCHEMAS
-from termloom.streaming.base import StreamJob, unseen
+from termloom.streaming.base import StreamJob, id_range, unseen
 
 
 class PaperIngest(StreamJob):
@@ -47,11 +47,12 @@ class InstitutionCounts(StreamJob):
         super().__init__(spark, output_dir)
         schema = "institution string, num_papers bigint, distinct_papers bigint"
         self.counts = self.keyed_table("counts", schema, ["institution"], _add_counts)
-        self.pairs = self.table("pairs", "institution string, source_id bigint")
+        pairs = "institution string, source_id bigint"
+        self.pairs = self.table("pairs", pairs, id_range("source_id"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         pairs = materialize(batch.dropna(subset=self._PAIR).groupBy(*self._PAIR).count())
-        new_pairs = materialize(unseen(pairs, self.pairs, self._PAIR, clock="source_id"))
+        new_pairs = materialize(unseen(pairs, self.pairs, self._PAIR))
         authorships = pairs.select(
             "institution", F.col("count").alias("num_papers"), F.lit(0).alias("distinct_papers")
         )

@@ -13,12 +13,12 @@ from termloom.runtime.workspace import materialize
 from termloom.sources.datasets import REVIEW_KEY, distinct_reviews
 from termloom.sources.store import StoredTable
 from termloom.sources.tables import SCHEMAS
-from termloom.streaming.base import StreamJob, unseen
+from termloom.streaming.base import StreamJob, unseen, week_of
 
 
 def _first_deliveries(batch: DataFrame, taken: StoredTable) -> DataFrame:
     # A redelivered review keeps its first arrival time, which says where to look for it.
-    return unseen(distinct_reviews(batch), taken, REVIEW_KEY, clock="arrived_at")
+    return unseen(distinct_reviews(batch), taken, REVIEW_KEY)
 
 
 class ReviewClassifier(StreamJob):
@@ -28,7 +28,7 @@ class ReviewClassifier(StreamJob):
         super().__init__(spark, output_dir)
         self.model = model
         schema = "review_id bigint, film_id bigint, arrived_at timestamp, predicted int"
-        self.predictions = self.table("predictions", schema)
+        self.predictions = self.table("predictions", schema, week_of("arrived_at"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         reviews = _first_deliveries(batch.where(F.isnull("label")), self.predictions)
@@ -62,7 +62,8 @@ class DailySentiment(StreamJob):
         schema, keys = "posted_on date, sentiment int, n_reviews bigint", ["posted_on", "sentiment"]
         self.counts = self.keyed_table("counts", schema, keys, _add_counts)
         self.late = self.table("late", SCHEMAS["reviews"])
-        self.seen = self.table("seen", "review_id bigint, arrived_at timestamp")
+        seen = "review_id bigint, arrived_at timestamp"
+        self.seen = self.table("seen", seen, week_of("arrived_at"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         reviews = materialize(_first_deliveries(batch, self.seen))

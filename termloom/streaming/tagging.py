@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from termloom.operators.hmm.decoding import best_paths
 from termloom.operators.hmm.model import HiddenMarkovModel
 from termloom.operators.hmm.sequences import Sequences
-from termloom.streaming.base import StreamJob, matching
+from termloom.runtime.workspace import materialize
+from termloom.streaming.base import StreamJob, id_range, matching
 
 _WORDS = "seq_id bigint, t int, symbol string, arrived_at timestamp"
 _PATHS = (
@@ -23,7 +24,7 @@ def _longest(decodings: GroupedData) -> DataFrame:
 
 
 class PathTracker(StreamJob):
-    """Keeps each sequence's best path in `paths`, and the words received so far in `words`.
+    """Keeps each sequence's best path in `paths`, and each word received, once, in `words`.
 
     A late word can change any earlier state, so a batch decodes anew the sequences it touches,
     and only those.
@@ -32,16 +33,19 @@ class PathTracker(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, model: HiddenMarkovModel) -> None:
         super().__init__(spark, output_dir)
         self.model = model
-        self.words = self.table("words", _WORDS)
+        self.words = self.table("words", _WORDS, id_range("seq_id"))
         self.paths = self.keyed_table("paths", _PATHS, ["seq_id"], _longest)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = matching(self.words, batch, ["seq_id"], clock="seq_id")
-        touched = earlier.unionByName(batch.select(earlier.columns))
+        earlier = matching(self.words, batch, ["seq_id"])
+        both = earlier.withColumn("is_new", F.lit(False)).unionByName(
+            batch.select(*earlier.columns, F.lit(True).alias("is_new"))
+        )
+        touched = materialize(both.groupBy(earlier.columns).agg(F.min("is_new").alias("is_new")))
         arrivals = touched.groupBy("seq_id").agg(F.max("arrived_at").alias("last_arrival"))
-        decoded = best_paths(self.model, Sequences.of(touched)).join(arrivals, "seq_id")
-        self.paths.upsert(decoded, batch_id)
-        self.words.append(batch, batch_id)
+        decoded = best_paths(self.model, Sequences.of(touched, n_states=self.model.n_states))
+        self.paths.upsert(decoded.join(arrivals, "seq_id"), batch_id)
+        self.words.append(touched.where("is_new"), batch_id)
 
     def result(self) -> DataFrame:
         return self.paths.read()

@@ -37,10 +37,12 @@ def write_tables(folder, **tables):
 
 
 def deliver(folder, name, rows):
-    """Add a file to a table that is a folder."""
+    """Add a file to a table that is a folder, and return its path."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    _write(name, rows, table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    path = table / f"part-{len(list(table.iterdir())):03d}.parquet"
+    _write(name, rows, path)
+    return path
 
 
 def at(month, day, hour=0, **later):

@@ -3,19 +3,21 @@
 import pytest
 from pyspark.sql import functions as F
 
-from termloom.jobs.catalog import PaperCatalog
+from termloom.jobs.catalog import PaperCatalog, run
 from termloom.plans import files_sql
+from termloom.sources import deliveries, store
 from termloom.sources.store import KeyedTable, StoredTable
 from termloom.sources.tables import read_table
+from tests.support import tables
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.faults import stop_at_commit
 
 
-def counter(spark, path, max_versions=32):
+def counter(spark, path, fan_in=8):
     def add(rows):
         return rows.agg(F.sum("n").alias("n"))
 
-    return KeyedTable(spark, str(path), "id bigint, n bigint", ["id"], add, max_versions)
+    return KeyedTable(spark, str(path), "id bigint, n bigint", ["id"], add, fan_in=fan_in)
 
 
 def ones(spark, start, stop):
@@ -23,15 +25,34 @@ def ones(spark, start, stop):
 
 
 def test_batches_count_once_across_compactions(spark, tmp_path):
-    table = counter(spark, tmp_path, max_versions=2)
+    table = counter(spark, tmp_path, fan_in=2)
     assert table.read().count() == 0
     for batch in [4, 0, 1, 4, 2, 3, 0]:
         table.upsert(ones(spark, 0, batch + 1), batch)
     assert table.batches() == list("40123")
-    assert len(table.superseded_paths()) == 4
+    assert len(table.superseded_paths()) == 3
     assert_rows(table.read(), [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)])
 
 
+def test_the_folders_read_and_listed_stay_few_over_a_hundred_batches(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    for batch in range(100):
+        table.append(ones(spark, batch, batch + 1), batch)
+    listed, find = [], store.files.find
+    monkeypatch.setattr(store.files, "find", lambda *at: listed.append(find(*at)) or listed[-1])
+    stored = table.read()
+    assert len({name.rpartition("/")[0] for name in stored.inputFiles()}) == 1 + 4 + 4
+    assert len(listed) < 30 and max(map(len, listed)) == 1
+    assert_rows(stored, [(batch,) for batch in range(100)])
+
+
+def test_compaction_does_not_bring_replaced_rows_back(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", fan_in=2)
+    for batch in range(8):
+        (table.replace if batch == 4 else table.append)(ones(spark, batch, batch + 1), batch)
+        assert_rows(table.read(), [(n,) for n in range(0 if batch < 4 else 4, batch + 1)])
+
+
 def test_a_small_change_does_not_shuffle_a_large_table(spark, tmp_path):
     table = counter(spark, tmp_path)
     table.upsert(ones(spark, 0, 50_000), "base")
@@ -52,9 +73,25 @@ def test_catalogue_ignores_order_repeats_and_stopped_merges(spark, awkward_dir,
     catalog.start(read_table(spark, awkward_dir, "papers"))
     started = rows_of(catalog.read())
     with stop_at_commit(1):
-        catalog.merge(delivered)
+        catalog.merge(delivered, f"{tmp_path}/rejected")
     assert_rows(catalog.read(), started)
 
     for files in ("file_id > 6", "file_id <= 6", "file_id < 2"):
-        catalog.merge(delivered.where(files))
+        catalog.merge(delivered.where(files), f"{tmp_path}/rejected")
     assert_matches_sql(catalog.read(), files_sql.CATALOG, awkward_dir)
+
+
+def test_a_later_catalogue_run_parses_only_new_files(spark, awkward_dir, tmp_path, monkeypatch):
+    inbox = tables.write_tables(tmp_path, papers=tables.PAPERS)
+    parsed, screen = [], deliveries.screen
+
+    def watched(new, path):
+        parsed.append(sorted(row.file_id for row in new.collect()))
+        return screen(new, path)
+
+    monkeypatch.setattr(deliveries, "screen", watched)
+    for arrivals in (tables.CSV_FILES[::2], tables.CSV_FILES[1::2], []):
+        tables.deliver(inbox, "csv_files", arrivals)
+        result = run(spark, inbox, f"{tmp_path}/out")
+    assert parsed == [[0, 2, 4, 6, 12], [1, 3, 5, 7]]
+    assert_matches_sql(result, files_sql.CATALOG, awkward_dir)

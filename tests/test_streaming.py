@@ -1,5 +1,6 @@
 """Streams give the batch result, however rows are ordered and batched and wherever they stop."""
 
+import os
 import random
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from termloom.operators.bayes.model import NaiveBayesModel
 from termloom.plans import profile_sql, streams, streams_sql
 from termloom.sources.datasets import read_lexicon, read_reviews, read_saved_topics
-from termloom.sources.tables import read_table, stream_table
+from termloom.sources.tables import SCHEMAS, read_table, stream_table
 from termloom.streaming import feeds
 from termloom.streaming.base import matching
 from termloom.streaming.papers import TopicModelUpdate
@@ -48,8 +49,14 @@ FEEDS = {
 }
 
 
+def backdate(path, days=30):
+    """Date a file as a copy that keeps its times would be."""
+    moment = path.stat().st_mtime - days * 24 * 3600
+    os.utime(path, (moment, moment))
+
+
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.__name__)
-def test_stops_and_batch_boundaries_change_nothing(spark, awkward_dir, tmp_path, feed):
+def test_stops_batches_and_file_dates_change_nothing(spark, awkward_dir, tmp_path, feed):
     name, n_writes, expected = FEEDS[feed]
     rows = random.Random(1).sample(tables.AWKWARD[name], len(tables.AWKWARD[name]))
     first, *later = (rows[i :: n_writes + 1] for i in range(n_writes + 1))
@@ -61,7 +68,7 @@ def test_stops_and_batch_boundaries_change_nothing(spark, awkward_dir, tmp_path,
     tables.deliver(tmp_path / "in", name, first)
     restart()
     for write, batch in enumerate(later, 1):
-        tables.deliver(tmp_path / "in", name, batch)
+        backdate(tables.deliver(tmp_path / "in", name, batch))
         with stop_at_commit(write):
             restart()
         result = restart()
@@ -75,13 +82,28 @@ def test_stored_tables_without_their_checkpoint_are_refused(spark, awkward_dir,
         job.start(stream)
 
 
-def test_redeliveries_are_sought_only_around_their_arrival_time(spark, awkward_dir, tmp_path):
-    job, stream = feeds.review_classifier(spark, awkward_dir, str(tmp_path))
+def opened_partitions(table):
+    return {name.split("/")[-2] for name in table.inputFiles() if "partition=" in name}
+
+
+def test_redeliveries_are_sought_only_in_their_weeks_of_arrival(spark, awkward_dir, tmp_path):
+    job, stream = feeds.daily_sentiment(spark, awkward_dir, str(tmp_path))
     job.catch_up(stream)
-    again = read_table(spark, awkward_dir, "reviews").where("review_id = 21")
-    found = matching(job.predictions, again, ["review_id"], clock="arrived_at")
-    assert_rows(found.select("review_id"), [(21,)])
-    assert "GreaterThanOrEqual(arrived_at" in found._jdf.queryExecution().executedPlan().toString()
+    oldest_and_newest = read_table(spark, awkward_dir, "reviews").where("review_id in (0, 8)")
+    found = matching(job.seen, oldest_and_newest, ["review_id"])
+    assert_rows(found.select("review_id"), [(0,), (8,)])
+    assert len(opened_partitions(found)) == 2 and len(opened_partitions(job.seen.read())) > 6
+
+
+def test_a_late_word_opens_only_its_own_range_and_is_stored_once(spark, awkward_dir, tmp_path):
+    job, _ = feeds.path_tracker(spark, awkward_dir, str(tmp_path))
+    words = [(seq_id * 100_000, 0, "the", None, tables.at(1, 1)) for seq_id in range(6)]
+    late = [words[0], words[0], (500_000, 1, "dog", None, tables.at(1, 2))]
+    for batch_id, rows in enumerate([words, late]):
+        batch = spark.createDataFrame(rows, SCHEMAS["observations"])
+        job.process(batch, batch_id)
+    assert len(opened_partitions(matching(job.words, batch, ["seq_id"]))) == 2
+    assert len(opened_partitions(job.words.read())) == 6 and job.words.read().count() == 7
 
 
 def test_topic_assignment(spark, data_dir):
@@ -116,6 +138,7 @@ def test_loose_files_are_ingested_and_broken_ones_quarantined(spark, tmp_path):
     texts = [f'{tables.PAPER_HEADER}\n1,2000,"a"b,,x', f"{tables.PAPER_HEADER}\n2,2001,t,,body"]
     for number, text in enumerate(texts):
         (inbox / f"{number}.csv").write_text(text)
+        backdate(inbox / f"{number}.csv", days=30 * number)
         job, stream = feeds.paper_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out")
         result = job.catch_up(stream)
     assert_rows(result.drop("file_id", "delivered_at"), [(2, 2001, "t", "-", "body")])
@@ -148,6 +171,14 @@ def test_topic_model_takes_in_each_batch_once(spark, awkward_dir, tmp_path):
     assert_rows(restart().select("version", "term", "weights"), expected)
 
 
+def test_topic_model_takes_in_a_backdated_file(spark, awkward_dir, tmp_path):
+    for days in (0, 30):
+        backdate(tables.deliver(tmp_path / "in", "papers", tables.PAPERS[:1]), days)
+        job, _ = feeds.topic_model_update(spark, awkward_dir, f"{tmp_path}/out")
+        result = job.catch_up(stream_table(spark, f"{tmp_path}/in", "papers"))
+    assert result.first().version == 2
+
+
 def test_updated_topics_stay_distributions(spark, sample_dir):
     updated = streams.stream_topic_model_update(spark, sample_dir)
     weights = [row.weights for row in updated.collect()]
