@@ -1,4 +1,4 @@
-"""A stored naive Bayes model that takes in new labelled reviews without recounting old ones."""
+"""A stored naive Bayes model that takes in new labelled reviews without recounting old quarters."""
 
 from __future__ import annotations
 
@@ -15,62 +15,83 @@ from termloom.sources.datasets import distinct_reviews
 from termloom.sources.store import KeyedTable
 from termloom.sources.tables import read_table
 
-_SCHEMA = "is_class boolean, term string, label int, n bigint, n_reviews bigint, last_batch date"
+_SCHEMA = "is_class boolean, quarter date, term string, label int, n bigint, n_reviews bigint"
+_KEYS = ["is_class", "quarter", "term", "label"]
 _MAX_QUARTERS = 40_000
 
 
-def _add_counts(rows: GroupedData) -> DataFrame:
-    return rows.agg(
-        F.sum("n").alias("n"),
-        F.sum("n_reviews").alias("n_reviews"),
-        F.max("last_batch").alias("last_batch"),
-    )
+def _latest_counts(rows: GroupedData) -> DataFrame:
+    """A quarter only grows, so its highest counts are its newest."""
+    return rows.agg(F.max("n").alias("n"), F.max("n_reviews").alias("n_reviews"))
+
+
+def _arrived_in_quarter(reviews: DataFrame, first_day: datetime.date) -> DataFrame:
+    """A plain range on `arrived_at`, so that the scan skips the other quarters' row groups."""
+    start = datetime.datetime.combine(first_day, datetime.time(), datetime.timezone.utc)
+    end = (start + datetime.timedelta(days=92)).replace(day=1)
+    return reviews.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
+
+
+def _by_quarter(sizes: DataFrame) -> dict[datetime.date, int]:
+    return dict(sorted(collect_bounded(sizes, _MAX_QUARTERS, "quarters")))
 
 
 class StoredReviewModel:
-    """Term counts and class sizes share one table, so one write keeps the two in step."""
+    """Each UTC quarter's term counts and class sizes, in one table so that they stay in step."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, _SCHEMA, ["is_class", "term", "label"], _add_counts)
-
-    def merge(self, reviews: DataFrame, batch: datetime.date) -> None:
-        """Add the labelled reviews of a batch, unless a batch of that date was added before."""
-        labelled = distinct_reviews(reviews.where(F.col("label").isNotNull()))
-        terms = array_statistics(labelled, F.col("tokens"), by=["label"]).select(
+        self.table = KeyedTable(spark, path, _SCHEMA, _KEYS, _latest_counts)
+
+    def merge(self, reviews: DataFrame) -> None:
+        """Count each quarter of labelled reviews that is new or has grown, oldest first.
+
+        `reviews` may leave out whole quarters, but must hold all reviews so far of the others. A
+        quarter with fewer than the model has counted is an error: new ones could hide among them.
+        """
+        labelled = reviews.where(F.col("label").isNotNull())
+        quarter = F.trunc(utc_date("arrived_at"), "quarter")
+        offered = _by_quarter(labelled.groupBy(quarter).agg(F.count_distinct("review_id")))
+        classes = self.table.read().where(F.col("is_class"))
+        counted = _by_quarter(classes.groupBy("quarter").agg(F.sum("n_reviews")))
+        if shrunk := [day for day, size in offered.items() if size < counted.get(day, 0)]:
+            raise ValueError(f"the quarter from {shrunk[0]} lacks reviews that were counted before")
+        for first_day, size in offered.items():
+            if size > counted.get(first_day, 0):
+                self._count_quarter(_arrived_in_quarter(labelled, first_day), first_day, size)
+
+    def _count_quarter(self, reviews: DataFrame, first_day: datetime.date, size: int) -> None:
+        reviews = distinct_reviews(reviews)
+        terms = array_statistics(reviews, F.col("tokens"), by=["label"]).select(
             F.lit(False).alias("is_class"), "term", "label", "n", F.col("df").alias("n_reviews")
         )
-        sizes = labelled.groupBy("label").count()
+        sizes = reviews.groupBy("label").count()
         rows = terms.union(sizes.select(F.lit(True), F.lit(""), "label", F.lit(0), "count"))
-        self.table.upsert(rows.withColumn("last_batch", F.lit(batch)), batch.isoformat())
+        self.table.upsert(rows.withColumn("quarter", F.lit(first_day)), f"{first_day}-{size}")
 
     def term_counts(self) -> DataFrame:
         """`(term, label, n, n_reviews, last_batch)` for the pairs seen together."""
-        return self.table.read().where(~F.col("is_class")).drop("is_class")
+        return (
+            self.table.read()
+            .where(~F.col("is_class"))
+            .groupBy("term", "label")
+            .agg(
+                F.sum("n").alias("n"),
+                F.sum("n_reviews").alias("n_reviews"),
+                F.max("quarter").alias("last_batch"),
+            )
+        )
 
     def class_sizes(self) -> DataFrame:
         """`(label, n_docs)`."""
         sizes = self.table.read().where(F.col("is_class"))
-        return sizes.select("label", F.col("n_reviews").alias("n_docs"))
+        return sizes.groupBy("label").agg(F.sum("n_reviews").alias("n_docs"))
 
     def classifier(self) -> NaiveBayesModel:
         return NaiveBayesModel.from_tables(self.class_sizes(), self.term_counts())
 
 
-def _arrived_in_quarter(reviews: DataFrame, first_day: datetime.date) -> DataFrame:
-    """A plain range on `arrived_at`, so that the scan skips the other quarters' row groups."""
-    start = datetime.datetime.combine(first_day, datetime.time(), datetime.timezone.utc)
-    end = (start + datetime.timedelta(days=92)).replace(day=1)
-    return reviews.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
-
-
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Merge each UTC quarter of reviews that the model in `output_dir` lacks; return its counts.
-
-    A quarter is merged once, so offer only quarters that are complete.
-    """
+    """Bring the model in `output_dir` up to date with the reviews, and return its counts."""
     model = StoredReviewModel(spark, output_dir)
-    reviews = read_table(spark, input_dir, "reviews").where(F.col("label").isNotNull())
-    quarters = reviews.select(F.trunc(utc_date("arrived_at"), "quarter")).distinct()
-    for (first_day,) in sorted(collect_bounded(quarters, _MAX_QUARTERS, "quarters")):
-        model.merge(_arrived_in_quarter(reviews, first_day), first_day)
+    model.merge(read_table(spark, input_dir, "reviews"))
     return model.term_counts()

@@ -1,6 +1,5 @@
 """Naive Bayes on a textbook example, and the variants that SQL cannot state."""
 
-import datetime
 import math
 from collections import Counter
 
@@ -13,6 +12,7 @@ from termloom.operators.bayes.model import NaiveBayesModel
 from termloom.plans import bayes, bayes_sql
 from termloom.sources.datasets import REVIEW_KEY, read_reviews
 from termloom.sources.tables import read_table
+from tests.support import tables
 from tests.support.compare import assert_matches_sql, assert_rows, read_rows, rows_of
 from tests.support.faults import stop_at_commit
 
@@ -97,6 +97,21 @@ def test_bounded_model_is_exact_below_its_bound(spark, awkward_dir):
     assert_rows(bayes.nb_bounded_model(spark, awkward_dir), exact)
 
 
+def test_bounded_model_mostly_agrees_beyond_its_bound(spark, tmp_path):
+    draw, moment, reviews = np.random.default_rng(0), tables.at(1, 1), []
+    for review_id in range(12_000):
+        # Made-up words of very uneven frequency; every other one takes its review's side.
+        side, words = review_id % 2, (10 ** draw.uniform(0, 6, 30)).astype(int)
+        words[::2] = words[::2] // 2 * 2 + side
+        label = side if review_id % 5 else None
+        reviews.append((review_id, 1, moment, moment, [f"w{word}" for word in words], label))
+    folder = tables.write_tables(tmp_path, reviews=reviews)
+    assert bayes.nb_vocabulary(spark, folder).count() > 1.3 * bayes.BOUNDED_MODEL_TERMS
+    exact = dict(rows_of(bayes.naive_bayes_job(spark, folder).drop("log_score")))
+    bounded = dict(rows_of(bayes.nb_bounded_model(spark, folder)))
+    assert 0.93 <= np.mean([bounded[review_id] == exact[review_id] for review_id in exact]) < 1
+
+
 def refined_predictions(reviews):
     labelled = [review for review in reviews if review["label"] is not None]
     labels = sorted({review["label"] for review in labelled})
@@ -131,7 +146,20 @@ def test_stored_model_resumes_and_ignores_repeated_batches(spark, awkward_dir, t
     assert_rows(stored.class_sizes(), [(0, 3), (1, 2)])
 
     review_model.run(spark, awkward_dir, str(tmp_path))
-    stored.merge(read_table(spark, awkward_dir, "reviews"), datetime.date(2021, 1, 1))
+    stored.merge(read_table(spark, awkward_dir, "reviews"))
     assert_matches_sql(stored.term_counts(), bayes_sql.STORED_TERM_COUNTS, awkward_dir)
     assert_matches_sql(stored.classifier().priors(), bayes_sql.CLASS_PRIORS, awkward_dir)
     assert_matches_sql(stored.classifier().likelihoods(), bayes_sql.MODEL, awkward_dir)
+
+
+def test_a_quarter_that_has_grown_is_counted_anew(spark, awkward_dir, tmp_path):
+    stored = review_model.StoredReviewModel(spark, f"{tmp_path}/out")
+    for arrivals in (tables.REVIEWS[::2], tables.REVIEWS[1::2], tables.REVIEWS[:3]):
+        batches = stored.table.batches()
+        tables.deliver(tmp_path / "in", "reviews", arrivals)
+        counts = review_model.run(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert stored.table.batches() == batches
+    assert_matches_sql(counts, bayes_sql.STORED_TERM_COUNTS, awkward_dir)
+    assert_rows(stored.classifier().likelihoods(), rows_of(bayes.nb_train(spark, awkward_dir)))
+    with pytest.raises(ValueError, match="lacks reviews"):
+        stored.merge(read_table(spark, awkward_dir, "reviews").where("review_id = 0"))
