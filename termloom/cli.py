@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -20,8 +21,11 @@ from termloom.jobs import (
     tagging,
     topic_modelling,
 )
+from termloom.operators.topics.lda import TopicSettings
 from termloom.plans.registry import all_queries
+from termloom.runtime import files
 from termloom.runtime.session import build_session
+from termloom.sources.datasets import read_lexicon
 from termloom.streaming import feeds
 
 DEFAULT_QUERY = "nb_language_holdout"
@@ -29,6 +33,7 @@ DEFAULT_QUERY = "nb_language_holdout"
 JOBS = {
     "audit": file_audit.run,
     "profile": corpus_profile.run,
+    "profile-strict": corpus_profile.run_strict,
     "catalog": catalog.run,
     "prepare": prepared_corpus.run,
     "topics": topic_modelling.run,
@@ -61,8 +66,27 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """The topic settings and the lexicon, as far as the options ask for other than the defaults."""
+    arguments = {}
+    settings = {field.name: getattr(options, field.name) for field in fields(TopicSettings)}
+    if chosen := {name: value for name, value in settings.items() if value is not None}:
+        arguments["settings"] = TopicSettings(**chosen)
+    if options.lexicon and not files.exists(spark, options.lexicon):
+        raise SystemExit(f"there is no lexicon folder {options.lexicon}")
+    if options.lexicon or options.stop_words:
+        names_files = JOBS[options.name] is topic_modelling.run_strict
+        beside_input = files.parent(options.input) if names_files else options.input
+        folder = options.lexicon or beside_input
+        arguments["lexicon"] = read_lexicon(spark, folder, options.stop_words)
+    return arguments
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    JOBS[options.name](spark, options.input, options.output)
+    job, arguments = JOBS[options.name], _job_arguments(spark, options)
+    if unused := arguments.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"the job {options.name} takes no {' or '.join(sorted(unused))}")
+    job(spark, options.input, options.output, **arguments)
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -89,6 +113,12 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS)
     job.add_argument("--output", required=True, help="the job's own folder")
     job.set_defaults(run=_run_job)
+    topics = job.add_argument_group("topic jobs")
+    for field in fields(TopicSettings):
+        flag = "--" + field.name.replace("_", "-")
+        topics.add_argument(flag, type=int, help=f"by default {field.default}")
+    topics.add_argument("--lexicon", help="a folder with lemmas and stop_words, if not the input's")
+    topics.add_argument("--stop-words", nargs="+", default=(), help="further words to leave out")
 
     stream = commands.add_parser("stream", parents=[common], help="start or resume a stream")
     stream.add_argument("name", choices=STREAMS)

@@ -80,6 +80,8 @@ class ResumableTopics:
         )
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run(
+    spark: SparkSession, input_dir: str, output_dir: str, settings: TopicSettings = TopicSettings()
+) -> DataFrame:
     """Start or resume the fit in `output_dir` and return the assignments."""
-    return ResumableTopics(spark, input_dir, output_dir).assign()
+    return ResumableTopics(spark, input_dir, output_dir, settings).assign()

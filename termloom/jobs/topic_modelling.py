@@ -13,9 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators.cleaning import papers_with_body
 from termloom.operators.features import term_bags
-from termloom.operators.text import Lexicon, english_stop_words, term_rows
+from termloom.operators.text import Lexicon, term_rows
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
 from termloom.operators.topics.reports import top_words, topic_terms
 from termloom.runtime import files
@@ -50,13 +49,12 @@ def _model_papers(
     lexicon: Lexicon,
     settings: TopicSettings,
 ) -> TopicRun:
-    spark = records.sparkSession
-    papers = stage_as_parquet(papers_with_body(records).select(*keys, "year", "title", "full_text"))
-    bags = materialize(term_bags(term_rows(paper_documents(papers, keys), keys, lexicon), keys))
+    spark, keys = records.sparkSession, [*keys, "year", "title"]
+    bags = materialize(term_bags(term_rows(paper_documents(records, keys), keys, lexicon), keys))
     features = TopicFeatures.fit(bags, keys, settings)
     model = TopicModel.fit(features, settings)
 
-    assigned = papers.join(model.assign(features), list(keys)).select("year", "title", "topic")
+    assigned = model.assign(features).select("year", "title", "topic")
     words, *_ = side_by_side(
         spark,
         lambda: _write_model(model, output_dir),
@@ -73,12 +71,13 @@ def run(
     output_dir: str,
     lexicon: Lexicon | None = None,
     settings: TopicSettings = TopicSettings(),
+    rejected_dir: str | None = None,
 ) -> TopicRun:
     """Fit topics and write a new output folder. The lexicon defaults to the input folder's."""
     files.require_absent(spark, output_dir)
     delivered = deliveries.of_kind(deliveries.read_deliveries(spark, input_dir), "papers")
-    deliveries.quarantine_broken(delivered, f"{output_dir}/rejected")
-    records = deliveries.scan_typed(delivered)
+    sound = deliveries.screen(delivered, rejected_dir or f"{output_dir}/rejected")
+    records = deliveries.scan_typed(sound, screened=True)
     lexicon = lexicon or read_lexicon(spark, input_dir)
     return _model_papers(records, ["file_id", "record_no"], output_dir, lexicon, settings)
 
@@ -92,11 +91,11 @@ def run_strict(
 ) -> TopicRun:
     """`run` for paper files too large to check whole: they are streamed, and a stray quote fails.
 
-    The lexicon defaults to Spark's English stop list, without lemmas.
+    The lexicon defaults to that of the folder which holds `csv_path`.
     """
     files.require_absent(spark, output_dir)
     records = csv.scan_csv(spark, csv_path, deliveries.PAPER_SCHEMA)
     # The numbers are stored before anything uses them, so a retried task cannot change them.
-    numbered = records.withColumn("record_no", F.monotonically_increasing_id())
-    lexicon = lexicon or Lexicon.of(None, english_stop_words(spark))
+    numbered = stage_as_parquet(records.withColumn("record_no", F.monotonically_increasing_id()))
+    lexicon = lexicon or read_lexicon(spark, files.parent(csv_path))
     return _model_papers(numbered, ["record_no"], output_dir, lexicon, settings)

@@ -14,11 +14,7 @@ from termloom.runtime.workspace import materialize
 
 VOCABULARY_SIZE = 50_000
 
-
-def _training_partitions(n_entries: int) -> int:
-    """Four to sixteen tasks for a small corpus, and beyond that one per two million entries."""
-    small = min(max(n_entries // 150_000, 4), 16)
-    return max(small, min(n_entries // 2_000_000, 100_000))
+_LEAST_TASK_ENTRIES, _MOST_TASK_ENTRIES = 50_000, 2_000_000
 
 
 def term_frequencies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -117,13 +113,14 @@ class Vocabulary:
         return self._entries(bags, keys, "inner").select(*keys, "term", "tf", "tfidf")
 
     def training_vectors(self, bags: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """`vectors` in a layout that follows from the corpus alone, for iterative fits.
+        """`vectors` for iterative fits, laid out whatever the order and partitioning of `bags`.
 
-        Tasks are large enough to repay handing each a model, and a seed gives the same fit on
-        any cluster.
+        Every core gets a task, as long as each is large enough to repay handing it a model.
         """
         n_entries = self.table.agg(F.sum("df")).first()[0] or 0
-        partitions = _training_partitions(n_entries)
+        cores = bags.sparkSession.sparkContext.defaultParallelism
+        busy = min(cores, n_entries // _LEAST_TASK_ENTRIES)
+        partitions = max(busy, n_entries // _MOST_TASK_ENTRIES + 1)
         return self.vectors(bags.repartition(partitions, *keys), keys).sortWithinPartitions(*keys)
 
     def vectors(self, bags: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,13 +1,15 @@
 """Applying a saved topic model to new documents by variational inference (Blei et al., 2003).
 
-Joins bring each document's term weights into its row. The fixed-point iteration needs the
-digamma function, which Spark lacks, so NumPy runs it on batches of those rows.
+Each document's weighted terms are gathered into its row. The fixed-point iteration needs the
+digamma function, which Spark lacks, so NumPy runs it on batches of those rows. A model within the
+broadcast limit travels to the tasks as one matrix; a larger one is joined to the terms.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -67,24 +69,19 @@ def topic_masses(x: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.nd
     return masses
 
 
-def _unpack(documents: pa.Array, n_topics: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    entries = documents.flatten()
-    weights = arrow.values(entries.field("weights")).reshape(-1, n_topics)
-    return arrow.values(entries.field("x")), weights, arrow.lengths(documents)
-
-
-def _mixtures(documents: pa.Array, n_topics: int) -> pa.Array:
-    masses = topic_masses(*_unpack(documents, n_topics))
+def _mixtures(documents: pa.Array, weights: np.ndarray) -> pa.Array:
+    x = arrow.values(documents.flatten().field("x"))
+    masses = topic_masses(x, weights, arrow.lengths(documents))
     totals = masses.sum(axis=1, keepdims=True)
     return arrow.matrix_rows(masses / np.where(totals > 0, totals, 1.0))
 
 
-def _expected_counts(documents: pa.Array, n_topics: int) -> pa.RecordBatch:
-    x, weights, sizes = _unpack(documents, n_topics)
+def _expected_counts(documents: pa.Array, weights: np.ndarray) -> pa.RecordBatch:
+    x, indices = (arrow.values(documents.flatten().field(name)) for name in ("x", "term_index"))
+    sizes = arrow.lengths(documents)
     masses = topic_masses(x, weights, sizes)[sizes > 0]
     shares = weights * np.repeat(np.exp(digamma(masses)), sizes[sizes > 0], axis=0)
     shares *= (x / shares.sum(axis=1))[:, None]
-    indices = arrow.values(documents.flatten().field("term_index"))
     terms, slots = np.unique(indices, return_inverse=True)
     counts = np.stack([np.bincount(slots, share) for share in shares.T], axis=1).astype(float)
     return pa.record_batch({"term_index": terms, "counts": arrow.matrix_rows(counts)})
@@ -103,34 +100,54 @@ class SavedTopics:
         first = rows.select(F.size("weights")).first()
         return cls(Lookup.of(rows, "term"), first[0] if first else 1)
 
-    def _weighted_documents(self, term_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        counted = term_frequencies(term_rows, keys)
+    def _weighted_documents(self, counted: DataFrame, keys: Sequence[str]) -> DataFrame:
         x = F.col("tf") * F.col("idf")
-        entry = F.when(x > 0, F.struct("term_index", x.alias("x"), "weights"))
+        carried = [] if self.terms.small else ["weights"]
+        entry = F.when(x > 0, F.struct("term_index", x.alias("x"), *carried))
         return self.terms.join(counted).groupBy(*keys).agg(F.collect_list(entry).alias("entries"))
 
+    @cached_property
+    def _weights_of(self) -> Callable[[pa.Array], np.ndarray]:
+        """From documents to the weights of their entries, which carry those of a large model."""
+        shape = (-1, self.n_topics)
+        if not self.terms.small:
+            return lambda rows: arrow.values(rows.flatten().field("weights")).reshape(shape)
+        model = self.terms.table.select("term_index", "weights").toArrow().sort_by("term_index")
+        indices, matrix = arrow.values(model["term_index"]), arrow.values(model["weights"])
+
+        def look_up(rows: pa.Array) -> np.ndarray:
+            wanted = arrow.values(rows.flatten().field("term_index"))
+            return matrix.reshape(shape)[indices.searchsorted(wanted)]
+
+        return look_up
+
     def infer(self, term_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`(keys, mixture, topic)` per document; zeros and null if no term of it has weight."""
-        n_topics = self.n_topics
+        return self.infer_counted(term_frequencies(term_rows, keys), keys)
+
+    def infer_counted(self, counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """`infer` from `(keys, term, tf)` rows."""
+        n_topics, weights_of = self.n_topics, self._weights_of
         mixtures = arrow.map_rows(
-            self._weighted_documents(term_rows, keys),
+            self._weighted_documents(counted, keys),
             keys,
             "mixture array<double>",
-            compute=lambda batch: [_mixtures(batch["entries"], n_topics)],
+            compute=lambda batch: [_mixtures(batch["entries"], weights_of(batch["entries"]))],
             cells=lambda batch: arrow.lengths(batch["entries"]) * n_topics,
         )
         return mixtures.withColumn("topic", dominant_topic("mixture"))
 
     def expected_counts(self, term_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`(term_index, counts)`: how much of each term's weight falls to each topic."""
-        n_topics = self.n_topics
+        n_topics, weights_of = self.n_topics, self._weights_of
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in arrow.slices(batch, arrow.lengths(batch["entries"]) * n_topics):
-                    yield _expected_counts(part["entries"], n_topics)
+                    yield _expected_counts(part["entries"], weights_of(part["entries"]))
 
-        documents = self._weighted_documents(term_rows, keys).select("entries")
+        counted = term_frequencies(term_rows, keys)
+        documents = self._weighted_documents(counted, keys).select("entries")
         partial = documents.mapInArrow(count, "term_index bigint, counts array<double>")
         total = sum_by_position("counts", n_topics)
         return partial.groupBy("term_index").agg(total.alias("counts"))

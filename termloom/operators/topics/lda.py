@@ -1,4 +1,4 @@
-"""Fitting topics with MLlib's online LDA, on TF-IDF weights rather than counts."""
+"""Fitting topics with MLlib's LDA, on TF-IDF weights rather than counts."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA, LDAModel, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -17,27 +17,57 @@ from pyspark.sql.types import StructType
 from termloom.functions.arrays import array_sum, dominant_topic
 from termloom.functions.barriers import computed_once
 from termloom.operators.features import VOCABULARY_SIZE, Vocabulary
+from termloom.operators.topics.inference import TOPIC_PRIOR
 from termloom.operators.topics.reports import resolve_terms
 from termloom.runtime import arrow
 from termloom.runtime.workspace import materialize
 
-_MIN_BATCH_DOCUMENTS = 2
+# The weight that every term has in every topic to begin with. TF-IDF favours rare terms; under
+# MLlib's tiny default, a document's own rare terms would hold it in the topic it first fell into.
+TERM_PRIOR = 3.0
 
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """What to fit.
-
-    `learning_offset` is far below MLlib's 1024, which is meant for thousands of iterations and
-    after twenty leaves several topics with hardly any documents.
-    """
+    """What to fit. Each of the `iterations` is a pass over every document."""
 
     n_topics: int = 10
     seed: int = 123
     vocabulary_size: int = VOCABULARY_SIZE
-    iterations: int = 20
-    batch_share: float = 0.05
-    learning_offset: float = 64.0
+    iterations: int = 10
+
+
+def _fit_to_all(documents: DataFrame, n_terms: int, settings: TopicSettings) -> LDAModel:
+    """Batch variational Bayes: MLlib's online optimizer with the whole corpus as its batch.
+
+    Even at a sampling rate of 1, it draws with replacement and so skips a third of the documents
+    in each pass. Only its JVM interface can turn that off.
+    """
+    spark = documents.sparkSession
+    ml, mllib = spark._jvm.org.apache.spark.ml, spark._jvm.org.apache.spark.mllib
+    optimizer = (
+        mllib.clustering.OnlineLDAOptimizer()
+        .setMiniBatchFraction(1.0)
+        .setSampleWithReplacement(False)
+        .setKappa(0.0)
+    )
+    estimator = (
+        mllib.clustering.LDA()
+        .setOptimizer(optimizer)
+        .setK(settings.n_topics)
+        .setSeed(settings.seed)
+        .setMaxIterations(settings.iterations)
+        .setDocConcentration(TOPIC_PRIOR)
+        .setTopicConcentration(TERM_PRIOR)
+    )
+    converter = getattr(getattr(ml.clustering, "LDA$"), "MODULE$")
+    vectors = converter.getOldDataset(documents._jdf, "features").cache()
+    try:
+        fitted = estimator.run(vectors)
+    finally:
+        vectors.unpersist(False)
+    model = ml.clustering.LocalLDAModel(LDA().uid, n_terms, fitted, spark._jsparkSession)
+    return LocalLDAModel(model).setSeed(settings.seed)
 
 
 def sparse_vector(size: int, indices: str, values: str) -> Column:
@@ -84,21 +114,12 @@ class TopicModel:
 
     @classmethod
     def fit(cls, features: TopicFeatures, settings: TopicSettings) -> TopicModel:
-        documents = features.documents.select("features")
-        n_documents = documents.count()
-        if n_documents == 0:
+        documents, n_terms = features.documents.select("features"), max(features.vocabulary.size, 1)
+        if documents.isEmpty():
             # MLlib refuses an empty corpus, and a blank document teaches it nothing.
-            blank = [(Vectors.sparse(max(features.vocabulary.size, 1), []),)]
+            blank = [(Vectors.sparse(n_terms, []),)]
             documents = documents.sparkSession.createDataFrame(blank, documents.schema)
-        least_share = _MIN_BATCH_DOCUMENTS / max(n_documents, _MIN_BATCH_DOCUMENTS)
-        estimator = LDA(
-            k=settings.n_topics,
-            seed=settings.seed,
-            maxIter=settings.iterations,
-            subsamplingRate=max(settings.batch_share, least_share),
-            learningOffset=settings.learning_offset,
-        )
-        return cls(estimator.fit(documents), features.vocabulary)
+        return cls(_fit_to_all(documents, n_terms, settings), features.vocabulary)
 
     def assign(self, features: TopicFeatures) -> DataFrame:
         """`(keys, n_terms, mixture, topic)`; zeros and a null topic where TF-IDF is all zero."""

@@ -13,6 +13,8 @@ from termloom.operators.ranking import tie_rounded, top_rows_per_group
 from termloom.runtime.partitioning import single_row
 from termloom.runtime.workspace import materialize
 
+_MAX_COHERENCE_TERMS = 62
+
 
 def topic_terms(model_table: DataFrame, first_topic: int = 1) -> DataFrame:
     """`(topic, term_index, term, weight)` rows of a saved model."""
@@ -60,9 +62,11 @@ def coherence(
     """`(topic_keys, top_terms, coherence)` by the measure of Mimno et al. (2011).
 
     Each document gives one bit mask per topic, of the top terms it holds. Only the counts of the
-    distinct masks are expanded into pairs, so the corpus never is. A topic has up to 62 terms.
+    distinct masks are expanded into pairs, so the corpus never is. A rank above 62 is an error.
     """
-    leaders = materialize(ranked_terms.select(*topic_keys, "rank", "term"))
+    too_many = F.raise_error(f"coherence takes at most {_MAX_COHERENCE_TERMS} terms per topic")
+    rank = F.when(F.col("rank") > _MAX_COHERENCE_TERMS, too_many).otherwise(F.col("rank"))
+    leaders = materialize(ranked_terms.select(*topic_keys, rank.alias("rank"), "term"))
     topics = leaders.groupBy(*topic_keys).agg(_by_rank("term").alias("top_terms"))
     held = Lookup.of(leaders, "term").join(bags.select(*keys, F.inline("bag")), "inner")
     masks = (

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettin
 from termloom.operators.topics.reports import coherence
 from termloom.runtime.concurrency import side_by_side
 
+logger = logging.getLogger(__name__)
+
 
 def sweep_topic_counts(
     bags: DataFrame,
@@ -24,7 +27,7 @@ def sweep_topic_counts(
     """`(k, topic, top_terms, coherence, n_documents)` for models of several sizes.
 
     The features are built once. The fits run side by side, as each leaves the cluster idle
-    between its mini-batches.
+    between its passes.
     """
     features = TopicFeatures.fit(bags, keys, settings)
     fits = [partial(TopicModel.fit, features, replace(settings, n_topics=k)) for k in topic_counts]
@@ -53,6 +56,15 @@ def _without_words(bags: DataFrame, words: Sequence[str]) -> DataFrame:
     return bags.withColumn("bag", kept)
 
 
+@dataclass(frozen=True)
+class Refit:
+    """The course of a tuning loop."""
+
+    leaders: DataFrame  # fit, topic, rank, term, weight, noise, stopped
+    stop_words: list[str]  # what the loop added to the stop list, in that order
+    remaining_noise: list[str]  # the noise in the last fit; empty if the loop came to rest
+
+
 def refit_without_noise(
     bags: DataFrame,
     keys: Sequence[str],
@@ -60,20 +72,23 @@ def refit_without_noise(
     max_refits: int = 2,
     n_leading: int = 20,
     min_topics: int = 3,
-) -> DataFrame:
-    """Fit, stop the noise among the topics' leading terms, and refit until little is left.
+) -> Refit:
+    """Fit, stop the noise among the topics' leading terms, and refit until none is left.
 
-    Returns `(fit, topic, rank, term, weight, stopped)` for every fit, counted from 0. `stopped`
-    marks the terms that were put on the stop list before the next fit.
+    `leaders` lists those terms for every fit, counted from 0. `noise` marks the ones that say
+    nothing, and `stopped` those of them that were put on the stop list for a further fit.
     """
-    fits = []
+    fits, stop_words = [], []
     for fit in range(max_refits + 1):
         model = TopicModel.fit(TopicFeatures.fit(bags, keys, settings), settings)
         leaders = model.top_terms(n_leading).drop("term_index")
-        noise = _noise_words(leaders, min_topics) if fit < max_refits else []
-        stopped = lower_case("term").isin(*noise)
-        fits.append(leaders.select(F.lit(fit).alias("fit"), "*", stopped.alias("stopped")))
-        if not noise:
+        noise = _noise_words(leaders, min_topics)
+        is_noise = lower_case("term").isin(*noise)
+        flags = {"noise": is_noise, "stopped": is_noise & F.lit(fit < max_refits)}
+        fits.append(leaders.select(F.lit(fit).alias("fit"), "*").withColumns(flags))
+        if not noise or fit == max_refits:
             break
-        bags = _without_words(bags, noise)
-    return reduce(DataFrame.union, fits)
+        bags, stop_words = _without_words(bags, noise), stop_words + noise
+    if noise:
+        logger.warning("After %d refits, topics are still led by %s", max_refits, ", ".join(noise))
+    return Refit(reduce(DataFrame.union, fits), stop_words, noise)

@@ -109,7 +109,7 @@ def distinct_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how well each topic's ten leading terms go together in these papers."""
     model, bags = read_saved_topics(spark, data_dir), stored_paper_bags(spark, data_dir)
-    used = model.terms.join(bags.select(F.inline("bag")), "left_semi").select("term").distinct()
+    used = bags.select(F.explode("bag.term").alias("term")).distinct()
     terms = reports.topic_terms(model.terms.table.join(used, "term", "left_semi"))
     scored = reports.coherence(reports.heaviest_terms(terms, 10), ["topic"], bags, PAPER_KEY)
     every_topic = reports.topic_terms(model.terms.table).select("topic").distinct()

@@ -12,9 +12,10 @@ from termloom.operators.features import Vocabulary, term_bags
 from termloom.operators.term_reports import merge_stems
 from termloom.operators.text import collect_tokens
 from termloom.operators.topics import nmf, reports, tuning
+from termloom.operators.topics.inference import SavedTopics
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
 from termloom.plans.features import stem_groups
-from termloom.runtime.workspace import materialize, scratch_path
+from termloom.runtime.workspace import materialize, report_path, scratch_path, stage_as_parquet
 from termloom.sources.datasets import PAPER_KEY, read_paper_terms, stored_paper_bags
 from termloom.sources.tables import read_table
 
@@ -49,9 +50,22 @@ def topic_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return titled.select(*PAPER_KEY, "year", "title", "topic")
 
 
+def lda_unseen_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and export topics without the newest year, then assign every paper with the export."""
+    keys, settings = [*PAPER_KEY, "year"], TopicSettings()
+    bags = materialize(term_bags(read_paper_terms(spark, data_dir, keys), keys))
+    newest = bags.agg(F.max("year")).first()[0]
+    unseen = F.coalesce(F.col("year") == F.lit(newest), F.lit(False))
+    model = TopicModel.fit(TopicFeatures.fit(bags.where(~unseen), keys, settings), settings)
+    exported = SavedTopics.of(stage_as_parquet(model.to_table()))
+    assigned = exported.infer_counted(bags.select(*keys, F.inline_outer("bag")), keys)
+    return assigned.select(*keys, unseen.alias("unseen"), "mixture", "topic")
+
+
 def topic_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn ten topics from the delivered paper files; write assignments, table and top words."""
-    return topic_modelling.run(spark, data_dir, scratch_path(spark, "topics")).assignments
+    output_dir, rejected_dir = scratch_path(spark, "topics"), report_path(spark, "rejected")
+    return topic_modelling.run(spark, data_dir, output_dir, rejected_dir=rejected_dir).assignments
 
 
 def topic_model_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +99,7 @@ def lda_topic_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lda_stop_word_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit topics, stop the words that lead many of them, and refit; show every fit's top terms."""
-    return tuning.refit_without_noise(stored_paper_bags(spark, data_dir), PAPER_KEY)
+    return tuning.refit_without_noise(stored_paper_bags(spark, data_dir), PAPER_KEY).leaders
 
 
 def nmf_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def parent(path: str) -> str:
+    """The folder that holds a file, a folder or the matches of a glob pattern."""
+    return posixpath.dirname(path.rstrip("/")) or "."
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.operators.cleaning import papers_with_body
 from termloom.operators.features import term_bags
@@ -12,6 +13,7 @@ from termloom.operators.hmm.model import HiddenMarkovModel
 from termloom.operators.text import Lexicon, assemble_documents, english_stop_words, term_rows
 from termloom.operators.topics.inference import SavedTopics
 from termloom.runtime import files
+from termloom.runtime.partitioning import single_row
 from termloom.runtime.workspace import materialize
 from termloom.sources.tables import read_table, table_path
 
@@ -19,7 +21,7 @@ PAPER_KEY = ("paper_no",)
 REVIEW_KEY = ("review_id",)
 
 
-def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+def read_lexicon(spark: SparkSession, data_dir: str, also_stop: Sequence[str] = ()) -> Lexicon:
     """The folder's `lemmas` and `stop_words`; without them, no lemmas and Spark's English list."""
 
     def optional(name: str) -> DataFrame | None:
@@ -29,6 +31,9 @@ def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     stop_words = optional("stop_words")
     if stop_words is None:
         stop_words = english_stop_words(spark)
+    if also_stop:
+        added = single_row(spark).select(F.explode(F.lit(list(also_stop))))
+        stop_words = stop_words.select("word").union(added)
     return Lexicon.of(optional("lemmas"), stop_words)
 
 

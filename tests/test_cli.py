@@ -10,6 +10,7 @@ from termloom.plans import bayes, tagging
 from termloom.plans.registry import all_queries
 from termloom.sources.tables import SCHEMAS, read_table
 from termloom.streaming.ingest import InstitutionCounts
+from tests.support import tables
 from tests.support.compare import assert_rows, rows_of
 
 
@@ -38,6 +39,26 @@ def test_jobs_write_their_tables(spark, awkward_dir, tmp_path, job, table, query
     assert_rows(spark.read.parquet(f"{tmp_path}/out/{table}"), rows_of(query(spark, awkward_dir)))
 
 
+def test_both_topic_jobs_take_settings_and_find_the_same_terms(spark, awkward_dir, tmp_path):
+    (tmp_path / "in").mkdir()
+    papers = tmp_path / "in" / "papers.csv"
+    bodies = ["the mice ran over graphs", "nodes and edges of graphs", "mice went over Kernel"]
+    papers.write_text("\n".join([tables.PAPER_HEADER, *(f"1,2000,t,,{body}" for body in bodies)]))
+    options = f"--n-topics 2 --iterations 2 --lexicon {awkward_dir} --stop-words over kernel"
+    for job, source in (("topics", papers.parent), ("topics-strict", papers)):
+        main(f"job {job} --input {source} --output {tmp_path}/{job} {options}".split())
+        model = read_table(spark, f"{tmp_path}/{job}", "topic_model")
+        expected = [(term, 2) for term in "mouse run graph node edge go".split()]
+        assert_rows(model.selectExpr("term", "size(weights)"), expected)
+
+
+def test_options_that_a_job_cannot_use_are_refused(spark, tmp_path):
+    with pytest.raises(SystemExit, match="takes no settings"):
+        main(f"job audit --input {tmp_path} --output {tmp_path}/out --seed 1".split())
+    with pytest.raises(SystemExit, match="no lexicon folder"):
+        main(f"job topics --input {tmp_path} --output {tmp_path}/o --lexicon {tmp_path}/no".split())
+
+
 def test_stream_runs_until_caught_up(spark, awkward_dir, tmp_path):
     main(["stream", "institutions", "--input", awkward_dir, "--output", str(tmp_path)])
     assert ("B", 3, 1) in rows_of(InstitutionCounts(spark, str(tmp_path)).result())

@@ -4,6 +4,7 @@ import csv
 import io
 import itertools
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -11,12 +12,13 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from termloom.jobs import corpus_profile
-from termloom.plans import files, files_sql
+from termloom.plans import files, files_sql, topic_fitting
+from termloom.runtime import workspace
 from termloom.sources import deliveries
 from termloom.sources.csv import read_csv, scan_csv, scan_csv_inferred, write_csv
 from termloom.sources.tables import SCHEMAS, read_table
 from tests.support import tables
-from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 
 TEXT_PAIR = "a string, b string"
 fields = st.text(',"\\\r\n \t#aé𝑥\x00\x1a\x85\N{LINE SEPARATOR}', max_size=6)
@@ -105,7 +107,7 @@ def test_strict_inferred_scan_types_columns_despite_markers(spark, tmp_path):
 
 
 def test_names_come_from_headers_and_types_from_values(spark):
-    both = delivered(spark, "id,share,name\n1,0.5,NA\nx,2,b\n", '"name",id,a.b\nc,3,n/a\nd,NULL')
+    both = delivered(spark, "id,share,name\n1,0.5,NA\nNA,2,b\n", '"name",id,a.b\nc,3,n/a\nd,NULL')
     scanned = deliveries.scan_inferred(both).drop("file_id")
     types = {"id": "bigint", "share": "double", "name": "string", "a.b": "string"}
     assert dict(scanned.dtypes) == types
@@ -113,6 +115,62 @@ def test_names_come_from_headers_and_types_from_values(spark):
     assert_rows(scanned.select("id", "share", "name"), expected)
 
 
+def test_a_column_with_any_other_text_stays_text(spark):
+    rows = [("1", "007", "1.5", "9" * 30), ("2", "42", "2", "1"), ("MIT", "7", "x", "2")]
+    text = "\n".join(["a,b,c,d", *map(",".join, rows)])
+    assert_rows(deliveries.scan_inferred(delivered(spark, text)).drop("file_id"), rows)
+
+
+@pytest.fixture
+def mostly_numeric_dir(tmp_path):
+    texts = {
+        "authors": f"{tables.AUTHOR_HEADER}\n1,1,1.10,007\n+2,2,1.1,42\nx,3,2,MIT\n04,4,3,MIT",
+        "papers": f"{tables.PAPER_HEADER}\n1,2001,1984,,x\n2,2001,2001,,x\n3,soon,Graphs,,x",
+    }
+    for kind, text in texts.items():
+        (tmp_path / f"{kind}.csv").write_text(text)
+    rows = [(i, kind, tables.at(1, 1), text) for i, (kind, text) in enumerate(texts.items())]
+    return tables.write_tables(tmp_path, csv_files=rows)
+
+
+def test_only_the_id_loses_stray_text(spark, mostly_numeric_dir):
+    expected = [
+        (0, 1, "1", "1.10", "007"),
+        (0, 2, "2", "1.1", "42"),
+        (0, None, "3", "2", "MIT"),
+        (0, 4, "4", "3", "MIT"),
+    ]
+    assert_rows(files.csv_scan_inferred(spark, mostly_numeric_dir), expected)
+
+
+def test_both_profile_jobs_keep_text_that_looks_numeric(spark, mostly_numeric_dir):
+    report = rows_of(files.corpus_profile_job(spark, mostly_numeric_dir))
+    figures = {(section, name): n for section, name, _, n in report}
+    ranked = {name: n for (section, name), n in figures.items() if section == "top_institutions"}
+    assert ranked == {"007": 1, "42": 1, "MIT": 1}
+    nulls = ["papers.title", "authors.institution", "papers.year", "authors.source_id"]
+    assert [figures["nulls_before", name] for name in nulls] == [0, 0, 1, 1]
+    streamed = corpus_profile.run_strict(spark, mostly_numeric_dir, f"{mostly_numeric_dir}/out")
+    assert_rows(streamed, report)
+
+
+@pytest.mark.parametrize(
+    "query", [files.corpus_profile_job, files.paper_catalog_upsert, topic_fitting.topic_model_job]
+)
+def test_rejected_files_lie_in_no_temporary_folder(spark, awkward_dir, caplog, monkeypatch, query):
+    temporary, make = [], workspace.files.make_temporary_folder
+
+    def watched(*arguments):
+        temporary.append(make(*arguments))
+        return temporary[-1]
+
+    monkeypatch.setattr(workspace.files, "make_temporary_folder", watched)
+    query(spark, awkward_dir)
+    (folder,) = re.findall(r"all are kept in (\S+)", caplog.text)
+    assert temporary and not folder.startswith(tuple(temporary))
+    assert spark.read.parquet(folder).count() >= 2
+
+
 def test_broken_files_are_reported_and_kept_unchanged(spark, awkward_dir, tmp_path, caplog):
     arrived = read_table(spark, awkward_dir, "csv_files")
     assert deliveries.quarantine_broken(arrived, f"{tmp_path}/out") == 3

@@ -14,7 +14,7 @@ import pytest
 from termloom.jobs import topic_modelling
 from termloom.jobs.resumable_topics import ResumableTopics
 from termloom.operators.topics import tuning
-from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
+from termloom.operators.topics.lda import TERM_PRIOR, TopicFeatures, TopicModel, TopicSettings
 from termloom.plans import features, files_sql, topic_fitting
 from termloom.sources.datasets import (
     PAPER_KEY,
@@ -28,7 +28,7 @@ from tests.support.compare import assert_rows, read_rows, rows_of, run_sql
 corpus = cache(brute_force.corpus)
 
 SUBJECTS = ("graph", "vision", "reward")
-PLANTED = TopicSettings(n_topics=5, iterations=12, batch_share=0.3)
+PLANTED = TopicSettings(n_topics=5, iterations=8)
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +65,14 @@ def contrast(similarity, groups, counted):
     return similarity[same & counted].mean() / similarity[~same & counted].mean()
 
 
+def assert_similar_papers_share_topics(matrix, topics):
+    """`topics` has the topic, or None, of each row of the TF-IDF matrix."""
+    weighted = matrix[[topic is not None for topic in topics]]
+    unit = weighted / np.linalg.norm(weighted, axis=1, keepdims=True)
+    groups = [topic for topic in topics if topic]
+    assert contrast(unit @ unit.T, groups, ~np.eye(len(unit), dtype=bool)) >= 1.5
+
+
 def assert_topics_hold_together(rows, term_lists):
     topics = defaultdict(list)
     for row in sorted(rows, key=lambda row: row.rank):
@@ -119,9 +127,41 @@ def test_topics_group_similar_papers(spark, sample_dir):
         assert len(row.mixture) == 10 and min(row.mixture) >= 0
         assert sum(row.mixture) == pytest.approx(float(has_weight))
         assert row.topic == (np.argmax(row.mixture) + 1 if has_weight else None)
-    unit = matrix[weighted] / np.linalg.norm(matrix[weighted], axis=1, keepdims=True)
-    topics = [row.topic for row in rows if row.topic]
-    assert contrast(unit @ unit.T, topics, ~np.eye(len(unit), dtype=bool)) >= 1.5
+    assert_similar_papers_share_topics(matrix, [row.topic for row in rows])
+
+
+def test_the_resumable_job_groups_similar_papers(spark, sample_dir):
+    topics = dict(rows_of(topic_fitting.topic_model_resume(spark, sample_dir).drop("n_terms")))
+    _, matrix = brute_force.tfidf_matrix([paper["terms"] for paper in corpus(sample_dir)])
+    assert_similar_papers_share_topics(matrix, [topics[p["paper_no"]] for p in corpus(sample_dir)])
+
+
+@pytest.mark.parametrize("n_partitions", [1, 7])
+def test_one_pass_learns_from_every_paper_exactly_once(spark, n_partitions):
+    own_word = "array(named_struct('term', string(id), 'tf', 3L)) AS bag"
+    bags, settings = spark.range(300).selectExpr("id", own_word), TopicSettings(4, iterations=1)
+    fitted = TopicFeatures.fit(bags, ["id"], settings)
+    spread_out = TopicFeatures(fitted.documents.repartition(n_partitions), fitted.vocabulary)
+    learned = TopicModel.fit(spread_out, settings).lda.topicsMatrix().toArray().sum(axis=1)
+    assert learned == pytest.approx([4 * TERM_PRIOR + 3 * math.log(301 / 2)] * 300)
+
+
+def test_an_exported_model_assigns_unseen_papers_as_the_fitted_one_does(spark, sample_dir):
+    found = {r.paper_no: r for r in topic_fitting.lda_unseen_papers(spark, sample_dir).collect()}
+    papers = corpus(sample_dir)
+    newest = max(paper["year"] or 0 for paper in papers)
+    unseen = [paper["paper_no"] for paper in papers if paper["year"] == newest]
+    assert len(found) == len(papers) and {n for n in found if found[n].unseen} == set(unseen)
+    _, matrix = brute_force.tfidf_matrix([paper["terms"] for paper in papers])
+    topics = [found[p["paper_no"]].topic if p["year"] == newest else None for p in papers]
+    assert_similar_papers_share_topics(matrix, topics)
+
+    bags, settings = stored_paper_bags(spark, sample_dir), TopicSettings()
+    seen = TopicFeatures.fit(bags.where(~bags.paper_no.isin(unseen)), PAPER_KEY, settings)
+    everything = TopicFeatures.build(bags, PAPER_KEY, seen.vocabulary)
+    assigned = TopicModel.fit(seen, settings).assign(everything)
+    fitted = dict(rows_of(assigned.select("paper_no", "topic")))
+    assert np.mean([fitted[number] == found[number].topic for number in unseen]) > 0.9
 
 
 def test_sweep(spark, sample_dir):
@@ -174,6 +214,12 @@ def test_job_gives_each_delivered_paper_a_row(spark, data_dir):
     expected = [(p["year"], p["title"], bool(weights.any())) for p, weights in zip(papers, matrix)]
     rows = rows_of(topic_fitting.topic_model_job(spark, data_dir))
     assert_rows([(year, title, topic is not None) for year, title, topic in rows], expected)
+    if len(papers) > 100:
+        # Rows carry no key, so only the papers with a year and title of their own can be traced.
+        repeats = Counter(row[:2] for row in rows)
+        topics = {row[:2]: row[2] for row in rows if repeats[row[:2]] == 1}
+        traced = [topics.get((paper["year"], paper["title"])) for paper in papers]
+        assert_similar_papers_share_topics(matrix, traced)
 
 
 def test_a_reloaded_model_assigns_as_the_fitted_one_does(spark, awkward_dir):
@@ -201,11 +247,20 @@ def test_a_seed_gives_one_model_however_the_input_is_split(spark, planted_dir):
 
 def test_refit_stops_a_word_that_leads_several_topics(spark, planted_dir):
     bags = stored_paper_bags(spark, planted_dir)
-    fits = tuning.refit_without_noise(bags, PAPER_KEY, PLANTED, max_refits=1, min_topics=2)
-    rows = fits.collect()
+    refit = tuning.refit_without_noise(bags, PAPER_KEY, PLANTED, max_refits=1, min_topics=2)
+    rows = refit.leaders.collect()
     stopped = {row.term for row in rows if row.stopped}
     assert "Figure" in stopped and {row.fit for row in rows} == {0, 1}
     assert not stopped & {row.term for row in rows if row.fit == 1}
+    assert sorted(refit.stop_words) == sorted(map(str.lower, stopped))
+
+
+def test_refit_tells_when_it_ends_with_noise_left(spark, planted_dir, caplog):
+    bags = stored_paper_bags(spark, planted_dir)
+    refit = tuning.refit_without_noise(bags, PAPER_KEY, PLANTED, max_refits=0, min_topics=2)
+    assert "figure" in refit.remaining_noise and not refit.stop_words and "figure" in caplog.text
+    flags = refit.leaders.where("term = 'Figure'").select("noise", "stopped").distinct()
+    assert_rows(flags, [(True, False)])
 
 
 def read_only_csv(folder):
