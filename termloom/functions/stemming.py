@@ -17,13 +17,18 @@ _RULES = (
     (r"(?<=....)ly$", ""),
     (r"(?<=...)(?:edd)?(?:ing|ed)$", ""),
     # endings that make nouns, verbs and adjectives of one another
-    (r"(?<=....)(?:ability|ibility|able|ible|ity|ness|ment|ism|ist|ful|ous)$", ""),
+    (r"(?<=..)bil(?:ity|istic|i[sz](?:e|ation)?)$", "ble"),
+    (r"(?<=..)ifi(?:er|cation|able)$", "ify"),
+    (r"(?<=.....)istic(?:al)?$", ""),
+    (r"(?<=....)(?:able|ible|ity|ness|ment|ism|ist|ful|ous?)$", ""),
     (r"(?<=....)(?:ization|isation|ize|iz)$", ""),
-    (r"(?<=....)(?:ical|ic|al)$", ""),
+    (r"(?<=....)ic(?:al)?$|(?<=.....)(?<!gener)al$", ""),
     (r"(?<=....)(?:ation|ative|ator|ate|at|acy|ance|ancy|ant|ence|ency|ent|ion|ive|iv)$", ""),
     # spelling changes in front of a suffix
     (r"(?<=...)[eiy]$", ""),
     (r"(?<=..)([bdglmnprt])\1$", "$1"),
+    # the s of bias or focus, which the plural rule takes from the bare word
+    (r"(?<=..[aiu])s$", ""),
 )
 
 # The Latin ligatures that text extracted from print holds.

@@ -115,7 +115,16 @@ def test_related_words_share_a_stem_and_others_do_not(spark):
         "submodular submodularity",
         "embed embedded embeddings",
         "optimize optimization optimal",
-        "probability probabilities",
+        "probability probabilities probabilistic probable",
+        "bias biased biases",
+        "focus focused focusing",
+        "stable stability stabilize",
+        "classify classifier classified classification",
+        "determine deterministic",
+        "sign signs signed",
+        "signal signals",
+        "general generalize generally",
+        "generate generative generator",
         "ﬁlter filters filtering",
         "converge convergence convergent",
         "class classes",
