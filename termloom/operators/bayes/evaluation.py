@@ -44,11 +44,12 @@ def _slice_terms(indexed: DataFrame, classes: Classes, earlier_only: bool) -> Da
 
 
 def _slice_models(
-    indexed: DataFrame, terms: DataFrame, classes: Classes, earlier_only: bool
+    class_sizes: DataFrame, terms: DataFrame, classes: Classes, earlier_only: bool
 ) -> DataFrame:
     """`(slice, n_documents, n_tokens, vocabulary_size)` of the model that each slice is given."""
     width = len(classes)
-    sizes = indexed.groupBy("slice").agg(classes.tally().alias("n_documents"))
+    indexed = class_sizes.select("slice", classes.index_of("label"), "count")
+    sizes = indexed.groupBy("slice").agg(classes.tally("count").alias("n_documents"))
     own = (
         terms.unionByName(sizes, allowMissingColumns=True)
         .groupBy("slice")
@@ -109,10 +110,11 @@ def predict_held_out(
     vocabulary included, follows from window sums that hold one row per slice.
     """
     labelled = documents.where(F.col("label").isNotNull()).withColumn("slice", slicing)
-    classes, _ = read_classes(labelled.groupBy("label").count())
+    class_sizes = materialize(labelled.groupBy("slice", "label").count())
+    classes, _ = read_classes(class_sizes.groupBy("label").sum("count"))
     indexed = labelled.select("slice", classes.index_of("label"), "tokens")
     terms = materialize(_slice_terms(indexed, classes, earlier_only))
-    models = materialize(_slice_models(indexed, terms, classes, earlier_only))
+    models = materialize(_slice_models(class_sizes, terms, classes, earlier_only))
     return _apply_slice_models(labelled, key, classes, terms.where("is_known"), models)
 
 

@@ -41,6 +41,15 @@ class Lookup:
         return _salted_join(rows, self.table, list(self.keys), how)
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark refuses to hash maps and variants, so columns that hold any go in as text."""
+    hashable = [
+        F.col(name).cast("string") if "map<" in kind or "variant" in kind else F.col(name)
+        for name, kind in rows.dtypes
+    ]
+    return F.xxhash64(*hashable)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A shuffle join in which no key sends more than an even share of the rows to one task.
 
@@ -54,9 +63,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     )
     unmatchable = F.array_contains(F.array(*[F.isnull(key) for key in keys]), True)
     salts = F.when(unmatchable, width).otherwise(F.coalesce("_salts", F.lit(1)))
-    salted = rows.join(hot, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*rows.columns), salts)
-    )
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(_row_hash(rows), salts))
     copies = (
         table.where(~unmatchable)
         .join(hot, keys, "left")

@@ -9,21 +9,39 @@ from pyspark.sql import functions as F
 
 from termloom.operators.cleaning import papers_with_body
 from termloom.operators.ranking import top_rows, top_rows_per_group
+from termloom.runtime.workspace import materialize
 
 
-def null_counts(table: DataFrame) -> DataFrame:
-    """`(column_name, n_rows, n_null)` for every column, in one pass. NaN counts as missing."""
+def null_patterns(table: DataFrame) -> DataFrame:
+    """A stand-in row for each combination of nulls in a table of text and integers, with `count`.
+
+    Rules that look only at nulls treat these few rows as they would the table.
+    """
+    stand_ins = [
+        F.when(F.isnotnull(name), F.lit(0).cast(kind)).alias(name) for name, kind in table.dtypes
+    ]
+    return materialize(table.groupBy(*stand_ins).count())
+
+
+def null_counts(table: DataFrame, weight: str | None = None) -> DataFrame:
+    """`(column_name, n_rows, n_null)` for every column, in one pass. NaN counts as missing.
+
+    If a `weight` column is named, each row counts that many times.
+    """
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(weight) if weight else 1)), F.lit(0))
 
     def profile(name: str, kind: str) -> Column:
         value = table[f"`{name}`"]
         missing = value.isNull() | F.isnan(value) if kind in ("float", "double") else value.isNull()
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(missing).alias("n_null"),
+            rows_where(F.lit(True)).alias("n_rows"),
+            rows_where(missing).alias("n_null"),
         )
 
-    profiles = F.array(*[profile(name, kind) for name, kind in table.dtypes])
+    profiles = F.array(*[profile(name, kind) for name, kind in table.dtypes if name != weight])
     return table.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
@@ -69,7 +87,7 @@ def affiliations(authors: DataFrame) -> DataFrame:
 
 def top_institutions_per_year(papers: DataFrame, authors: DataFrame, k: int = 5) -> DataFrame:
     """Each year's leading institutions by distinct papers, with their share of that year's."""
-    yearly = papers_with_body(papers).select("year", "source_id").dropna().distinct()
+    yearly = materialize(papers_with_body(papers).select("year", "source_id").dropna().distinct())
     counts = (
         yearly.join(affiliations(authors), "source_id")
         .groupBy("year", "institution")

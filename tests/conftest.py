@@ -17,6 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any reliance on the session's time zone shows.
@@ -30,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The shared sample tables; `TEST_SCALE` picks another of their folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{os.environ.get('TEST_SCALE', 'sf0.01')}"
 
 

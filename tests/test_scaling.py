@@ -7,9 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom.operators import ranking
+from termloom.operators.hmm.sequences import steps_per_block
 from termloom.operators.lookup import Lookup
 from termloom.operators.text import StopList, remove_stop_words
-from termloom.plans import bayes, features, files, profile, saved_topics, streams, tagging, text
+from termloom.plans import (
+    bayes,
+    features,
+    files,
+    profile,
+    saved_topics,
+    streams,
+    tagging,
+    text,
+    topic_fitting,
+)
 from termloom.runtime import sizing, workspace
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.test_queries_against_sql import STATEMENTS
@@ -39,6 +50,7 @@ def test_results_hold_when_nothing_is_broadcast(spark, awkward_dir, nothing_fits
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, how):
     rows = spark.range(300).select("id", F.nullif(F.col("id") ** 2 % 7, F.lit(2.0)).alias("key"))
+    rows = rows.withColumn("nested", F.array(F.create_map("id", "id")))
     entries = [(1.0, "a"), (0.0, "b"), (5.0, "c"), (None, "d")]
     table = spark.createDataFrame(entries, ["key", "value"])
     salted = Lookup(table, ("key",), small=False).join(rows, how)
@@ -104,6 +116,57 @@ def test_documents_are_shuffled_once_and_their_tokens_never(spark, awkward_dir,
     assert shuffles == ["paper_no"]
 
 
+def n_scans(spark, query, data_dir, table):
+    """How often running a query reads a table, over all the jobs that it starts."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_execution():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    spark.range(1).count()
+    first = last_execution() + 1
+    query(spark, data_dir).collect()
+    scans = 0
+    for execution in range(first, last_execution() + 1):
+        nodes = history.planGraph(execution).allNodes()
+        descriptions = (nodes.apply(i).desc() for i in range(nodes.size()))
+        scans += sum(text.startswith("FileScan") and f"/{table}." in text for text in descriptions)
+    return scans
+
+
+@pytest.mark.parametrize(
+    "query, table, expected",
+    [
+        (profile.null_profile, "papers", 1),
+        (profile.top_institutions_per_year, "papers", 1),
+        # The sizes of the folds, without any tokens; then counting, then scoring.
+        (bayes.nb_cross_validation, "reviews", 3),
+        # One check of the quoting, then one parse of each kind of file.
+        (files.csv_scan_inferred, "csv_files", 2),
+        (files.corpus_profile_job, "csv_files", 3),
+        (topic_fitting.topic_model_job, "csv_files", 2),
+    ],
+)
+def test_inputs_are_not_read_more_often_than_needed(spark, awkward_dir, query, table, expected):
+    assert n_scans(spark, query, awkward_dir, table) == expected
+
+
+def test_only_a_large_models_weights_travel_with_the_terms(spark, awkward_dir, request):
+    def gathers_weights(table):
+        return bool(re.search(r"partial_collect_list\(.*weights", plan_of(table)))
+
+    small = saved_topics.infer_topic_mixture(spark, awkward_dir)
+    request.getfixturevalue("nothing_fits_broadcast")
+    large = saved_topics.infer_topic_mixture(spark, awkward_dir)
+    assert gathers_weights(large) and not gathers_weights(small)
+    assert_rows(large, rows_of(small))
+
+
+def test_blocks_shrink_as_the_number_of_states_grows(spark):
+    assert [steps_per_block(spark, n_states) for n_states in (0, 12, 1024)] == [1024, 1024, 16]
+
+
 def test_groups_are_trimmed_before_they_are_shuffled(spark, awkward_dir):
     plan = plan_of(features.paper_keywords(spark, awkward_dir))
     assert re.search("WindowGroupLimit .*Partial", plan)
