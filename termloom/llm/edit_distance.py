@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.barriers import computed_once
 from termloom.llm.columns import let
 
 # The band of 2 * edits + 1 diagonals and its carry must fit in a signed 64-bit word.
 MAX_EDITS = 30
 
+_PARITY_WORDS = 8
+
 
 def _common_prefix(a: Column, b: Column) -> Column:
     """The number of leading characters that two strings share, by bisection."""
@@ -97,7 +97,7 @@ def edit_distance(a: Column | str, b: Column | str, max_edits: int) -> Column:
 
 
 def letter_traces(text: Column | str, max_edits: int) -> Column:
-    """The hash and length of what a text leaves of each of 2 * `max_edits` + 1 sets of characters.
+    """The hash of what a text leaves of each of 2 * `max_edits` + 1 sets of characters.
 
     An edit touches at most two sets, so texts within `max_edits` agree in a whole trace. The sets
     go by a character's last UTF-8 byte, which spreads every script over all of them.
@@ -110,13 +110,22 @@ def letter_traces(text: Column | str, max_edits: int) -> Column:
         sets = ("".join(rf"\x{byte:02x}" for byte in range(k, 256, n_sets)) for k in range(n_sets))
         return F.array(*(F.regexp_replace(source, f"[^{members}]+", "") for members in sets))
 
-    return F.transform(
-        let(last_bytes, traces),
-        lambda left, k: F.struct(F.xxhash64(k, left).alias("hash"), F.length(left).alias("size")),
-    )
+    return F.transform(let(last_bytes, traces), lambda trace, k: F.xxhash64(k, trace))
+
+
+def bigram_parities(texts: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, parities): a bitmap in which each two adjacent characters of a text flip one bit."""
+    # At four bytes per code point, a bigram is cut out without a scan from the start of the text.
+    wide = texts.select(key, computed_once(F.encode(text, "UTF-32")).alias("wide"))
+    starts = F.explode(F.sequence(F.lit(-3), F.length("wide") - 3, F.lit(4)))
+    start = F.col("start")
+    bigram = F.substr("wide", F.greatest(start, F.lit(1)), F.when(start < 0, 4).otherwise(8))
+    bits = wide.withColumn("start", starts).select(key, F.hash(bigram).alias("bit"))
+    word, flip = F.pmod(F.shiftright("bit", 6), _PARITY_WORDS), F.expr("shiftleft(1L, bit & 63)")
+    words = [F.bit_xor(F.when(word == k, flip).otherwise(0)) for k in range(_PARITY_WORDS)]
+    return bits.groupBy(key).agg(F.array(*words).alias("parities"))
 
 
-def least_edits(sizes: Column, other_sizes: Column, max_edits: int) -> Column:
-    """A lower bound on the distance of two texts, from the sizes of their `letter_traces`."""
-    changes = [sizes[k] - other_sizes[k] for k in range(2 * max_edits + 1)]
-    return (reduce(operator.add, map(F.abs, changes)) + F.abs(reduce(operator.add, changes))) / 2
+def least_edits(parities: Column, other: Column) -> Column:
+    """A lower bound on the distance of two texts: an edit flips at most four of their parities."""
+    return sum(F.bit_count(parities[k].bitwiseXOR(other[k])) for k in range(_PARITY_WORDS)) / 4

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.barriers import computed_once
 from termloom.llm.columns import DIGEST, DOCUMENT_KEY, digest, document_key, let, whole_row
-from termloom.llm.edit_distance import edit_distance, least_edits, letter_traces
+from termloom.llm.edit_distance import bigram_parities, edit_distance, least_edits, letter_traces
 from termloom.llm.staging import lookup, staged
 from termloom.operators.lookup import Lookup
 from termloom.runtime.partitioning import shuffle_width
@@ -103,21 +103,29 @@ def _suspects(documents: DataFrame, occurrences: DataFrame, rule: LineRule) -> D
     )
 
 
-def _verified_pairs(suspects: DataFrame, rule: LineRule) -> DataFrame:
+def _candidate_pairs(suspects: DataFrame, rule: LineRule) -> DataFrame:
+    """The suspects (a, b) that share a segment and a trace, unless a cheap bound rules them out."""
+    described = suspects.select("suspect", "traces", "keys", F.length("line").alias("length"))
     entries = (
-        suspects.select("suspect", "traces", F.inline("keys"))
-        .withColumn("trace", F.explode("traces.hash"))
-        .select(F.xxhash64("key", "trace").alias("key"), "indexed", "suspect", "traces.size")
+        staged(described.join(bigram_parities(suspects, "suspect", "line"), "suspect"))
+        .select("*", F.inline("keys"))
+        .withColumn("trace", F.explode("traces"))
+        .select(F.xxhash64("key", "trace").alias("key"), "indexed", "suspect", "length", "parities")
     )
-    index = entries.where("indexed").drop("indexed").toDF("key", "other", "other_size")
-    pairs = (
-        entries.join(index, "key")
-        .where(F.col("suspect") != F.col("other"))
-        .where(least_edits(F.col("size"), F.col("other_size"), rule.max_edits) <= rule.max_edits)
-        .select(F.least("suspect", "other").alias("a"), F.greatest("suspect", "other").alias("b"))
+    probe, other = F.col("probe.suspect"), F.col("index.suspect")
+    return (
+        entries.alias("probe")
+        .join(entries.where("indexed").alias("index"), "key")
+        .where(F.when(F.col("probe.indexed"), probe < other).otherwise(probe != other))
+        .where(F.abs(F.col("probe.length") - F.col("index.length")) <= rule.max_edits)
+        .where(least_edits(F.col("probe.parities"), F.col("index.parities")) <= rule.max_edits)
+        .select(F.least(probe, other).alias("a"), F.greatest(probe, other).alias("b"))
         .distinct()
     )
-    pairs = staged(pairs)
+
+
+def _verified_pairs(suspects: DataFrame, rule: LineRule) -> DataFrame:
+    pairs = staged(_candidate_pairs(suspects, rule))
     paired = pairs.select(F.explode(F.array("a", "b")).alias("suspect")).distinct()
     lines = lookup(paired, "suspect").join(suspects, "left_semi")
     lines = lookup(lines.select("suspect", F.struct("place", "line").alias("found")), "suspect")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom.llm import queries
-from termloom.llm.edit_distance import edit_distance, least_edits, letter_traces
+from termloom.llm.edit_distance import bigram_parities, edit_distance, least_edits, letter_traces
 from termloom.llm.line_duplicates import LineDuplicates, LineRule
 from tests.llm.corpus import ODD_ROWS, frame, in_order, read_rows
 
@@ -39,12 +39,15 @@ def test_distances_and_their_bounds_agree_with_levenshtein(spark, max_edits):
     draw = random.Random(max_edits)
     texts = ["".join(draw.choices(LETTERS[: 2 + i % 6], k=i % 40)) for i in range(3000)]
     pairs = [(text, _mutated(text, draw.randrange(max_edits + 4), draw)) for text in texts]
-    ours, theirs = (letter_traces(name, max_edits) for name in "ab")
-    found = spark.createDataFrame(pairs, "a string, b string").select(
+    table = spark.createDataFrame(pairs, "a string, b string")
+    for name in "ab":
+        parities = bigram_parities(table.select(name).distinct(), name, name)
+        table = table.join(parities.toDF(name, f"of_{name}"), name, "left")
+    found = table.select(
         F.levenshtein("a", "b"),
         edit_distance("a", "b", max_edits),
-        least_edits(ours["size"], theirs["size"], max_edits),
-        F.arrays_overlap(ours["hash"], theirs["hash"]),
+        least_edits(F.col("of_a"), F.col("of_b")),
+        F.arrays_overlap(letter_traces("a", max_edits), letter_traces("b", max_edits)),
     )
     for exact, bounded, lower_bound, share_a_trace in found.collect():
         assert bounded == min(exact, max_edits + 1) and lower_bound <= exact
