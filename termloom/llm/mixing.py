@@ -21,8 +21,8 @@ from termloom.llm.staging import lookup, staged
 from termloom.operators.lookup import Lookup
 
 _WORD = r"[^\x20\x09-\x0D]+"
-# Ranks are log odds. One bin holds at most 1/16,384 of a source's documents, on average.
-_BINS_PER_UNIT = 4096
+# Ranks are log odds. A fine bin holds at most 1/8,192 of a source's documents, on average.
+_BINS_PER_UNIT = (8, 2048)
 _CERTAIN_RANK = -1000.0
 
 
@@ -103,27 +103,27 @@ def _rank(exponent: float) -> Column:
 def _rank_limits(ranked: DataFrame) -> DataFrame:
     """The rank below which each source's words come nearest to its remainder.
 
-    A histogram of the ranks finds the one bin in which that happens, and only it is sorted.
+    A coarse histogram and then a fine one find the bin in which that happens. Only it is sorted.
     """
 
     def words_before(order: str) -> Column:
         return F.sum("words").over(Window.partitionBy("source_key").orderBy(order)) - words
 
     words, wanted = F.col("words"), F.col("wanted")
-    ranked = ranked.where(F.col("rank").isNotNull())
-    ranked = ranked.withColumn("bin", F.floor(F.col("rank") * _BINS_PER_UNIT))
-    last_bins = (
-        ranked.groupBy("source_key", "remainder", "bin")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("wanted", F.col("remainder") - words_before("bin"))
-        .where((wanted > 0) & (wanted <= words))
-        .select("source_key", "bin", "wanted")
-    )
-    end_of_bin = (F.col("bin") + 1) / _BINS_PER_UNIT
+    undecided = ranked.where(F.col("rank").isNotNull()).withColumnRenamed("remainder", "wanted")
+    for bins_per_unit in _BINS_PER_UNIT:
+        binned = undecided.withColumn("bin", F.floor(F.col("rank") * bins_per_unit))
+        last_bins = (
+            binned.groupBy("source_key", "wanted", "bin")
+            .agg(F.sum("size").alias("words"))
+            .withColumn("wanted", wanted - words_before("bin"))
+            .where((wanted > 0) & (wanted <= words))
+            .drop("words")
+        )
+        undecided = lookup(last_bins, "source_key", "bin").join(binned.drop("wanted"), "inner")
+    end_of_bin = (F.col("bin") + 1) / _BINS_PER_UNIT[-1]
     return (
-        lookup(last_bins, "source_key", "bin")
-        .join(ranked, "inner")
-        .groupBy("source_key", "bin", "wanted", "rank")
+        undecided.groupBy("source_key", "bin", "wanted", "rank")
         .agg(F.sum("size").alias("words"))
         .withColumn("left_out", F.when(words_before("rank") + words / 2 > wanted, F.col("rank")))
         .groupBy("source_key")
