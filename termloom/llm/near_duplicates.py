@@ -230,7 +230,10 @@ class NearDuplicates:
         )
 
     def survivors(self) -> DataFrame:
-        """The documents, with all their columns, without any but one first row of each group."""
+        """One row of each group, its first document's, with all its columns.
+
+        Of rows equal in id and text, the one whose other columns sort first as JSON stays.
+        """
         is_first = F.struct(*DOCUMENT_KEY) == F.struct(*(f"first.{key}" for key in DOCUMENT_KEY))
         exceptions = lookup(
             self.groups.join(self.sketches.select(*DOCUMENT_KEY, *DIGEST), "inner")
@@ -241,7 +244,8 @@ class NearDuplicates:
             *DOCUMENT_KEY,
         )
         rows = exceptions.join(self.documents.select(whole_row(), *document_key()))
-        kept = rows.where(F.col("keep_one").isNull())
+        kept = rows.where(F.col("keep_one").isNull()).select("row")
         if not exceptions.table.where("keep_one").isEmpty():
-            kept = kept.union(rows.where("keep_one").dropDuplicates(list(DOCUMENT_KEY)))
+            repeated = rows.where("keep_one").groupBy(*DOCUMENT_KEY)
+            kept = kept.union(repeated.agg(F.min_by("row", F.to_json("row"))).drop(*DOCUMENT_KEY))
         return kept.select("row.*")

@@ -54,7 +54,7 @@ def test_no_link_is_lost_between_blocks_or_tiles(spark, monkeypatch):
 
 
 def test_one_row_of_each_group_survives_with_its_columns(spark, nothing_fits_broadcast):
-    documents = frame(spark, ODD_ROWS)
+    documents = frame(spark, [(6, prose(1, 40), "z"), *ODD_ROWS])
     survivors = NearDuplicates.find(documents).survivors()
     assert survivors.dtypes == documents.dtypes
     expected = Counter(ODD_ROWS) - Counter([ODD_ROWS[4], ODD_ROWS[5], ODD_ROWS[9]])
