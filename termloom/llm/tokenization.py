@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from itertools import chain
 from pathlib import Path
 
@@ -18,9 +19,11 @@ from termloom.llm.batches import joined_bytes, map_texts, offsets_of, ranges, sp
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
 _REMEMBERED_BYTES = 12 << 20
-_PIECES_PER_CALL = 10_000
+_PIECES_PER_TEXT, _TEXTS_PER_CALL = 64, 2000
 # Every white space character of several bytes has one of these as its last byte but one.
-_BEFORE_END_OF_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
+_ENDS_NO_WIDE_SPACE = ~np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_SPACE, _MARK = 1, 2
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -38,6 +41,7 @@ def _splits_at_word_ends(definition: dict) -> bool:
         token["lstrip"]
         or token["rstrip"]
         or token["single_word"]
+        or not token["content"].isascii()
         or any(map(str.isspace, token["content"]))
         for token in definition["added_tokens"]
     )
@@ -51,12 +55,14 @@ def _splits_at_word_ends(definition: dict) -> bool:
     )
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The positions of blanks and line feeds that surely follow something other than space."""
-    spaces = np.flatnonzero((data[2:] == 0x20) | (data[2:] == 0x0A)) + 2
-    last, last_but_one = data[spaces - 1], data[spaces - 2]
-    wide_space = (last >= 0x80) & np.isin(last_but_one, _BEFORE_END_OF_WIDE_SPACE)
-    return spaces[(last > 0x20) & ~wide_space]
+def _word_ends(data: bytes, marks: bytes) -> np.ndarray:
+    """The positions of a space that surely follows none, or of one of `marks` after a letter."""
+    kinds = bytes(_SPACE if byte in b" \n" else _MARK * (byte in marks) for byte in range(256))
+    kind, text = np.frombuffer(data.translate(kinds), np.uint8), np.frombuffer(data, np.uint8)
+    places = np.flatnonzero(kind[2:] > 0) + 2
+    last = text[places - 1]
+    no_space = (last > 0x20) & ((last < 0x80) | _ENDS_NO_WIDE_SPACE[text[places - 2]])
+    return places[np.where(kind[places] == _SPACE, no_space, _IS_LETTER[last])]
 
 
 class Encoder:
@@ -69,13 +75,18 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_word_ends(json.loads(definition))
+        added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self._marks = "".join(set(string.punctuation) - set(added)).encode()
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._pieces = pa.array([], pa.binary())
         self._ids, self._sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = [np.empty(0, np.uint32)], []
-        for start in range(0, len(texts), _PIECES_PER_CALL):
-            some = texts.slice(start, _PIECES_PER_CALL).to_pylist()
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts.slice(start, _TEXTS_PER_CALL).to_pylist()
             encodings = self._tokenizer.encode_batch_fast(
                 [text.decode(errors="replace") for text in some], add_special_tokens=False
             )
@@ -83,10 +94,25 @@ class Encoder:
             ids.append(np.fromiter(chain.from_iterable(e.ids for e in encodings), np.uint32))
         return np.concatenate(ids), np.array(sizes, np.int64)
 
+    def _encode_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_each`, in fewer calls. Pieces that would be cut apart again go as one text.
+
+        Each token stands for a known number of bytes, which tells where a piece's tokens end.
+        """
+        data, bounds = joined_bytes(pieces)
+        separate = ~np.isin(bounds, _word_ends(data, self._marks), kind="table")
+        separate[::_PIECES_PER_TEXT] = True
+        ids, _ = self._encode_each(split_bytes(data, bounds[separate]))
+        token_bounds = offsets_of(self._token_bytes[ids])
+        if token_bounds[-1] != len(data):
+            # Bytes that are no UTF-8 were replaced by longer ones.
+            return self._encode_each(pieces)
+        return ids, np.diff(np.searchsorted(token_bounds, bounds))
+
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         n_known = len(self._pieces)
         encoded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        new_ids, new_sizes = self._encode_each(encoded.dictionary[n_known:])
+        new_ids, new_sizes = self._encode_joined(encoded.dictionary[n_known:])
         ids, sizes = np.concatenate([self._ids, new_ids]), np.concatenate([self._sizes, new_sizes])
         offsets = offsets_of(sizes)
 
@@ -106,7 +132,7 @@ class Encoder:
             ids, sizes = self._encode_each(split_bytes(data, bounds))
             return ids, offsets_of(sizes)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = is_cut[_word_ends(np.frombuffer(data, np.uint8))] = True
+        is_cut[bounds] = is_cut[_word_ends(data, self._marks)] = True
         cuts = np.flatnonzero(is_cut)
         ids, sizes = self._encode_pieces(split_bytes(data, cuts))
         return ids, offsets_of(sizes)[np.searchsorted(cuts, bounds)]

@@ -17,7 +17,8 @@ from termloom.llm.token_store import read_token_store, write_token_store
 from termloom.llm.tokenization import Encoder, tokenizer_path
 from tests.llm.corpus import frame, in_order, prose, read_rows
 
-PIECES = [*" \n\r\t\x85\xa0\u1680\u2003\u2028\u3000", *"aAé1.'s😀à", "'ll", "the", "<|endoftext|>"]
+SPACES = " \n\r\t\x85\xa0\u1680\u2003\u2028\u3000"
+PIECES = [*SPACES, *"aAé1.,|<'s😀à", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
