@@ -1,12 +1,15 @@
 """Grouping near-duplicate embeddings through binary codes and multi-index Hamming tables.
 
-Equal vectors become one weighted node. Nodes that share a label and a key of any table are
-compared by their original vectors, tile by tile. A tile returns link counts and a spanning forest,
-never its pairs, and a pair counts only in the first table that finds it.
+Equal vectors become one weighted node. Nodes that share a label and a key of any table are first
+compared by their codes, and only those with a near code bring their vectors to be reranked. A tile
+returns link counts and a spanning forest, never its pairs, and a pair counts only in the first
+table that holds it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +20,7 @@ from termloom.llm.columns import DIGEST, digest
 from termloom.llm.components import connected_components, smallest_reachable, with_component_firsts
 from termloom.llm.quantisation import Quantiser, unit_rows
 from termloom.llm.staging import lookup, staged
-from termloom.llm.tiles import map_tiles
+from termloom.llm.tiles import TileFunction, map_tiles
 from termloom.runtime.arrow import lengths, map_rows, matrix_rows, values
 
 _TILE_VECTORS = 512
@@ -49,57 +52,87 @@ def _fit(nodes: DataFrame, min_cosine: float, recall: float, max_sample: int) ->
         .first()
     )
     if not width:
-        return Quantiser(np.zeros(1), np.zeros((1, 0)), 0, 1)
+        return Quantiser(np.zeros(1), np.zeros((1, 0)))
     n_sampled = max(1, min(max_sample, _SAMPLE_NUMBERS // width))
     sample = nodes.orderBy(*DIGEST).limit(n_sampled).select("vector").toArrow()["vector"]
     key_bits = max(_LEAST_KEY_BITS, (largest_label // _BUCKET_VECTORS).bit_length())
     return Quantiser.fit(_unit_matrix(sample.combine_chunks(), width), key_bits, min_cosine, recall)
 
 
-def _table_entries(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
+def _coded(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
+    """(node, code, buckets): a bucket per table, shared only within a label and vector length."""
+
     def encode(rows: pa.RecordBatch) -> list:
-        return [matrix_rows(quantiser.keys(_unit_matrix(rows["vector"], len(quantiser.mean))))]
+        vectors = _unit_matrix(rows["vector"], len(quantiser.mean))
+        return [matrix_rows(part) for part in quantiser.encode(vectors)]
 
     def cells(rows: pa.RecordBatch) -> np.ndarray:
         return 4 * (lengths(rows["vector"]) + sum(quantiser.projection.shape))
 
-    kind = F.xxhash64("label", F.size("vector")).alias("kind")
-    nodes = nodes.select("node", "rows", kind, "vector")
-    coded = staged(map_rows(nodes, nodes.columns, "keys array<bigint>", encode, cells))
-    entries = coded.select("*", F.posexplode("keys").alias("table", "key"))
-    bucket = F.xxhash64("kind", "table", "key")
-    return entries.withColumns({"bucket": bucket, "host": F.lit(True), "guest": F.lit(True)})
+    nodes = nodes.select("node", F.xxhash64("label", F.size("vector")).alias("kind"), "vector")
+    added = "code array<bigint>, keys array<bigint>"
+    coded = staged(map_rows(nodes, ["node", "kind"], added, encode, cells))
+    buckets = F.transform("keys", lambda key, table: F.xxhash64("kind", table, key))
+    return coded.select("node", "code", buckets.alias("buckets"))
+
+
+def _retrieved(
+    rows: pa.RecordBatch, tiles: list[slice], quantiser: Quantiser
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Each tile with its pairs of guest and host whose codes are near and first meet here."""
+    tables, is_host, is_guest = (values(rows[name]) for name in ("table", "host", "guest"))
+    all_codes, key_masks = values(rows["code"]).reshape(len(rows), -1), quantiser.key_masks()
+    for tile in tiles:
+        codes = all_codes[tile]
+        guests, hosts = np.flatnonzero(is_guest[tile]), np.flatnonzero(is_host[tile])
+        near = quantiser.within_radius(codes[guests], codes[hosts]) & (guests[:, None] != hosts)
+        if near.any():
+            a, b = np.nonzero(near)
+            a, b = guests[a], hosts[b]
+            for mask in key_masks[: tables[tile.start]]:
+                apart = ((codes[a] ^ codes[b]) & mask).any(axis=1)
+                a, b = a[apart], b[apart]
+            yield tile, a, b
+
+
+def _map_buckets(entries: DataFrame, compare: TileFunction, schema: str) -> DataFrame:
+    members = entries.withColumns({"host": F.lit(True), "guest": F.lit(True)})
+    return map_tiles(members, F.lit(1), _TILE_VECTORS, compare, schema)
+
 
+def _candidates(coded: DataFrame, quantiser: Quantiser) -> DataFrame:
+    """The table entries (node, code, table, bucket) that retrieve another, by their codes alone."""
+    entries = coded.select("node", "code", F.posexplode("buckets").alias("table", "bucket"))
+    columns = entries.columns
 
-def _reranked(entries: DataFrame, min_cosine: float) -> DataFrame:
+    def compare(rows: pa.RecordBatch, tiles: list[slice]) -> pa.RecordBatch:
+        wanted = np.zeros(len(rows), bool)
+        for tile, guests, _ in _retrieved(rows, tiles, quantiser):
+            wanted[tile][guests] = True
+        return rows.select(columns).filter(wanted)
+
+    return _map_buckets(entries, compare, entries.schema.toNullable().toDDL()).distinct()
+
+
+def _reranked(entries: DataFrame, quantiser: Quantiser, min_cosine: float) -> DataFrame:
     """(node, n_links, root): the rows that a node links to in one tile, and its root there."""
 
     def compare(rows: pa.RecordBatch, tiles: list[slice]) -> pa.RecordBatch:
-        nodes, weights, tables, is_host, is_guest = (
-            values(rows[name]) for name in ("node", "rows", "table", "host", "guest")
-        )
-        keys = values(rows["keys"]).reshape(len(rows), -1)
+        nodes, weights = values(rows["node"]), values(rows["rows"])
         components, offsets = values(rows["vector"]), offsets_of(lengths(rows["vector"]))
         n_links, roots = np.zeros(len(rows), np.int64), nodes.copy()
-        for tile in tiles:
+        for tile, a, b in _retrieved(rows, tiles, quantiser):
             size = tile.stop - tile.start
             vectors = components[offsets[tile.start] : offsets[tile.stop]].reshape(size, -1)
             vectors = unit_rows(vectors)
-            guests, hosts = np.flatnonzero(is_guest[tile]), np.flatnonzero(is_host[tile])
-            a, b = np.nonzero(vectors[guests] @ vectors[hosts].T >= min_cosine)
-            a, b = guests[a], hosts[b]
-            for earlier in [nodes[tile], *keys[tile, : tables[tile.start]].T]:
-                new = earlier[a] != earlier[b]
-                a, b = a[new], b[new]
-                if not len(a):
-                    break
+            close = (vectors @ vectors.T)[a, b] >= min_cosine
+            a, b = a[close], b[close]
             n_links[tile] = np.bincount(a, weights[tile][b], size)
             roots[tile] = nodes[tile][smallest_reachable(a, b, size)]
         linked = (n_links > 0) | (roots != nodes)
         return pa.record_batch({"node": nodes, "n_links": n_links, "root": roots}).filter(linked)
 
-    schema = "node bigint, n_links bigint, root bigint"
-    return staged(map_tiles(entries.drop("kind", "key"), F.lit(1), _TILE_VECTORS, compare, schema))
+    return staged(_map_buckets(entries, compare, "node bigint, n_links bigint, root bigint"))
 
 
 def embedding_components(
@@ -126,7 +159,9 @@ def embedding_components(
         .withColumn("node", F.monotonically_increasing_id())
     )
     quantiser = _fit(nodes, min_cosine, recall, max_sample)
-    found = _reranked(_table_entries(nodes, quantiser), min_cosine)
+    candidates = lookup(_candidates(_coded(nodes, quantiser), quantiser), "node")
+    entries = candidates.join(nodes.select("node", "rows", "vector"), "inner")
+    found = _reranked(entries, quantiser, min_cosine)
     roots = connected_components(found.select("node", "root").distinct().toDF("a", "b"))
     others = found.groupBy("node").agg(F.sum("n_links").alias("others"))
     groups = (

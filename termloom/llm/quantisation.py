@@ -10,6 +10,7 @@ _ROTATION_BITS = 64
 _ITERATIONS = 30
 _MAX_TABLES = 128
 _TRIAL_PAIRS = 8192
+_RADIUS_SHARE_OF_MISSES = 0.2
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -40,18 +41,28 @@ def _pairs_at(cosine: float, sample: np.ndarray, random: np.random.Generator) ->
     return np.stack([vectors, unit_rows(cosine * vectors + np.sqrt(1 - cosine**2) * sideways)])
 
 
+def _packed(bits: np.ndarray) -> np.ndarray:
+    """Rows of bits as rows of at least one 64-bit word."""
+    padding = -bits.shape[1] % 64 if bits.shape[1] else 64
+    return np.packbits(np.pad(bits, ((0, 0), (0, padding))), axis=1).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Quantiser:
-    """A code of `n_tables` substrings of `key_bits` bits. Near vectors agree in a whole one."""
+    """A code that starts with `n_tables` substrings of `key_bits` bits.
+
+    Near vectors agree in a whole substring, and their codes differ in at most `radius` bits.
+    """
 
     mean: np.ndarray
     projection: np.ndarray
-    key_bits: int
-    n_tables: int
+    key_bits: int = 0
+    n_tables: int = 1
+    radius: int = 0
 
     @classmethod
     def fit(cls, sample: np.ndarray, key_bits: int, cosine: float, recall: float) -> Quantiser:
-        """Add tables until `recall` of trial pairs at exactly `cosine` share a key.
+        """Add tables until `recall` of trial pairs at exactly `cosine` are retrieved.
 
         Each rotation of the principal components gives up to 64 bits, and further ones start from
         other random rotations. If no number of tables will do, the keys get shorter.
@@ -60,23 +71,40 @@ class Quantiser:
         centred = sample - mean
         principal = np.linalg.eigh(centred.T @ centred)[1][:, -_ROTATION_BITS:]
         points, pairs = centred @ principal, (_pairs_at(cosine, sample, random) - mean) @ principal
-        rotations = np.empty((principal.shape[1], 0))
+        rotations, differ = np.empty((principal.shape[1], 0)), np.empty((_TRIAL_PAIRS, 0), bool)
         for bits in range(key_bits, 0, -1):
             found = np.zeros(_TRIAL_PAIRS, bool)
             for end in range(bits, bits * _MAX_TABLES + 1, bits):
                 while rotations.shape[1] < end:
-                    rotations = np.hstack([rotations, learn_rotation(points, random)])
-                one, other = pairs @ rotations[:, end - bits : end] > 0
-                found |= (one == other).all(axis=1)
-                if found.mean() >= recall:
-                    return cls(mean, principal @ rotations[:, :end], bits, end // bits)
-        return cls(mean, principal[:, :0], 0, 1)
-
-    def codes(self, vectors: np.ndarray) -> np.ndarray:
-        """The bits of each unit vector."""
+                    rotation = learn_rotation(points, random)
+                    rotations = np.hstack([rotations, rotation])
+                    differ = np.hstack([differ, np.not_equal(*(pairs @ rotation > 0))])
+                found |= ~differ[:, end - bits : end].any(axis=1)
+                distances = differ.sum(axis=1)
+                radius = int(np.quantile(distances, 1 - (1 - recall) * _RADIUS_SHARE_OF_MISSES))
+                if np.mean(found & (distances <= radius)) >= recall:
+                    return cls(mean, principal @ rotations, bits, end // bits, radius)
+        return cls(mean, principal[:, :0])
+
+    def bits(self, vectors: np.ndarray) -> np.ndarray:
+        """The code of each unit vector, one column per bit."""
         return (vectors - self.mean) @ self.projection > 0
 
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """Each unit vector's key in each table."""
-        substrings = self.codes(vectors).reshape(len(vectors), self.n_tables, self.key_bits)
-        return substrings @ (1 << np.arange(self.key_bits))
+    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each unit vector's packed code, and its key in each table."""
+        bits = self.bits(vectors)
+        shape = (len(vectors), self.n_tables, self.key_bits)
+        substrings = bits[:, : self.n_tables * self.key_bits].reshape(shape)
+        return _packed(bits), substrings @ (1 << np.arange(self.key_bits))
+
+    def key_masks(self) -> np.ndarray:
+        """For each table, a packed code in which just the bits of its key are set."""
+        table_of_bit = np.arange(self.projection.shape[1]) // max(self.key_bits, 1)
+        return _packed(table_of_bit == np.arange(self.n_tables)[:, None])
+
+    def within_radius(self, codes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether each packed code is near each of the others."""
+        distances = np.zeros((len(codes), len(others)), np.uint16)
+        for word, other_word in zip(codes.T, others.T):
+            distances += np.bitwise_count((word[:, None] ^ other_word).view(np.uint64))
+        return distances <= self.radius

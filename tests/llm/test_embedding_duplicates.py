@@ -65,5 +65,5 @@ def test_the_rotation_lowers_the_quantisation_error_and_balances_the_bits():
     arbitrary = np.linalg.qr(draw.normal(size=(16, 16)))[0]
     assert np.abs(points @ rotation).sum() > np.abs(points @ arbitrary).sum() > np.abs(points).sum()
     vectors = unit_rows(points + 0.3)
-    shares = Quantiser.fit(vectors, 8, 0.93, 0.99).codes(vectors).mean(axis=0)
+    shares = Quantiser.fit(vectors, 8, 0.93, 0.99).bits(vectors).mean(axis=0)
     assert np.abs(shares - 0.5).max() < 0.15
