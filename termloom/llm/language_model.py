@@ -13,20 +13,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import bounded, joined_bytes, map_texts, split_bytes
 from termloom.llm.maxent import N_SYMBOLS, MaxEnt
 from termloom.llm.staging import staged
 from termloom.llm.words import Words
+from termloom.operators.lookup import Lookup
 from termloom.runtime.arrow import to_lists
 
 SMOOTHING = 0.1
 
 _END_TOKEN = b""
 _N_ENDINGS = 251
-# Counts of this many short words travel with the tasks, so that no hot word reaches a join.
+# Counts of this many short words travel with the tasks, so that few tokens reach a join.
 _COMMON_WORDS, _COMMON_WORD_BYTES = 1 << 18, 64
 _LEAST_TASK_TOKENS, _MOST_TASK_TOKENS = 1 << 17, 1 << 25
 _STATISTICS_BLOCKS, _FAN_IN = 64, 128
@@ -78,6 +79,16 @@ def _token_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+def _common_words(counts: DataFrame) -> pa.Table:
+    """Up to `_COMMON_WORDS` words, commonest first. A histogram of the counts finds the cut."""
+    short = counts.where(F.length("word") <= _COMMON_WORD_BYTES).select("word", "n")
+    reached = F.sum("count").over(Window.orderBy(F.desc("n")))
+    levels = short.groupBy("n").count().withColumn("reached", reached)
+    too_rare = levels.where(F.col("reached") > _COMMON_WORDS).agg(F.max("n")).first()[0] or 0
+    common = short.where(F.col("n") > too_rare).toArrow()
+    return common.sort_by([("n", "descending"), ("word", "ascending")])
+
+
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the statistics of each block, holding no more than one model's worth."""
     sums = {}
@@ -156,8 +167,7 @@ class LanguageModel:
         token is unknown. Apart from rounding, the model does not depend on the partitioning.
         """
         counts = staged(_token_counts(documents.select("text")))
-        short = counts.where(F.length("word") <= _COMMON_WORD_BYTES).select("word", "n")
-        common = short.orderBy(F.desc("n"), "word").limit(_COMMON_WORDS).toArrow()
+        common = _common_words(counts)
         words = [word for word in common["word"][:N_SYMBOLS].to_pylist() if word != _END_TOKEN]
         words = [_END_TOKEN, *words[: N_SYMBOLS - _N_ENDINGS - 1]]
 
@@ -212,8 +222,9 @@ class LanguageModel:
         """
         partial = self._partial_scores(documents)
         rare = (
-            partial.select("row", F.explode("rare").alias("word"))
-            .join(self.counts, "word", "left")
+            # Salted, since a word that was rare in training may be hot in these documents.
+            Lookup(self.counts, ("word",), small=False)
+            .join(partial.select("row", F.explode("rare").alias("word")))
             .groupBy("row")
             .agg(
                 F.count("n").alias("n_rare"),
