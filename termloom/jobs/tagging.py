@@ -1,19 +1,31 @@
-"""Decoding sequences under a shared tagger, and lattices under their own models."""
+"""Decoding sequences under a given or a newly trained tagger, and lattices under their own models."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators.hmm.decoding import best_paths
+from termloom.operators.hmm import training
+from termloom.operators.hmm.decoding import best_paths, open_vocabulary_paths
 from termloom.operators.hmm.lattices import decode_lattices, invalid_lattices
 from termloom.operators.hmm.sequences import Sequences
 from termloom.runtime import files
-from termloom.runtime.workspace import write_and_read
+from termloom.runtime.concurrency import side_by_side
+from termloom.runtime.workspace import stage_as_parquet, write_and_read
 from termloom.sources.datasets import read_tagger
 from termloom.sources.tables import read_table
 
 
+@dataclass(frozen=True)
+class TaggerRun:
+    """Trained `(kind, state, outcome, n, prob)` rows and `(seq_id, n_unseen, path, log_prob)`."""
+
+    estimates: DataFrame
+    paths: DataFrame
+
+
 def decode_observations(spark: SparkSession, input_dir: str) -> DataFrame:
     """`(seq_id, n_steps, path, log_prob)`. Fails first if a model probability is out of range."""
     model = read_tagger(spark, input_dir)
@@ -27,6 +39,32 @@ def run_sequences(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
     return write_and_read(decode_observations(spark, input_dir), f"{output_dir}/paths")
 
 
+def _unannotated(observations: DataFrame, states: DataFrame) -> Sequences:
+    """The sequences without any annotated word; none if there is nothing to learn from."""
+    annotated = training.annotated_sequences(observations, states)
+    words = observations.select("seq_id", "t", "symbol").where(F.lit(not annotated.table.isEmpty()))
+    stored = stage_as_parquet(annotated.join(words, "left_anti"))
+    return Sequences.of(stored, n_states=states.count())
+
+
+def train_and_tag(spark: SparkSession, input_dir: str, output_dir: str) -> TaggerRun:
+    """Train a tagger on the annotated words and tag every sequence that has none.
+
+    A new output folder gets `estimates` and `paths`. A null word, or one that training never saw,
+    keeps its step and is tagged by its neighbours. Without annotations, nothing is tagged.
+    """
+    files.require_absent(spark, output_dir)
+    observations, states = (read_table(spark, input_dir, n) for n in ("observations", "hmm_states"))
+
+    def train() -> DataFrame:
+        trained = training.train_supervised(observations, states)
+        return write_and_read(trained, f"{output_dir}/estimates")
+
+    estimates, sequences = side_by_side(spark, train, lambda: _unannotated(observations, states))
+    paths = open_vocabulary_paths(training.model_from_estimates(estimates, states), sequences)
+    return TaggerRun(estimates, write_and_read(paths, f"{output_dir}/paths"))
+
+
 def run_lattices(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write `decoded`, matrices included, and `quarantine` to a new output folder.
 

@@ -62,6 +62,11 @@ def run_paths(model: Parameters, batch: pa.RecordBatch) -> list[pa.Array | np.nd
     return [arrow.to_lists(model.states[path], lengths, np.isinf(log_prob)), log_prob]
 
 
+def _run_paths_and_unseen(model: Parameters, batch: pa.RecordBatch) -> list[pa.Array | np.ndarray]:
+    starts = trellis.first_rows(arrow.lengths(batch["symbol"]))
+    return [*run_paths(model, batch), np.add.reduceat(model.unseen(batch), starts, dtype=np.int64)]
+
+
 def _scores(model: Parameters, batch: pa.RecordBatch, emissions: np.ndarray) -> np.ndarray:
     lengths = arrow.lengths(batch["symbol"])
     return trellis.forward(_opening(model, batch), model.transitions, emissions, lengths)
@@ -91,21 +96,26 @@ def _run_dead_ends(model: Parameters, batch: pa.RecordBatch) -> list[np.ndarray]
     return [n_alive.astype(np.int32), emitted]
 
 
-def decode_blocks(
-    model: HiddenMarkovModel, sequences: Sequences, keep: Sequence[str] = ()
-) -> DataFrame:
-    """`(seq_id, block, keep, n_steps, path, log_prob)`: each block's part of the best path.
-
-    `log_prob` scores the path up to the block's end, so a sequence's own is its blocks' lowest.
-    """
+def _pinned_runs(model: HiddenMarkovModel, sequences: Sequences, keep: Sequence[str]) -> DataFrame:
+    """The blocks as runs that each know where the best path enters and leaves them."""
     blocks = with_boundaries(model, sequences)
     # Where stitching found no path, the sequence's early blocks must not report one either.
     no_entry = F.array_repeat(F.lit(float("-inf")), len(model.tags))
-    runs = blocks.select(
+    return blocks.select(
         *dict.fromkeys([*BLOCK_KEYS, *keep, "symbol", "first", "last"]),
         F.size("symbol").alias("n_steps"),
         F.when(F.col("last") < 0, no_entry).otherwise(F.col("entry")).alias("entry"),
     )
+
+
+def decode_blocks(
+    model: HiddenMarkovModel, sequences: Sequences, keep: Sequence[str] = ()
+) -> DataFrame:
+    """`(seq_id, block, keep, n_steps, path, log_prob)`: each block's part of the best path.
+
+    `log_prob` scores the path up to the block's end, so a sequence's own is its blocks' lowest.
+    """
+    runs = _pinned_runs(model, sequences, keep)
     return model.map_runs(runs, BLOCK_KEYS, [*keep, "n_steps"], PATH, run_paths)
 
 
@@ -124,6 +134,15 @@ def best_paths(model: HiddenMarkovModel, sequences: Sequences) -> DataFrame:
     return decode_blocks(model, sequences).groupBy("seq_id").agg(*whole_path())
 
 
+def open_vocabulary_paths(model: HiddenMarkovModel, sequences: Sequences) -> DataFrame:
+    """`(seq_id, n_unseen, path, log_prob)`, where a null or unseen symbol favours no state."""
+    model, added = model.with_neutral_unseen(), f"{PATH}, n_unseen bigint"
+    runs = _pinned_runs(model, sequences, keep=())
+    blocks = model.map_runs(runs, BLOCK_KEYS, ["n_steps"], added, _run_paths_and_unseen)
+    n_unseen = F.sum("n_unseen").alias("n_unseen")
+    return blocks.groupBy("seq_id").agg(n_unseen, *whole_path()).drop("n_steps")
+
+
 def best_scores(model: HiddenMarkovModel, sequences: Sequences) -> DataFrame:
     """`(seq_id, n_steps, last_state, log_prob)` of each sequence's best path."""
     last_state = F.max_by(F.element_at("path", -1), "block")

@@ -59,20 +59,29 @@ class Parameters:
     transitions: np.ndarray
     emitters: Broadcast | None
     floor: float = -np.inf
+    unseen_is_neutral: bool = False
+
+    def _emitters_by_step(self, batch: pa.RecordBatch) -> pa.Array:
+        if self.emitters is None:
+            return batch["emitters"].flatten()
+        table = self.emitters.value
+        found = pc.index_in(batch["symbol"].flatten(), table["symbol"])
+        return table["emitters"].take(found).combine_chunks()
+
+    def unseen(self, batch: pa.RecordBatch) -> np.ndarray:
+        """For each step of a batch of runs, whether its symbol is null or no state emits it."""
+        return arrow.lengths(self._emitters_by_step(batch)) == 0
 
     def emissions(self, batch: pa.RecordBatch) -> np.ndarray:
         """The log emission probability of each state at each step of a batch of runs."""
-        if self.emitters is None:
-            per_step = batch["emitters"].flatten()
-        else:
-            table = self.emitters.value
-            found = pc.index_in(batch["symbol"].flatten(), table["symbol"])
-            per_step = table["emitters"].take(found).combine_chunks()
-        pairs = per_step.flatten()
-        steps = np.repeat(np.arange(len(per_step)), arrow.lengths(per_step))
+        per_step = self._emitters_by_step(batch)
+        pairs, n_emitters = per_step.flatten(), arrow.lengths(per_step)
+        steps = np.repeat(np.arange(len(per_step)), n_emitters)
         states = np.searchsorted(self.states, arrow.values(pairs.field("state")))
         logs = np.full((len(per_step), len(self.states)), self.floor)
         logs[steps, states] = np.maximum(trellis.log(arrow.values(pairs.field("prob"))), self.floor)
+        if self.unseen_is_neutral:
+            logs[n_emitters == 0] = 0.0
         return logs
 
 
@@ -125,6 +134,10 @@ class HiddenMarkovModel:
         )
         return replace(self, parameters=floored)
 
+    def with_neutral_unseen(self) -> HiddenMarkovModel:
+        """This model with null and unseen symbols worth 1 in every state: context tags them."""
+        return replace(self, parameters=replace(self.parameters, unseen_is_neutral=True))
+
     def tag_of(self, state: Column) -> Column:
         names = F.map_from_arrays(state_array(self.parameters.states), F.lit(list(self.tags)))
         return F.try_element_at(names, state)

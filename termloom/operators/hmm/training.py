@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from termloom.operators.hmm.decoding import decode_blocks
 from termloom.operators.hmm.model import HiddenMarkovModel, read_states, state_array
 from termloom.operators.hmm.sequences import Sequences
+from termloom.operators.lookup import Lookup
 from termloom.runtime.workspace import materialize
 
 _ENTRY = ["kind", "state", "outcome"]
@@ -85,6 +86,13 @@ def train_supervised(observations: DataFrame, states: DataFrame) -> DataFrame:
     return _estimate(outcomes.withColumn("state", F.explode(every_state)), uses)
 
 
+def annotated_sequences(observations: DataFrame, states: DataFrame) -> Lookup:
+    """The ids of the sequences that `train_supervised` learns from, if only by one word."""
+    every_state = state_array([row.state for row in read_states(states)])
+    annotated = observations.where(F.array_contains(every_state, F.col("hand_state")))
+    return Lookup.of(materialize(annotated.select("seq_id").distinct()), "seq_id")
+
+
 def _path_steps(model: HiddenMarkovModel, sequences: Sequences) -> DataFrame:
     blocks = decode_blocks(model, sequences, ["symbol", "previous"]).dropna(subset=["path"])
     before_block = F.get(state_array(model.parameters.states), F.col("previous").cast("int"))

@@ -124,6 +124,11 @@ def hmm_train_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_supervised(observations, read_table(spark, data_dir, "hmm_states"))
 
 
+def tagger_train_apply_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a tagger on the annotated words and tag all other sequences, unseen words included."""
+    return tagging.train_and_tag(spark, data_dir, scratch_path(spark, "tagger")).paths
+
+
 def hmm_viterbi_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adapt the tagger to the unannotated text by decoding and re-estimating three times."""
     observations = read_table(spark, data_dir, "observations")
