@@ -1,8 +1,8 @@
 """From delivered paper CSV files to topics.
 
 The output folder gets `rejected`, the broken files, and three CSV folders: `assignments` (year,
-title and topic, without a header), `topic_table` and `top_words`. `topic_model.parquet` holds the
-whole model, ready to be applied to other papers.
+title and topic, without a header), `topic_table` and `top_words`. `topic_model.parquet` and
+`topic_prior.parquet` hold the whole model, ready to be applied to other papers.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettin
 from termloom.operators.topics.reports import top_words, topic_terms
 from termloom.runtime import files
 from termloom.runtime.concurrency import side_by_side
+from termloom.runtime.partitioning import single_row
 from termloom.runtime.workspace import materialize, stage_as_parquet, write_and_read
 from termloom.sources import csv, deliveries
 from termloom.sources.datasets import paper_documents, read_lexicon
@@ -34,14 +35,34 @@ class TopicRun:
     top_words: DataFrame
 
 
+def export_model(model: TopicModel, folder: str) -> DataFrame:
+    """Write all that `read_saved_topics` needs to apply a model, and return its term rows."""
+    terms = model.to_table()
+    prior = single_row(terms.sparkSession).select(F.lit(model.prior).alias("prior"))
+    prior.write.parquet(table_path(folder, "topic_prior"))
+    return write_and_read(terms, table_path(folder, "topic_model"))
+
+
 def _write_model(model: TopicModel, output_dir: str) -> DataFrame:
     """Write the whole model and each topic's top words, and return those."""
-    saved = write_and_read(model.to_table(), table_path(output_dir, "topic_model"))
-    words = top_words(topic_terms(saved))
+    words = top_words(topic_terms(export_model(model, output_dir)))
     csv.write_report(words, f"{output_dir}/top_words", order=["topic", "rank"])
     return words
 
 
+def write_topics(model: TopicModel, papers: DataFrame, output_dir: str) -> TopicRun:
+    """Write a model, its two descriptions and the papers' `(year, title, topic)`."""
+    spark, assigned = papers.sparkSession, papers.select("year", "title", "topic")
+    words, *_ = side_by_side(
+        spark,
+        lambda: _write_model(model, output_dir),
+        lambda: csv.write_topic_table(model.describe(), f"{output_dir}/topic_table"),
+        lambda: csv.write_csv(assigned, f"{output_dir}/assignments"),
+    )
+    assignments = csv.read_csv(spark, f"{output_dir}/assignments", assigned.schema.toDDL())
+    return TopicRun(model, assignments, words)
+
+
 def _model_papers(
     records: DataFrame,
     keys: Sequence[str],
@@ -49,20 +70,11 @@ def _model_papers(
     lexicon: Lexicon,
     settings: TopicSettings,
 ) -> TopicRun:
-    spark, keys = records.sparkSession, [*keys, "year", "title"]
+    keys = [*keys, "year", "title"]
     bags = materialize(term_bags(term_rows(paper_documents(records, keys), keys, lexicon), keys))
     features = TopicFeatures.fit(bags, keys, settings)
     model = TopicModel.fit(features, settings)
-
-    assigned = model.assign(features).select("year", "title", "topic")
-    words, *_ = side_by_side(
-        spark,
-        lambda: _write_model(model, output_dir),
-        lambda: csv.write_topic_table(model.describe(), f"{output_dir}/topic_table"),
-        lambda: csv.write_csv(assigned, f"{output_dir}/assignments"),
-    )
-    assignments = csv.read_csv(spark, f"{output_dir}/assignments", assigned.schema.toDDL())
-    return TopicRun(model, assignments, words)
+    return write_topics(model, model.assign(features), output_dir)
 
 
 def run(

@@ -47,7 +47,9 @@ def _similar_lengths(sizes: np.ndarray, n_topics: int) -> Iterator[np.ndarray]:
         yield from np.split(members, range(step, len(members), step))
 
 
-def topic_masses(x: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def topic_masses(
+    x: np.ndarray, weights: np.ndarray, sizes: np.ndarray, prior: np.ndarray
+) -> np.ndarray:
     """Each document's Dirichlet parameters; zeros for a document without terms.
 
     `x` and the rows of `weights` list the terms of all documents end to end.
@@ -64,22 +66,29 @@ def topic_masses(x: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.nd
         for _ in range(ITERATIONS):
             pull = np.exp(digamma(gamma))
             fit = (pull[:, None, :] @ table).transpose(0, 2, 1)
-            gamma = TOPIC_PRIOR + pull * (table @ (amounts / fit))[:, :, 0]
+            gamma = prior + pull * (table @ (amounts / fit))[:, :, 0]
         masses[members] = gamma
     return masses
 
 
-def _mixtures(documents: pa.Array, weights: np.ndarray) -> pa.Array:
+def _mixtures(documents: pa.Array, weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
     x = arrow.values(documents.flatten().field("x"))
-    masses = topic_masses(x, weights, arrow.lengths(documents))
+    masses = topic_masses(x, weights, arrow.lengths(documents), prior)
     totals = masses.sum(axis=1, keepdims=True)
-    return arrow.matrix_rows(masses / np.where(totals > 0, totals, 1.0))
+    return masses / np.where(totals > 0, totals, 1.0)
 
 
-def _expected_counts(documents: pa.Array, weights: np.ndarray) -> pa.RecordBatch:
+def _likelihoods(documents: pa.Array, weights: np.ndarray, prior: np.ndarray) -> list[np.ndarray]:
+    x = arrow.values(documents.flatten().field("x"))
+    owners = np.repeat(np.arange(len(documents)), arrow.lengths(documents))
+    logs = np.log((_mixtures(documents, weights, prior)[owners] * weights).sum(axis=1))
+    return [np.bincount(owners, part, len(documents)).astype(float) for part in (x, x * logs)]
+
+
+def _expected_counts(documents: pa.Array, weights: np.ndarray, prior: np.ndarray) -> pa.RecordBatch:
     x, indices = (arrow.values(documents.flatten().field(name)) for name in ("x", "term_index"))
     sizes = arrow.lengths(documents)
-    masses = topic_masses(x, weights, sizes)[sizes > 0]
+    masses = topic_masses(x, weights, sizes, prior)[sizes > 0]
     shares = weights * np.repeat(np.exp(digamma(masses)), sizes[sizes > 0], axis=0)
     shares *= (x / shares.sum(axis=1))[:, None]
     terms, slots = np.unique(indices, return_inverse=True)
@@ -92,13 +101,20 @@ class SavedTopics:
     """A topic model held as `(term_index, term, idf, weights)` rows, a weight for each topic."""
 
     terms: Lookup
-    n_topics: int
+    prior: tuple[float, ...]
 
     @classmethod
-    def of(cls, table: DataFrame) -> SavedTopics:
+    def of(cls, table: DataFrame, prior: Sequence[float] | None = None) -> SavedTopics:
+        """`prior` is each topic's mass in a document before its terms count; by default 0.1."""
         rows = table.select(F.col("term_index").cast("bigint"), "term", "idf", "weights")
-        first = rows.select(F.size("weights")).first()
-        return cls(Lookup.of(rows, "term"), first[0] if first else 1)
+        if prior is None:
+            first = rows.select(F.size("weights")).first()
+            prior = [TOPIC_PRIOR] * (first[0] if first else 1)
+        return cls(Lookup.of(rows, "term"), tuple(prior))
+
+    @property
+    def n_topics(self) -> int:
+        return len(self.prior)
 
     def _weighted_documents(self, counted: DataFrame, keys: Sequence[str]) -> DataFrame:
         x = F.col("tf") * F.col("idf")
@@ -121,30 +137,49 @@ class SavedTopics:
 
         return look_up
 
+    def _per_document(
+        self, counted: DataFrame, keys: Sequence[str], added: str, compute: Callable
+    ) -> DataFrame:
+        """`keys` and the columns that `compute` makes of documents, their weights and the prior."""
+        prior, weights_of = np.array(self.prior), self._weights_of
+        return arrow.map_rows(
+            self._weighted_documents(counted, keys),
+            keys,
+            added,
+            compute=lambda batch: compute(batch["entries"], weights_of(batch["entries"]), prior),
+            cells=lambda batch: arrow.lengths(batch["entries"]) * len(prior),
+        )
+
     def infer(self, term_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`(keys, mixture, topic)` per document; zeros and null if no term of it has weight."""
         return self.infer_counted(term_frequencies(term_rows, keys), keys)
 
     def infer_counted(self, counted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`infer` from `(keys, term, tf)` rows."""
-        n_topics, weights_of = self.n_topics, self._weights_of
-        mixtures = arrow.map_rows(
-            self._weighted_documents(counted, keys),
+        mixtures = self._per_document(
+            counted,
             keys,
             "mixture array<double>",
-            compute=lambda batch: [_mixtures(batch["entries"], weights_of(batch["entries"]))],
-            cells=lambda batch: arrow.lengths(batch["entries"]) * n_topics,
+            lambda *documents: [arrow.matrix_rows(_mixtures(*documents))],
         )
         return mixtures.withColumn("topic", dominant_topic("mixture"))
 
+    def likelihoods(self, term_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """`(keys, weight, log_likelihood)`: how well its own mixture predicts each document.
+
+        Each term counts with its TF-IDF, whose sum is `weight`. Without such terms, both are 0.
+        """
+        added = "weight double, log_likelihood double"
+        return self._per_document(term_frequencies(term_rows, keys), keys, added, _likelihoods)
+
     def expected_counts(self, term_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`(term_index, counts)`: how much of each term's weight falls to each topic."""
-        n_topics, weights_of = self.n_topics, self._weights_of
+        prior, weights_of = np.array(self.prior), self._weights_of
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in arrow.slices(batch, arrow.lengths(batch["entries"]) * n_topics):
-                    yield _expected_counts(part["entries"], weights_of(part["entries"]))
+                for part in arrow.slices(batch, arrow.lengths(batch["entries"]) * len(prior)):
+                    yield _expected_counts(part["entries"], weights_of(part["entries"]), prior)
 
         counted = term_frequencies(term_rows, keys)
         documents = self._weighted_documents(counted, keys).select("entries")

@@ -37,7 +37,9 @@ class TopicSettings:
     iterations: int = 10
 
 
-def _fit_to_all(documents: DataFrame, n_terms: int, settings: TopicSettings) -> LDAModel:
+def _fit_to_all(
+    documents: DataFrame, n_terms: int, settings: TopicSettings, learn_prior: bool
+) -> LDAModel:
     """Batch variational Bayes: MLlib's online optimizer with the whole corpus as its batch.
 
     Even at a sampling rate of 1, it draws with replacement and so skips a third of the documents
@@ -50,6 +52,7 @@ def _fit_to_all(documents: DataFrame, n_terms: int, settings: TopicSettings) ->
         .setMiniBatchFraction(1.0)
         .setSampleWithReplacement(False)
         .setKappa(0.0)
+        .setOptimizeDocConcentration(learn_prior)
     )
     estimator = (
         mllib.clustering.LDA()
@@ -113,13 +116,21 @@ class TopicModel:
     vocabulary: Vocabulary
 
     @classmethod
-    def fit(cls, features: TopicFeatures, settings: TopicSettings) -> TopicModel:
+    def fit(
+        cls, features: TopicFeatures, settings: TopicSettings, learn_prior: bool = False
+    ) -> TopicModel:
+        """Fit the topics. `learn_prior` also fits how common each is; else all are alike."""
         documents, n_terms = features.documents.select("features"), max(features.vocabulary.size, 1)
         if documents.isEmpty():
             # MLlib refuses an empty corpus, and a blank document teaches it nothing.
             blank = [(Vectors.sparse(n_terms, []),)]
             documents = documents.sparkSession.createDataFrame(blank, documents.schema)
-        return cls(_fit_to_all(documents, n_terms, settings), features.vocabulary)
+        return cls(_fit_to_all(documents, n_terms, settings, learn_prior), features.vocabulary)
+
+    @property
+    def prior(self) -> list[float]:
+        """Each topic's mass in a document before its terms count."""
+        return self.lda.estimatedDocConcentration().toArray().tolist()
 
     def assign(self, features: TopicFeatures) -> DataFrame:
         """`(keys, n_terms, mixture, topic)`; zeros and a null topic where TF-IDF is all zero."""

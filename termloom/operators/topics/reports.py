@@ -137,16 +137,32 @@ def owner_profiles(
     return rows.select(owner, (F.col("i") + 1).alias("topic"), "n_documents", mean_share)
 
 
+def _scoped(rows: DataFrame, group: str, *values: str) -> DataFrame:
+    """`values` under their group's `scope` and under `all`, which a row of nulls keeps in sight."""
+    scopes = F.array_compact(F.array(F.lit("all"), F.col(group).cast("string")))
+    overall = single_row(rows.sparkSession).select(F.lit("all").alias("scope"))
+    scoped = rows.select(F.explode(scopes).alias("scope"), *values)
+    return scoped.unionByName(overall, allowMissingColumns=True)
+
+
 def distinct_topics(mixtures: DataFrame, group: str, exact: bool = False) -> DataFrame:
     """`(scope, n_documents, n_topics)` for each group and for scope `all`, which always exists."""
-    scopes = F.array_compact(F.array(F.lit("all"), F.col(group).cast("string")))
-    rows = mixtures.where(F.col("topic").isNotNull()).select(
-        F.explode(scopes).alias("scope"), "topic"
-    )
-    overall = single_row(mixtures.sparkSession).select(F.lit("all"), F.lit(None))
     n_topics = F.count_distinct("topic") if exact else F.approx_count_distinct("topic")
     return (
-        rows.union(overall)
+        _scoped(mixtures.where(F.col("topic").isNotNull()), group, "topic")
         .groupBy("scope")
         .agg(F.count("topic").alias("n_documents"), n_topics.alias("n_topics"))
     )
+
+
+def perplexity(likelihoods: DataFrame, group: str) -> DataFrame:
+    """`(scope, n_documents, perplexity)` for each group and for `all`; lower is a better fit.
+
+    Documents without weight are left out, and without any document the perplexity is null.
+    """
+    mean_loss = -F.sum("log_likelihood") / F.sum("weight")
+    return (
+        _scoped(likelihoods.where(F.col("weight") > 0), group, "weight", "log_likelihood")
+        .groupBy("scope")
+        .agg(F.count("weight").alias("n_documents"), F.exp(mean_loss).alias("perplexity"))
+    )

@@ -118,3 +118,10 @@ def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("top_terms", F.array()).alias("top_terms"),
         F.coalesce("coherence", F.lit(0.0)).alias("coherence"),
     )
+
+
+def topic_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well the saved model predicts the papers, overall and per year, to spot drift."""
+    model, keys = read_saved_topics(spark, data_dir), [*PAPER_KEY, "year"]
+    likelihoods = model.likelihoods(read_paper_terms(spark, data_dir, keys), keys)
+    return reports.perplexity(likelihoods, "year").withColumnRenamed("n_documents", "n_papers")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.text import bigrams
-from termloom.jobs import topic_modelling
+from termloom.jobs import topic_holdout, topic_modelling
 from termloom.jobs.resumable_topics import ResumableTopics
 from termloom.operators.features import Vocabulary, term_bags
 from termloom.operators.term_reports import merge_stems
@@ -15,6 +15,7 @@ from termloom.operators.topics import nmf, reports, tuning
 from termloom.operators.topics.inference import SavedTopics
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
 from termloom.plans.features import stem_groups
+from termloom.runtime.partitioning import single_row
 from termloom.runtime.workspace import materialize, report_path, scratch_path, stage_as_parquet
 from termloom.sources.datasets import PAPER_KEY, read_paper_terms, stored_paper_bags
 from termloom.sources.tables import read_table
@@ -62,6 +63,18 @@ def lda_unseen_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select(*keys, unseen.alias("unseen"), "mixture", "topic")
 
 
+def topic_fit_apply_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and export topics without every fifth paper; list the export and those papers' topics."""
+    run = topic_holdout.run(spark, data_dir, scratch_path(spark, "topic-holdout"))
+    no_idf, no_topic = F.lit(None).cast("double"), F.lit(None).cast("int")
+    terms = run.export.terms.table.select(F.lit("term"), "term", "idf", "weights", no_topic)
+    masses = F.lit(list(run.export.prior))
+    prior = single_row(spark).select(F.lit("prior"), F.lit(""), no_idf, masses, no_topic)
+    number = F.col("paper_no").cast("string")
+    papers = run.unseen.select(F.lit("paper"), number, no_idf, "mixture", "topic")
+    return terms.union(prior).union(papers).toDF("kind", "item", "idf", "weights", "topic")
+
+
 def topic_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn ten topics from the delivered paper files; write assignments, table and top words."""
     output_dir, rejected_dir = scratch_path(spark, "topics"), report_path(spark, "rejected")

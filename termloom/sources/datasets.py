@@ -56,7 +56,11 @@ def stored_paper_bags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_saved_topics(spark: SparkSession, data_dir: str) -> SavedTopics:
-    return SavedTopics.of(read_table(spark, data_dir, "topic_model"))
+    """The folder's `topic_model`, with the `topic_prior` that was exported beside it, if any."""
+    path, prior = table_path(data_dir, "topic_prior"), None
+    if files.exists(spark, path):
+        (prior,) = spark.read.schema("prior array<double>").parquet(path).first()
+    return SavedTopics.of(read_table(spark, data_dir, "topic_model"), prior)
 
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:

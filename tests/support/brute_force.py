@@ -68,7 +68,7 @@ def digamma(x):
     return np.log(far) - 0.5 / far - 1 / (12 * far**2) - (1 / np.add.outer(x, range(1000))).sum(-1)
 
 
-def topic_masses(terms, model):
+def topic_masses(terms, model, prior=0.1):
     """One document's Dirichlet parameters; `model` maps a term to its idf and weights."""
     held = {t: n * model[t]["idf"] for t, n in Counter(terms).items() if t in model}
     if not any(held.values()):
@@ -77,7 +77,7 @@ def topic_masses(terms, model):
     gamma = np.ones(weights.shape[1])
     for _ in range(50):
         shares = weights * np.exp(digamma(gamma))
-        gamma = 0.1 + x @ (shares / shares.sum(axis=1, keepdims=True))
+        gamma = np.asarray(prior) + x @ (shares / shares.sum(axis=1, keepdims=True))
     return gamma
 
 

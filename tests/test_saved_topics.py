@@ -100,6 +100,19 @@ def test_distinct_topics(spark, data_dir):
         assert (n_topics == 0) == (n_papers == 0)
 
 
+def test_perplexity(spark, data_dir):
+    model = {row["term"]: row for row in read_rows(data_dir, "topic_model")}
+
+    def perplexity(papers):
+        known = [(model[t], p["mixture"]) for p in papers for t in p["terms"] if t in model]
+        loss = -sum(row["idf"] * math.log(np.dot(row["weights"], shares)) for row, shares in known)
+        return math.exp(loss / sum(row["idf"] for row, _ in known)) if papers else None
+
+    scopes = {"all": assigned(data_dir), **{str(y): ps for y, ps in by_year(data_dir).items()}}
+    expected = [(scope, len(papers), perplexity(papers)) for scope, papers in scopes.items()]
+    assert_rows(saved_topics.topic_perplexity(spark, data_dir), expected)
+
+
 def test_top_words_filter_before_they_limit(spark):
     words = ["graph", "tensor", "Theorem", "x", "sparse"]
     rows = [(1, index, word, 1 / (index + 2)) for index, word in enumerate(words)]
