@@ -14,11 +14,13 @@ from termloom.jobs import (
     catalog,
     classification,
     corpus_profile,
+    exported_corpus,
     file_audit,
     prepared_corpus,
     resumable_topics,
     review_model,
     tagging,
+    topic_holdout,
     topic_modelling,
 )
 from termloom.operators.topics.lda import TopicSettings
@@ -38,11 +40,14 @@ JOBS = {
     "prepare": prepared_corpus.run,
     "topics": topic_modelling.run,
     "topics-strict": topic_modelling.run_strict,
+    "topics-holdout": topic_holdout.run,
+    "corpus": exported_corpus.run_folder,
     "resumable-topics": resumable_topics.run,
     "classify": classification.run,
     "classify-binary": partial(classification.run, binary=True),
     "update-classifier": review_model.run,
     "decode-sequences": tagging.run_sequences,
+    "train-and-tag": tagging.train_and_tag,
     "decode-lattices": tagging.run_lattices,
 }
 

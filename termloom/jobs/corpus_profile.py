@@ -69,7 +69,10 @@ def _write_chart(
     return _section(written, section, F.col(name), "num_papers", detail)
 
 
-def _profile(spark: SparkSession, scan: Callable[[str], DataFrame], output_dir: str) -> DataFrame:
+def write_profile(
+    spark: SparkSession, scan: Callable[[str], DataFrame], output_dir: str
+) -> DataFrame:
+    """Profile the records that `scan` gives for the kinds `papers` and `authors`."""
     raw_papers, raw_authors = side_by_side(
         spark,
         lambda: _load(scan("papers"), deliveries.PAPER_SCHEMA),
@@ -102,7 +105,7 @@ def run(
         of_kind = deliveries.of_kind(sound, kind)
         return deliveries.scan_inferred(of_kind, fractions=False, screened=True)
 
-    return _profile(spark, scan, output_dir)
+    return write_profile(spark, scan, output_dir)
 
 
 def run_strict(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -112,4 +115,4 @@ def run_strict(spark: SparkSession, input_dir: str, output_dir: str) -> DataFram
     def scan(kind: str) -> DataFrame:
         return scan_csv_inferred(spark, f"{input_dir}/{kind}*.csv", fractions=False)
 
-    return _profile(spark, scan, output_dir)
+    return write_profile(spark, scan, output_dir)

@@ -69,6 +69,13 @@ def nothing_fits_broadcast(spark):
             yield
 
 
+@pytest.fixture
+def tiny_file_blocks(spark):
+    """Cuts even short files into blocks, most of which start in the middle of a record."""
+    with _setting(spark, "spark.sql.files.maxPartitionBytes", "48"):
+        yield
+
+
 @pytest.fixture
 def tiny_blocks(spark):
     """Cuts even short sequences into blocks, and those into several levels of groups."""
