@@ -184,5 +184,5 @@ class SavedTopics:
         counted = term_frequencies(term_rows, keys)
         documents = self._weighted_documents(counted, keys).select("entries")
         partial = documents.mapInArrow(count, "term_index bigint, counts array<double>")
-        total = sum_by_position("counts", n_topics)
+        total = sum_by_position("counts", self.n_topics)
         return partial.groupBy("term_index").agg(total.alias("counts"))
