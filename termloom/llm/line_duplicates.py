@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from termloom.functions.barriers import computed_once
 from termloom.llm.columns import DIGEST, DOCUMENT_KEY, digest, document_key, let, whole_row
 from termloom.llm.edit_distance import bigram_parities, edit_distance, least_edits, letter_traces
-from termloom.llm.staging import lookup, staged
+from termloom.llm.staging import lookup, sparse_lookup, staged
 from termloom.operators.lookup import Lookup
 from termloom.runtime.partitioning import shuffle_width
 
@@ -88,13 +88,13 @@ def _suspects(documents: DataFrame, occurrences: DataFrame, rule: LineRule) -> D
         .select("key")
     )
     keys = (
-        lookup(shared, "key")
+        sparse_lookup(shared, "key")
         .join(probes, "left_semi")
         .groupBy(*DIGEST)
         .agg(F.collect_set(F.struct("key", "indexed")).alias("keys"))
     )
     return staged(
-        lookup(keys, *DIGEST)
+        sparse_lookup(keys, *DIGEST)
         .join(_lines(documents), "inner")
         .groupBy(*DIGEST)
         .agg(F.min("place").alias("place"), *(F.first(c).alias(c) for c in ("line", "keys")))
@@ -127,7 +127,7 @@ def _candidate_pairs(suspects: DataFrame, rule: LineRule) -> DataFrame:
 def _verified_pairs(suspects: DataFrame, rule: LineRule) -> DataFrame:
     pairs = staged(_candidate_pairs(suspects, rule))
     paired = pairs.select(F.explode(F.array("a", "b")).alias("suspect")).distinct()
-    lines = lookup(paired, "suspect").join(suspects, "left_semi")
+    lines = sparse_lookup(paired, "suspect").join(suspects, "left_semi")
     lines = lookup(lines.select("suspect", F.struct("place", "line").alias("found")), "suspect")
     pairs = pairs.repartition(shuffle_width(suspects.sparkSession), "a", "b")
     for end in "ab":
@@ -176,7 +176,7 @@ class LineDuplicates:
         )
         is_first = F.col("place") == F.col("first")
         removed = (
-            lookup(repeated, *DIGEST)
+            sparse_lookup(repeated, *DIGEST)
             .join(occurrences.drop("keys"), "inner")
             .where(F.col("near") | ~is_first)
             .groupBy(*(F.col("place")[key].alias(key) for key in DOCUMENT_KEY))
@@ -185,7 +185,7 @@ class LineDuplicates:
                 F.size(F.collect_set(F.when(is_first, F.col("place.line_no")))).alias("n_near"),
             )
         )
-        return cls(documents, pairs, lookup(removed, *DOCUMENT_KEY))
+        return cls(documents, pairs, sparse_lookup(removed, *DOCUMENT_KEY))
 
     def report(self) -> DataFrame:
         """Each row as the struct `row`, with its `cleaned` text, n_lines, n_removed and n_near.

@@ -1,12 +1,20 @@
-"""Intermediate tables on shared storage."""
+"""Intermediate tables on shared storage, and joins to them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from termloom.operators.lookup import Lookup
 from termloom.runtime.workspace import materialize, scratch_path
 
+# A Bloom filter has at most this many 64-bit words, which is 16 MiB. Each key sets three bits of
+# one word; with the most keys to a word, about half of all other keys pass too.
+_FILTER_WORDS = 1 << 21
+_USUAL_WORD_KEYS, _MOST_WORD_KEYS = 4, 32
+
 
 def staged(table: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a large table once into compact Parquet, valid until the application ends.
@@ -22,3 +30,38 @@ def staged(table: DataFrame, *partition_by: str) -> DataFrame:
 def lookup(table: DataFrame, *keys: str) -> Lookup:
     """Compute a table once and measure it: it is broadcast if small, else joined with salt."""
     return Lookup.of(materialize(table), *keys)
+
+
+class SparseLookup(Lookup):
+    """A table that only some of the joined rows match, such as the duplicates of a corpus.
+
+    If it is too large to broadcast, a Bloom filter of its keys goes in its place, and only the rows
+    that pass it are shuffled. The join still decides, so the result is exactly that of `Lookup`.
+    """
+
+    def _sifted(self, rows: DataFrame, n_words: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have a match, and those that cannot."""
+        types = dict(self.table.dtypes)
+        hashed = F.xxhash64(*(F.col(key).cast(types[key]) for key in self.keys))
+        word, one = F.pmod(F.shiftright(hashed, 18), n_words), F.lit(1).cast("bigint")
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+        mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
+        words = self.table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        bloom = F.broadcast(materialize(words))
+        marked = rows.withColumn("_word", word).join(bloom, "_word", "left")
+        passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+        return tuple(marked.where(side).drop("_word", "_bits") for side in (passes, ~passes))
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        if self.small or (n_keys := self.table.count()) > _FILTER_WORDS * _MOST_WORD_KEYS:
+            return super().join(rows, how)
+        possible, others = self._sifted(rows, min(n_keys // _USUAL_WORD_KEYS + 1, _FILTER_WORDS))
+        joined = super().join(possible, how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(others, allowMissingColumns=True)
+
+
+def sparse_lookup(table: DataFrame, *keys: str) -> Lookup:
+    """`lookup` for a table that most of the joined rows do not match."""
+    return SparseLookup.of(materialize(table), *keys)

@@ -77,7 +77,9 @@ def test_pairs_and_cleaned_texts_match_brute_force(spark, rule):
     assert in_order(duplicates.cleaned().select("doc_id", "text", "row").collect()) == expected
 
 
-def test_odd_rows(spark, odd_corpus):
+@pytest.mark.parametrize("session", ["spark", "nothing_fits_broadcast"])
+def test_odd_rows(spark, odd_corpus, request, session):
+    request.getfixturevalue(session)
     expected = [
         (doc_id, 0 if text is None else text.count("\n") + 1, 0, 0, text)
         for doc_id, text, _ in ODD_ROWS
