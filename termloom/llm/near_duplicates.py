@@ -24,7 +24,7 @@ from termloom.llm.batches import map_texts
 from termloom.llm.columns import DIGEST, DOCUMENT_KEY, document_key, whole_row
 from termloom.llm.components import connected_components, with_component_firsts
 from termloom.llm.odd_sketches import Sketcher
-from termloom.llm.staging import lookup, staged
+from termloom.llm.staging import lookup, sparse_lookup, staged
 from termloom.llm.tiles import map_tiles
 from termloom.operators.lookup import Lookup
 from termloom.runtime.arrow import matrix_rows, values
@@ -67,7 +67,7 @@ def _collisions(sketches: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    return staged(lookup(shared.drop("size"), "bucket").join(members, "inner"))
+    return staged(sparse_lookup(shared.drop("size"), "bucket").join(members, "inner"))
 
 
 def _candidates(documents: DataFrame, sketches: DataFrame, collisions: DataFrame) -> DataFrame:
@@ -81,7 +81,8 @@ def _candidates(documents: DataFrame, sketches: DataFrame, collisions: DataFrame
     block = F.xxhash64("anchor", F.pmod(F.hash("node"), F.coalesce("n_blocks", F.lit(1))))
     blocks = lookup(large, "anchor").join(anchors).select("node", "anchor", block.alias("block"))
     placed = sketches.select("node", *DOCUMENT_KEY, "n_shingles", "sketch").join(blocks, "node")
-    texts = lookup(placed, *DOCUMENT_KEY).join(documents.select(*document_key(), "text"), "inner")
+    keyed = documents.select(*document_key(), "text")
+    texts = sparse_lookup(placed, *DOCUMENT_KEY).join(keyed, "inner")
     return staged(texts.drop(*DOCUMENT_KEY).dropDuplicates(["node"]))
 
 
@@ -210,7 +211,7 @@ class NearDuplicates:
             )
         )
         repeated = nodes.where(F.col("rows") > 1).select(*DIGEST, F.col("node").alias("stands_in"))
-        distinct = lookup(repeated, *DIGEST).join(worded)
+        distinct = sparse_lookup(repeated, *DIGEST).join(worded)
         collisions = _collisions(distinct.where(F.col("node") == F.coalesce("stands_in", "node")))
         roots = _components(_candidates(documents, sketches, collisions), collisions, sketcher)
         groups = (
@@ -235,7 +236,7 @@ class NearDuplicates:
         Of rows equal in id and text, the one whose other columns sort first as JSON stays.
         """
         is_first = F.struct(*DOCUMENT_KEY) == F.struct(*(f"first.{key}" for key in DOCUMENT_KEY))
-        exceptions = lookup(
+        exceptions = sparse_lookup(
             self.groups.join(self.sketches.select(*DOCUMENT_KEY, *DIGEST), "inner")
             .groupBy(*DOCUMENT_KEY, is_first.alias("keep_one"))
             .count()
