@@ -7,11 +7,16 @@ it. Lines of similar length cut their segments alike, so a line probes only a fe
 Everything runs as Spark expressions. Hashes find the lines that share a segment, and only those
 lines are fetched. They are paired on a letter trace as well as the segment, which breaks up the
 bucket of a segment that very many lines have, and then verified.
+
+One earlier match is enough to remove a line. So a line meets the others of a crowded bucket in
+growing waves and leaves after its first match: n variants of one line cost some n verifications
+in all, times a small factor, and not one per pair.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +29,9 @@ from termloom.operators.lookup import Lookup
 from termloom.runtime.partitioning import shuffle_width
 
 _LENGTHS_PER_CLASS = 16
+# The first wave offers about this many lines of a bucket, and each later one so many times more.
+_WAVE_GROWTH = 16
+_CHUNK_LINES = 2048
 
 
 @dataclass(frozen=True)
@@ -103,42 +111,97 @@ def _suspects(documents: DataFrame, occurrences: DataFrame, rule: LineRule) -> D
     )
 
 
-def _candidate_pairs(suspects: DataFrame, rule: LineRule) -> DataFrame:
-    """The suspects (a, b) that share a segment and a trace, unless a cheap bound rules them out."""
-    described = suspects.select("suspect", "traces", "keys", F.length("line").alias("length"))
+def _members(suspects: DataFrame) -> DataFrame:
+    """The suspects that share a segment and a trace with another, each with those `buckets`.
+
+    `largest` is the size of the fullest of them, and `lot` a draw from 0 to 1 by the line's hash.
+    """
     entries = (
-        staged(described.join(bigram_parities(suspects, "suspect", "line"), "suspect"))
-        .select("*", F.inline("keys"))
+        suspects.select("suspect", "traces", F.inline("keys"))
         .withColumn("trace", F.explode("traces"))
-        .select(F.xxhash64("key", "trace").alias("key"), "indexed", "suspect", "length", "parities")
+        .select("suspect", "indexed", F.xxhash64("key", "trace").alias("key"))
+    )
+    shared = entries.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    buckets = staged(
+        sparse_lookup(shared, "key")
+        .join(entries, "inner")
+        .groupBy("suspect")
+        .agg(
+            F.collect_list(F.struct("key", "size", "indexed")).alias("buckets"),
+            F.max("size").alias("largest"),
+        )
+    )
+    lines = sparse_lookup(buckets.select("suspect"), "suspect").join(suspects, "left_semi")
+    lot = (F.shiftrightunsigned("digest_low", 32) / 2**32).alias("lot")
+    return staged(
+        lines.select("suspect", "place", "line", F.length("line").alias("length"), lot)
+        .join(bigram_parities(lines, "suspect", "line").hint("merge"), "suspect")
+        .join(buckets.hint("merge"), "suspect")
     )
-    probe, other = F.col("probe.suspect"), F.col("index.suspect")
+
+
+def _candidate_pairs(
+    hosts: DataFrame, guests: DataFrame, turns: range, rule: LineRule
+) -> DataFrame:
+    """Each guest, as `later`, with the `earlier` hosts of its buckets that no cheap bound excludes.
+
+    A host's lot gives it a turn in each bucket, and it takes part where that is one of `turns`.
+    The hosts of a crowded bucket are cut into chunks and its guests are salted.
+    """
+
+    def entries(members: DataFrame, role: str) -> DataFrame:
+        member = F.struct("suspect", "indexed", "place", "length", "parities").alias(role)
+        listed = members.select("*", F.inline("buckets")).where(F.col("size") > turns.start)
+        return listed.select("key", "size", "lot", member)
+
+    def chunk(turn: Column) -> Column:
+        return F.floor(turn / _CHUNK_LINES)
+
+    turn = F.floor(F.col("lot") * F.col("size"))
+    due = entries(hosts, "host").where(turn.between(turns.start, turns.stop - 1))
+    due = due.select("key", chunk(turn).alias("chunk"), "host")
+    chunks = F.sequence(chunk(F.lit(turns.start)), chunk(F.least("size", F.lit(turns.stop)) - 1))
+    visits = entries(guests, "guest").select("key", F.explode(chunks).alias("chunk"), "guest")
+    host, guest = F.col("host"), F.col("guest")
     return (
-        entries.alias("probe")
-        .join(entries.where("indexed").alias("index"), "key")
-        .where(F.when(F.col("probe.indexed"), probe < other).otherwise(probe != other))
-        .where(F.abs(F.col("probe.length") - F.col("index.length")) <= rule.max_edits)
-        .where(least_edits(F.col("probe.parities"), F.col("index.parities")) <= rule.max_edits)
-        .select(F.least(probe, other).alias("a"), F.greatest(probe, other).alias("b"))
+        Lookup(due.hint("merge"), ("key", "chunk"), small=False)
+        .join(visits, "inner")
+        .where((host.indexed | guest.indexed) & (host.place < guest.place))
+        .where(F.abs(host.length - guest.length) <= rule.max_edits)
+        .where(least_edits(host.parities, guest.parities) <= rule.max_edits)
+        .select(host.suspect.alias("earlier"), guest.suspect.alias("later"))
         .distinct()
     )
 
 
-def _verified_pairs(suspects: DataFrame, rule: LineRule) -> DataFrame:
-    pairs = staged(_candidate_pairs(suspects, rule))
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("suspect")).distinct()
-    lines = sparse_lookup(paired, "suspect").join(suspects, "left_semi")
-    lines = lookup(lines.select("suspect", F.struct("place", "line").alias("found")), "suspect")
-    pairs = pairs.repartition(shuffle_width(suspects.sparkSession), "a", "b")
-    for end in "ab":
+def _verified(candidates: DataFrame, members: DataFrame, rule: LineRule) -> DataFrame:
+    """(earlier, later, distance, suspect): the lines of each true pair, and the later's number."""
+    pairs = staged(candidates)
+    paired = pairs.select(F.explode(F.array("earlier", "later")).alias("suspect")).distinct()
+    lines = sparse_lookup(paired, "suspect").join(members.select("suspect", "line"), "left_semi")
+    lines = lookup(lines, "suspect")
+    pairs = pairs.repartition(shuffle_width(members.sparkSession), "earlier", "later")
+    pairs = pairs.withColumn("guest", F.col("later"))
+    for end in ("earlier", "later"):
         pairs = lines.join(pairs.withColumnRenamed(end, "suspect"))
-        pairs = pairs.drop("suspect").withColumnRenamed("found", end)
-    distance = computed_once(edit_distance("a.line", "b.line", rule.max_edits))
-    return pairs.select(
-        F.least("a", "b")["line"].alias("earlier"),
-        F.greatest("a", "b")["line"].alias("later"),
-        distance.alias("distance"),
-    ).where(F.col("distance") <= rule.max_edits)
+        pairs = pairs.drop("suspect").withColumnRenamed("line", end)
+    distance = computed_once(edit_distance("earlier", "later", rule.max_edits)).alias("distance")
+    measured = pairs.select("earlier", "later", distance, F.col("guest").alias("suspect"))
+    return staged(measured.where(F.col("distance") <= rule.max_edits))
+
+
+def _matching_pairs(members: DataFrame, rule: LineRule, all_pairs: bool) -> DataFrame:
+    """(earlier, later, distance), wave by wave. A line without a match yet meets every host."""
+    largest = members.agg(F.max("largest")).first()[0] or 0
+    guests, turns, waves = members, range(largest if all_pairs else _WAVE_GROWTH), []
+    while True:
+        waves.append(_verified(_candidate_pairs(members, guests, turns, rule), members, rule))
+        if turns.stop >= largest:
+            return reduce(DataFrame.union, waves).drop("suspect")
+        turns = range(turns.stop, turns.stop * _WAVE_GROWTH)
+        members = members.where(F.col("largest") > turns.start)
+        matched = reduce(DataFrame.union, waves).select("suspect").distinct()
+        guests = members.join(matched, "suspect", "left_anti")
 
 
 @dataclass(frozen=True)
@@ -151,18 +214,22 @@ class LineDuplicates:
     """
 
     documents: DataFrame
-    pairs: DataFrame  # (earlier, later, distance) for each two different lines that match
+    pairs: DataFrame  # (earlier, later, distance): for each line, some or all that match before it
     removed: Lookup  # for each document that loses lines: their numbers, and how many were `near`
 
     @classmethod
-    def find(cls, documents: DataFrame, rule: LineRule = LineRule()) -> LineDuplicates:
+    def find(
+        cls, documents: DataFrame, rule: LineRule = LineRule(), all_pairs: bool = False
+    ) -> LineDuplicates:
         """Mark each line of `documents` (doc_id, text) that matches any earlier line.
 
-        That earlier line may be marked as well, so no two of the remaining lines match.
+        That earlier line may be marked as well, so no two of the remaining lines match. `pairs`
+        gives a reason for each line that matches a different one. With `all_pairs` it lists every
+        match, which marks the same lines and costs the square of a group's size.
         """
         lines = _lines(documents).withColumn("length", F.length("line"))
         occurrences = staged(lines.select("place", *DIGEST, rule.keys().alias("keys")))
-        pairs = staged(_verified_pairs(_suspects(documents, occurrences, rule), rule))
+        pairs = _matching_pairs(_members(_suspects(documents, occurrences, rule)), rule, all_pairs)
 
         firsts = occurrences.select(*DIGEST, "place", F.lit(False).alias("near"))
         variants = pairs.select(*digest("later"), F.lit(True).alias("near"))

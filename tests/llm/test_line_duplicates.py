@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from termloom.llm import queries
+from termloom.llm import line_duplicates, queries
 from termloom.llm.edit_distance import bigram_parities, edit_distance, least_edits, letter_traces
 from termloom.llm.line_duplicates import LineDuplicates, LineRule
 from tests.llm.corpus import ODD_ROWS, frame, in_order, read_rows
@@ -72,11 +72,30 @@ def test_pairs_and_cleaned_texts_match_brute_force(spark, rule):
             gone.add(line)
         expected.append((doc_id, "\n".join(kept), "own"))
 
-    duplicates = LineDuplicates.find(frame(spark, rows), rule)
+    duplicates = LineDuplicates.find(frame(spark, rows), rule, all_pairs=True)
     assert in_order(duplicates.pairs.collect()) == pairs and len(pairs) > 200
     assert in_order(duplicates.cleaned().select("doc_id", "text", "row").collect()) == expected
 
 
+def test_crowded_buckets_lose_no_line_and_make_few_pairs(spark, monkeypatch):
+    monkeypatch.setattr(line_duplicates, "_CHUNK_LINES", 100)
+    draw = random.Random(1)
+    # The variants straddle two length classes. Most numbered lines match only a few others.
+    base = "".join(draw.choices(LETTERS, k=96))
+    lines = [_mutated(base, 1, draw) for _ in range(4000)]
+    lines += [f"one page among all of them: {draw.randrange(10**6):06}" for _ in range(1200)]
+    draw.shuffle(lines)
+    pairs = _all_near_pairs(list(dict.fromkeys(lines)), LineRule())
+    gone = {later for _, later, _ in pairs}
+
+    duplicates = LineDuplicates.find(frame(spark, list(enumerate(lines))))
+    found = set(map(tuple, duplicates.pairs.collect()))
+    assert found <= set(pairs) and {later for _, later, _ in found} == gone
+    assert len(found) < 30 * len(gone) < len(pairs) / 5
+    kept = [row.text for row in duplicates.cleaned().collect() if row.text]
+    assert sorted(kept) == sorted(set(lines) - gone)
+
+
 @pytest.mark.parametrize("session", ["spark", "nothing_fits_broadcast"])
 def test_odd_rows(spark, odd_corpus, request, session):
     request.getfixturevalue(session)
