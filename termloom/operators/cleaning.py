@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Placeholders for missing values: names, the abstract in reports and the abstract in text jobs.
@@ -11,14 +15,27 @@ EMPTY_ABSTRACT = "empty abstract"
 NO_ABSTRACT = "-"
 
 
+def has_values(columns: Sequence[str]) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(and_, (F.isnotnull(f"`{name}`") for name in columns))
+
+
+def has_body() -> Column:
+    """Whether a paper's `full_text` is not null. An empty body is still a body."""
+    return has_values(["full_text"])
+
+
 def papers_with_body(papers: DataFrame) -> DataFrame:
-    """Drop papers whose `full_text` is null. An empty body is still a body."""
-    return papers.where(F.col("full_text").isNotNull())
+    return papers.where(has_body())
+
+
+def fill_abstracts(papers: DataFrame, abstract: str = EMPTY_ABSTRACT) -> DataFrame:
+    return papers.fillna({"abstract": abstract})
 
 
 def clean_papers(papers: DataFrame, abstract: str = EMPTY_ABSTRACT) -> DataFrame:
     """Keep the papers with a body and give missing abstracts a placeholder."""
-    return papers_with_body(papers).fillna({"abstract": abstract})
+    return fill_abstracts(papers_with_body(papers), abstract)
 
 
 def fill_author_names(authors: DataFrame) -> DataFrame:
@@ -27,7 +44,7 @@ def fill_author_names(authors: DataFrame) -> DataFrame:
 
 def complete_authorships(authors: DataFrame) -> DataFrame:
     """Fill missing names, then drop the rows that still lack a value."""
-    return fill_author_names(authors).dropna(how="any")
+    return fill_author_names(authors).where(has_values(authors.columns))
 
 
 def with_full_name(authors: DataFrame) -> DataFrame:

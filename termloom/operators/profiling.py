@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,37 +12,44 @@ from termloom.operators.ranking import top_rows, top_rows_per_group
 from termloom.runtime.workspace import materialize
 
 
-def null_patterns(table: DataFrame) -> DataFrame:
-    """A stand-in row for each combination of nulls in a table of text and integers, with `count`.
-
-    Rules that look only at nulls treat these few rows as they would the table.
-    """
-    stand_ins = [
-        F.when(F.isnotnull(name), F.lit(0).cast(kind)).alias(name) for name, kind in table.dtypes
-    ]
-    return materialize(table.groupBy(*stand_ins).count())
-
-
-def null_counts(table: DataFrame, weight: str | None = None) -> DataFrame:
-    """`(column_name, n_rows, n_null)` for every column, in one pass. NaN counts as missing.
-
-    If a `weight` column is named, each row counts that many times.
-    """
-
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col(weight) if weight else 1)), F.lit(0))
+def _column_profiles(row: str, table: DataFrame, counted: Column) -> Column:
+    """An aggregate over the `counted` rows of the struct `row`, with the columns of `table`."""
 
     def profile(name: str, kind: str) -> Column:
-        value = table[f"`{name}`"]
+        value = F.col(row)[name]
         missing = value.isNull() | F.isnan(value) if kind in ("float", "double") else value.isNull()
         return F.struct(
             F.lit(name).alias("column_name"),
-            rows_where(F.lit(True)).alias("n_rows"),
-            rows_where(missing).alias("n_null"),
+            n_rows,
+            F.count_if(counted & missing).alias("n_null"),
         )
 
-    profiles = F.array(*[profile(name, kind) for name, kind in table.dtypes if name != weight])
-    return table.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    n_rows = F.count_if(counted).alias("n_rows")
+    return F.array(*[profile(name, kind) for name, kind in table.dtypes])
+
+
+def null_counts(table: DataFrame) -> DataFrame:
+    """`(column_name, n_rows, n_null)` for every column, in one pass. NaN counts as missing."""
+    profiles = _column_profiles("row", table, F.lit(True)).alias("profiles")
+    return table.select(F.struct("*").alias("row")).agg(profiles).select(F.inline("profiles"))
+
+
+def null_counts_by_stage(
+    table: DataFrame, amend: Callable[[DataFrame], DataFrame], kept: Column
+) -> DataFrame:
+    """`null_counts` for the `stage` raw and the stage clean, both from one pass.
+
+    `amend` fills or adds columns and carries the others along. Clean rows then satisfy `kept`.
+    """
+    clean = amend(table)
+    both = amend(table.select("*", F.struct("*").alias("_raw"))).select(
+        "_raw", F.struct(*clean.columns).alias("clean"), kept.alias("kept")
+    )
+    stages = both.agg(
+        _column_profiles("_raw", table, F.lit(True)).alias("raw"),
+        _column_profiles("clean", clean, F.col("kept")).alias("clean"),
+    )
+    return stages.unpivot([], None, "stage", "profiles").select("stage", F.inline("profiles"))
 
 
 def count_by_key(

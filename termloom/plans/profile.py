@@ -9,28 +9,24 @@ from pyspark.sql import functions as F
 
 from termloom.operators import cleaning, profiling
 from termloom.runtime import workspace
-from termloom.runtime.concurrency import side_by_side
 from termloom.sources.tables import read_table
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values of every column of papers and authors, before and after cleaning."""
-    papers, authors = side_by_side(
-        spark,
-        lambda: profiling.null_patterns(read_table(spark, data_dir, "papers").drop("paper_no")),
-        lambda: profiling.null_patterns(read_table(spark, data_dir, "authors")),
-    )
-    stages = {
-        ("papers", "raw"): papers,
-        ("papers", "clean"): cleaning.clean_papers(papers),
-        ("authors", "raw"): authors,
-        ("authors", "clean"): cleaning.clean_authors(authors),
+    papers = read_table(spark, data_dir, "papers").drop("paper_no")
+    authors = read_table(spark, data_dir, "authors")
+
+    def named(rows: DataFrame) -> DataFrame:
+        return cleaning.with_full_name(cleaning.fill_author_names(rows))
+
+    rules = {
+        "papers": (papers, cleaning.fill_abstracts, cleaning.has_body()),
+        "authors": (authors, named, cleaning.has_values(authors.columns)),
     }
     profiles = [
-        profiling.null_counts(table, weight="count").select(
-            F.lit(name).alias("table_name"), F.lit(stage).alias("stage"), "*"
-        )
-        for (name, stage), table in stages.items()
+        profiling.null_counts_by_stage(*rule).select(F.lit(name).alias("table_name"), "*")
+        for name, rule in rules.items()
     ]
     return reduce(DataFrame.union, profiles)
 
