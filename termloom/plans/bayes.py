@@ -12,7 +12,7 @@ from termloom.jobs.classification import classify_reviews
 from termloom.operators.bayes import evaluation, semi_supervised
 from termloom.operators.bayes.model import NaiveBayesModel
 from termloom.runtime.partitioning import spread
-from termloom.runtime.workspace import materialize, scratch_path
+from termloom.runtime.workspace import materialize_clustered, scratch_path
 from termloom.sources.datasets import PAPER_KEY, REVIEW_KEY, read_paper_terms, read_reviews
 from termloom.sources.tables import read_table
 
@@ -180,6 +180,6 @@ def nb_paper_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date papers by their wording, to fill missing years and spot doubtful ones."""
     keys = [*PAPER_KEY, "year"]
     terms = read_paper_terms(spark, data_dir, keys)
-    papers = materialize(terms.groupBy(*keys).agg(F.collect_list("term").alias("tokens")))
+    papers = materialize_clustered(terms.groupBy(*keys).agg(F.collect_list("term").alias("tokens")))
     predictions = NaiveBayesModel.train(papers, label="year").predict(papers, keys)
     return predictions.withColumnRenamed("predicted", "predicted_year")

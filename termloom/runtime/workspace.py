@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,9 @@ from termloom.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+_planning = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
@@ -43,6 +47,22 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def materialize_clustered(table: DataFrame) -> DataFrame:
+    """Like `materialize`, for a table from `cluster_by`: grouping on its keys needs no new shuffle.
+
+    The checkpoint of an adaptive plan forgets its partitioning, so this one plan is fixed ahead.
+    """
+    settings, fixed = table.sparkSession.conf, table.select("*")
+    with _planning:
+        adaptive = settings.get(_ADAPTIVE_SETTING)
+        settings.set(_ADAPTIVE_SETTING, "false")
+        try:
+            fixed._jdf.queryExecution().executedPlan()
+        finally:
+            settings.set(_ADAPTIVE_SETTING, adaptive)
+    return materialize(fixed)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors for a loop. Unlike a checkpoint, this keeps its partitioning.

@@ -14,7 +14,7 @@ from termloom.operators.text import Lexicon, assemble_documents, english_stop_wo
 from termloom.operators.topics.inference import SavedTopics
 from termloom.runtime import files
 from termloom.runtime.partitioning import single_row
-from termloom.runtime.workspace import materialize
+from termloom.runtime.workspace import materialize_clustered
 from termloom.sources.tables import read_table, table_path
 
 PAPER_KEY = ("paper_no",)
@@ -52,7 +52,7 @@ def read_paper_terms(
 
 def stored_paper_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     """`(paper_no, bag)`, prepared once for the several passes that term weights take."""
-    return materialize(term_bags(read_paper_terms(spark, data_dir), PAPER_KEY))
+    return materialize_clustered(term_bags(read_paper_terms(spark, data_dir), PAPER_KEY))
 
 
 def read_saved_topics(spark: SparkSession, data_dir: str) -> SavedTopics:

@@ -168,10 +168,16 @@ def test_blocks_shrink_as_the_number_of_states_grows(spark):
 
 
 def test_groups_are_trimmed_before_they_are_shuffled(spark, awkward_dir):
-    plan = plan_of(features.paper_keywords(spark, awkward_dir))
+    plan = plan_of(features.word_cloud_per_year(spark, awkward_dir))
     assert re.search("WindowGroupLimit .*Partial", plan)
 
 
+@each(features.term_frequency, features.paper_keywords, bayes.nb_paper_year)
+def test_stored_papers_are_not_shuffled_again(spark, awkward_dir, query):
+    assert "Exchange hashpartitioning(paper_no" not in plan_of(query(spark, awkward_dir))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_filters_reach_the_scan_through_deduplication(spark, awkward_dir):
     assert "PushedFilters: [IsNull(label)]" in plan_of(bayes.naive_bayes_job(spark, awkward_dir))
 
