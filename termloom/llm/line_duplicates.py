@@ -146,7 +146,7 @@ def _candidate_pairs(
     """Each guest, as `later`, with the `earlier` hosts of its buckets that no cheap bound excludes.
 
     A host's lot gives it a turn in each bucket, and it takes part where that is one of `turns`.
-    The hosts of a crowded bucket are cut into chunks and its guests are salted.
+    A crowded bucket is split both ways, into chunks of hosts and salts of as many guests.
     """
 
     def entries(members: DataFrame, role: str) -> DataFrame:
@@ -157,15 +157,25 @@ def _candidate_pairs(
     def chunk(turn: Column) -> Column:
         return F.floor(turn / _CHUNK_LINES)
 
-    turn = F.floor(F.col("lot") * F.col("size"))
-    due = entries(hosts, "host").where(turn.between(turns.start, turns.stop - 1))
-    due = due.select("key", chunk(turn).alias("chunk"), "host")
+    waiting = entries(guests, "guest")
+    crowds = waiting.groupBy("key").agg(F.ceil(F.count("*") / _CHUNK_LINES).alias("salts"))
+    crowded = lookup(crowds.where(F.col("salts") > 1), "key")
+    salts, turn = F.coalesce("salts", F.lit(1)), F.floor(F.col("lot") * F.col("size"))
+    due = (
+        crowded.join(entries(hosts, "host").where(turn.between(turns.start, turns.stop - 1)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .select("key", chunk(turn).alias("chunk"), "salt", "host")
+    )
     chunks = F.sequence(chunk(F.lit(turns.start)), chunk(F.least("size", F.lit(turns.stop)) - 1))
-    visits = entries(guests, "guest").select("key", F.explode(chunks).alias("chunk"), "guest")
+    visits = (
+        crowded.join(waiting)
+        .withColumn("salt", F.pmod(F.xxhash64("lot"), salts))
+        .select("key", F.explode(chunks).alias("chunk"), "salt", "guest")
+    )
     host, guest = F.col("host"), F.col("guest")
+    # The optimizer underrates exploded rows, and would broadcast them without the hint.
     return (
-        Lookup(due.hint("merge"), ("key", "chunk"), small=False)
-        .join(visits, "inner")
+        visits.join(due.hint("merge"), ["key", "chunk", "salt"])
         .where((host.indexed | guest.indexed) & (host.place < guest.place))
         .where(F.abs(host.length - guest.length) <= rule.max_edits)
         .where(least_edits(host.parities, guest.parities) <= rule.max_edits)

@@ -85,7 +85,10 @@ def test_crowded_buckets_lose_no_line_and_make_few_pairs(spark, monkeypatch):
     lines = [_mutated(base, 1, draw) for _ in range(4000)]
     lines += [f"one page among all of them: {draw.randrange(10**6):06}" for _ in range(1200)]
     draw.shuffle(lines)
-    pairs = _all_near_pairs(list(dict.fromkeys(lines)), LineRule())
+    table = spark.createDataFrame(enumerate(dict.fromkeys(lines)), "number int, line string")
+    every = table.toDF("i", "a").join(table.toDF("j", "b").hint("broadcast"), F.expr("i < j"))
+    near = every.select("a", "b", F.levenshtein("a", "b", 2).alias("edits")).where("edits > 0")
+    pairs = list(map(tuple, near.collect()))
     gone = {later for _, later, _ in pairs}
 
     duplicates = LineDuplicates.find(frame(spark, list(enumerate(lines))))
