@@ -1,8 +1,8 @@
 """Scoring documents with a maximum-entropy language model trained on the corpus itself.
 
-The model predicts symbols. Each of the commonest words is a symbol; the other words share symbols
-by their last two bytes, and divide a symbol's probability in proportion to their exact counts.
-So the weights have a fixed size, while the counts stay a table that grows with the corpus.
+Every training word is a symbol of its own, and one more symbol stands for all unseen words. The
+features hash the words themselves, seen or not. The vocabulary stays a table: tasks carry the
+symbols of the commonest words, and the other tokens find theirs by a join.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import bounded, joined_bytes, map_texts, split_bytes
-from termloom.llm.maxent import N_SYMBOLS, MaxEnt
+from termloom.llm.maxent import END, REACH, MaxEnt, gradient_step, hash_bits_for, history_of
 from termloom.llm.staging import staged
 from termloom.llm.words import Words
 from termloom.operators.lookup import Lookup
@@ -26,11 +28,21 @@ from termloom.runtime.arrow import to_lists
 SMOOTHING = 0.1
 
 _END_TOKEN = b""
-_N_ENDINGS = 251
-# Counts of this many short words travel with the tasks, so that few tokens reach a join.
+# This many short words travel with the tasks, so that few tokens reach a join.
 _COMMON_WORDS, _COMMON_WORD_BYTES = 1 << 18, 64
 _LEAST_TASK_TOKENS, _MOST_TASK_TOKENS = 1 << 17, 1 << 25
-_STATISTICS_BLOCKS, _FAN_IN = 64, 128
+_BLOCK_WEIGHTS, _REDUCER_BLOCKS, _FAN_IN = 1 << 15, 128, 128
+
+_HISTORY = [f"back_{distance + 1}" for distance in range(REACH)]
+_HISTORY_FIELDS = ", ".join(f"{name}: int" for name in _HISTORY)
+_RARE = f"rare array<struct<word: binary, {_HISTORY_FIELDS}>>"
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """What the features know each word by: a positive number, or `END` for the end token."""
+    digests = map(xxhash.xxh32_intdigest, words.to_numpy(zero_copy_only=False))
+    hashes = np.fromiter(digests, np.int64, len(words)) % np.iinfo(np.int32).max + 1
+    return np.where(pc.binary_length(words).to_numpy() > 0, hashes, END).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -50,43 +62,82 @@ class _Tokens:
             words.offsets + np.arange(len(texts) + 1),
         )
 
-    def endings(self) -> np.ndarray:
-        """A small number for the last two bytes of each word of the vocabulary."""
-        data, offsets = joined_bytes(self.vocabulary)
-        data = np.frombuffer(bytes(2) + data, np.uint8).astype(np.int32)
-        last_but_one = data[offsets[1:]] * (np.diff(offsets) > 1)
-        return (last_but_one * 256 + data[offsets[1:] + 1]) % _N_ENDINGS
+    def hashes(self) -> np.ndarray:
+        return _hashes(self.vocabulary)[self.ids]
 
-    def symbols(self, shortlist: pa.Array) -> np.ndarray:
-        listed = pc.index_in(self.vocabulary, shortlist).fill_null(-1).to_numpy()
-        symbols = np.where(listed < 0, len(shortlist) + self.endings(), listed)
-        return symbols.astype(np.uint16)[self.ids]
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Each token's place in `words`, or -1."""
+        return pc.index_in(self.vocabulary, words).fill_null(-1).to_numpy()[self.ids]
+
+    def listed(self, wanted: np.ndarray, history: np.ndarray) -> pa.Array:
+        """For each text, the word and the history of its `wanted` tokens."""
+        fields = [self.vocabulary.take(self.ids[wanted]), *(row[wanted] for row in history)]
+        items = pa.StructArray.from_arrays(fields, ["word", *_HISTORY])
+        return to_lists(items, self.sums(wanted.astype(np.int64)))
 
     def sums(self, per_token: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_token, self.offsets[:-1])
 
 
+@dataclass(frozen=True)
+class _CommonWords:
+    """The part of the vocabulary that travels with the tasks. No score depends on its size."""
+
+    words: pa.Array
+    counts: np.ndarray
+    symbols: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame) -> _CommonWords:
+        """Up to `_COMMON_WORDS` of the commonest words. A histogram of the counts finds them."""
+        short = vocabulary.where(F.length("word") <= _COMMON_WORD_BYTES)
+        reached = F.sum("count").over(Window.orderBy(F.desc("n")))
+        levels = short.groupBy("n").count().withColumn("reached", reached)
+        too_rare = levels.where(F.col("reached") > _COMMON_WORDS).agg(F.max("n")).first()[0] or 0
+        common = short.where(F.col("n") > too_rare).toArrow()
+        words = common["word"].combine_chunks()
+        return cls(words, common["n"].to_numpy(), common["symbol"].to_numpy(), _hashes(words))
+
+    def decoded(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols and history of the common tokens. A code is a place here, or else ~hash."""
+        is_common, hashes = codes >= 0, ~codes
+        places = codes[is_common]
+        hashes[is_common] = self.hashes[places]
+        return self.symbols[places], history_of(hashes).compress(is_common, axis=1)
+
+
 def _token_counts(texts: DataFrame) -> DataFrame:
-    """(word, ending, n) for every token."""
+    """(word, n) for every token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             tokens = _Tokens.of(batch["text"])
-            columns = [tokens.vocabulary, tokens.endings(), np.bincount(tokens.ids)]
-            yield pa.record_batch(columns, ["word", "ending", "n"])
+            yield pa.record_batch([tokens.vocabulary, np.bincount(tokens.ids)], ["word", "n"])
+
+    partial = texts.mapInArrow(count, "word binary, n bigint")
+    return partial.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _numbered(counts: DataFrame) -> DataFrame:
+    """(word, n, symbol): the end token first, then the words from the commonest.
 
-    partial = texts.mapInArrow(count, "word binary, ending int, n bigint")
-    return partial.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("n").alias("n"))
+    Words of one count are ordered by their endings, so that like words share nodes of the tree.
+    """
+    order = [F.col("word") != _END_TOKEN, F.desc("n"), F.substring("word", -2, 2), "word"]
+    ordered = staged(counts.orderBy(*order).withColumn("id", F.monotonically_increasing_id()))
+    # The ids of a partition are consecutive, and their upper bits are its number.
+    ordered = ordered.withColumn("part", F.shiftright("id", 33))
+    parts = ordered.groupBy("part").agg(F.max("id").alias("last"), F.count("*").alias("size"))
+    shift = F.sum("size").over(Window.orderBy("part")) - 1 - F.col("last")
+    shifts = F.broadcast(staged(parts.select("part", shift.alias("shift"))))
+    symbol = (F.col("id") + F.col("shift")).alias("symbol")
+    return ordered.join(shifts, "part").select("word", "n", symbol)
 
 
-def _common_words(counts: DataFrame) -> pa.Table:
-    """Up to `_COMMON_WORDS` words, commonest first. A histogram of the counts finds the cut."""
-    short = counts.where(F.length("word") <= _COMMON_WORD_BYTES).select("word", "n")
-    reached = F.sum("count").over(Window.orderBy(F.desc("n")))
-    levels = short.groupBy("n").count().withColumn("reached", reached)
-    too_rare = levels.where(F.col("reached") > _COMMON_WORDS).agg(F.max("n")).first()[0] or 0
-    common = short.where(F.col("n") > too_rare).toArrow()
-    return common.sort_by([("n", "descending"), ("word", "ascending")])
+def _joined_tokens(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols and history of tokens that come one to a row."""
+    return rows["symbol"].to_numpy(), np.stack([rows[name].to_numpy() for name in _HISTORY])
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,146 +150,179 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [block], "statistics": [total.tobytes()]})
 
 
-def _statistics(sequences: DataFrame, model: MaxEnt, n_tasks: int) -> np.ndarray:
-    """The observed and expected feature counts of all sequences, summed in a tree."""
-    schema, shape = "block bigint, statistics binary", (2, model.weights.size)
+def _block_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for total in _add_blocks(batches):
+        statistics = np.frombuffer(total["statistics"][0].as_buffer(), np.float32)
+        step = gradient_step(*statistics.reshape(2, -1))
+        yield pa.record_batch({"block": total["block"], "step": [step.tobytes()]})
+
+
+def _take_step(model: MaxEnt, tokens: DataFrame, common: Broadcast, n_tasks: int) -> None:
+    """Change the weights by the feature counts of `tokens`, which are summed in a tree."""
+    shared, weights = tokens.sparkSession.sparkContext.broadcast(model), model.weights.reshape(-1)
+    schema, size = "block bigint, statistics binary", len(weights)
+    blocks = range(0, size, _BLOCK_WEIGHTS)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape)
-        for batch in bounded(batches, "symbols"):
-            symbols = np.frombuffer(joined_bytes(batch["symbols"])[0], np.uint16)
-            model.add_statistics(symbols, totals)
-        for block, part in enumerate(totals.astype(np.float32).reshape(_STATISTICS_BLOCKS, -1)):
+        totals = np.zeros(size, np.uint32), np.zeros(size)
+        for batch in bounded(batches, "codes"):
+            codes = np.frombuffer(joined_bytes(batch["codes"])[0], np.int32)
+            joined = batch.filter(batch["symbol"].is_valid())
+            for symbols, history in (common.value.decoded(codes), _joined_tokens(joined)):
+                shared.value.add_statistics(symbols, totals, history)
+        for block in blocks:
+            part = np.array([total[block : block + blocks.step] for total in totals], np.float32)
             yield pa.record_batch({"block": [block], "statistics": [part.tobytes()]})
 
-    parts = sequences.select("symbols").coalesce(n_tasks).mapInArrow(gather, schema)
-    while n_tasks > 1:
-        n_groups = -(-n_tasks // _FAN_IN)
+    def dealt(parts: DataFrame, n_copies: int, *keys: str) -> DataFrame:
+        return parts.repartition(-(-n_copies * len(blocks) // _REDUCER_BLOCKS), *keys)
+
+    parts = tokens.repartition(n_tasks).mapInArrow(gather, schema)
+    while (n_groups := -(-n_tasks // _FAN_IN)) > 1:
         grouped = parts.withColumn("group", F.spark_partition_id() % n_groups)
-        n_reducers = min(n_tasks, n_groups * _STATISTICS_BLOCKS)
-        parts = grouped.repartition(n_reducers, "block", "group").mapInArrow(_add_blocks, schema)
+        parts = dealt(grouped, n_tasks, "block", "group").mapInArrow(_add_blocks, schema)
         n_tasks = n_groups
-    totals = np.zeros(shape).reshape(_STATISTICS_BLOCKS, -1)
-    for block, data in parts.collect():
-        totals[block] += np.frombuffer(data, np.float32)
-    return totals.reshape(shape)
-
-
-def _trained(
-    model: MaxEnt, documents: DataFrame, shortlist: pa.Array, n_tokens: int, updates: int
-) -> MaxEnt:
+    steps = dealt(parts, n_tasks, "block").mapInArrow(_block_steps, "block bigint, step binary").rdd
+    for block, step in steps.collect():
+        weights[block : block + blocks.step] += np.frombuffer(step, np.float32)
+    # Otherwise every step's copies of the model would pile up until a garbage collection.
+    steps.cleanShuffleDependencies(blocking=True)
+    shared.destroy()
+
+
+def _train(
+    model: MaxEnt,
+    documents: DataFrame,
+    vocabulary: Lookup,
+    common: Broadcast,
+    n_tokens: int,
+    updates: int,
+) -> None:
     """Deal the documents into `updates` minibatches, and take a gradient step on each."""
 
     def encode(texts: pa.Array) -> list:
         tokens = _Tokens.of(texts)
-        return [split_bytes(tokens.symbols(shortlist), 2 * tokens.offsets)]
+        places, hashes = tokens.places(common.value.words), tokens.hashes()
+        codes = split_bytes(np.where(places < 0, ~hashes, places), 4 * tokens.offsets)
+        return [codes, tokens.listed(places < 0, history_of(hashes))]
 
     minibatch = F.pmod(F.xxhash64("doc_id", "text"), updates).cast("int").alias("minibatch")
     texts = documents.select("text", minibatch)
-    sequences = staged(map_texts(texts, ["minibatch"], "symbols binary", encode), "minibatch")
+    encoded = staged(map_texts(texts, ["minibatch"], f"codes binary, {_RARE}", encode), "minibatch")
+    rare = vocabulary.join(encoded.select("minibatch", F.inline("rare")), "inner").drop("word")
+    tokens = encoded.drop("rare").unionByName(staged(rare, "minibatch"), allowMissingColumns=True)
     cores, share = documents.sparkSession.sparkContext.defaultParallelism, n_tokens // updates
     n_tasks = max(min(cores, share // _LEAST_TASK_TOKENS), share // _MOST_TASK_TOKENS + 1)
     for number in range(updates):
-        some = sequences.where(F.col("minibatch") == number)
-        model = model.updated(_statistics(some, model, n_tasks))
-    return model
+        some = tokens.where(F.col("minibatch") == number).drop("minibatch")
+        _take_step(model, some, common, n_tasks)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Exact token counts, and the model of which symbol follows which.
+    """Exact token counts, and the model of which token follows which.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text.
     """
 
-    counts: DataFrame  # word, n
-    common: pa.Table  # the same for the commonest words
-    shortlist: pa.Array  # the words that are symbols of their own
-    masses: np.ndarray  # each symbol's smoothed count
+    vocabulary: Lookup  # word, n, symbol
+    common: Broadcast  # the same for the commonest words
     maxent: MaxEnt
+    unseen: int  # the symbol of all words that training did not meet
     n_tokens: int
     n_distinct: int
 
     @classmethod
-    def fit(cls, documents: DataFrame, updates: int = 6, hash_bits: int = 14) -> LanguageModel:
+    def fit(
+        cls, documents: DataFrame, updates: int = 6, hash_bits: int | None = None
+    ) -> LanguageModel:
         """Learn from all of `documents` (doc_id, text), with 2 ** `hash_bits` rows per feature.
 
+        By default the rows grow with the vocabulary. Every task holds all weights in memory.
         A null text is empty, and repeated rows count each time. Without any documents, every
         token is unknown. Apart from rounding, the model does not depend on the partitioning.
         """
         counts = staged(_token_counts(documents.select("text")))
-        common = _common_words(counts)
-        words = [word for word in common["word"][:N_SYMBOLS].to_pylist() if word != _END_TOKEN]
-        words = [_END_TOKEN, *words[: N_SYMBOLS - _N_ENDINGS - 1]]
-
-        # Each ending also stands for one unseen word.
-        masses, n_tokens, n_distinct = np.zeros(N_SYMBOLS), 0, 0
-        masses[: len(words) + _N_ENDINGS] = SMOOTHING
-        listed = F.when(F.col("word").isin(words), F.col("word"))
-        by_symbol = counts.groupBy(listed, "ending").agg(F.sum("n"), F.count("*"))
-        for word, ending, n, k in by_symbol.collect():
-            if word is None:
-                masses[len(words) + ending] += n + SMOOTHING * k
-            else:
-                masses[words.index(word)] += n
-            n_tokens, n_distinct = n_tokens + n, n_distinct + k
-
-        shortlist, untrained = pa.array(words), MaxEnt.unigram(masses, hash_bits)
-        maxent = _trained(untrained, documents, shortlist, n_tokens, updates)
-        return cls(counts.drop("ending"), common, shortlist, masses, maxent, n_tokens, n_distinct)
-
-    def _partial_scores(self, documents: DataFrame) -> DataFrame:
-        """All that tasks can tell without the full counts, and each text's `rare` words."""
-        shortlist, masses, maxent = self.shortlist, self.masses, self.maxent
-        common_words, common_counts = (column.combine_chunks() for column in self.common.columns)
+        # Salted, since a long word, or one that was rare in training, may be hot.
+        vocabulary = Lookup(_numbered(counts), ("word",), small=False)
+        common = documents.sparkSession.sparkContext.broadcast(_CommonWords.of(vocabulary.table))
+
+        # Symbols are in order of count, so a histogram of the counts gives the mass of each.
+        histogram = counts.groupBy(F.col("word") == _END_TOKEN, "n").count().collect()
+        n_tokens, n_distinct = sum(n * k for _, n, k in histogram), sum(k for *_, k in histogram)
+        seen = sorted(histogram, reverse=True) or [(True, 0, 1)]
+        _, levels, sizes = zip(*seen, (False, 0, 1))
+        masses = np.repeat(np.array(levels, np.float32) + SMOOTHING, sizes)
+
+        hash_bits = hash_bits_for(len(masses)) if hash_bits is None else hash_bits
+        maxent = MaxEnt.unigram(masses, hash_bits)
+        _train(maxent, documents, vocabulary, common, n_tokens, updates)
+        return cls(vocabulary, common, maxent, len(masses) - 1, n_tokens, n_distinct)
+
+    def _partial_scores(self, documents: DataFrame, maxent: Broadcast) -> DataFrame:
+        """All that tasks can tell without the full vocabulary, and each text's `rare` tokens."""
+        shared = self.common
 
         def score(texts: pa.Array) -> list:
-            tokens = _Tokens.of(texts)
-            symbols = tokens.symbols(shortlist)
-            counts = common_counts.take(pc.index_in(tokens.vocabulary, common_words))
-            counts = counts.fill_null(0).to_numpy()
-            is_common = (counts > 0)[tokens.ids]
-            n_tokens, n_common = np.diff(tokens.offsets), tokens.sums(is_common.astype(np.int64))
+            tokens, common = _Tokens.of(texts), shared.value
+            places, history = tokens.places(common.words), history_of(tokens.hashes())
+            is_common, (masses, scores) = places >= 0, np.zeros((2, len(places)))
+            places = places[is_common]
+            masses[is_common] = np.log10(common.counts + SMOOTHING)[places]
+            scores[is_common] = maxent.value.log10_probabilities(
+                common.symbols[places], history.compress(is_common, axis=1)
+            )
             return [
-                n_tokens,
-                n_common,
-                tokens.sums(np.where(counts > 0, np.log10(counts + SMOOTHING), 0)[tokens.ids]),
-                tokens.sums(maxent.log10_probabilities(symbols) - np.log10(masses[symbols])),
-                to_lists(tokens.vocabulary.take(tokens.ids[~is_common]), n_tokens - n_common),
+                np.diff(tokens.offsets),
+                tokens.sums(is_common.astype(np.int64)),
+                tokens.sums(masses),
+                tokens.sums(scores),
+                tokens.listed(~is_common, history),
             ]
 
         added = (
-            "n_tokens bigint, n_common bigint, common_mass double, per_mass double, "
-            "rare array<binary>"
+            f"n_tokens bigint, n_common bigint, common_mass double, common_score double, {_RARE}"
         )
         partial = map_texts(documents.select("doc_id", "text"), ["doc_id"], added, score)
         return staged(partial.withColumn("row", F.monotonically_increasing_id()))
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """(doc_id, n_tokens, n_known, base_score, score) for each row, null and reused ids too.
+    def _rare_scores(self, partial: DataFrame, maxent: Broadcast) -> DataFrame:
+        """(row, n_rare, rare_mass, rare_score): the sums that `_partial_scores` left open."""
 
-        Both scores are log10 probabilities of the whole text: `base_score` by smoothed counts
-        alone, and `score` by the model. A null or empty text is just the end token.
-        """
-        partial = self._partial_scores(documents)
-        rare = (
-            # Salted, since a word that was rare in training may be hot in these documents.
-            Lookup(self.counts, ("word",), small=False)
-            .join(partial.select("row", F.explode("rare").alias("word")))
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                scores = maxent.value.log10_probabilities(*_joined_tokens(batch))
+                yield pa.record_batch([batch["row"], batch["n"], scores], ["row", "n", "score"])
+
+        symbol = F.coalesce("symbol", F.lit(self.unseen)).alias("symbol")
+        return (
+            self.vocabulary.join(partial.select("row", F.inline("rare")))
+            .select("row", "n", symbol, *_HISTORY)
+            .mapInArrow(score, "row bigint, n bigint, score double")
             .groupBy("row")
             .agg(
                 F.count("n").alias("n_rare"),
                 F.sum(F.log10(_or_zero("n") + SMOOTHING)).alias("rare_mass"),
+                F.sum("score").alias("rare_score"),
             )
         )
+
+    def score(self, documents: DataFrame) -> DataFrame:
+        """(doc_id, n_tokens, n_known, base_score, score) for each row, null and reused ids too.
+
+        Both scores are log10 probabilities of the whole text: `base_score` by smoothed counts
+        alone, and `score` by the model. A null or empty text is just the end token.
+        """
+        maxent = documents.sparkSession.sparkContext.broadcast(self.maxent)
+        partial = self._partial_scores(documents, maxent)
         mass = F.col("common_mass") + _or_zero("rare_mass")
         all_mass = float(np.log10(self.n_tokens + SMOOTHING * (self.n_distinct + 1)))
-        return partial.join(rare, "row", "left").select(
+        return partial.join(self._rare_scores(partial, maxent), "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("n_common") + _or_zero("n_rare")).alias("n_known"),
             (mass - F.col("n_tokens") * all_mass).alias("base_score"),
-            (mass + F.col("per_mass")).alias("score"),
+            (F.col("common_score") + _or_zero("rare_score")).alias("score"),
         )
 
 

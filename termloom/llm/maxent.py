@@ -1,42 +1,98 @@
 """A hashed maximum-entropy model of symbol sequences, with a class-factored softmax.
 
-A symbol is predicted in two steps: its class, then its place in the class. At each step, every
-feature of the history adds one row of a hashed weight table to the unigram log probabilities.
+Symbols are numbered from the commonest, and each is a leaf of a tree: it is predicted by its
+frequency class, then by ever smaller parts of that class. At each step, every feature of the
+history adds one row of a hashed weight table to the unigram log probabilities.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
-WIDTH = 32  # the number of classes, and of symbols in each
-N_SYMBOLS = WIDTH * WIDTH
+from termloom.llm.batches import offsets_of
+
+_WIDTH_BITS = 5
+WIDTH = 1 << _WIDTH_BITS  # the number of choices at each step
 END = 0  # the symbol that closes a sequence, and stands for all that came before the next
 
+# The steps within each frequency class. Classes of rarer symbols are deeper, and so hold more.
+_DEPTHS = np.repeat(np.arange(1, 8), (8, 8, 8, 4, 2, 1, 1))
+_FIRST_SYMBOLS = offsets_of(WIDTH**_DEPTHS)
+# Node 0 chooses the class. The nodes of each class follow, level by level.
+_NODES_ABOVE = offsets_of(WIDTH ** np.arange(_DEPTHS.max()))
+_FIRST_NODES = 1 + offsets_of(_NODES_ABOVE[_DEPTHS])
+
 # Each feature by how far back it looks: the bigram, the trigram and a skip bigram.
 FEATURES = ((1,), (1, 2), (2,))
-_REACH = max(map(max, FEATURES))
-_MULTIPLIER = np.uint32(0x9E3779B1)
-_BATCH = 2048
+REACH = max(map(max, FEATURES))
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LEAST_HASH_BITS = 14
+_BATCH, _SPAN = 2048, 1 << 16
 _STEP = 0.5
 # Acts like this many observations that agree with the model, which holds back rare features.
 _DAMPING = 4.0
 
 
-def _history(symbols: np.ndarray) -> dict[int, np.ndarray]:
-    history, ended = {}, np.zeros(len(symbols), bool)
-    for distance in range(1, _REACH + 1):
-        earlier = np.pad(symbols, (distance, 0), constant_values=END)[: len(symbols)]
+def history_of(tokens: np.ndarray) -> np.ndarray:
+    """Row d has the token d + 1 places before each one, or `END` if its sequence began later."""
+    history, ended = np.empty((REACH, len(tokens)), tokens.dtype), np.zeros(len(tokens), bool)
+    for distance in range(1, REACH + 1):
+        earlier = np.pad(tokens, (distance, 0), constant_values=END)[: len(tokens)]
         ended |= earlier == END
-        history[distance] = np.where(ended, END, earlier).astype(np.uint32)
+        history[distance - 1] = np.where(ended, END, earlier)
     return history
 
 
+def hash_bits_for(n_symbols: int) -> int:
+    """The size of table that gives each feature at least as many weights as there are symbols."""
+    return max((n_symbols - 1).bit_length() - _WIDTH_BITS, _LEAST_HASH_BITS)
+
+
+def gradient_step(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """The change of each weight: its gradient, scaled by an estimate of its curvature."""
+    return _STEP * (observed - expected) / ((observed + expected) / 2 + _DAMPING)
+
+
+def _feature_keys(history: np.ndarray) -> np.ndarray:
+    keys = np.ones((len(FEATURES), history.shape[1]), np.uint64)
+    for key, distances in zip(keys, FEATURES):
+        for distance in distances:
+            key += history[distance - 1].astype(np.uint64)
+            key *= _MULTIPLIER
+            key ^= key >> 29
+    return keys
+
+
+def _paths(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per level of the tree: the positions that reach it, their nodes and their choices there."""
+    classes = np.searchsorted(_FIRST_SYMBOLS, symbols, side="right") - 1
+    yield np.arange(len(symbols)), np.zeros_like(classes), classes
+    depths, places = _DEPTHS[classes], symbols - _FIRST_SYMBOLS[classes]
+    for level in range(depths.max()):
+        at = np.flatnonzero(depths > level)
+        path = places[at] >> _WIDTH_BITS * (depths[at] - level - 1)
+        first = _FIRST_NODES[classes[at]] + _NODES_ABOVE[level]
+        yield at, first + (path >> _WIDTH_BITS), path & WIDTH - 1
+
+
+def _grouped(masses: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Deal masses to nodes in order: their log shares there, and the mass of each node."""
+    grid = np.pad(masses, (0, n_nodes * WIDTH - len(masses))).reshape(n_nodes, WIDTH)
+    sums = grid.sum(axis=1, dtype=np.float64)
+    np.divide(grid, sums[:, None], out=grid, where=grid > 0)
+    return np.log(grid, out=np.full(grid.shape, -np.inf, np.float32), where=grid > 0), sums
+
+
 @dataclass(frozen=True)
 class MaxEnt:
-    """The weights. `bias` has a row of log probabilities per class, then one over the classes."""
+    """The weights. `bias` has a row of log probabilities per node of the tree.
+
+    The methods take symbols and, for each, a column of `history` that names the tokens before it.
+    Without a history, the symbols are sequences laid end to end and name themselves.
+    """
 
     bias: np.ndarray
     weights: np.ndarray
@@ -45,57 +101,59 @@ class MaxEnt:
     @classmethod
     def unigram(cls, masses: np.ndarray, hash_bits: int) -> MaxEnt:
         """The untrained model, which gives each symbol its share of `masses`."""
-        grid = np.maximum(masses.reshape(WIDTH, WIDTH), 1e-15 * masses.sum())
-        grid = np.vstack([grid, grid.sum(axis=1)])
-        bias = np.log(grid / grid.sum(axis=1, keepdims=True)).astype(np.float32)
+        rows, class_masses = [], []
+        for first, depth in zip(_FIRST_SYMBOLS[_FIRST_SYMBOLS < len(masses)], _DEPTHS):
+            members = masses[first : first + WIDTH**depth]
+            shares, sums = _grouped(members, -(-len(members) // WIDTH))
+            levels = [shares]
+            for level in reversed(range(depth - 1)):
+                shares, sums = _grouped(sums, WIDTH**level)
+                levels.append(shares)
+            rows += reversed(levels)
+            class_masses.append(sums[0])
+        bias = np.vstack([_grouped(np.array(class_masses), 1)[0], *rows])
         return cls(bias, np.zeros((len(FEATURES) << hash_bits, WIDTH), np.float32), hash_bits)
 
-    def _steps(self, symbols: np.ndarray) -> Iterator[tuple[slice, list, np.ndarray, np.ndarray]]:
+    def _steps(self, symbols: np.ndarray, history: np.ndarray | None) -> Iterator[tuple]:
         """Per batch and step: the positions, their weight rows, the choices made and all odds."""
-        history, (classes, places) = _history(symbols), np.divmod(symbols.astype(np.uint32), WIDTH)
-        for given, chosen in ((np.full_like(classes, WIDTH), classes), (classes, places)):
-            feature_rows = []
-            for number, distances in enumerate(FEATURES):
-                key = given
-                for distance in distances:
-                    key = key * N_SYMBOLS + history[distance]
-                key *= _MULTIPLIER
-                key = (key ^ key >> 15) * _MULTIPLIER
-                feature_rows.append((key >> 32 - self.hash_bits) + (number << self.hash_bits))
-            for start in range(0, len(symbols), _BATCH):
-                batch = slice(start, start + _BATCH)
-                rows = [every[batch].astype(np.intp) for every in feature_rows]
-                odds = self.bias.take(given[batch], axis=0)
-                for some in rows:
-                    odds += self.weights.take(some, axis=0)
-                yield batch, rows, chosen[batch], np.exp(odds, out=odds)
-
-    def log10_probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """For each symbol of sequences laid end to end, given those before it in its own."""
+        history = history_of(symbols) if history is None else history
+        tables = np.arange(len(FEATURES))[:, None] << self.hash_bits
+        for first in range(0, len(symbols), _SPAN):
+            keys = _feature_keys(history[:, first : first + _SPAN])
+            for at, nodes, chosen in _paths(symbols[first : first + _SPAN]):
+                mixed = keys.take(at, axis=1) ^ nodes.astype(np.uint64) * _MULTIPLIER
+                feature_rows = (mixed * _MULTIPLIER >> 64 - self.hash_bits).astype(np.intp) + tables
+                for start in range(0, len(at), _BATCH):
+                    batch = slice(start, start + _BATCH)
+                    rows = feature_rows[:, batch]
+                    odds = self.bias.take(nodes[batch], axis=0)
+                    for some in rows:
+                        odds += self.weights.take(some, axis=0)
+                    yield first + at[batch], rows, chosen[batch], np.exp(odds, out=odds)
+
+    def log10_probabilities(
+        self, symbols: np.ndarray, history: np.ndarray | None = None
+    ) -> np.ndarray:
+        """For each symbol, given its history."""
         result, ones = np.zeros(len(symbols)), np.ones(WIDTH, np.float32)
-        for batch, _, chosen, odds in self._steps(symbols):
-            result[batch] += np.log10(odds[np.arange(len(odds)), chosen] / (odds @ ones))
+        for at, _, chosen, odds in self._steps(symbols, history):
+            result[at] += np.log10(odds[np.arange(len(odds)), chosen] / (odds @ ones))
         return result
 
-    def add_statistics(self, symbols: np.ndarray, totals: np.ndarray) -> None:
+    def add_statistics(
+        self, symbols: np.ndarray, totals: Sequence[np.ndarray], history: np.ndarray | None = None
+    ) -> None:
         """Add to `totals` how often each weight's event occurs, and how often it is expected to.
 
-        The difference is the gradient of the log-likelihood.
+        The expected counts are doubles. The difference is the gradient of the log-likelihood.
         """
-        observed, expected = np.zeros((2, self.weights.size), np.float32)
+        observed, expected = totals
         # Viewed as complex numbers, the probabilities are scattered two at a time.
-        pairs, columns = expected.view(np.complex64), np.arange(WIDTH // 2)
-        for _, rows, chosen, odds in self._steps(symbols):
+        pairs, columns = expected.view(np.complex128), np.arange(WIDTH // 2)
+        for _, rows, chosen, odds in self._steps(symbols, history):
             odds *= 1 / (odds @ np.ones((WIDTH, 1), np.float32))
+            shares = odds.astype(np.float64).view(np.complex128).ravel()
             for some in rows:
-                np.add.at(observed, some * WIDTH + chosen, np.float32(1))
+                np.add.at(observed, some * WIDTH + chosen, observed.dtype.type(1))
                 cells = (some * len(columns))[:, None] + columns
-                np.add.at(pairs, cells.ravel(), odds.view(np.complex64).ravel())
-        totals[0] += observed
-        totals[1] += expected
-
-    def updated(self, totals: np.ndarray) -> MaxEnt:
-        """One gradient step, each weight's scaled by an estimate of its curvature."""
-        observed, expected = totals.reshape(2, *self.weights.shape)
-        step = _STEP * (observed - expected) / ((observed + expected) / 2 + _DAMPING)
-        return replace(self, weights=(self.weights + step).astype(np.float32))
+                np.add.at(pairs, cells.ravel(), shares)

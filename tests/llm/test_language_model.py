@@ -8,9 +8,11 @@ import pytest
 
 from termloom.llm import language_model, queries
 from termloom.llm.language_model import LanguageModel
-from termloom.llm.maxent import END, N_SYMBOLS, MaxEnt
+from termloom.llm.maxent import END, MaxEnt
 from tests.llm.corpus import frame, in_order, read_rows, words
 
+N_SYMBOLS = 1024
+
 
 def _random_model():
     draw = np.random.default_rng(0)
@@ -90,3 +92,41 @@ def test_a_model_of_nothing_knows_no_token(spark):
     (row,) = model.score(frame(spark, [(1, "a b")])).collect()
     assert (row.n_tokens, row.n_known) == (3, 0)
     assert row.base_score == pytest.approx(0) and -math.inf < row.score < 0
+
+
+def test_probabilities_sum_to_one_over_a_large_vocabulary():
+    draw, symbols = np.random.default_rng(0), np.arange(300_001)
+    masses, history = draw.uniform(1, 9, len(symbols)), np.tile([[7], [123_456]], len(symbols))
+    model = MaxEnt.unigram(masses, hash_bits=6)
+    shares = 10 ** model.log10_probabilities(symbols, history)
+    np.testing.assert_allclose(shares, masses / masses.sum(), rtol=1e-4)
+    model.weights[:] = draw.normal(size=model.weights.shape)
+    assert (10 ** model.log10_probabilities(symbols, history)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_every_word_predicts_and_is_predicted_whether_or_not_tasks_carry_it(spark, monkeypatch):
+    # Made-up words, all with one ending and one count, so that only context tells them apart.
+    def text(first, second):
+        return f"a{first:04}ing b{second:04}ing"
+
+    rows = frame(spark, [(i, text(i % 1500, i % 1500)) for i in range(30_000)])
+    probes = [text(i, i + shift) for i in range(1400, 1450) for shift in (0, 1)]
+
+    def scores():
+        model = LanguageModel.fit(rows, updates=2)
+        return np.array(sorted(model.score(frame(spark, list(enumerate(probes)))).collect()))
+
+    carried = scores()
+    right, exchanged = carried[::2], carried[1::2]
+    assert right[:, 3] == pytest.approx(exchanged[:, 3])
+    assert (right[:, 4] > exchanged[:, 4] + 0.5).all()
+    monkeypatch.setattr(language_model, "_COMMON_WORDS", 1)
+    assert scores() == pytest.approx(carried, abs=1e-3)
+
+
+def test_symbols_and_weights_grow_with_the_vocabulary(spark):
+    rows = [(i, " ".join(f"w{i}_{j}" for j in range(1000))) for i in range(530)]
+    model = LanguageModel.fit(frame(spark, rows), updates=1)
+    assert model.maxent.weights.size >= 3 * 530_000
+    symbols = model.vocabulary.table.select("symbol").toArrow()["symbol"].to_numpy()
+    assert np.array_equal(np.sort(symbols), np.arange(530_001)) and model.unseen == 530_001
