@@ -7,6 +7,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.jobs import related_papers
 from termloom.operators.lookup import Lookup
 from termloom.operators.profiling import affiliations
 from termloom.operators.text import term_counts
@@ -125,3 +126,8 @@ def topic_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     model, keys = read_saved_topics(spark, data_dir), [*PAPER_KEY, "year"]
     likelihoods = model.likelihoods(read_paper_terms(spark, data_dir, keys), keys)
     return reports.perplexity(likelihoods, "year").withColumnRenamed("n_documents", "n_papers")
+
+
+def related_papers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every paper a reading list: the ten papers nearest to it in topic mixture."""
+    return related_papers.run(spark, data_dir, scratch_path(spark, "related-papers"))
