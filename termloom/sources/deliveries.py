@@ -21,7 +21,13 @@ from termloom.runtime import files
 from termloom.runtime.partitioning import spread
 from termloom.runtime.sizing import collect_bounded
 from termloom.runtime.workspace import stage_as_parquet, write_and_read
-from termloom.sources.fields import MISSING_MARKERS, conform, infer_types, unless_missing
+from termloom.sources.fields import (
+    MISSING_MARKERS,
+    conform,
+    infer_types,
+    origin_column,
+    unless_missing,
+)
 from termloom.sources.tables import NO_FILE_IS_TOO_OLD, read_table, stream_table, table_path
 
 logger = logging.getLogger(__name__)
@@ -121,14 +127,14 @@ def _records(deliveries: DataFrame, screened: bool, *per_file: Column) -> DataFr
 
 
 def _with_columns(
-    records: DataFrame, texts: Mapping[str, Column], markers: Sequence[str] = ()
+    records: DataFrame, origin: Sequence[str], texts: Mapping[str, Column], markers: Sequence[str]
 ) -> DataFrame:
-    """Each record's origin and its named `texts`, which are null if empty or a marker."""
+    """Each record's `origin` and its named `texts`, which are null if empty or a marker."""
     body = records.where(F.col("record_no") > 0)
     listed = body.withColumn("texts", computed_once(F.array(*texts.values())))
     values = {name: F.get("texts", position) for position, name in enumerate(texts)}
     present = [unless_missing(value, markers).alias(name) for name, value in values.items()]
-    return listed.select("file_id", "delivered_at", "record_no", *present)
+    return listed.select(*(origin_column(name, list(texts)) for name in origin), *present)
 
 
 def scan_typed(
@@ -142,7 +148,8 @@ def scan_typed(
     """
     columns = StructType.fromDDL(schema)
     texts = [csv.field_text(F.get("fields", i), trim=True) for i in range(len(columns))]
-    records = _with_columns(_records(deliveries, screened), dict(zip(columns.names, texts)))
+    origin, named = ["file_id", "delivered_at", "record_no"], dict(zip(columns.names, texts))
+    records = _with_columns(_records(deliveries, screened), origin, named, markers=())
     return conform(records, f"file_id bigint, delivered_at timestamp, record_no bigint, {schema}")
 
 
@@ -155,7 +162,8 @@ def scan_inferred(
     """The records of the sound files, with `file_id`, named by their headers and typed by content.
 
     Nothing is trimmed. Empty fields and `markers` are null and say nothing about a type. Each file
-    is parsed once, into shared storage, and the names and types are found in that copy.
+    is parsed once, into shared storage, and the names and types are found in that copy. A header
+    keeps all its names; if `file_id` is one of them, the added column is `_file_id`.
     """
     header = csv.header_names("csv_text").alias("header")
     records = stage_as_parquet(_records(deliveries, screened, header))
@@ -166,8 +174,7 @@ def scan_inferred(
         name: csv.field_text(F.get("fields", F.array_position("header", name).cast("int") - 1))
         for name in names
     }
-    named = _with_columns(records, texts, markers).drop("delivered_at", "record_no")
-    return infer_types(named, names, fractions)
+    return infer_types(_with_columns(records, ["file_id"], texts, markers), names, fractions)
 
 
 def audit(deliveries: DataFrame) -> DataFrame:

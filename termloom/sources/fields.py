@@ -38,6 +38,14 @@ def unless_missing(text: Column, markers: Sequence[str]) -> Column:
     return F.when(~text.isin("", *markers), text)
 
 
+def origin_column(name: str, header: Sequence[str]) -> Column:
+    """A column that the reader adds, with as many `_` before its name as keep it off `header`."""
+    taken, alias = {column.lower() for column in header}, name
+    while alias in taken:
+        alias = f"_{alias}"
+    return F.col(name).alias(alias)
+
+
 def _inferred_type(text: Column, fractions: bool) -> Column:
     is_integer = as_type(text, "bigint").cast("string").eqNullSafe(text)
     is_fraction = F.lit(fractions) & text.rlike("[.eE]") & as_type(text, "double").isNotNull()

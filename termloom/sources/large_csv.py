@@ -19,7 +19,13 @@ from termloom.operators.lookup import Lookup
 from termloom.runtime.sizing import collect_bounded, input_file_count
 from termloom.runtime.workspace import stage_as_parquet
 from termloom.sources.deliveries import BROKEN_QUOTING
-from termloom.sources.fields import MISSING_MARKERS, conform, infer_types, unless_missing
+from termloom.sources.fields import (
+    MISSING_MARKERS,
+    conform,
+    infer_types,
+    origin_column,
+    unless_missing,
+)
 
 # At Spark's default block size, this allows a file of 128 TB.
 _MAX_BLOCKS = 1 << 20
@@ -123,7 +129,8 @@ class LargeCsv:
     def _texts(self, names: Sequence[str], markers: Sequence[str], trim: bool) -> DataFrame:
         texts = [csv.field_text(F.get("fields", i), trim) for i in range(len(names))]
         named = [unless_missing(text, markers).alias(name) for name, text in zip(names, texts)]
-        return self.records.where(F.col("record_no") > 0).select("record_no", *named)
+        body = self.records.where(F.col("record_no") > 0)
+        return body.select(origin_column("record_no", names), *named)
 
     def typed(self, schema: str) -> DataFrame:
         """`record_no` from 1 and the fields by position, read as `deliveries.scan_typed` does."""

@@ -47,6 +47,12 @@ def test_records_cross_any_number_of_blocks(spark, tmp_path, tiny_file_blocks, l
     assert_rows(result, expected)
 
 
+def test_a_header_may_use_the_names_of_the_readers_own_columns(spark, tmp_path):
+    result = read(spark, tmp_path / "file.csv", "record_no,fields\n-4,a\n0,b").inferred()
+    assert result.columns == ["_record_no", "record_no", "fields"]
+    assert_rows(result, [(1, -4, "a"), (2, 0, "b")])
+
+
 @pytest.mark.parametrize("file_id", [0, 1, 4, 5, 6])
 def test_fields_are_typed_as_in_delivered_files(spark, awkward_dir, tmp_path, file_id):
     delivered = read_table(spark, awkward_dir, "csv_files").where(f"file_id = {file_id}")
