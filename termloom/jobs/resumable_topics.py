@@ -1,13 +1,14 @@
-"""The topic fit as saved stages, so that a stopped run loses only the stage it was in.
+"""The topic fit as saved stages, so that a stopped run loses only the stage or pass it was in.
 
-The work folder gets `terms`, `vocabulary`, `idf`, `model` and `assignments`. It belongs to one
-corpus and one choice of settings; use a new folder when either changes.
+The work folder gets `terms`, `vocabulary`, `idf`, `passes`, `model` and `assignments`. It belongs
+to one corpus and one choice of settings, which it records; a run with others is refused.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.ml.clustering import LocalLDAModel
@@ -15,14 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import features
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
+from termloom.operators.topics.passes import FitState
 from termloom.runtime import files
+from termloom.runtime.restarts import claim_folder, input_identity, write_once
 from termloom.sources.datasets import PAPER_KEY, read_paper_terms
-from termloom.sources.store import write_once
+from termloom.sources.tables import table_path
+
+logger = logging.getLogger(__name__)
+
+_INPUTS = ("papers", "lemmas", "stop_words")
 
 
 @dataclass
 class ResumableTopics:
-    """Each stage is read from the work folder if it is finished there, and else computed."""
+    """Each stage is read from the work folder if it is finished there, and else computed.
+
+    Once the terms are saved, the data folder is no longer needed and may be gone.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -30,12 +40,18 @@ class ResumableTopics:
     settings: TopicSettings = TopicSettings()
 
     def __post_init__(self) -> None:
-        """Refuse to continue from stages that were made under other settings."""
-        label = "settings-" + "-".join(map(str, astuple(self.settings)))
-        if not (found := files.find(self.spark, self.work_dir, "settings-*")):
-            files.touch(self.spark, f"{self.work_dir}/{label}")
-        elif not found[0].endswith(f"/{label}"):
-            raise ValueError(f"{self.work_dir} was started with other settings; use a new folder")
+        claim_folder(self.spark, self.work_dir, "settings", asdict(self.settings))
+        if files.exists(self.spark, self.data_dir):
+            paths = {name: table_path(self.data_dir, name) for name in _INPUTS}
+            inputs = {name: input_identity(self.spark, path) for name, path in paths.items()}
+            claim_folder(self.spark, self.work_dir, "inputs", inputs)
+        else:
+            logger.warning("%s is gone; relying on the stages in %s", self.data_dir, self.work_dir)
+
+    def _pass_stage(self, number: int, run: Callable[[], FitState]) -> FitState:
+        folder = f"{self.work_dir}/passes/{number}"
+        path = write_once(self.spark, folder, lambda attempt: run().save(self.spark, attempt))
+        return FitState.load(self.spark, path)
 
     def _table_stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         folder = f"{self.work_dir}/{name}"
@@ -62,13 +78,14 @@ class ResumableTopics:
 
     @cached_property
     def _features(self) -> TopicFeatures:
-        return TopicFeatures.build(self._bags, PAPER_KEY, self._vocabulary)
+        partitions = self.settings.partitions
+        return TopicFeatures.build(self._bags, PAPER_KEY, self._vocabulary, partitions)
 
     def fit(self) -> TopicModel:
         """Run the stages up to the model and return it as reloaded."""
 
         def save(attempt: str) -> None:
-            TopicModel.fit(self._features, self.settings).lda.save(attempt)
+            TopicModel.fit(self._features, self.settings, keep=self._pass_stage).lda.save(attempt)
 
         path = write_once(self.spark, f"{self.work_dir}/model", save)
         return TopicModel(LocalLDAModel.load(path), self._vocabulary)

@@ -1,8 +1,9 @@
 """From delivered paper CSV files to topics.
 
-The output folder gets `rejected`, the broken files, and three CSV folders: `assignments` (year,
-title and topic, without a header), `topic_table` and `top_words`. `topic_model.parquet` and
-`topic_prior.parquet` hold the whole model, ready to be applied to other papers.
+The output folder gets `rejected`, the broken files, and four CSV folders: `assignments` (year,
+title and topic, without a header), `topic_table`, `top_words` and `fit_history`, which shows if
+the fit has settled. `topic_model.parquet` and `topic_prior.parquet` hold the whole model, ready to
+be applied to other papers.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from termloom.operators.features import term_bags
 from termloom.operators.text import Lexicon, term_rows
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
+from termloom.operators.topics.passes import history_table
 from termloom.operators.topics.reports import top_words, topic_terms
 from termloom.runtime import files
 from termloom.runtime.concurrency import side_by_side
@@ -51,12 +53,14 @@ def _write_model(model: TopicModel, output_dir: str) -> DataFrame:
 
 
 def write_topics(model: TopicModel, papers: DataFrame, output_dir: str) -> TopicRun:
-    """Write a model, its two descriptions and the papers' `(year, title, topic)`."""
+    """Write a model, its descriptions, its history and the papers' `(year, title, topic)`."""
     spark, assigned = papers.sparkSession, papers.select("year", "title", "topic")
+    history = history_table(spark, model.history)
     words, *_ = side_by_side(
         spark,
         lambda: _write_model(model, output_dir),
         lambda: csv.write_topic_table(model.describe(), f"{output_dir}/topic_table"),
+        lambda: csv.write_report(history, f"{output_dir}/fit_history", ["pass_no", "topic"]),
         lambda: csv.write_csv(assigned, f"{output_dir}/assignments"),
     )
     assignments = csv.read_csv(spark, f"{output_dir}/assignments", assigned.schema.toDDL())

@@ -14,7 +14,7 @@ from termloom.runtime.workspace import materialize
 
 VOCABULARY_SIZE = 50_000
 
-_LEAST_TASK_ENTRIES, _MOST_TASK_ENTRIES = 50_000, 2_000_000
+_LEAST_TASK_ENTRIES, _MOST_TASK_ENTRIES = 20_000, 2_000_000
 
 
 def term_frequencies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -112,16 +112,19 @@ class Vocabulary:
         """`(keys, term, tf, tfidf)` for each vocabulary term of each document."""
         return self._entries(bags, keys, "inner").select(*keys, "term", "tf", "tfidf")
 
-    def training_vectors(self, bags: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """`vectors` for iterative fits, laid out whatever the order and partitioning of `bags`.
+    def training_vectors(
+        self, bags: DataFrame, keys: Sequence[str], partitions: int | None = None
+    ) -> DataFrame:
+        """`vectors` for iterative fits, in so many partitions. No fitted model depends on that.
 
-        Every core gets a task, as long as each is large enough to repay handing it a model.
+        By default every core gets a task, as long as each is large enough to repay a model's copy.
         """
-        n_entries = self.table.agg(F.sum("df")).first()[0] or 0
-        cores = bags.sparkSession.sparkContext.defaultParallelism
-        busy = min(cores, n_entries // _LEAST_TASK_ENTRIES)
-        partitions = max(busy, n_entries // _MOST_TASK_ENTRIES + 1)
-        return self.vectors(bags.repartition(partitions, *keys), keys).sortWithinPartitions(*keys)
+        if partitions is None:
+            n_entries = self.table.agg(F.sum("df")).first()[0] or 0
+            cores = bags.sparkSession.sparkContext.defaultParallelism
+            busy = min(cores, n_entries // _LEAST_TASK_ENTRIES)
+            partitions = max(busy, n_entries // _MOST_TASK_ENTRIES + 1)
+        return self.vectors(bags.repartition(partitions, *keys), keys)
 
     def vectors(self, bags: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`(keys, indices, counts, tfidf)`: one sparse vector per document, indices ascending."""

@@ -1,15 +1,21 @@
-"""Fitting topics with MLlib's LDA, on TF-IDF weights rather than counts."""
+"""Fitting topics with MLlib's LDA, on TF-IDF weights rather than counts.
+
+A model depends on the corpus and the settings alone. Partitions, cores and row order change only
+the order in which sums are taken, and so at most their last digits.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, fields
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel, LocalLDAModel
+from pyspark.ml.clustering import LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,60 +23,48 @@ from pyspark.sql.types import StructType
 from termloom.functions.arrays import array_sum, dominant_topic
 from termloom.functions.barriers import computed_once
 from termloom.operators.features import VOCABULARY_SIZE, Vocabulary
-from termloom.operators.topics.inference import TOPIC_PRIOR
+from termloom.operators.topics.optimizer import BatchOptimizer, as_model, batch_optimizer
+from termloom.operators.topics.passes import SETTLING_PASSES, FitState, TopicProgress
 from termloom.operators.topics.reports import resolve_terms
 from termloom.runtime import arrow
 from termloom.runtime.workspace import materialize
 
-# The weight that every term has in every topic to begin with. TF-IDF favours rare terms; under
-# MLlib's tiny default, a document's own rare terms would hold it in the topic it first fell into.
-TERM_PRIOR = 3.0
+logger = logging.getLogger(__name__)
+
+# Every pass broadcasts a weight per term and topic; this many come to 256 MB.
+MAX_MODEL_CELLS = 32_000_000
+
+# Gives the state after the pass of some number, from storage or else by the function that runs it.
+PassKeeper = Callable[[int, Callable[[], FitState]], FitState]
 
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """What to fit. Each of the `iterations` is a pass over every document."""
+    """What to fit. Each of the `iterations` is a pass over every document.
+
+    `partitions` is the number of tasks in a pass. It decides the speed and not the model, so by
+    default it follows the size of the corpus and of the cluster.
+    """
 
     n_topics: int = 10
     seed: int = 123
     vocabulary_size: int = VOCABULARY_SIZE
     iterations: int = 10
+    partitions: int | None = None
 
+    def __post_init__(self) -> None:
+        for field in fields(self):
+            value = getattr(self, field.name)
+            if field.name != "seed" and value is not None and value < 1:
+                raise ValueError(f"{field.name} must be at least 1, not {value}")
 
-def _fit_to_all(
-    documents: DataFrame, n_terms: int, settings: TopicSettings, learn_prior: bool
-) -> LDAModel:
-    """Batch variational Bayes: MLlib's online optimizer with the whole corpus as its batch.
+    def random(self, pass_no: int) -> np.random.Generator:
+        """The draws before one pass, which a resumed fit repeats without the earlier ones."""
+        return np.random.default_rng([self.seed % 2**64, pass_no])
 
-    Even at a sampling rate of 1, it draws with replacement and so skips a third of the documents
-    in each pass. Only its JVM interface can turn that off.
-    """
-    spark = documents.sparkSession
-    ml, mllib = spark._jvm.org.apache.spark.ml, spark._jvm.org.apache.spark.mllib
-    optimizer = (
-        mllib.clustering.OnlineLDAOptimizer()
-        .setMiniBatchFraction(1.0)
-        .setSampleWithReplacement(False)
-        .setKappa(0.0)
-        .setOptimizeDocConcentration(learn_prior)
-    )
-    estimator = (
-        mllib.clustering.LDA()
-        .setOptimizer(optimizer)
-        .setK(settings.n_topics)
-        .setSeed(settings.seed)
-        .setMaxIterations(settings.iterations)
-        .setDocConcentration(TOPIC_PRIOR)
-        .setTopicConcentration(TERM_PRIOR)
-    )
-    converter = getattr(getattr(ml.clustering, "LDA$"), "MODULE$")
-    vectors = converter.getOldDataset(documents._jdf, "features").cache()
-    try:
-        fitted = estimator.run(vectors)
-    finally:
-        vectors.unpersist(False)
-    model = ml.clustering.LocalLDAModel(LDA().uid, n_terms, fitted, spark._jsparkSession)
-    return LocalLDAModel(model).setSeed(settings.seed)
+
+def _run_pass(optimizer: BatchOptimizer, state: FitState) -> FitState:
+    return FitState(*optimizer.one_pass(state.masses, state.prior))
 
 
 def sparse_vector(size: int, indices: str, values: str) -> Column:
@@ -93,9 +87,15 @@ class TopicFeatures:
     vocabulary: Vocabulary
 
     @classmethod
-    def build(cls, bags: DataFrame, keys: Sequence[str], vocabulary: Vocabulary) -> TopicFeatures:
+    def build(
+        cls,
+        bags: DataFrame,
+        keys: Sequence[str],
+        vocabulary: Vocabulary,
+        partitions: int | None = None,
+    ) -> TopicFeatures:
         """Weigh a corpus by a given vocabulary, such as that of a model to assign it with."""
-        documents = vocabulary.training_vectors(bags, keys).select(
+        documents = vocabulary.training_vectors(bags, keys, partitions).select(
             *keys,
             array_sum("counts").cast("bigint").alias("n_terms"),
             sparse_vector(max(vocabulary.size, 1), "indices", "tfidf").alias("features"),
@@ -105,27 +105,43 @@ class TopicFeatures:
     @classmethod
     def fit(cls, bags: DataFrame, keys: Sequence[str], settings: TopicSettings) -> TopicFeatures:
         """Choose the vocabulary too. `bags` is read three times, so it should be stored."""
-        return cls.build(bags, keys, Vocabulary.fit(bags, settings.vocabulary_size))
+        vocabulary = Vocabulary.fit(bags, settings.vocabulary_size)
+        return cls.build(bags, keys, vocabulary, settings.partitions)
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A fitted LDA model with the vocabulary that its term indices refer to."""
+    """A fitted LDA model, the vocabulary that its term indices refer to, and how the fit went."""
 
     lda: LDAModel
     vocabulary: Vocabulary
+    history: tuple[TopicProgress, ...] = ()
 
     @classmethod
     def fit(
-        cls, features: TopicFeatures, settings: TopicSettings, learn_prior: bool = False
+        cls,
+        features: TopicFeatures,
+        settings: TopicSettings,
+        learn_prior: bool = False,
+        keep: PassKeeper = lambda number, run: run(),
     ) -> TopicModel:
         """Fit the topics. `learn_prior` also fits how common each is; else all are alike."""
-        documents, n_terms = features.documents.select("features"), max(features.vocabulary.size, 1)
-        if documents.isEmpty():
-            # MLlib refuses an empty corpus, and a blank document teaches it nothing.
-            blank = [(Vectors.sparse(n_terms, []),)]
-            documents = documents.sparkSession.createDataFrame(blank, documents.schema)
-        return cls(_fit_to_all(documents, n_terms, settings, learn_prior), features.vocabulary)
+        n_terms, n_topics = max(features.vocabulary.size, 1), settings.n_topics
+        if n_terms * n_topics > MAX_MODEL_CELLS:
+            raise ValueError(f"{n_terms:,} terms by {n_topics} topics is too large to broadcast")
+        state, history = FitState.start(n_terms, n_topics, settings.random(0)), []
+        with batch_optimizer(features.documents, n_terms, learn_prior) as optimizer:
+            for number in range(1, settings.iterations + 1):
+                before, revived = state, []
+                if 1 < number <= settings.iterations + 1 - SETTLING_PASSES:
+                    before, revived = state.revived(settings.random(number))
+                state = keep(number, partial(_run_pass, optimizer, before))
+                progress = state.progress(before, number, revived)
+                moved = max(topic.moved for topic in progress)
+                logger.info("Pass %d revived %s and moved topics by %.4f", number, revived, moved)
+                history += progress
+        model = as_model(features.documents.sparkSession, state.masses, state.prior)
+        return cls(model, features.vocabulary, tuple(history))
 
     @property
     def prior(self) -> list[float]:
@@ -139,9 +155,26 @@ class TopicModel:
         topic = dominant_topic("mixture", tolerance=0.0)
         return inferred.drop("features", "topicDistribution").withColumn("topic", topic)
 
+    @property
+    def probabilities(self) -> np.ndarray:
+        """Each term's probability in each topic, a row per term index."""
+        masses = self.lda.topicsMatrix().toArray()
+        return masses / masses.sum(axis=0)
+
     def describe(self, n_terms: int = 50) -> DataFrame:
-        """`(topic, term_indices, term_weights)`, topics from 0 and the heaviest term first."""
-        return self.lda.describeTopics(n_terms).toDF("topic", "term_indices", "term_weights")
+        """`(topic, term_indices, term_weights)`, topics from 0 and the heaviest term first.
+
+        Weights are cut after 12 decimals, and of equal ones the lower index leads. MLlib would
+        leave such ties to the rounding errors of a run.
+        """
+        weights = np.floor(self.probabilities.T * 1e12) / 1e12
+        heaviest = np.argsort(-weights, axis=1, kind="stable")[:, :n_terms]
+        columns = {
+            "topic": np.arange(len(weights), dtype=np.int32),
+            "term_indices": arrow.matrix_rows(heaviest.astype(np.int32)),
+            "term_weights": arrow.matrix_rows(np.take_along_axis(weights, heaviest, axis=1)),
+        }
+        return self.vocabulary.table.sparkSession.createDataFrame(pa.table(columns))
 
     def top_terms(self, n_terms: int = 50) -> DataFrame:
         """`(topic, rank, term_index, term, weight)`, topics from 0 and ranks from 1."""
@@ -149,9 +182,8 @@ class TopicModel:
 
     def to_table(self) -> DataFrame:
         """The whole model as `(term_index, term, idf, weights)` rows, which `SavedTopics` takes."""
-        matrix = self.lda.topicsMatrix().toArray()
-        weights = arrow.matrix_rows(matrix / matrix.sum(axis=0))
-        rows = pa.table({"term_index": np.arange(len(matrix)), "weights": weights})
+        weights = arrow.matrix_rows(self.probabilities)
+        rows = pa.table({"term_index": np.arange(len(weights)), "weights": weights})
         table = self.vocabulary.table
         joined = table.sparkSession.createDataFrame(rows).join(table, "term_index")
         return joined.select(F.col("term_index").cast("bigint"), "term", "idf", "weights")

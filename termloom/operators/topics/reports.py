@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import sum_by_position
+from termloom.functions.arrays import array_sum, sum_by_position
+from termloom.functions.barriers import computed_once
 from termloom.operators.lookup import Lookup
 from termloom.operators.ranking import tie_rounded, top_rows_per_group
 from termloom.runtime.partitioning import single_row
@@ -92,6 +93,39 @@ def coherence(
     return topics.join(scores, list(topic_keys), "left").fillna({"coherence": 0.0})
 
 
+def separation(documents: DataFrame) -> DataFrame:
+    """`(topic, n_documents, cosine_within, cosine_across)` from `(topic, indices, tfidf)` rows.
+
+    These are the exact mean cosines of a topic's documents with each other and with those of all
+    other topics; null where there is no such pair. A sum of cosines is the dot product of two sums
+    of unit vectors, so no pair is ever formed. Documents without a topic are left out.
+    """
+    length = F.sqrt(array_sum(F.transform("tfidf", lambda weight: weight * weight)))
+    # A further dimension, -1, in which every unit vector is 1, counts the documents.
+    entries = F.arrays_zip(F.array_append("indices", -1), F.array_append("tfidf", F.col("length")))
+    sums = (
+        documents.where(F.col("topic").isNotNull())
+        .withColumn("length", computed_once(length))
+        .select("topic", "length", F.inline(entries).alias("term_index", "weight"))
+        .groupBy("term_index", "topic")
+        .agg(F.sum(F.col("weight") / F.col("length")).alias("own"))
+        .withColumn("all", F.sum("own").over(Window.partitionBy("term_index")))
+    )
+    own, n = F.when(F.col("term_index") >= 0, F.col("own")), F.col("n_documents")
+    products = sums.groupBy("topic").agg(
+        F.min_by("own", "term_index").cast("bigint").alias("n_documents"),
+        F.sum(own * own).alias("within"),
+        F.sum(own * (F.col("all") - own)).alias("across"),
+    )
+    n_others = F.sum(n).over(Window.partitionBy()) - n
+    return products.select(
+        "topic",
+        "n_documents",
+        F.try_divide(F.col("within") - n, n * (n - 1.0)).alias("cosine_within"),
+        F.try_divide(F.col("across") / n, n_others).alias("cosine_across"),
+    )
+
+
 def topic_shares(mixtures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`(keys, topic, share, dominant)` rows for the documents that have a topic."""
     rows = mixtures.where(F.col("topic").isNotNull()).select(

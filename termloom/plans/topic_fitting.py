@@ -14,6 +14,7 @@ from termloom.operators.text import collect_tokens
 from termloom.operators.topics import nmf, reports, tuning
 from termloom.operators.topics.inference import SavedTopics
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
+from termloom.operators.topics.passes import history_table
 from termloom.plans.features import stem_groups
 from termloom.runtime.partitioning import single_row
 from termloom.runtime.workspace import materialize, report_path, scratch_path, stage_as_parquet
@@ -38,12 +39,27 @@ def lda_describe_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.describe_topics(lda_fit(spark, data_dir))
 
 
+def lda_fit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn ten topics and follow each through the passes, to see whether the fit has settled."""
+    model, _ = _fit(stored_paper_bags(spark, data_dir))
+    return history_table(spark, model.history)
+
+
 def lda_topic_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn ten topics and give every paper its mixture and its dominant topic."""
     model, features = _fit(stored_paper_bags(spark, data_dir))
     return model.assign(features).drop("n_terms")
 
 
+def lda_topic_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn ten topics and give each its size and how alike its papers are, to judge the fit."""
+    bags = stored_paper_bags(spark, data_dir)
+    model, features = _fit(bags)
+    vectors = model.vocabulary.vectors(bags, PAPER_KEY)
+    assigned = vectors.join(model.assign(features).select(*PAPER_KEY, "topic"), list(PAPER_KEY))
+    return reports.separation(assigned).withColumnRenamed("n_documents", "n_papers")
+
+
 def topic_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the papers' raw text to year, title and topic."""
     topics = lda_topic_mixture(spark, data_dir)

@@ -14,7 +14,8 @@ import pytest
 from termloom.jobs import topic_modelling
 from termloom.jobs.resumable_topics import ResumableTopics
 from termloom.operators.topics import tuning
-from termloom.operators.topics.lda import TERM_PRIOR, TopicFeatures, TopicModel, TopicSettings
+from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
+from termloom.operators.topics.optimizer import TERM_PRIOR
 from termloom.plans import features, files_sql, topic_fitting
 from termloom.sources.datasets import (
     PAPER_KEY,
@@ -305,7 +306,7 @@ def test_a_stopped_fit_resumes_to_the_same_result(spark, planted_dir, tmp_path,
     by_paper = {row[0]: row[1:] for row in unbroken}
     assert by_paper[0] == by_paper[90] and by_paper[0][0] == 41 and by_paper[91] == (1, None)
 
-    def stop(*_):
+    def stop(*_, **__):
         raise KeyboardInterrupt
 
     work = tmp_path / "stopped"
