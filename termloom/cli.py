@@ -17,6 +17,7 @@ from termloom.jobs import (
     exported_corpus,
     file_audit,
     prepared_corpus,
+    related_papers,
     resumable_topics,
     review_model,
     tagging,
@@ -37,15 +38,18 @@ JOBS = {
     "profile": corpus_profile.run,
     "profile-strict": corpus_profile.run_strict,
     "catalog": catalog.run,
+    "compact-catalog": catalog.compact,
     "prepare": prepared_corpus.run,
     "topics": topic_modelling.run,
     "topics-strict": topic_modelling.run_strict,
     "topics-holdout": topic_holdout.run,
     "corpus": exported_corpus.run_folder,
     "resumable-topics": resumable_topics.run,
+    "related-papers": related_papers.run,
     "classify": classification.run,
     "classify-binary": partial(classification.run, binary=True),
     "update-classifier": review_model.run,
+    "compact-classifier": review_model.compact,
     "decode-sequences": tagging.run_sequences,
     "train-and-tag": tagging.train_and_tag,
     "decode-lattices": tagging.run_lattices,
@@ -96,7 +100,10 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job, stream = STREAMS[options.name](spark, options.input, options.output)
-    job.start(stream, options.every).awaitTermination()
+    if options.compact_into:
+        job.compact_into(options.compact_into)
+    else:
+        job.start(stream, options.every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -121,14 +128,17 @@ def _parser() -> argparse.ArgumentParser:
     topics = job.add_argument_group("topic jobs")
     for field in fields(TopicSettings):
         flag = "--" + field.name.replace("_", "-")
-        topics.add_argument(flag, type=int, help=f"by default {field.default}")
+        default = "by corpus and cluster size" if field.default is None else field.default
+        topics.add_argument(flag, type=int, help=f"by default {default}")
     topics.add_argument("--lexicon", help="a folder with lemmas and stop_words, if not the input's")
     topics.add_argument("--stop-words", nargs="+", default=(), help="further words to leave out")
 
     stream = commands.add_parser("stream", parents=[common], help="start or resume a stream")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--output", required=True, help="the stream's own folder")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    mode = stream.add_mutually_exclusive_group()
+    mode.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    mode.add_argument("--compact-into", help="do not run, but rewrite the state to this new folder")
     stream.set_defaults(run=_run_stream)
     return parser
 

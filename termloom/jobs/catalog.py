@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.operators.lookup import Lookup
+from termloom.runtime import files
 from termloom.runtime.workspace import materialize
 from termloom.sources import deliveries
 from termloom.sources.store import KeyedTable, StoredTable
 from termloom.sources.tables import read_table
 
+_FIRST_BATCH = "start"
 _FIELDS = ["year", "title", "abstract", "full_text"]
 # Later wins. Starting rows have no delivery time, and null sorts first.
 _PRECEDENCE = ["delivered_at", "file_id", "record_no"]
@@ -43,7 +45,7 @@ class PaperCatalog:
             "record_no": F.col("paper_no"),
             "in_papers": F.lit(True),
         }
-        self.table.upsert(papers.dropna(subset=["source_id"]).withColumns(origin), "start")
+        self.table.append(papers.dropna(subset=["source_id"]).withColumns(origin), _FIRST_BATCH)
 
     def merge(self, delivered: DataFrame, rejected_dir: str) -> None:
         """Upsert the records of the paper files not met before, and set the broken ones aside.
@@ -59,10 +61,15 @@ class PaperCatalog:
         new = wanted.join(delivered.where(F.col("file_id").between(lowest, highest)), "left_semi")
         sound = deliveries.screen(new, f"{rejected_dir}/{batch}")
         records = deliveries.scan_typed(sound, screened=True).dropna(subset=["source_id"])
-        self.table.upsert(records.withColumn("in_papers", F.lit(False)), batch)
+        self.table.append(records.withColumn("in_papers", F.lit(False)), batch)
         # Written last: after a stop, merging the same files again does no harm.
         self.taken.append(new_files, batch)
 
+    def compact_into(self, path: str) -> None:
+        """Write the same catalogue, without the rows that were replaced, to a new folder."""
+        self.table.compact_into(f"{path}/papers", _FIRST_BATCH)
+        self.taken.compact_into(f"{path}/files", _FIRST_BATCH)
+
     def read(self) -> DataFrame:
         """The catalogue, with each row's `file_id` and `outcome`: kept, updated or inserted."""
         outcome = (
@@ -86,3 +93,9 @@ def run(
     delivered = deliveries.of_kind(deliveries.read_deliveries(spark, input_dir), "papers")
     catalog.merge(delivered, rejected_dir or f"{output_dir}/rejected")
     return catalog.read()
+
+
+def compact(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Rewrite the catalogue that `run` keeps in `input_dir`; later runs can use `output_dir`."""
+    files.require_absent(spark, output_dir)
+    PaperCatalog(spark, f"{input_dir}/catalog").compact_into(f"{output_dir}/catalog")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from termloom.functions.dates import utc_date
 from termloom.operators.bayes.model import NaiveBayesModel
 from termloom.operators.features import array_statistics
+from termloom.runtime import files
 from termloom.runtime.sizing import collect_bounded
 from termloom.sources.datasets import distinct_reviews
 from termloom.sources.store import KeyedTable
@@ -66,7 +67,7 @@ class StoredReviewModel:
         )
         sizes = reviews.groupBy("label").count()
         rows = terms.union(sizes.select(F.lit(True), F.lit(""), "label", F.lit(0), "count"))
-        self.table.upsert(rows.withColumn("quarter", F.lit(first_day)), f"{first_day}-{size}")
+        self.table.append(rows.withColumn("quarter", F.lit(first_day)), f"{first_day}-{size}")
 
     def term_counts(self) -> DataFrame:
         """`(term, label, n, n_reviews, last_batch)` for the pairs seen together."""
@@ -95,3 +96,9 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     model = StoredReviewModel(spark, output_dir)
     model.merge(read_table(spark, input_dir, "reviews"))
     return model.term_counts()
+
+
+def compact(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Rewrite the model that `run` keeps in `input_dir`; later runs can use `output_dir`."""
+    files.require_absent(spark, output_dir)
+    StoredReviewModel(spark, input_dir).table.compact_into(output_dir, "compacted")

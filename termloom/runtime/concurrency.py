@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,9 @@ from pyspark.sql import SparkSession
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of all steps, so that one's short stages fill the cores another leaves idle.
 
-    The steps stay in the caller's job group and are cancelled with it.
+    The steps stay in the caller's scratch scope and job group, and are cancelled with it.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inherit = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [step.result() for step in running]

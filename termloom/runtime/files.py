@@ -10,9 +10,13 @@ from pyspark.sql import SparkSession
 _GLOB_CHARACTERS = "\\*?[]{}"
 
 
+def _settings(spark: SparkSession):
+    return spark._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(_settings(spark)), location
 
 
 def parent(path: str) -> str:
@@ -44,10 +48,22 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
-    """Create a uniquely named folder under `parent` that goes when the application ends."""
-    path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+def copy_small_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy bookkeeping files, such as a stream's offsets, to a path that is not yet taken."""
+    require_absent(spark, target)
+    places, settings = (*_locate(spark, source), *_locate(spark, target)), _settings(spark)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, settings)
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder under `parent`. At the latest, it goes with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

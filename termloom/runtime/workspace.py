@@ -2,38 +2,51 @@
 
 from __future__ import annotations
 
-import tempfile
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.runtime import files
+from termloom.runtime.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
-_planning = threading.Lock()
+_scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`, or on one machine else one in the warehouse."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="termloom-")
+    folder = checkpoints = spark.conf.get(CHECKPOINT_SETTING, None)
+    if not folder and context.master.startswith("local"):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/termloom"
+    if not (folder := folder or context.getCheckpointDir()):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(checkpoints or TemporaryFolder(spark, folder, "checkpoints").path)
     return folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage, valid until the application ends."""
-    return f"{files.make_temporary_folder(spark, shared_folder(spark), purpose)}/output"
+    """An unused path on shared storage, valid until its `scratch_scope` or the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    _scoped_folders.get([]).append(folder)
+    return f"{folder.path}/output"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the tables that the enclosed code stages. Write its results before leaving."""
+    folders: list[TemporaryFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def report_path(spark: SparkSession, purpose: str) -> str:
@@ -47,20 +60,29 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def _handed_over(table: DataFrame, session: SparkSession) -> DataFrame:
+    """The same table in another session of the application."""
+    view = f"termloom_{uuid.uuid4().hex}"
+    table.createGlobalTempView(view)
+    try:
+        database = session.conf.get("spark.sql.globalTempDatabase")
+        return session.table(f"{database}.{view}").select("*")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def materialize_clustered(table: DataFrame) -> DataFrame:
     """Like `materialize`, for a table from `cluster_by`: grouping on its keys needs no new shuffle.
 
-    The checkpoint of an adaptive plan forgets its partitioning, so this one plan is fixed ahead.
+    The checkpoint of an adaptive plan forgets its partitioning, so this one plan is made in a
+    session of its own. The caller's session, which other threads may be using, stays as it is.
     """
-    settings, fixed = table.sparkSession.conf, table.select("*")
-    with _planning:
-        adaptive = settings.get(_ADAPTIVE_SETTING)
-        settings.set(_ADAPTIVE_SETTING, "false")
-        try:
-            fixed._jdf.queryExecution().executedPlan()
-        finally:
-            settings.set(_ADAPTIVE_SETTING, adaptive)
-    return materialize(fixed)
+    spark = table.sparkSession
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, "spark.sql.adaptive.enabled": "false"}.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    return _handed_over(materialize(_handed_over(table, own)), spark)
 
 
 @contextmanager

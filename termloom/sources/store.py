@@ -1,57 +1,30 @@
-"""Restart-safe Parquet output for long and incremental jobs.
+"""Parquet tables that grow by batches, for incremental jobs.
 
-Every write goes to a folder of its own and counts only once a marker file says it is complete.
-Nothing is renamed, overwritten or deleted, so a stopped job leaves earlier output readable,
-on object stores too. Each path takes one writer at a time.
+A table is a folder of `batch=<name>` folders, each written once. Reading is a plain scan of the
+finished ones, in which Spark prunes the partitions and a `groupBy` merges the rows of a key.
 """
 
 from __future__ import annotations
 
-import bisect
 import re
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import KW_ONLY, dataclass
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import KW_ONLY, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termloom.operators.lookup import Lookup
-from termloom.runtime import files
-from termloom.runtime.sizing import estimated_bytes
+from termloom.runtime.restarts import finished_attempts, write_once
 
 Merge = Callable[[GroupedData], DataFrame]
 
-_MARKER = "_COMPLETE"
 _BATCH_NAME = re.compile(r"[\w-]+")
 
 
-def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
-    """The path of the finished attempt under `folder`; calls `write(path)` if there is none."""
-    if markers := files.find(spark, folder, f"*/{_MARKER}"):
-        return markers[0].removesuffix(f"/{_MARKER}")
-    attempt = f"{folder}/{uuid.uuid4().hex}"
-    write(attempt)
-    files.touch(spark, f"{attempt}/{_MARKER}")
-    return attempt
-
-
-class _Version(NamedTuple):
-    """Write number `last`, which holds the rows of all writes after number `after`."""
-
-    last: int
-    after: int
-    batch: str
-    path: str
-
-
 @dataclass(frozen=True)
 class StoredTable:
-    """A table that grows by named batches. Offering a batch again changes nothing.
+    """A table of named batches. Offering a batch again changes nothing.
 
-    Every `fan_in`-th write takes in the ones since the last such write, and so on upwards. After n
-    batches, the folders that a read opens and the times a row was rewritten are both about log n.
     Rows are partitioned by the integer `partition`, if given, so that a read can skip most of them.
     """
 
@@ -60,129 +33,61 @@ class StoredTable:
     schema: str
     _: KW_ONLY
     partition: Column | None = None
-    fan_in: int = 8
-
-    def has_batch(self, batch: str | int) -> bool:
-        for attempt in files.find(self.spark, f"{self.path}/data/{batch}", "*"):
-            version = self._version(int(attempt.rpartition("/")[2].partition("-")[0]))
-            if version and version.batch == str(batch):
-                return True
-        return False
 
-    def batches(self) -> list[str]:
-        """The names of all batches taken so far, in order."""
-        return [version.batch for version in self._all_versions()]
+    def batches(self) -> dict[str, str]:
+        """The folder of each batch taken so far, by name."""
+        folders = finished_attempts(self.spark, self.path, within="batch=*/")
+        return {folder.split("/")[-2].removeprefix("batch="): folder for folder in folders}
 
     def append(self, rows: DataFrame, batch: str | int) -> None:
-        if not self.has_batch(batch):
-            number, span = self._n_writes() + 1, 1
-            while number % (span * self.fan_in) == 0:
-                span *= self.fan_in
-            if absorbed := self._live_versions(number - 1, after=number - span):
-                rows = self._load(absorbed).union(rows.select(self._columns))
-            self._write(self._merged(rows), batch, number, after=number - span)
-
-    def replace(self, rows: DataFrame, batch: str | int) -> None:
-        """Make `rows` the whole table. Earlier versions stay on disk, unread."""
-        if not self.has_batch(batch):
-            self._write(rows, batch, self._n_writes() + 1, after=0)
-
-    def read(self) -> DataFrame:
-        return self._load(self._live_versions(self._n_writes()))
-
-    def read_partitions(self, partitions: Sequence[int]) -> DataFrame:
-        """The stored rows of some partitions. No file of another is listed or opened."""
-        names = ",".join(f"partition={partition}" for partition in partitions)
-        versions = self._live_versions(self._n_writes()) if partitions else []
-        found = (files.find(self.spark, version.path, f"{{{names}}}") for version in versions)
-        return self._scan([folder for folders in found for folder in folders])
-
-    def is_new(self) -> bool:
-        """Whether no batch has been taken yet."""
-        return self._version(1) is None
-
-    def superseded_paths(self) -> list[str]:
-        """Folders whose Parquet files are no longer read; the folders themselves must stay."""
-        live = set(self._live_versions(self._n_writes()))
-        return [version.path for version in self._all_versions() if version not in live]
-
-    @property
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _write(self, rows: DataFrame, batch: str | int, number: int, after: int) -> None:
         if not _BATCH_NAME.fullmatch(str(batch)):
             raise ValueError(f"a batch name holds only letters, digits, - and _, not {batch!r}")
-        rows, attempt = rows.select(self._columns), f"{number}-{uuid.uuid4().hex}"
+        rows = self._merged(rows).select(self._columns)
         if self.partition is None:
             writer = rows.write
         else:
             placed = rows.withColumn("partition", self.partition).hint("rebalance", "partition")
             writer = placed.write.partitionBy("partition")
-        writer.parquet(f"{self.path}/data/{batch}/{attempt}")
-        # A replacement among the absorbed writes hides all that came before it.
-        after = min([after, *(older.after for older in self._live_versions(number - 1, after))])
-        files.touch(self.spark, f"{self.path}/log/{number}/{after}.{batch}.{attempt}")
-
-    def _version(self, number: int) -> _Version | None:
-        for marker in files.find(self.spark, f"{self.path}/log/{number}", "*"):
-            after, batch, attempt = marker.rpartition("/")[2].split(".")
-            return _Version(number, int(after), batch, f"{self.path}/data/{batch}/{attempt}")
-        return None
-
-    def _n_writes(self) -> int:
-        """Found by bisection, as listing the log would take longer with every batch."""
-        bound = 1
-        while self._version(bound):
-            bound *= 2
-        return bisect.bisect(range(1, bound), False, bound // 2, key=lambda n: not self._version(n))
-
-    def _all_versions(self) -> list[_Version]:
-        return [self._version(number + 1) for number in range(self._n_writes())]
-
-    def _live_versions(self, last: int, after: int = 0) -> list[_Version]:
-        versions = []
-        while last > after:
-            versions.insert(0, self._version(last))
-            last = versions[0].after
-        return versions
+        write_once(self.spark, f"{self.path}/batch={batch}", writer.parquet)
+
+    def read(
+        self, batches: Iterable[str] | None = None, partitions: Sequence[int] | None = None
+    ) -> DataFrame:
+        """All rows, or those of some batches or partitions."""
+        taken = self.batches()
+        folders = [taken[name] for name in (taken if batches is None else batches)]
+        schema = f"{self.schema}, batch string, attempt string, partition int"
+        reader = self.spark.read.schema(schema)
+        rows = (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
+        if partitions is not None:
+            rows = rows.where(F.col("partition").isin(*partitions))
+        return self._merged(rows).select(self._columns)
+
+    def compact_into(
+        self, path: str, batch: str | int, batches: Iterable[str] | None = None
+    ) -> StoredTable:
+        """Write what `read` gives as the only batch of a new table. This one stays as it is."""
+        compacted = replace(self, path=path)
+        compacted.append(self.read(batches), batch)
+        return compacted
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+    @property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
-    def _load(self, versions: Sequence[_Version]) -> DataFrame:
-        return self._scan([version.path for version in versions])
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 @dataclass(frozen=True)
 class KeyedTable(StoredTable):
-    """A stored table with one row per key, for upserts.
+    """A stored table that reads as one row per key, so that appending is an upsert.
 
     `merge` reduces the rows of one key to a single row, by adding counts or choosing the newest.
-    An upsert writes only its own rows, and reading applies `merge` to what is not yet compacted.
     """
 
     keys: Sequence[str]
     merge: Merge
 
-    def upsert(self, rows: DataFrame, batch: str | int) -> None:
-        self.append(rows, batch)
-
-    def read(self) -> DataFrame:
-        versions = self._live_versions(self._n_writes())
-        base, changes = self._load(versions[:1]), self._load(versions[1:])
-        if len(versions) <= 1:
-            return base
-        if estimated_bytes(base) > 8 * estimated_bytes(changes):
-            touched = Lookup.of(changes.select(*self.keys).distinct(), *self.keys)
-            if touched.small:
-                # The many rows that no change touches pass through without a shuffle.
-                merged = self._merged(touched.join(base, "left_semi").unionByName(changes))
-                return merged.unionByName(touched.join(base, "left_anti"))
-        return self._merged(base.union(changes))
-
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows.groupBy(*self.keys)).select(self._columns)
+        return self.merge(rows.groupBy(*self.keys))

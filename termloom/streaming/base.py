@@ -8,7 +8,7 @@ what is still missing, and each batch combines hot keys before it shuffles them.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from termloom.runtime import files
 from termloom.runtime.workspace import materialize
 from termloom.sources.store import KeyedTable, Merge, StoredTable
 
+BEFORE_STREAM = "start"
+
+_CHECKPOINT = "checkpoint"
 _ID_RANGE_BITS = 16
 _WEEK_SECONDS = 7 * 24 * 3600
 _MAX_PARTITIONS = 1024
@@ -52,8 +55,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream every `interval`, or without one until it has no more input."""
-        checkpoint = f"{self.output_dir}/checkpoint"
-        has_run = any(table.has_batch(0) for table in self._tables)
+        checkpoint = f"{self.output_dir}/{_CHECKPOINT}"
+        has_run = any(newest_batch(table) != BEFORE_STREAM for table in self._tables)
         if has_run and not files.exists(self.spark, checkpoint):
             # Batch ids would start over, and new batches would be mistaken for stored ones.
             raise RuntimeError(f"{checkpoint} is missing; start again in a new output folder")
@@ -66,6 +69,30 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def compact_into(self, output_dir: str) -> None:
+        """Write a stopped stream's state to a new folder, one batch per table, to resume it there.
+
+        Each table keeps its newest batch id, so a batch that was cut short is still completed.
+        """
+        files.require_absent(self.spark, output_dir)
+        self._compact_state(output_dir)
+        # Copied last, so that a compaction that was stopped cannot be resumed from.
+        checkpoints = (f"{folder}/{_CHECKPOINT}" for folder in (self.output_dir, output_dir))
+        files.copy_small_folder(self.spark, *checkpoints)
+
+    def _compact_state(self, output_dir: str) -> None:
+        for table in self._tables:
+            path = output_dir + table.path.removeprefix(self.output_dir)
+            table.compact_into(path, newest_batch(table), self._needed_batches(table))
+
+    def _needed_batches(self, table: StoredTable) -> Iterable[str]:
+        return table.batches()
+
+
+def newest_batch(table: StoredTable) -> str:
+    """The highest batch id that a stream's table has taken, or else `BEFORE_STREAM`."""
+    return max(filter(str.isdigit, table.batches()), key=int, default=BEFORE_STREAM)
+
 
 def id_range(column: str) -> Column:
     """A partition for each run of ids. The numbers wrap around, so sparse ids make no more."""
@@ -82,11 +109,11 @@ def matching(stored: StoredTable, batch: DataFrame, keys: Sequence[str]) -> Data
 
     Rows with equal keys must belong to the same partition.
     """
-    if stored.is_new():
+    if not stored.batches():
         return stored.read().where(F.lit(False))
     wanted = materialize(batch.select(*keys, stored.partition.alias("partition")).distinct())
     lookup, (partitions,) = Lookup.measured(wanted, keys, F.collect_set("partition"))
-    return lookup.join(stored.read_partitions(partitions), "left_semi")
+    return lookup.join(stored.read(partitions=partitions), "left_semi")
 
 
 def unseen(batch: DataFrame, stored: StoredTable, keys: Sequence[str]) -> DataFrame:

@@ -8,14 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators.bayes.model import NaiveBayesModel
+from termloom.runtime.restarts import write_once
 from termloom.sources.datasets import read_lexicon, read_reviews, read_saved_topics, read_tagger
 from termloom.sources.deliveries import stream_deliveries
-from termloom.sources.store import write_once
 from termloom.sources.tables import stream_table
 from termloom.streaming.base import StreamJob
 from termloom.streaming.ingest import InstitutionCounts, PaperIngest
 from termloom.streaming.papers import TermStatistics, TopicAssignment, TopicModelUpdate
-from termloom.streaming.reviews import DailySentiment, ReviewClassifier
+from termloom.streaming.reviews import DailySentiment, ReviewClassifier, model_folder
 from termloom.streaming.tagging import PathTracker
 
 
@@ -60,7 +60,7 @@ def _sentiment_model(spark: SparkSession, data_dir: str, output_dir: str) -> Nai
     def train(path: str) -> None:
         NaiveBayesModel.train(read_reviews(spark, data_dir)).save(path)
 
-    return NaiveBayesModel.load(spark, write_once(spark, f"{output_dir}/model", train))
+    return NaiveBayesModel.load(spark, write_once(spark, model_folder(output_dir), train))
 
 
 def review_classifier(spark: SparkSession, data_dir: str, output_dir: str) -> Feed:

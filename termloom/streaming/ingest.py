@@ -57,7 +57,7 @@ class InstitutionCounts(StreamJob):
             "institution", F.col("count").alias("num_papers"), F.lit(0).alias("distinct_papers")
         )
         papers = new_pairs.select("institution", F.lit(0), F.lit(1))
-        self.counts.upsert(authorships.union(papers), batch_id)
+        self.counts.append(authorships.union(papers), batch_id)
         # Written last, so that a replayed batch finds the same pairs new.
         self.pairs.append(new_pairs, batch_id)
 

@@ -11,7 +11,8 @@ from termloom.operators.features import inverse_document_frequency, term_frequen
 from termloom.operators.text import Lexicon, term_rows
 from termloom.operators.topics.inference import SavedTopics
 from termloom.sources.datasets import PAPER_KEY, paper_documents
-from termloom.streaming.base import StreamJob
+from termloom.sources.store import StoredTable
+from termloom.streaming.base import BEFORE_STREAM, StreamJob, newest_batch
 
 
 def _add_statistics(rows: GroupedData) -> DataFrame:
@@ -39,7 +40,7 @@ class TermStatistics(StreamJob):
         held = counted.where(F.col("tf") > 0).withColumnRenamed("tf", "n")
         rows = held.union(documents.select(*keys, F.lit(self._EVERY_PAPER), F.lit(0)))
         per_paper = {"df": F.lit(1), "first_year": F.col("year")}
-        self.counts.upsert(rows.withColumns(per_paper), batch_id)
+        self.counts.append(rows.withColumns(per_paper), batch_id)
 
     def result(self) -> DataFrame:
         """`(term, n, df, idf, first_year)`."""
@@ -93,19 +94,25 @@ class TopicModelUpdate(StreamJob):
         self.versions = self.table("versions", schema)
         counts = F.transform("weights", lambda weight: weight * prior_weight)
         first = model.terms.table.withColumns({"version": F.lit(0), "counts": counts})
-        self.versions.replace(first, "start")
+        self.versions.append(first, BEFORE_STREAM)
+
+    def _needed_batches(self, table: StoredTable) -> list[str]:
+        return [newest_batch(table)]
+
+    def _newest(self) -> DataFrame:
+        return self.versions.read(self._needed_batches(self.versions))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         terms = term_rows(paper_documents(batch), PAPER_KEY, self.lexicon)
         added = SavedTopics.of(self.result()).expected_counts(terms, PAPER_KEY)
-        merged = self.versions.read().join(added.toDF("term_index", "added"), "term_index", "left")
+        merged = self._newest().join(added.toDF("term_index", "added"), "term_index", "left")
         counts = F.coalesce(F.zip_with("counts", "added", lambda old, new: old + new), "counts")
         updated = merged.withColumns({"version": F.col("version") + 1, "counts": counts})
-        self.versions.replace(updated, batch_id)
+        self.versions.append(updated, batch_id)
 
     def result(self) -> DataFrame:
         """The newest model as `(version, term_index, term, idf, weights)`."""
-        newest = self.versions.read()
+        newest = self._newest()
         totals = newest.agg(sum_by_position("counts", self.n_topics)).first()[0]
         weights = F.zip_with("counts", F.lit(totals), lambda count, total: count / total)
         return newest.withColumn("weights", weights).drop("counts")

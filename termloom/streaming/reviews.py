@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.dates import utc_date
 from termloom.operators.bayes.model import NaiveBayesModel
+from termloom.runtime.restarts import write_once
 from termloom.runtime.workspace import materialize
 from termloom.sources.datasets import REVIEW_KEY, distinct_reviews
 from termloom.sources.store import StoredTable
@@ -21,12 +22,26 @@ def _first_deliveries(batch: DataFrame, taken: StoredTable) -> DataFrame:
     return unseen(distinct_reviews(batch), taken, REVIEW_KEY)
 
 
-class ReviewClassifier(StreamJob):
-    """Appends one prediction per unlabelled review, however late or often it is delivered."""
+def model_folder(output_dir: str) -> str:
+    """Where a stream keeps the classifier that it was started with."""
+    return f"{output_dir}/model"
+
 
+class _ClassifyingJob(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, model: NaiveBayesModel) -> None:
         super().__init__(spark, output_dir)
         self.model = model
+
+    def _compact_state(self, output_dir: str) -> None:
+        super()._compact_state(output_dir)
+        write_once(self.spark, model_folder(output_dir), self.model.save)
+
+
+class ReviewClassifier(_ClassifyingJob):
+    """Appends one prediction per unlabelled review, however late or often it is delivered."""
+
+    def __init__(self, spark: SparkSession, output_dir: str, model: NaiveBayesModel) -> None:
+        super().__init__(spark, output_dir, model)
         schema = "review_id bigint, film_id bigint, arrived_at timestamp, predicted int"
         self.predictions = self.table("predictions", schema, week_of("arrived_at"))
 
@@ -43,7 +58,7 @@ def _add_counts(rows: GroupedData) -> DataFrame:
     return rows.agg(F.sum("n_reviews").alias("n_reviews"))
 
 
-class DailySentiment(StreamJob):
+class DailySentiment(_ClassifyingJob):
     """Counts reviews per UTC posting day and class; late and undated ones go to `late`.
 
     Lateness compares a review's own two timestamps, so it does not depend on the other reviews
@@ -57,8 +72,8 @@ class DailySentiment(StreamJob):
         model: NaiveBayesModel,
         max_delay: datetime.timedelta = datetime.timedelta(hours=48),
     ) -> None:
-        super().__init__(spark, output_dir)
-        self.model, self.max_delay = model, max_delay
+        super().__init__(spark, output_dir, model)
+        self.max_delay = max_delay
         schema, keys = "posted_on date, sentiment int, n_reviews bigint", ["posted_on", "sentiment"]
         self.counts = self.keyed_table("counts", schema, keys, _add_counts)
         self.late = self.table("late", SCHEMAS["reviews"])
@@ -75,7 +90,7 @@ class DailySentiment(StreamJob):
             F.col("assigned").alias("sentiment"),
             F.lit(1).alias("n_reviews"),
         )
-        self.counts.upsert(rows, batch_id)
+        self.counts.append(rows, batch_id)
         self.late.append(reviews.where(~on_time), batch_id)
         # Written last, so that a replayed batch finds the same reviews new.
         self.seen.append(reviews, batch_id)

@@ -44,7 +44,7 @@ class PathTracker(StreamJob):
         touched = materialize(both.groupBy(earlier.columns).agg(F.min("is_new").alias("is_new")))
         arrivals = touched.groupBy("seq_id").agg(F.max("arrived_at").alias("last_arrival"))
         decoded = best_paths(self.model, Sequences.of(touched, n_states=self.model.n_states))
-        self.paths.upsert(decoded.join(arrivals, "seq_id"), batch_id)
+        self.paths.append(decoded.join(arrivals, "seq_id"), batch_id)
         self.words.append(touched.where("is_new"), batch_id)
 
     def result(self) -> DataFrame:

@@ -115,6 +115,13 @@ def test_names_come_from_headers_and_types_from_values(spark):
     assert_rows(scanned.select("id", "share", "name"), expected)
 
 
+def test_a_header_may_use_the_names_of_the_readers_own_columns(spark):
+    names = ["record_no", "File_Id", "_file_id", "delivered_at", "fields", "header", "texts"]
+    scanned = deliveries.scan_inferred(delivered(spark, f"{','.join(names)}\n-5,7,8,noon,a,b,c"))
+    assert scanned.columns == ["__file_id", *names]
+    assert_rows(scanned, [(0, -5, 7, 8, "noon", "a", "b", "c")])
+
+
 def test_a_column_with_any_other_text_stays_text(spark):
     rows = [("1", "007", "1.5", "9" * 30), ("2", "42", "2", "1"), ("MIT", "7", "x", "2")]
     text = "\n".join(["a,b,c,d", *map(",".join, rows)])
@@ -158,16 +165,16 @@ def test_both_profile_jobs_keep_text_that_looks_numeric(spark, mostly_numeric_di
     "query", [files.corpus_profile_job, files.paper_catalog_upsert, topic_fitting.topic_model_job]
 )
 def test_rejected_files_lie_in_no_temporary_folder(spark, awkward_dir, caplog, monkeypatch, query):
-    temporary, make = [], workspace.files.make_temporary_folder
+    temporary, make = [], workspace.TemporaryFolder
 
     def watched(*arguments):
         temporary.append(make(*arguments))
         return temporary[-1]
 
-    monkeypatch.setattr(workspace.files, "make_temporary_folder", watched)
+    monkeypatch.setattr(workspace, "TemporaryFolder", watched)
     query(spark, awkward_dir)
     (folder,) = re.findall(r"all are kept in (\S+)", caplog.text)
-    assert temporary and not folder.startswith(tuple(temporary))
+    assert temporary and not folder.startswith(tuple(made.path for made in temporary))
     assert spark.read.parquet(folder).count() >= 2
 
 

@@ -22,6 +22,9 @@ from termloom.plans import (
     topic_fitting,
 )
 from termloom.runtime import sizing, workspace
+from termloom.runtime.concurrency import side_by_side
+from termloom.runtime.files import exists
+from termloom.sources.datasets import stored_paper_bags
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.test_queries_against_sql import STATEMENTS
 
@@ -197,6 +200,32 @@ def test_scratch_paths_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(workspace.shared_folder(spark))
 
 
+def test_a_session_without_a_shared_folder_uses_its_warehouse(spark):
+    session = spark.newSession()
+    session.conf = {"spark.sql.warehouse.dir": spark.conf.get("spark.sql.warehouse.dir")}
+    assert workspace.shared_folder(session).startswith(session.conf["spark.sql.warehouse.dir"])
+
+
+def test_a_scope_releases_the_tables_staged_in_it_and_no_others(spark):
+    def stage():
+        return workspace.stage_as_parquet(spark.range(3)).inputFiles()[0]
+
+    before = stage()
+    with workspace.scratch_scope():
+        outer = side_by_side(spark, stage, stage)
+        with pytest.raises(KeyboardInterrupt), workspace.scratch_scope():
+            inner = stage()
+            raise KeyboardInterrupt
+        assert [exists(spark, path) for path in (*outer, inner)] == [True, True, False]
+    assert [exists(spark, path) for path in (before, *outer)] == [True, False, False]
+
+
+def test_storing_clustered_rows_leaves_the_session_as_it_is(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", None)
+    assert stored_paper_bags(spark, awkward_dir).sparkSession is spark
+    assert not spark.catalog.listTables("global_temp")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

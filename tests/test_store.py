@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from termloom.cli import main
+from termloom.jobs import review_model
 from termloom.jobs.catalog import PaperCatalog, run
 from termloom.plans import files_sql
-from termloom.sources import deliveries, store
+from termloom.sources import deliveries
 from termloom.sources.store import KeyedTable, StoredTable
 from termloom.sources.tables import read_table
 from tests.support import tables
@@ -13,53 +15,51 @@ from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.faults import stop_at_commit
 
 
-def counter(spark, path, fan_in=8):
+def counter(spark, path, **options):
     def add(rows):
         return rows.agg(F.sum("n").alias("n"))
 
-    return KeyedTable(spark, str(path), "id bigint, n bigint", ["id"], add, fan_in=fan_in)
+    return KeyedTable(spark, str(path), "id bigint, n bigint", ["id"], add, **options)
 
 
 def ones(spark, start, stop):
     return spark.range(start, stop, 1, 1).withColumn("n", F.lit(1))
 
 
-def test_batches_count_once_across_compactions(spark, tmp_path):
-    table = counter(spark, tmp_path, fan_in=2)
+def test_batches_count_once_and_a_stopped_one_not_at_all(spark, tmp_path):
+    table = counter(spark, tmp_path / "new")
     assert table.read().count() == 0
+    for batch in (3, 9):
+        with stop_at_commit(1):
+            table.append(ones(spark, 0, 99), batch)
     for batch in [4, 0, 1, 4, 2, 3, 0]:
-        table.upsert(ones(spark, 0, batch + 1), batch)
-    assert table.batches() == list("40123")
-    assert len(table.superseded_paths()) == 3
+        table.append(ones(spark, 0, batch + 1), batch)
+    assert sorted(table.batches()) == list("01234")
     assert_rows(table.read(), [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)])
-
-
-def test_the_folders_read_and_listed_stay_few_over_a_hundred_batches(spark, tmp_path, monkeypatch):
-    table = StoredTable(spark, str(tmp_path), "id bigint")
-    for batch in range(100):
-        table.append(ones(spark, batch, batch + 1), batch)
-    listed, find = [], store.files.find
-    monkeypatch.setattr(store.files, "find", lambda *at: listed.append(find(*at)) or listed[-1])
-    stored = table.read()
-    assert len({name.rpartition("/")[0] for name in stored.inputFiles()}) == 1 + 4 + 4
-    assert len(listed) < 30 and max(map(len, listed)) == 1
-    assert_rows(stored, [(batch,) for batch in range(100)])
-
-
-def test_compaction_does_not_bring_replaced_rows_back(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "id bigint", fan_in=2)
-    for batch in range(8):
-        (table.replace if batch == 4 else table.append)(ones(spark, batch, batch + 1), batch)
-        assert_rows(table.read(), [(n,) for n in range(0 if batch < 4 else 4, batch + 1)])
-
-
-def test_a_small_change_does_not_shuffle_a_large_table(spark, tmp_path):
-    table = counter(spark, tmp_path)
-    table.upsert(ones(spark, 0, 50_000), "base")
-    table.upsert(ones(spark, 49_999, 50_001), "change")
-    merged = table.read()
-    assert "LeftAnti, BuildRight" in merged._jdf.queryExecution().executedPlan().toString()
-    assert_rows(merged.groupBy("n").count(), [(1, 50_000), (2, 1)])
+    assert_rows(table.read(["0", "1"]), [(0, 2), (1, 1)])
+
+
+def test_compaction_writes_the_merged_rows_to_a_new_folder(spark, tmp_path):
+    table = counter(spark, tmp_path / "old", partition=F.col("id") % 2)
+    for batch in range(4):
+        table.append(ones(spark, 0, batch), batch)
+    before = sorted((tmp_path / "old").rglob("*"))
+    compacted = table.compact_into(f"{tmp_path}/new", 3)
+    assert spark.read.parquet(compacted.path).count() == 3
+    for batch in (3, 4):
+        compacted.append(ones(spark, 0, batch), batch)
+    assert_rows(compacted.read(), [(0, 4), (1, 3), (2, 2), (3, 1)])
+    assert_rows(compacted.read(partitions=[1]), [(1, 3), (3, 1)])
+    assert sorted((tmp_path / "old").rglob("*")) == before
+
+
+@pytest.mark.parametrize("job, name", [(run, "catalog"), (review_model.run, "classifier")])
+def test_a_job_goes_on_from_its_compacted_folder(spark, awkward_dir, tmp_path, job, name):
+    expected = rows_of(job(spark, awkward_dir, f"{tmp_path}/old"))
+    main(f"job compact-{name} --input {tmp_path}/old --output {tmp_path}/new".split())
+    written = sorted((tmp_path / "new").rglob("*"))
+    assert_rows(job(spark, awkward_dir, f"{tmp_path}/new"), expected)
+    assert sorted((tmp_path / "new").rglob("*")) == written
 
 
 def test_a_batch_name_cannot_leave_the_table(spark, tmp_path):

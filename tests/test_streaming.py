@@ -1,11 +1,13 @@
 """Streams give the batch result, however rows are ordered and batched and wherever they stop."""
 
+import itertools
 import os
 import random
 
 import numpy as np
 import pytest
 
+from termloom.cli import main
 from termloom.operators.bayes.model import NaiveBayesModel
 from termloom.plans import profile_sql, streams, streams_sql
 from termloom.sources.datasets import read_lexicon, read_reviews, read_saved_topics
@@ -75,6 +77,35 @@ def test_stops_batches_and_file_dates_change_nothing(spark, awkward_dir, tmp_pat
     assert_rows(result, expected(awkward_dir))
 
 
+@pytest.mark.parametrize("feed", [feeds.daily_sentiment, feeds.institution_counts])
+def test_a_stream_stopped_in_a_batch_goes_on_once_compacted(spark, awkward_dir, tmp_path, feed):
+    name, _, expected = FEEDS[feed]
+
+    def restart(folder, data_dir=awkward_dir):
+        job, _ = feed(spark, data_dir, f"{tmp_path}/{folder}")
+        return job.catch_up(stream_table(spark, f"{tmp_path}/in", name, files_per_batch=1))
+
+    first, *later = (tables.AWKWARD[name][i::3] for i in range(3))
+    tables.deliver(tmp_path / "in", name, first)
+    restart("old")
+    for batch in later:
+        tables.deliver(tmp_path / "in", name, batch)
+    with stop_at_commit(2):
+        restart("old")
+    feed(spark, awkward_dir, f"{tmp_path}/old").job.compact_into(f"{tmp_path}/new")
+    # Without its data folder, the job could not train its classifier anew.
+    assert_rows(restart("new", data_dir=f"{tmp_path}/gone"), expected(awkward_dir))
+
+
+def test_compaction_keeps_only_the_newest_topic_model(spark, awkward_dir, tmp_path):
+    stream = f"stream update-topics --input {awkward_dir} --output {tmp_path}"
+    main(f"{stream}/old".split())
+    main(f"{stream}/old --compact-into {tmp_path}/new".split())
+    assert_rows(spark.read.parquet(f"{tmp_path}/new/versions").select("version").distinct(), [(1,)])
+    old, new = (feeds.topic_model_update(spark, awkward_dir, str(at)) for at in tmp_path.iterdir())
+    assert_rows(new.job.catch_up(new.stream), rows_of(old.job.catch_up(old.stream)))
+
+
 def test_stored_tables_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_path):
     job, stream = feeds.institution_counts(spark, awkward_dir, str(tmp_path))
     job.process(read_table(spark, awkward_dir, "authors"), 0)
@@ -83,7 +114,12 @@ def test_stored_tables_without_their_checkpoint_are_refused(spark, awkward_dir,
 
 
 def opened_partitions(table):
-    return {name.split("/")[-2] for name in table.inputFiles() if "partition=" in name}
+    """The partitions whose files are left to the scans after Spark has pruned them."""
+    leaves = table._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(i) for i in range(leaves.size())]
+    tasks = (scan.inputRDD().partitions() for scan in scans if "parquet" in scan.nodeName())
+    opened = (file for task in itertools.chain(*tasks) for file in task.files())
+    return {file.toPath().getParent().getName() for file in opened}
 
 
 def test_redeliveries_are_sought_only_in_their_weeks_of_arrival(spark, awkward_dir, tmp_path):
