@@ -44,6 +44,13 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first or differs from the one before it."""
+    differs = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=differs[1:])
+    return differs
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The integers of each range, end to end."""
     offsets = offsets_of(sizes)

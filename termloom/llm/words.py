@@ -11,6 +11,7 @@ from termloom.llm.batches import joined_bytes, offsets_of, split_bytes
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+NOT_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 
 _LOWER_CASE = bytes(range(256)).lower()
 
