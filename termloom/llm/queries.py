@@ -13,7 +13,12 @@ from termloom.llm.language_model import LanguageModel
 from termloom.llm.line_duplicates import LineDuplicates
 from termloom.llm.near_duplicates import NearDuplicates
 from termloom.llm.recipe import read_corpus_table
+from termloom.llm.repeated_substrings import RepeatedSubstrings, bytes_outside
 from termloom.llm.sharding import document_bytes, read_manifest, write_shards
+from termloom.llm.source_divergence import SourceDivergence
+from termloom.llm.staging import staged
+from termloom.llm.token_alignment import LinkCounts, align_tokens
+from termloom.llm.tokenization import tokenizer_path
 from termloom.operators.lookup import Lookup
 from termloom.runtime.workspace import scratch_path
 
@@ -103,3 +108,34 @@ def hash_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.join(stored.select("doc_id", "shard", document_bytes())).select(
         "doc_id", "n_bytes", "shard", "depth", "shard_documents", "shard_bytes"
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank how far each source is from the others of its language, and the terms it overuses."""
+    audit = SourceDivergence.fit(read_corpus_table(spark, data_dir, "documents"))
+    pairs = audit.pairs().withColumnRenamed("other", "item").withColumn("part", F.lit("pair"))
+    both = pairs.union(audit.distinctive_terms().withColumn("part", F.lit("term")))
+    return both.select("lang", "source", "part", "item", "value", "rank")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what is left of each document without the 50-byte strings that earlier ones hold."""
+    repeats = RepeatedSubstrings.find(read_corpus_table(spark, data_dir, "documents"))
+    text, spans, zero = F.col("row.text"), F.col("spans"), F.lit(0).cast("bigint")
+    return repeats.report().select(
+        "row.doc_id",
+        F.coalesce(F.octet_length(text), zero).alias("n_bytes"),
+        F.aggregate(spans, zero, lambda n, span: n + span.end - span.start).alias("n_removed"),
+        F.size(spans).cast("bigint").alias("n_spans"),
+        F.sha2(bytes_outside(text, spans), 256).alias("kept_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's tokens under two tokenizers, and tell how usual its links are."""
+    files = map(tokenizer_path, (recipe.TOKENIZER, recipe.SECOND_TOKENIZER))
+    aligned = align_tokens(read_corpus_table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = staged(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return LinkCounts.of(aligned).score(aligned).select("doc_id", *counts, "groups_sha256")

@@ -4,6 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 _LOWER_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_TERMS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')"
 _WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+')"
 
 BENCHMARK_HITS = f"""
@@ -75,3 +76,69 @@ SELECT doc_id, coalesce(n, 0) AS n_shingles, component_id,
        doc_id IS NOT DISTINCT FROM component_id AS kept
 FROM texts JOIN firsts USING (row_no) LEFT JOIN sizes USING (row_no)
 """
+
+SOURCE_DIVERGENCE = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang,
+           coalesce(source, '') AS source, {_TERMS} AS terms
+    FROM documents
+),
+uses AS MATERIALIZED (SELECT row_no, lang, source, unnest(terms) AS term FROM texts),
+kept AS (SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT row_no) >= 10),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (
+    SELECT lang, source, term, count(row_no)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+),
+shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER per_source AS p,
+           1 + 1000000000 * (sum(n) OVER (PARTITION BY lang, term) + 2)
+               // (sum(n) OVER (PARTITION BY lang) + 2 * count(*) OVER per_source) AS q
+    FROM counts WINDOW per_source AS (PARTITION BY lang, source)
+),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS total
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+),
+entries AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(total, 0) AS total
+    FROM sources JOIN sources others(lang, item) USING (lang)
+    LEFT JOIN sums USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, total::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY total DESC, item)::INT AS rank
+FROM entries QUALIFY part = 'pair' OR rank <= 10
+"""
+
+REPEATED_SUBSTRINGS = """
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, encode(coalesce(text, '')) AS data FROM documents
+),
+windows AS (
+    SELECT row_no, coalesce(doc_id, 9223372036854775807) AS id, start,
+           data[start + 1 : start + 50] AS content
+    FROM (SELECT *, unnest(range(octet_length(data) - 49)) AS start FROM texts)
+),
+repeats AS (
+    SELECT row_no, start FROM windows
+    JOIN (SELECT content, min(id) AS first_id FROM windows GROUP BY ALL HAVING max(id) > first_id)
+    USING (content) WHERE id > first_id
+),
+gaps AS (
+    SELECT row_no, start, lag(start + 50) OVER (PARTITION BY row_no ORDER BY start) AS reached
+    FROM (FROM repeats UNION ALL SELECT row_no, octet_length(data) FROM texts)
+),
+parts AS (
+    SELECT row_no, doc_id, start, octet_length(data) AS n_bytes,
+           start < n_bytes AND start > coalesce(reached, -1) AS opens,
+           data[coalesce(reached, 0) + 1 : start] AS kept
+    FROM gaps JOIN texts USING (row_no) WHERE start > coalesce(reached, -1)
+)
+SELECT doc_id, n_bytes, (n_bytes - sum(octet_length(kept)))::BIGINT AS n_removed,
+       count(*) FILTER (opens) AS n_spans,
+       sha256(unhex(string_agg(hex(kept), '' ORDER BY start))) AS kept_sha256
+FROM parts GROUP BY row_no, doc_id, n_bytes
+"""

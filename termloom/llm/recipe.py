@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +24,23 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
 MAX_COPIES = 2
 TOKENIZER = "byte_bpe_50k.json"
+SECOND_TOKENIZER = "piece_bpe_32k.model"
 
 _WORTH_SPREADING_BYTES = 4 << 20
 
 
+def settings() -> dict[str, object]:
+    """All of the above that decides the pipeline's result, the tokenizer by its content."""
+    return {
+        "quality_folds": QUALITY_FOLDS,
+        "min_quality": MIN_QUALITY,
+        "source_weights": SOURCE_WEIGHTS,
+        "mix_volume": MIX_VOLUME,
+        "max_copies": MAX_COPIES,
+        "tokenizer": hashlib.sha256(Path(tokenizer_path(TOKENIZER)).read_bytes()).hexdigest(),
+    }
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with all its columns. One middling file is shared out among the cores."""
     table = spark.read.parquet(table_path(data_dir, name))

@@ -34,7 +34,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def _splits_at_word_ends(definition: dict) -> bool:
+def splits_at_word_ends(definition: dict) -> bool:
     """Whether the tokenizer treats what follows the end of a word as it would a new text."""
     splitter = definition["pre_tokenizer"] or {}
     plain_added_tokens = not any(
@@ -74,7 +74,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_word_ends(json.loads(definition))
+        self._by_word = splits_at_word_ends(json.loads(definition))
         added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
         self._marks = "".join(set(string.punctuation) - set(added)).encode()
         vocabulary = self._tokenizer.get_vocab()
