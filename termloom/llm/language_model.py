@@ -19,19 +19,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import bounded, joined_bytes, map_texts, split_bytes
-from termloom.llm.maxent import END, REACH, MaxEnt, gradient_step, hash_bits_for, history_of
+from termloom.llm.maxent import END, REACH, MaxEnt, gradient_step, history_of
 from termloom.llm.staging import staged
 from termloom.llm.words import Words
 from termloom.operators.lookup import Lookup
 from termloom.runtime.arrow import to_lists
 
 SMOOTHING = 0.1
+HASH_BITS = 18
 
 _END_TOKEN = b""
 # This many short words travel with the tasks, so that few tokens reach a join.
 _COMMON_WORDS, _COMMON_WORD_BYTES = 1 << 18, 64
 _LEAST_TASK_TOKENS, _MOST_TASK_TOKENS = 1 << 17, 1 << 25
 _BLOCK_WEIGHTS, _REDUCER_BLOCKS, _FAN_IN = 1 << 15, 128, 128
+# The model starts from counts that are exact up to 46, and beyond that averaged within 2.2%.
+_LEVELS_PER_DOUBLING = 32
 
 _HISTORY = [f"back_{distance + 1}" for distance in range(REACH)]
 _HISTORY_FIELDS = ", ".join(f"{name}: int" for name in _HISTORY)
@@ -135,6 +138,17 @@ def _numbered(counts: DataFrame) -> DataFrame:
     return ordered.join(shifts, "part").select("word", "n", symbol)
 
 
+def _count_levels(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words and of tokens at each level of frequency, in the order of the symbols.
+
+    Counts have 63 bits, so there are at most about 2,000 levels.
+    """
+    level = F.floor(F.log2("n") * _LEVELS_PER_DOUBLING)
+    levels = counts.groupBy(F.col("word") == _END_TOKEN, level).agg(F.count("*"), F.sum("n"))
+    *_, n_words, n_tokens = np.array(sorted(levels.collect(), reverse=True), int).reshape(-1, 4).T
+    return n_words, n_tokens
+
+
 def _joined_tokens(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The symbols and history of tokens that come one to a row."""
     return rows["symbol"].to_numpy(), np.stack([rows[name].to_numpy() for name in _HISTORY])
@@ -234,30 +248,27 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, updates: int = 6, hash_bits: int | None = None
+        cls, documents: DataFrame, updates: int = 6, hash_bits: int = HASH_BITS
     ) -> LanguageModel:
         """Learn from all of `documents` (doc_id, text), with 2 ** `hash_bits` rows per feature.
 
-        By default the rows grow with the vocabulary. Every task holds all weights in memory.
-        A null text is empty, and repeated rows count each time. Without any documents, every
-        token is unknown. Apart from rounding, the model does not depend on the partitioning.
+        Every task holds all weights: 24 MiB by default, for any corpus, and twice that per further
+        bit. A null text is empty, repeated rows count each time and other columns are ignored.
+        Without any documents, every token is unknown. Apart from rounding, the model does not
+        depend on the partitioning.
         """
         counts = staged(_token_counts(documents.select("text")))
         # Salted, since a long word, or one that was rare in training, may be hot.
         vocabulary = Lookup(_numbered(counts), ("word",), small=False)
         common = documents.sparkSession.sparkContext.broadcast(_CommonWords.of(vocabulary.table))
 
-        # Symbols are in order of count, so a histogram of the counts gives the mass of each.
-        histogram = counts.groupBy(F.col("word") == _END_TOKEN, "n").count().collect()
-        n_tokens, n_distinct = sum(n * k for _, n, k in histogram), sum(k for *_, k in histogram)
-        seen = sorted(histogram, reverse=True) or [(True, 0, 1)]
-        _, levels, sizes = zip(*seen, (False, 0, 1))
-        masses = np.repeat(np.array(levels, np.float32) + SMOOTHING, sizes)
-
-        hash_bits = hash_bits_for(len(masses)) if hash_bits is None else hash_bits
-        maxent = MaxEnt.unigram(masses, hash_bits)
+        n_words, n_tokens = _count_levels(counts)
+        # The symbol of unseen words has no count, and in an empty corpus the end token has none.
+        repeats = np.append(n_words, 1 if len(n_words) else 2)
+        maxent = MaxEnt.unigram(np.append(n_tokens, 0) / repeats + SMOOTHING, hash_bits, repeats)
+        n_symbols, n_tokens, n_words = (int(some.sum()) for some in (repeats, n_tokens, n_words))
         _train(maxent, documents, vocabulary, common, n_tokens, updates)
-        return cls(vocabulary, common, maxent, len(masses) - 1, n_tokens, n_distinct)
+        return cls(vocabulary, common, maxent, n_symbols - 1, n_tokens, n_words)
 
     def _partial_scores(self, documents: DataFrame, maxent: Broadcast) -> DataFrame:
         """All that tasks can tell without the full vocabulary, and each text's `rare` tokens."""

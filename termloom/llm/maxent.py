@@ -2,7 +2,8 @@
 
 Symbols are numbered from the commonest, and each is a leaf of a tree: it is predicted by its
 frequency class, then by ever smaller parts of that class. At each step, every feature of the
-history adds one row of a hashed weight table to the unigram log probabilities.
+history adds one row of a hashed weight table to the unigram log probabilities. Nothing is stored
+per symbol, so the model has one size for any vocabulary.
 """
 
 from __future__ import annotations
@@ -14,23 +15,19 @@ import numpy as np
 
 from termloom.llm.batches import offsets_of
 
-_WIDTH_BITS = 5
+_WIDTH_BITS = 3
 WIDTH = 1 << _WIDTH_BITS  # the number of choices at each step
 END = 0  # the symbol that closes a sequence, and stands for all that came before the next
 
 # The steps within each frequency class. Classes of rarer symbols are deeper, and so hold more.
-_DEPTHS = np.repeat(np.arange(1, 8), (8, 8, 8, 4, 2, 1, 1))
+_DEPTHS = np.array([1, 2, 3, 4, 5, 6, 7, 13])
 _FIRST_SYMBOLS = offsets_of(WIDTH**_DEPTHS)
-# Node 0 chooses the class. The nodes of each class follow, level by level.
-_NODES_ABOVE = offsets_of(WIDTH ** np.arange(_DEPTHS.max()))
-_FIRST_NODES = 1 + offsets_of(_NODES_ABOVE[_DEPTHS])
 
 # Each feature by how far back it looks: the bigram, the trigram and a skip bigram.
 FEATURES = ((1,), (1, 2), (2,))
 REACH = max(map(max, FEATURES))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_LEAST_HASH_BITS = 14
-_BATCH, _SPAN = 2048, 1 << 16
+_BATCH = 1 << 13
 _STEP = 0.5
 # Acts like this many observations that agree with the model, which holds back rare features.
 _DAMPING = 4.0
@@ -46,11 +43,6 @@ def history_of(tokens: np.ndarray) -> np.ndarray:
     return history
 
 
-def hash_bits_for(n_symbols: int) -> int:
-    """The size of table that gives each feature at least as many weights as there are symbols."""
-    return max((n_symbols - 1).bit_length() - _WIDTH_BITS, _LEAST_HASH_BITS)
-
-
 def gradient_step(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
     """The change of each weight: its gradient, scaled by an estimate of its curvature."""
     return _STEP * (observed - expected) / ((observed + expected) / 2 + _DAMPING)
@@ -66,70 +58,85 @@ def _feature_keys(history: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _paths(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per level of the tree: the positions that reach it, their nodes and their choices there."""
-    classes = np.searchsorted(_FIRST_SYMBOLS, symbols, side="right") - 1
-    yield np.arange(len(symbols)), np.zeros_like(classes), classes
-    depths, places = _DEPTHS[classes], symbols - _FIRST_SYMBOLS[classes]
-    for level in range(depths.max()):
-        at = np.flatnonzero(depths > level)
-        path = places[at] >> _WIDTH_BITS * (depths[at] - level - 1)
-        first = _FIRST_NODES[classes[at]] + _NODES_ABOVE[level]
-        yield at, first + (path >> _WIDTH_BITS), path & WIDTH - 1
+@dataclass(frozen=True)
+class Unigram:
+    """The tree's log probabilities, for symbols that come in runs of equal mass.
 
+    A node that lies within one run is uniform, so only those at the start of a run are stored.
+    """
 
-def _grouped(masses: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Deal masses to nodes in order: their log shares there, and the mass of each node."""
-    grid = np.pad(masses, (0, n_nodes * WIDTH - len(masses))).reshape(n_nodes, WIDTH)
-    sums = grid.sum(axis=1, dtype=np.float64)
-    np.divide(grid, sums[:, None], out=grid, where=grid > 0)
-    return np.log(grid, out=np.full(grid.shape, -np.inf, np.float32), where=grid > 0), sums
+    run_starts: np.ndarray  # and then the number of symbols
+    classes: np.ndarray
+    nodes: np.ndarray  # by height - 1 and run; the last row of each height is the uniform one
+
+    @classmethod
+    def of(cls, masses: np.ndarray, repeats: np.ndarray) -> Unigram:
+        starts, totals = offsets_of(repeats), np.append(0.0, np.cumsum(masses * repeats))
+
+        def log_shares(edges: np.ndarray) -> np.ndarray:
+            parts = np.diff(np.interp(edges, starts, totals))
+            shares = parts / np.maximum(parts.sum(axis=-1, keepdims=True), masses.min() / 2)
+            return np.log(shares, out=np.full(shares.shape, -np.inf), where=shares > 0)
+
+        classes = np.searchsorted(_FIRST_SYMBOLS, starts, side="right") - 1
+        shape = _DEPTHS[classes[-1]], len(starts) + 1, WIDTH
+        nodes = np.full(shape, -np.log(WIDTH), np.float32)
+        for below, rows in enumerate(nodes):
+            lowest = starts - (starts - _FIRST_SYMBOLS[classes]) % WIDTH ** (below + 1)
+            rows[:-1] = log_shares(lowest[:, None] + WIDTH**below * np.arange(WIDTH + 1))
+        return cls(starts, log_shares(_FIRST_SYMBOLS).astype(np.float32), nodes)
+
+    def paths(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per step of ascending symbols: the nodes, the choices and all log probabilities there.
+
+        Rarer symbols take more steps, so a step concerns as many of the last ones as it has nodes.
+        """
+        classes, runs = (
+            np.arange(len(starts) - 1).repeat(np.diff(symbols.searchsorted(starts)))
+            for starts in (_FIRST_SYMBOLS, self.run_starts)
+        )
+        yield np.zeros_like(classes), classes, np.tile(self.classes, (len(symbols), 1))
+        depths, places = _DEPTHS[classes], symbols - _FIRST_SYMBOLS[classes]
+        behind, ahead = symbols - self.run_starts[runs], self.run_starts[runs + 1] - symbols
+        for below in range(depths[-1]):
+            at, size = slice(depths.searchsorted(below, "right"), None), WIDTH ** (below + 1)
+            within, run = places[at] & size - 1, runs[at]
+            rows = np.select([ahead[at] < size - within, behind[at] < within], [run + 1, run], -1)
+            nodes = (symbols[at] - within) * _DEPTHS[-1] + below + 1
+            yield nodes, within >> _WIDTH_BITS * below, self.nodes[below].take(rows, axis=0)
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """The weights. `bias` has a row of log probabilities per node of the tree.
+    """The unigram `bias` and 2 ** `hash_bits` rows of weights per feature.
 
     The methods take symbols and, for each, a column of `history` that names the tokens before it.
     Without a history, the symbols are sequences laid end to end and name themselves.
     """
 
-    bias: np.ndarray
+    bias: Unigram
     weights: np.ndarray
     hash_bits: int
 
     @classmethod
-    def unigram(cls, masses: np.ndarray, hash_bits: int) -> MaxEnt:
-        """The untrained model, which gives each symbol its share of `masses`."""
-        rows, class_masses = [], []
-        for first, depth in zip(_FIRST_SYMBOLS[_FIRST_SYMBOLS < len(masses)], _DEPTHS):
-            members = masses[first : first + WIDTH**depth]
-            shares, sums = _grouped(members, -(-len(members) // WIDTH))
-            levels = [shares]
-            for level in reversed(range(depth - 1)):
-                shares, sums = _grouped(sums, WIDTH**level)
-                levels.append(shares)
-            rows += reversed(levels)
-            class_masses.append(sums[0])
-        bias = np.vstack([_grouped(np.array(class_masses), 1)[0], *rows])
+    def unigram(cls, masses: np.ndarray, hash_bits: int, repeats: np.ndarray | int = 1) -> MaxEnt:
+        """The untrained model, in which each of `masses` is that of `repeats` symbols in a row."""
+        bias = Unigram.of(masses, np.broadcast_to(repeats, len(masses)))
         return cls(bias, np.zeros((len(FEATURES) << hash_bits, WIDTH), np.float32), hash_bits)
 
     def _steps(self, symbols: np.ndarray, history: np.ndarray | None) -> Iterator[tuple]:
         """Per batch and step: the positions, their weight rows, the choices made and all odds."""
         history = history_of(symbols) if history is None else history
         tables = np.arange(len(FEATURES))[:, None] << self.hash_bits
-        for first in range(0, len(symbols), _SPAN):
-            keys = _feature_keys(history[:, first : first + _SPAN])
-            for at, nodes, chosen in _paths(symbols[first : first + _SPAN]):
-                mixed = keys.take(at, axis=1) ^ nodes.astype(np.uint64) * _MULTIPLIER
-                feature_rows = (mixed * _MULTIPLIER >> 64 - self.hash_bits).astype(np.intp) + tables
-                for start in range(0, len(at), _BATCH):
-                    batch = slice(start, start + _BATCH)
-                    rows = feature_rows[:, batch]
-                    odds = self.bias.take(nodes[batch], axis=0)
-                    for some in rows:
-                        odds += self.weights.take(some, axis=0)
-                    yield first + at[batch], rows, chosen[batch], np.exp(odds, out=odds)
+        for first in range(0, len(symbols), _BATCH):
+            order = first + np.argsort(symbols[first : first + _BATCH])
+            keys = _feature_keys(history.take(order, axis=1))
+            for nodes, chosen, odds in self.bias.paths(symbols[order].astype(np.int64)):
+                mixed = keys[:, -len(nodes) :] ^ nodes.view(np.uint64) * _MULTIPLIER
+                rows = (mixed * _MULTIPLIER >> 64 - self.hash_bits).view(np.int64) + tables
+                for some in rows:
+                    odds += self.weights.take(some, axis=0)
+                yield order[-len(nodes) :], rows, chosen, np.exp(odds, out=odds)
 
     def log10_probabilities(
         self, symbols: np.ndarray, history: np.ndarray | None = None
@@ -149,11 +156,10 @@ class MaxEnt:
         """
         observed, expected = totals
         # Viewed as complex numbers, the probabilities are scattered two at a time.
-        pairs, columns = expected.view(np.complex128), np.arange(WIDTH // 2)
+        pairs, columns = expected.view(np.complex128), np.tile(np.arange(WIDTH // 2), _BATCH)
         for _, rows, chosen, odds in self._steps(symbols, history):
-            odds *= 1 / (odds @ np.ones((WIDTH, 1), np.float32))
+            odds /= odds @ np.ones((WIDTH, WIDTH), np.float32)
             shares = odds.astype(np.float64).view(np.complex128).ravel()
-            for some in rows:
-                np.add.at(observed, some * WIDTH + chosen, observed.dtype.type(1))
-                cells = (some * len(columns))[:, None] + columns
-                np.add.at(pairs, cells.ravel(), shares)
+            for some in rows * WIDTH:
+                np.add.at(observed, some + chosen, observed.dtype.type(1))
+                np.add.at(pairs, (some // 2).repeat(WIDTH // 2) + columns[: len(shares)], shares)

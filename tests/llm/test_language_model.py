@@ -1,15 +1,20 @@
+import bisect
+import itertools
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from termloom.llm import language_model, queries
 from termloom.llm.language_model import LanguageModel
 from termloom.llm.maxent import END, MaxEnt
-from tests.llm.corpus import frame, in_order, read_rows, words
+from tests.llm.corpus import frame, in_order, prose, read_rows, words
 
 N_SYMBOLS = 1024
 
@@ -124,9 +129,70 @@ def test_every_word_predicts_and_is_predicted_whether_or_not_tasks_carry_it(spar
     assert scores() == pytest.approx(carried, abs=1e-3)
 
 
-def test_symbols_and_weights_grow_with_the_vocabulary(spark):
+def test_every_word_gets_a_symbol_while_the_model_keeps_its_size(spark):
     rows = [(i, " ".join(f"w{i}_{j}" for j in range(1000))) for i in range(530)]
     model = LanguageModel.fit(frame(spark, rows), updates=1)
-    assert model.maxent.weights.size >= 3 * 530_000
+    assert len(pickle.dumps(model.maxent)) < (24 << 20) + 10_000
     symbols = model.vocabulary.table.select("symbol").toArrow()["symbol"].to_numpy()
     assert np.array_equal(np.sort(symbols), np.arange(530_001)) and model.unseen == 530_001
+
+
+def test_runs_of_equal_mass_give_each_symbol_its_share():
+    masses, repeats = np.array([900, 40.0, 7, 2, 0.1]), np.array([3, 70, 5000, 3_000_000, 1])
+    symbols = (np.cumsum(repeats)[:, None] + np.arange(-600, 600)).ravel() % repeats.sum()
+    shares = 10 ** MaxEnt.unigram(masses, 6, repeats).log10_probabilities(symbols)
+    np.testing.assert_allclose(shares * (masses @ repeats), masses.repeat(repeats)[symbols], 1e-4)
+
+
+def _plain_scores(minibatches, texts, hash_bits):
+    """The model trained and applied one token and one node of the tree at a time."""
+    counts = Counter(token for some in minibatches for text in some for token in [*words(text), ""])
+    order = sorted(counts, key=lambda word: (word != "", -counts[word], word[-2:], word))
+    masses, odd = np.array([*map(counts.get, order), 0]) + 0.1, 0x9E3779B97F4A7C15
+    classes = [0, 8, 8 + 8**2, 8 + 8**2 + 8**3, *[len(masses)] * 5]
+    weights = np.zeros((3, 1 << hash_bits, 8))
+
+    def path(symbol):
+        choice = bisect.bisect(classes[:4], symbol) - 1
+        yield 0, classes, choice
+        low = classes[choice]
+        for below in range(choice, -1, -1):
+            edges, choice = [low + 8**below * i for i in range(9)], (symbol - low) // 8**below
+            yield 13 * low + below + 1, edges, choice
+            low = edges[choice]
+
+    def row(context, node):
+        key = 1
+        for token in context:
+            key = (key + token) * odd % 2**64
+            key ^= key >> 29
+        return (key ^ node * odd % 2**64) * odd % 2**64 >> 64 - hash_bits
+
+    def steps(text):
+        last = before = 0
+        for word in [*words(text), ""]:
+            for node, edges, choice in path(order.index(word) if word in counts else len(order)):
+                rows = range(3), [row(some, node) for some in ([last], [last, before], [before])]
+                odds = [masses[a:b].sum() for a, b in zip(edges, edges[1:])]
+                odds *= np.exp(weights[rows].sum(axis=0))
+                yield rows, choice, odds / odds.sum()
+            last, before = xxhash.xxh32_intdigest(word.encode()) % (2**31 - 1) + 1, last
+
+    for minibatch in minibatches:
+        observed, expected = np.zeros((2, *weights.shape))
+        for rows, choice, shares in itertools.chain(*map(steps, minibatch)):
+            observed[rows] += np.eye(8)[choice]
+            expected[rows] += shares
+        weights += (observed - expected) / (observed + expected + 8)
+    return [sum(math.log10(shares[choice]) for _, choice, shares in steps(text)) for text in texts]
+
+
+def test_scores_are_those_of_a_plain_trainer(spark):
+    texts = [f"{prose(i % 5, 12, 90)} {prose(i, 40, 1200)}" for i in range(50)]
+    rows = frame(spark, list(enumerate(texts)))
+    training = rows.where("doc_id < 40")
+    dealt = training.select("text", F.pmod(F.xxhash64("doc_id", "text"), 3)).collect()
+    minibatches = [[text for text, number in dealt if number == n] for n in range(3)]
+    found = LanguageModel.fit(training, updates=3, hash_bits=9).score(rows).collect()
+    expected = _plain_scores(minibatches, texts, hash_bits=9)
+    assert [row.score for row in sorted(found)] == pytest.approx(expected, abs=1e-3)
