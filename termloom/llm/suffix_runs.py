@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import zstandard
@@ -49,7 +50,7 @@ def _shared_prefixes(strings: np.ndarray) -> np.ndarray:
 
 def _below(limits: np.ndarray, width: int) -> np.ndarray:
     """A row per limit that marks the columns below it."""
-    return np.tri(width + 1, width, -1, bool)[limits]
+    return np.tri(width + 1, width, -1, bool).take(limits, axis=0)
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -78,10 +79,15 @@ class Run:
 
     @classmethod
     def joined(cls, runs: Sequence[Run]) -> Run:
-        return cls(*map(np.concatenate, zip(*(vars(run).values() for run in runs))))
+        parts = ((run.strings, run.sizes, run.counts, run.places) for run in runs)
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    @cached_property
+    def first_places(self) -> np.ndarray:
+        return offsets_of(self.counts)[:-1]
 
     def take(self, rows: np.ndarray) -> Run:
-        occurrences = ranges(offsets_of(self.counts)[rows], self.counts[rows])
+        occurrences = ranges(self.first_places[rows], self.counts[rows])
         strings, places = self.strings.take(rows, axis=0), self.places.take(occurrences, axis=0)
         return Run(strings, self.sizes[rows], self.counts[rows], places)
 
@@ -92,18 +98,13 @@ class Run:
     def front_coded(self, slots: np.ndarray) -> Iterator[tuple[int, bytes, bytes, bytes]]:
         """Deal a sorted run to `slots`. Each piece omits the prefixes that its neighbours share."""
         order = np.argsort(slots, kind="stable")
-        dealt, firsts = self.take(order), np.flatnonzero(changes(slots[order]))
-        shared, width = _shared_prefixes(dealt.strings), self.strings.shape[1]
-        shared[firsts] = 0
-        tails = dealt.strings[_below(dealt.sizes, width) > _below(shared, width)]
-        parts = (
-            np.split(tails, offsets_of(dealt.sizes - shared)[firsts[1:]]),
-            np.split(np.column_stack([shared, dealt.sizes, dealt.counts]), firsts[1:]),
-            np.split(dealt.places, offsets_of(dealt.counts)[firsts[1:]]),
-        )
-        compress = zstandard.ZstdCompressor(_ZSTD_LEVEL).compress
-        for slot, tail, shapes, places in zip(slots[order[firsts]].tolist(), *parts):
-            yield slot, compress(tail), pack(shapes), pack(places)
+        compress, width = zstandard.ZstdCompressor(_ZSTD_LEVEL).compress, self.strings.shape[1]
+        for rows in np.split(order, np.flatnonzero(changes(slots[order])))[1:]:
+            piece = self.take(rows)
+            shared = _shared_prefixes(piece.strings)
+            tails = piece.strings[_below(piece.sizes, width) > _below(shared, width)]
+            shapes = np.column_stack([shared, piece.sizes, piece.counts])
+            yield int(slots[rows[0]]), compress(tails), pack(shapes), pack(piece.places)
 
 
 @dataclass(frozen=True)
@@ -119,15 +120,16 @@ class SortedRun:
         tails, shapes, places = zip(*pieces)
         shapes = unpack(shapes, 3)
         shared, sizes, counts = np.concatenate(shapes).T
-        strings = np.zeros((len(sizes), width), np.uint8)
-        tails = np.frombuffer(b"".join(map(zstandard.decompress, tails)), np.uint8)
-        strings[_below(sizes, width) > _below(shared, width)] = tails
+        strings, offsets = np.zeros((len(sizes), width), np.uint8), offsets_of([*map(len, shapes)])
+        for tail, rows in zip(tails, map(slice, offsets, offsets[1:])):
+            is_coded = _below(sizes[rows], width) > _below(shared[rows], width)
+            strings[rows][is_coded] = np.frombuffer(zstandard.decompress(tail), np.uint8)
         heirs = np.arange(len(sizes))
         for column in range(shared.max()):
             heirs = heirs[shared[heirs] > column]
             givers = np.maximum.accumulate((heirs - 1) * changes(heirs - np.arange(len(heirs))))
             strings[heirs, column] = strings[givers, column]
-        order, shared = loser_tree.merge(strings, shared, offsets_of([*map(len, shapes)]))
+        order, shared = loser_tree.merge(strings, shared, offsets)
         whole = Run(strings, sizes, counts, np.concatenate(unpack(places, 3)))
         return cls(whole.take(order), shared)
 
@@ -135,7 +137,7 @@ class SortedRun:
         """Each suffix once, as its first document has it, and its occurrences in later ones."""
         run, is_first = self.run, self.shared < self.run.sizes
         suffix, doc_ids = (np.cumsum(is_first) - 1).repeat(run.counts), run.places[:, 0]
-        earliest = np.minimum.reduceat(doc_ids, offsets_of(run.counts)[:-1][is_first])
+        earliest = np.minimum.reduceat(doc_ids, run.first_places[is_first])
         later, sizes = doc_ids > earliest[suffix], run.sizes[is_first]
         ends = run.places[later, 2] + sizes[suffix[later]] - 1
         kept = Run(run.strings[is_first], sizes, np.bincount(suffix[~later]), run.places[~later])
@@ -150,7 +152,7 @@ class SortedRun:
         reach = np.maximum(self.shared, np.append(self.shared[1:], 0))
         close = np.flatnonzero(reach >= sampler.anchor_bytes)
         run, shared, reach = self.run.take(close), self.shared[close], reach[close]
-        doc_ids = run.places[offsets_of(run.counts)[:-1], 0]
+        doc_ids = run.places[run.first_places, 0]
         mark = run.strings[np.arange(len(close)), run.sizes - 1].astype(np.int64)
         lead = np.where(mark == _WHOLE, 0, mark - 1)
         reach = np.minimum(reach, run.sizes - 1 - lead)
