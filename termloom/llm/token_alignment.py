@@ -30,7 +30,7 @@ _LINK = np.dtype("<i8")
 
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 _ALIGNED = ", ".join([*(f"{name} bigint" for name in _COUNTS), "links binary", "groups string"])
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 40 << 20
 _WORDS_PER_TEXT = 64
 _PAIR_BYTES = 16
 # White space of several bytes, and SentencePiece's mark for it, have these as last byte but one.
