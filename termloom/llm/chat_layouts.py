@@ -7,18 +7,25 @@ declares where the roles and texts are, so a new kind of record needs a declarat
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import chain, combinations
+from itertools import chain, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.barriers import computed_once
-from termloom.llm.columns import whole_row
+from termloom.llm.columns import let, whole_row
 
 TURNS = "array<struct<role string, text string>>"
 
+Paths = tuple[str, ...]
+
+
+def _combined(choices: Iterable[Sequence[Paths]]) -> list[Paths]:
+    """Every way to take one set of paths from each of `choices`."""
+    return [tuple(chain(*chosen)) for chosen in product(*choices)]
+
 
 def _get(value: Column, path: str, kind: str = "string") -> Column:
     return F.try_variant_get(value, f"$.{path}", kind)
@@ -41,9 +48,10 @@ class Turn:
     context: str | None = None
     optional: bool = False
 
-    def paths(self) -> dict[str, bool]:
-        """The paths that this reads, and whether a record must have each."""
-        return {self.text: not self.optional} | ({self.context: False} if self.context else {})
+    def shapes(self) -> list[Paths]:
+        """Each set of paths from which this can be read."""
+        texts = [(self.text,), ()] if self.optional else [(self.text,)]
+        return _combined([texts, [(), (self.context,)] if self.context else [()]])
 
     def read(self, record: Column) -> Column:
         text = _get(record, self.text)
@@ -54,7 +62,11 @@ class Turn:
 
 @dataclass(frozen=True)
 class Messages:
-    """A turn per element of the list `path`. Its text is a string, or parts with a `part_text`."""
+    """A turn per element of the list `path`.
+
+    Its text is a string or, given `part_text`, a list of strings and of objects with that field. A
+    message without the field `text`, or with a part that has no text, makes the list unreadable.
+    """
 
     path: str
     role: str
@@ -62,25 +74,39 @@ class Messages:
     part_text: str | None = None
     role_names: Mapping[str, str] = field(default_factory=dict)
 
-    def paths(self) -> dict[str, bool]:
-        """The paths that this reads, and whether a record must have each."""
+    def shapes(self) -> list[Paths]:
+        """Each set of paths from which this can be read: a role, and at least one form of text."""
         role, text = f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"
-        parts = {f"{text}[].{self.part_text}": False} if self.part_text else {}
-        return {role: True, text: not parts} | parts
+        forms = [text, f"{text}[]", f"{text}[].{self.part_text}"] if self.part_text else [text]
+        return [(role, *some) for some in _combined([(), (form,)] for form in forms) if some]
+
+    def _text(self, message: Column) -> Column:
+        """A message's text, which is empty if it is given as null; null if it cannot be read."""
+        text = F.coalesce(_get(message, self.text), F.lit(""))
+        text = F.when(_get(message, self.text, "variant").isNotNull(), text)
+        if not self.part_text:
+            return text
+
+        def part_text(part: Column) -> Column:
+            is_string = F.schema_of_variant(part) == "STRING"
+            return F.coalesce(_get(part, self.part_text), F.when(is_string, part.cast("string")))
+
+        def joined(texts: Column) -> Column:
+            whole = F.when(~F.exists(texts, F.isnull), F.array_join(texts, ""))
+            return F.when(texts.isNull(), text).otherwise(whole)
+
+        return let(F.transform(_get(message, self.text, "array<variant>"), part_text), joined)
 
     def read(self, record: Column) -> Column:
         def convert(message: Column) -> Column:
-            role, text = _get(message, self.role), _get(message, self.text)
+            role = F.coalesce(_get(message, self.role), F.lit(""))
             if self.role_names:
                 names = F.create_map(*map(F.lit, chain(*self.role_names.items())))
                 role = F.coalesce(F.try_element_at(names, role), role)
-            if self.part_text:
-                parts = _get(message, self.text, "array<variant>")
-                texts = F.transform(parts, lambda part: _get(part, self.part_text))
-                text = F.coalesce(F.array_join(texts, ""), text)
-            return _turn(role, text)
+            return F.struct(role.alias("role"), self._text(message).alias("text"))
 
-        return F.transform(_get(record, self.path, "array<variant>"), convert)
+        turns = F.transform(_get(record, self.path, "array<variant>"), convert)
+        return let(turns, lambda every: F.when(~F.exists(every["text"], F.isnull), every))
 
 
 @dataclass(frozen=True)
@@ -90,15 +116,19 @@ class Layout:
     name: str
     sources: tuple[Turn | Messages, ...]
 
-    def paths(self) -> dict[str, bool]:
-        return {path: needed for source in self.sources for path, needed in source.paths().items()}
+    def paths(self) -> list[str]:
+        """All paths that this reads, sorted."""
+        return sorted({path for source in self.sources for path in chain(*source.shapes())})
 
     def fingerprints(self) -> list[str]:
         """One for each choice of the optional fields."""
-        needed = [path for path, is_needed in self.paths().items() if is_needed]
-        optional = [path for path in self.paths() if path not in needed]
-        choices = chain(*(combinations(optional, n) for n in range(len(optional) + 1)))
-        return [fingerprint_of([*needed, *choice]) for choice in choices]
+        return [*map(fingerprint_of, _combined(source.shapes() for source in self.sources))]
+
+    def match(self, paths: Column) -> Column:
+        """A struct of the name and the fingerprint if a record's paths fit, and else null."""
+        own = _fingerprint(F.array_intersect(F.lit(self.paths()), paths))
+        found = F.struct(F.lit(self.name).alias("name"), own.alias("fingerprint"))
+        return F.when(own.isin(self.fingerprints()), found)
 
 
 _SYSTEM = Turn("system", "system", optional=True)
@@ -112,7 +142,7 @@ STANDARD_LAYOUTS = (
             Messages("conversations", "from", "value", None, {"human": "user", "gpt": "assistant"}),
         ),
     ),
-    Layout("prompt", (_SYSTEM, Turn("user", "prompt"), Turn("assistant", "completion"))),
+    Layout("prompt", (_SYSTEM, Turn("user", "prompt", "input"), Turn("assistant", "completion"))),
     Layout(
         "instruction",
         (_SYSTEM, Turn("user", "instruction", context="input"), Turn("assistant", "output")),
@@ -126,6 +156,10 @@ def fingerprint_of(paths: Iterable[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
+def _fingerprint(paths: Column) -> Column:
+    return F.sha2(F.array_join(paths, "\n"), 256)
+
+
 def field_paths(record: Column, depth: int) -> Column:
     """The sorted paths to a variant's leaves, such as `messages[].role`, `depth` steps at most."""
 
@@ -152,27 +186,33 @@ def canonical_turns(
 ) -> DataFrame:
     """Each row as the struct `row`, with the paths, fingerprint, layout and turns of its JSON.
 
-    Fields that no layout reads are listed in `paths` but leave the fingerprint alone. A null role
-    or text becomes empty. A record that is null, is not JSON or fits no layout keeps its row, with
-    a null layout and null turns; group those by `paths` to see which declaration is missing.
+    A layout fingerprints only the paths that it reads, and the first that fits is taken. `unread`
+    lists the record's other paths. A null role or text becomes empty, but no missing text does:
+    a record that is null, is not JSON, fits no layout or has an unreadable message keeps its row,
+    with a null layout and null turns. Group those by `paths` to see which declaration is missing.
     """
     fingerprints = [each for layout in layouts for each in layout.fingerprints()]
     if len(set(fingerprints)) < len(fingerprints):
         raise ValueError("two layouts fit the same fields")
-    known = sorted({path for layout in layouts for path in layout.paths()})
-    depth = max(1 + path.count(".") + path.count("[]") for path in known)
-    fingerprint = F.sha2(F.array_join(F.array_intersect(F.lit(known), "paths"), "\n"), 256)
-
-    names, turns = [], []
-    for layout in layouts:
-        fits = F.col("fingerprint").isin(layout.fingerprints())
-        names.append(F.when(fits, layout.name))
-        turns.append(F.when(fits, F.concat(*(s.read(F.col("parsed")) for s in layout.sources))))
+    known = {path for layout in layouts for path in layout.paths()}
+    depth, paths = max(1 + path.count(".") + path.count("[]") for path in known), F.col("paths")
+
+    def by_layout(value: Callable[[Layout], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("match.name") == x.name, value(x)) for x in layouts))
+
+    turns = by_layout(lambda layout: F.concat(*(s.read(F.col("parsed")) for s in layout.sources)))
+    unread = by_layout(lambda layout: F.array_except(paths, F.lit(layout.paths())))
     return (
         records.select(whole_row(), computed_once(F.try_parse_json(column)).alias("parsed"))
         .withColumn("paths", computed_once(field_paths(F.col("parsed"), depth)))
-        .withColumn("fingerprint", fingerprint)
-        .withColumn("layout", F.coalesce(*names))
-        .withColumn("turns", computed_once(F.coalesce(*turns)))
-        .drop("parsed")
+        .withColumn("match", computed_once(F.coalesce(*(x.match(paths) for x in layouts))))
+        .withColumn("turns", computed_once(turns))
+        .select(
+            "row",
+            "paths",
+            F.coalesce("match.fingerprint", _fingerprint(paths)).alias("fingerprint"),
+            F.when(F.isnotnull("turns"), F.col("match.name")).alias("layout"),
+            "turns",
+            F.when(F.isnotnull("turns"), unread).otherwise(paths).alias("unread"),
+        )
     )

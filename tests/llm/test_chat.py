@@ -6,11 +6,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from termloom.llm.chat_audit import audit_formatting, conversation_parts
 from termloom.llm.chat_layouts import TURNS, Layout, Turn, canonical_turns, fingerprint_of
 from termloom.llm.chat_template import format_chats, gather_turns, read_loss_text, read_turns
-from tests.llm.corpus import in_order
+from tests.llm.chats import ODD_TURNS, TURN_COLUMNS, TURN_ROWS, assert_digests_match
+from tests.llm.corpus import in_order, read_rows
 
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
+ANSWER = {"role": "assistant", "content": "A"}
 RECORDS = [
     ({"prompt": "Q", "completion": "A"}, "prompt", EXCHANGE),
     ({"completion": "A", "id": {"of": [1]}, "prompt": "Q", "system": None}, "prompt", EXCHANGE),
@@ -38,6 +41,15 @@ RECORDS = [
         "messages",
         [("user", "Q?"), ("tool", "[1]"), ("", "")],
     ),
+    ({"messages": [{"role": "user", "content": ["Q"]}, ANSWER]}, "messages", EXCHANGE),
+    ({"messages": [{"role": "user", "content": ["Q", "?"]}]}, "messages", [("user", "Q?")]),
+    ({"prompt": "Q", "messages": [{"role": "user", "content": "Q"}, ANSWER]}, "messages", EXCHANGE),
+    ({"prompt": "Q", "input": "I", "completion": "A"}, "prompt", [("user", "Q\n\nI"), EXCHANGE[1]]),
+    ({"messages": [{"role": "user", "text": "Q"}]}, None, None),
+    ({"messages": [{"role": "user", "text": "Q"}, ANSWER]}, None, None),
+    ({"messages": [{"role": "user", "content": ["a", {"value": "Q"}]}, ANSWER]}, None, None),
+    ({"messages": ["Q", ANSWER]}, None, None),
+    ({"conversations": [{"from": "human", "said": "Q"}, {"from": "gpt", "value": ""}]}, None, None),
     ({"prompt": "Q"}, None, None),
     ({"messages": []}, None, None),
     ([1, 2], None, None),
@@ -55,6 +67,8 @@ def test_each_layout_gives_canonical_turns(spark):
     expected = [case[1:] for case in RECORDS] + [(None, None)] * 3
     assert [(row.layout, row.turns and list(map(tuple, row.turns))) for row in found] == expected
     assert found[1].paths == ["completion", "id.of[]", "prompt", "system"]
+    assert found[1].unread == ["id.of[]"] and found[10].unread == ["prompt"]
+    assert all(row.unread == row.paths for row in found if not row.layout)
     assert found[0].fingerprint == fingerprint_of(["prompt", "completion"])
     assert {row.row.turns for row in found} == {"own"}
 
@@ -123,3 +137,19 @@ def test_formatting_runs_no_python_and_takes_an_empty_table(spark):
     formatted = format_chats(canonical_turns(spark.range(0).select(F.lit("").alias("record"))))
     plan = formatted._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and formatted.count() == 0
+
+
+@pytest.mark.parametrize("rows", [None, ODD_TURNS, []], ids=["sample", "odd", "empty"])
+def test_every_conversation_comes_back_from_its_formatted_text(spark, sample_dir, rows):
+    rows = read_rows(sample_dir, "conversations", *TURN_COLUMNS) if rows is None else rows
+    table = spark.createDataFrame(rows, TURN_ROWS).withColumn("part", F.lit("own"))
+    messages = F.col("turns").cast("array<struct<role string, content string>>").alias("messages")
+    records = conversation_parts(table).withColumn("record", F.to_json(F.struct(messages)))
+    assert_digests_match(audit_formatting(records).collect(), rows)
+
+
+def test_a_conversation_with_an_unreadable_record_has_no_figures(spark):
+    readable = json.dumps(RECORDS[0][0])
+    rows = [(1, 0, True, "{}"), (2, 0, False, readable), (2, 1, False, "{}")]
+    records = spark.createDataFrame(rows, ["conv_id", "part", "is_whole", "record"])
+    assert in_order(audit_formatting(records).collect()) == [(n, *[None] * 6) for n in (1, 2)]
