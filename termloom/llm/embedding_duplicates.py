@@ -143,11 +143,13 @@ def embedding_components(
     Two rows link if their labels are equal and their cosine, in double precision, is at least
     `min_cosine`. No other pair ever links. The codes are learned from at most `max_sample` vectors
     and sized to find the share `recall` of pairs right at the threshold; nearer ones are found
-    more surely. Every vector is indexed, and no bucket is capped.
+    more surely. Every vector is indexed, and no bucket is capped. Should no code reach `recall`,
+    a warning is logged and all vectors of a label are compared, tile by tile.
 
     A row links with nothing if its label is null or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths do not link. Repeated rows link with each
-    other and are all returned. A null id counts as the largest.
+    other and are all returned. A null id counts as the largest. Other columns are ignored, and an
+    empty table gives no rows.
     """
     vector = F.when(_is_usable(F.col("embedding")) & F.isnotnull("label"), F.col("embedding"))
     rows = embeddings.select("vec_id", "label", vector.alias("vector"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
 _ROTATION_BITS = 64
 _ITERATIONS = 30
 _MAX_TABLES = 128
@@ -65,7 +68,9 @@ class Quantiser:
         """Add tables until `recall` of trial pairs at exactly `cosine` are retrieved.
 
         Each rotation of the principal components gives up to 64 bits, and further ones start from
-        other random rotations. If no number of tables will do, the keys get shorter.
+        other random rotations. If no number of tables will do, the keys get shorter. If not even
+        keys of one bit will, a warning is logged and the code is empty: all vectors then share one
+        bucket, in which the search is exact but takes quadratic time.
         """
         random, mean = np.random.default_rng(0), sample.mean(axis=0)
         centred = sample - mean
@@ -84,6 +89,7 @@ class Quantiser:
                 radius = int(np.quantile(distances, 1 - (1 - recall) * _RADIUS_SHARE_OF_MISSES))
                 if np.mean(found & (distances <= radius)) >= recall:
                     return cls(mean, principal @ rotations, bits, end // bits, radius)
+        logger.warning("No code has recall %s at cosine %s; all pairs are compared", recall, cosine)
         return cls(mean, principal[:, :0])
 
     def bits(self, vectors: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 import numpy as np
 
-from termloom.llm import embedding_duplicates, queries
+from termloom.llm import embedding_duplicates, quantisation, queries
 from termloom.llm.embedding_duplicates import embedding_components
 from termloom.llm.quantisation import Quantiser, learn_rotation, unit_rows
 from tests.llm.corpus import in_order, read_rows
@@ -57,6 +57,14 @@ def test_a_hot_bucket_is_split_without_losing_or_repeating_a_link(spark, monkeyp
     assert in_order(found) == _by_brute_force(rows)
 
 
+def test_without_a_fitting_code_the_search_says_so_and_is_exact(spark, monkeypatch, caplog):
+    monkeypatch.setattr(quantisation, "_MAX_TABLES", 1)
+    vectors = unit_rows(np.random.default_rng(3).normal(size=(300, 4)))
+    rows = [(i, vector.tolist(), i % 2) for i, vector in enumerate(vectors)]
+    found = embedding_components(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert in_order(found) == _by_brute_force(rows) and "all pairs are compared" in caplog.text
+
+
 def test_the_rotation_lowers_the_quantisation_error_and_balances_the_bits():
     draw = np.random.default_rng(2)
     points = draw.normal(size=(2000, 16)) * np.geomspace(1, 0.05, 16)
