@@ -76,7 +76,7 @@ def _calibrate(features: np.ndarray, good: np.ndarray, prior: float) -> np.ndarr
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Up to `max_examples` texts per class, each with its `draw` number from 1."""
+    """Up to `max_examples` texts per class, each with its `draw` from 1; empty ones come last."""
     order = [F.xxhash64("doc_id"), "doc_id"]
     bad, good = (
         labels.where(F.col("label") == label).orderBy(*order).limit(max_examples)
@@ -88,10 +88,33 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         .groupBy("doc_id", "label")
         .agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
     )
-    draw = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+    draw = F.row_number().over(Window.partitionBy("label").orderBy(F.col("text") == "", *order))
     return materialize(texts.select("label", "text", draw.alias("draw")))
 
 
+def _training_texts(examples: DataFrame, budget: int) -> list[list[bytes]]:
+    """For each class, at most `budget` bytes of its examples, in the order of their draw.
+
+    The budget goes to every example's first piece, then to their second ones, and so on. So no
+    long text shuts out the others, and none is left out for its length.
+    """
+    data, start = F.col("text").cast("binary"), F.col("start")
+    last = F.greatest(F.least(F.length(data), F.lit(budget)) - 1, F.lit(0)).cast("int")
+    size = F.least(F.length(data) - start, F.lit(_PIECE_BYTES))
+    spent = F.sum("size").over(Window.partitionBy("label").orderBy("start", "draw"))
+    allowed = (
+        examples.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_PIECE_BYTES))))
+        .select("label", "draw", "start", size.alias("size"))
+        .withColumn("size", F.col("size") - F.greatest(spent - budget, F.lit(0)))
+        .where(F.col("size") > 0)
+        .groupBy("label", "draw")
+        .agg(F.sum("size").cast("int").alias("size"))
+    )
+    cut = examples.join(allowed, ["label", "draw"])
+    rows = sorted(cut.select("label", "draw", F.substr(data, F.lit(1), "size")).collect())
+    return [[bytes(text) for label, _, text in rows if label == wanted] for wanted in (0, 1)]
+
+
 @dataclass(frozen=True)
 class CompressionClassifier:
     """Two zstandard dictionaries, and the curve from their size difference to a probability."""
@@ -116,8 +139,11 @@ class CompressionClassifier:
 
         Repeated labels count once. Labels that are null, contradict each other or have no
         document are ignored, and an id with several texts gives its greatest. With fewer than two
-        examples of either class, every text scores the smoothed share of good labels.
+        examples of either class, every text scores the smoothed share of good labels. Very long
+        examples share the bytes with the others, so a class with any text gets a dictionary.
         """
+        if min(max_training_bytes, dictionary_bytes) < 1:
+            raise ValueError("without any bytes to train or to fill, a dictionary would be empty")
         labels = materialize(
             labels.where(F.col("label").isin(0, 1))
             .groupBy("doc_id")
@@ -132,20 +158,10 @@ class CompressionClassifier:
             return cls((b"", b""), (0.0, 0.0, 0.0, float(np.log(prior / (1 - prior)))))
 
         examples = _examples(documents, labels, max_examples)
-        size = F.octet_length("text")
-        training = (
-            examples.where((F.col("draw") % 2 == 1) & (size <= max_training_bytes))
-            .withColumn("so_far", F.sum(size).over(Window.partitionBy("label").orderBy("draw")))
-            .where(F.col("so_far") <= max_training_bytes)
-            .select("draw", "label", F.col("text").cast("binary"))
-            .collect()
-        )
+        training = examples.where(F.col("draw") % 2 == 1)
         dictionaries = tuple(
-            _train_dictionary(
-                [bytes(row.text) for row in sorted(training) if row.label == label],
-                dictionary_bytes,
-            )
-            for label in (0, 1)
+            _train_dictionary(texts, dictionary_bytes)
+            for texts in _training_texts(training, max_training_bytes)
         )
         unseen = examples.where(F.col("draw") % 2 == 0)
         rows = sorted(unseen.select("draw", "label", _features("text", dictionaries)).collect())

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from termloom.llm import queries
@@ -49,6 +50,47 @@ def test_whole_texts_decide_and_rows_keep_their_columns(spark):
     assert all(0 <= score <= 1 for score in scores.values()) and scores[None] == scores[""]
 
 
+def test_scores_are_a_logistic_fit_to_plain_zstandard_sizes(spark):
+    # Every seventh label is wrong, so that no score is all but certain.
+    rows = [(i, prose(i, 9 * i, 300) if i % 2 else _junk(i, 9 * i)) for i in range(1, 121)]
+    label = {i: (i + (i % 7 == 0)) % 2 for i, _ in rows}
+    documents, labels = frame(spark, rows), spark.createDataFrame(label.items(), LABELS)
+    score = CompressionClassifier.fit(documents, labels, dictionary_bytes=4096).score("text")
+    drawn = sorted(documents.select(F.xxhash64("doc_id"), "doc_id", "text", score).collect())
+    classes = [[row for row in drawn if label[row.doc_id] == wanted] for wanted in (0, 1)]
+
+    def pieces(row):
+        return [row.text[at : at + 2048].encode() for at in range(0, len(row.text), 2048)]
+
+    def compressor(examples):
+        samples = sum(map(pieces, examples), [])
+        dictionary = zstandard.train_dictionary(4096, samples, k=256, d=8, level=3)
+        return zstandard.ZstdCompressor(3, dictionary, write_dict_id=False).compress
+
+    sides = [compressor(some[::2]) for some in classes]
+
+    def features(row):
+        bad, good = (sum(len(compress(piece)) for piece in pieces(row)) for compress in sides)
+        return [*np.array([bad - good, good, 64]) / (len(row.text) + 64), 1]
+
+    inputs, scores = np.array([*map(features, drawn)]), np.array([row[-1] for row in drawn])
+    slopes = np.linalg.lstsq(inputs, np.log(scores / (1 - scores)))[0]
+    assert slopes[0] > 0 and scores == pytest.approx(1 / (1 + np.exp(-inputs @ slopes)))
+    unseen = classes[0][1::2] + classes[1][1::2]
+    errors = [(label[row.doc_id] - row[-1]) * np.array(features(row)) for row in unseen]
+    assert np.mean(errors, axis=0) == pytest.approx([0] * 4, abs=0.005)
+
+
+@pytest.mark.parametrize("long_words", [900, 50_000])
+def test_long_examples_share_the_training_bytes(spark, long_words):
+    rows = [(i, f"<{i}> {prose(i, long_words if i < 20 else 0)}") for i in range(40)]
+    tables = frame(spark, rows), spark.createDataFrame([(i, i % 2) for i, _ in rows], LABELS)
+    for dictionary in CompressionClassifier.fit(*tables, max_training_bytes=6000).dictionaries:
+        assert len(dictionary) == 6000 and dictionary.count(b"<") >= 3
+    with pytest.raises(ValueError, match="would be empty"):
+        CompressionClassifier.fit(*tables, max_training_bytes=0)
+
+
 def test_examples_without_any_text_give_the_prior(spark):
     documents = frame(spark, [(i, None if i % 3 else "") for i in range(40)])
     labels = spark.createDataFrame([(i, int(i >= 10)) for i in range(40)], LABELS)
