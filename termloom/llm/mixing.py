@@ -104,6 +104,7 @@ def _rank_limits(ranked: DataFrame) -> DataFrame:
     """The rank below which each source's words come nearest to its remainder.
 
     A coarse histogram and then a fine one find the bin in which that happens. Only it is sorted.
+    Equal rows have one rank, and `n_at_limit` tells how many of those at the limit are still taken.
     """
 
     def words_before(order: str) -> Column:
@@ -122,15 +123,33 @@ def _rank_limits(ranked: DataFrame) -> DataFrame:
         )
         undecided = lookup(last_bins, "source_key", "bin").join(binned.drop("wanted"), "inner")
     end_of_bin = (F.col("bin") + 1) / _BINS_PER_UNIT[-1]
+    size, n_rows = F.col("size"), F.col("n_rows")
+    n_wanted = F.greatest(F.floor((wanted - words_before("rank")) / size + 0.5), F.lit(0))
+    inside, after = (
+        F.struct(limit.alias("rank_limit"), n.alias("n_at_limit"))
+        for limit, n in ((F.col("rank"), n_wanted), (end_of_bin, F.lit(0)))
+    )
     return (
         undecided.groupBy("source_key", "bin", "wanted", "rank")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("left_out", F.when(words_before("rank") + words / 2 > wanted, F.col("rank")))
+        .agg(F.sum(size).alias("words"), F.avg(size).alias("size"), F.count("*").alias("n_rows"))
+        .withColumn("end", F.when(n_wanted < n_rows, inside).otherwise(after))
         .groupBy("source_key")
-        .agg(F.min(F.coalesce("left_out", end_of_bin)).alias("rank_limit"))
+        .agg(F.min("end").alias("end"))
+        .select("source_key", "end.*")
     )
 
 
+def _numbered_by_source(rows: DataFrame) -> DataFrame:
+    """Add `number`, from 1 within each source, without bringing its rows into one task."""
+    # The ids of a partition are consecutive, and their upper bits are its number.
+    rows = staged(rows.withColumn("id", F.monotonically_increasing_id()))
+    rows, keys = rows.withColumn("part", F.shiftright("id", 33)), ["source_key", "part"]
+    before = F.sum("count").over(Window.partitionBy("source_key").orderBy("part")) - F.col("count")
+    offsets = rows.groupBy(keys).count().select(*keys, before.alias("before"))
+    within = F.row_number().over(Window.partitionBy(keys).orderBy("id"))
+    return rows.join(offsets, keys).withColumn("number", F.col("before") + within)
+
+
 @dataclass(frozen=True)
 class MixPlan:
     """For each source: its size, target, whole copies and the rank at which its sample ends."""
@@ -158,8 +177,9 @@ class MixPlan:
 
         Null is a source like any other. A source without a positive weight gets nothing, and
         one listed twice gets its larger weight. Null and blank texts have size 0 and get only the
-        whole copies. Rows equal in source, id and text are drawn together. The draw depends on
-        the seed and the rows alone, not on their order or partitioning.
+        whole copies. Rows equal in source, id and text follow each other in the order, and a sample
+        may end among them. How many are drawn depends on the seed and the rows alone, not on their
+        order or partitioning. Other columns are carried along; an empty table gives an empty mix.
         """
         measured = staged(_measured(documents, seed).drop("row"))
         sizes = staged(measured.groupBy("source_key", "size").agg(F.sum("size").alias("words")))
@@ -171,11 +191,21 @@ class MixPlan:
 
     def allocate(self, documents: DataFrame) -> DataFrame:
         """Each document as the struct `row`, with size, source_size, target and `copies`."""
-        drawn = F.when(_rank(self.size_exponent) < F.col("rank_limit"), 1).otherwise(0)
-        copies = F.coalesce("whole", F.lit(0)) + drawn
-        return self.sources.join(_measured(documents, self.seed)).select(
-            "row", "size", "source_size", "target", copies.cast("int").alias("copies")
-        )
+        ranked = self.sources.join(_measured(documents, self.seed))
+        rank, limit = _rank(self.size_exponent), F.col("rank_limit")
+
+        def allocated(rows: DataFrame, drawn: Column) -> DataFrame:
+            copies = F.coalesce("whole", F.lit(0)) + F.when(drawn, 1).otherwise(0)
+            copies = copies.cast("int").alias("copies")
+            return rows.select("row", "size", "source_size", "target", copies)
+
+        ends_among_equals = F.col("n_at_limit") > 0
+        if self.sources.table.where(ends_among_equals).isEmpty():
+            return allocated(ranked, rank < limit)
+        is_last = ((rank == limit) & ends_among_equals).eqNullSafe(True)
+        last = _numbered_by_source(ranked.where(is_last))
+        others = allocated(ranked.where(~is_last), rank < limit)
+        return others.union(allocated(last, F.col("number") <= F.col("n_at_limit")))
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """The mix itself: each row, with all its columns, as many times as it is taken."""

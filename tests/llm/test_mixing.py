@@ -40,13 +40,22 @@ def test_targets_are_shared_capped_and_met(spark, corpus_dir):
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
 
-    taken, units = Counter(), Counter()
-    for (doc_id, size, total, target, source), row in zip(expected, found):
+    taken, longest = Counter(), Counter()
+    for (_, size, total, target, source), row in zip(expected, found):
         assert row[4] == size * row[5] <= 2 * size and abs(row[5] - target / max(total, 1)) < 1
         taken[source] += row[4]
-        units[source, doc_id] += size
+        longest[source] = max(longest[source], size)
     for source, target in targets.items():
-        assert abs(taken[source] - target) <= max(n for k, n in units.items() if k[0] == source) / 2
+        assert abs(taken[source] - target) <= longest[source] / 2
+
+
+def test_a_sample_can_end_among_equal_rows(spark):
+    rows = [(1, prose(1, 10), "a")] * 1000 + [(None, prose(2, 10), "b")] * 990
+    documents = frame(spark, rows + [(i, prose(i, 10), "b") for i in range(10)])
+    weights = spark.createDataFrame([("a", 1.0), ("b", 1.0)], WEIGHTS)
+    mixed = MixPlan.fit(documents, weights, volume=1.5).apply(documents)
+    assert mixed.columns == documents.columns
+    assert dict(mixed.groupBy("source").count().collect()) == {"a": 1500, "b": 1500}
 
 
 def test_the_sample_is_the_head_of_the_pareto_order(spark):
