@@ -1,24 +1,28 @@
 """Finding and removing the passages of benchmarks in training documents.
 
 Each task cuts its documents into shards of a few megabytes, builds an FM-index over the words of
-one shard at a time and searches all test phrases in it. The corpus is never shuffled.
+one shard at a time and searches all blocks of the benchmark in it. A hash that cannot miss spares
+the search most phrases that do not occur. The corpus is never copied.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import bounded, offsets_of, ranges
-from termloom.llm.columns import let, whole_row
+from termloom.llm.columns import DIGEST, digest, let, whole_row
 from termloom.llm.fm_index import FMIndex
-from termloom.llm.staging import staged
+from termloom.llm.staging import sparse_lookup, staged
 from termloom.llm.words import NOT_ALPHANUMERIC, Words
 from termloom.runtime.arrow import lengths, to_lists
 
@@ -28,37 +32,67 @@ _FINDINGS = f"n_words bigint, spans {_SPANS}, item_ids array<string>"
 # Symbol 0 ends a shard and symbol 1 a document, so that no phrase runs from one into the next.
 _DOCUMENT_END, _FIRST_WORD = 1, 2
 _ITEM_OVERHEAD_BYTES = 32
+_TAIL_WORDS, _FILTER_BITS, _MULTIPLIER = 4, 25, np.uint32(0x9E3779B1)
+
+
+def _tail_hashes(words: Words) -> np.ndarray:
+    """For each word, a hash of it and of those before it, `_TAIL_WORDS` in all."""
+    digests = map(xxhash.xxh32_intdigest, words.vocabulary.to_numpy(zero_copy_only=False))
+    tails = own = np.fromiter(digests, np.uint32, len(words.vocabulary))[words.ids]
+    for _ in range(_TAIL_WORDS - 1):
+        tails = np.roll(tails, 1) * _MULTIPLIER + own
+    return tails
 
 
 @dataclass(frozen=True)
-class _Phrases:
-    """The windows of some benchmark items, as ranges of the items' words."""
+class _Items:
+    """The words of some benchmark items, end to end."""
 
     vocabulary: pa.Array
     words: np.ndarray
+    tails: np.ndarray
+    offsets: np.ndarray
+    item_ids: pa.Array
+
+    @classmethod
+    def of(cls, items: pa.RecordBatch) -> _Items:
+        words = Words.of(items["text"], NOT_ALPHANUMERIC)
+        item_ids = pa.concat_arrays([items["item_id"]])
+        return cls(words.vocabulary, words.ids, _tail_hashes(words), words.offsets, item_ids)
+
+
+@dataclass(frozen=True)
+class _Phrases:
+    """Windows of benchmark items, as ranges of their `words`."""
+
+    words: pa.DictionaryArray
     ends: np.ndarray
     lengths: np.ndarray
     items: np.ndarray  # each phrase's place in `item_ids`
     item_ids: pa.Array
 
     @classmethod
-    def of(cls, items: pa.Table, window: int) -> _Phrases:
-        words = Words.of(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
-        width = np.minimum(words.counts, window)
-        n_phrases = np.where(width > 0, words.counts - width + 1, 0)
-        owners = np.repeat(np.arange(len(width)), n_phrases)
-        ends = ranges(words.offsets[:-1] + width, n_phrases)
-        item_ids = items["item_id"].combine_chunks()
-        return cls(words.vocabulary, words.ids, ends, width[owners], owners, item_ids)
-
-
-def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The first word and the length of each occurrence, and the items found in each text."""
+    def possible(cls, items: _Items, window: int, occurs: np.ndarray) -> _Phrases:
+        """All but the phrases whose last words, by the hashes in `occurs`, a shard surely lacks."""
+        counts = np.diff(items.offsets)
+        width = np.minimum(counts, window)
+        too_short = (width < _TAIL_WORDS).repeat(counts)
+        ends = np.flatnonzero(occurs[items.tails >> 32 - _FILTER_BITS] | too_short) + 1
+        owners = items.offsets.searchsorted(ends) - 1
+        is_whole = ends - items.offsets[owners] >= width[owners]
+        ends, owners, lengths = ends[is_whole], owners[is_whole], width[owners[is_whole]]
+        used = pa.array(items.words[ranges(ends - lengths, lengths)]).dictionary_encode()
+        words = pa.DictionaryArray.from_arrays(used.indices, items.vocabulary.take(used.dictionary))
+        return cls(words, np.cumsum(lengths), lengths, owners, items.item_ids)
+
+
+def _occurrences(words: Words, index: FMIndex, phrases: _Phrases) -> tuple:
+    """The first word and the length of each occurrence, and the text and id of each item found."""
     n_texts = len(words.counts)
-    index = FMIndex(np.insert(words.ids + _FIRST_WORD, words.offsets[1:], _DOCUMENT_END))
-    known = pc.add(pc.index_in(phrases.vocabulary, words.vocabulary), _FIRST_WORD)
-    symbols = known.fill_null(-1).to_numpy()[phrases.words]
-    low, high = index.search(symbols, phrases.ends, phrases.lengths)
+    places = pc.index_in(words.vocabulary, phrases.words.dictionary).fill_null(-1).to_numpy()
+    known = np.full(len(phrases.words.dictionary), -1)
+    known[places[places >= 0]] = np.flatnonzero(places >= 0) + _FIRST_WORD
+    low, high = index.search(known[phrases.words.indices.to_numpy()], phrases.ends, phrases.lengths)
 
     # Equal phrases of different items have equal rows, and are located once.
     found = np.flatnonzero(low < high)
@@ -76,8 +110,7 @@ def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarra
     items = phrases.items[found[np.argsort(phrase_of.ravel())]]
     items = items[ranges(offsets_of(n_items)[hit_phrase], n_items[hit_phrase])]
     hit_text, items = np.unique(np.stack([hit_text.repeat(n_items[hit_phrase]), items]), axis=1)
-    item_ids = to_lists(phrases.item_ids.take(items), np.bincount(hit_text, minlength=n_texts))
-    return positions - text, width[phrase], item_ids
+    return positions - text, width[phrase], hit_text, phrases.item_ids.take(items)
 
 
 def _merged_spans(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -99,43 +132,67 @@ def _merged_spans(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Arra
     return to_lists(spans, np.bincount(text, minlength=len(words.counts)))
 
 
-def _search_shard(texts: pa.Array, earlier_spans: pa.Array, phrases: _Phrases) -> pa.Array:
+def _search_shard(
+    texts: pa.Array, earlier_spans: pa.Array, blocks: Sequence[_Items], window: int
+) -> pa.Array:
     words = Words.of(texts, NOT_ALPHANUMERIC)
-    starts, widths, item_ids = _occurrences(words, phrases)
+    index = FMIndex(np.insert(words.ids + _FIRST_WORD, words.offsets[1:], _DOCUMENT_END))
+    occurs = np.zeros(1 << _FILTER_BITS, bool)
+    occurs[_tail_hashes(words) >> 32 - _FILTER_BITS] = True
+    found = (_occurrences(words, index, _Phrases.possible(some, window, occurs)) for some in blocks)
+    *numbers, item_ids = zip(*found)
+    starts, widths, hit_text = map(np.concatenate, numbers)
+
     base, earlier = words.offsets[:-1].repeat(lengths(earlier_spans)), earlier_spans.flatten()
     spans = _merged_spans(
         words,
         np.concatenate([starts, base + earlier.field("start_word").to_numpy()]),
         np.concatenate([starts + widths, base + earlier.field("end_word").to_numpy()]),
     )
+    item_ids = pa.concat_arrays(item_ids).take(np.argsort(hit_text))
+    item_ids = to_lists(item_ids, np.bincount(hit_text, minlength=len(texts)))
     fields = {"n_words": words.counts, "spans": spans, "item_ids": item_ids}
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _search(findings: DataFrame, phrases: _Phrases) -> DataFrame:
+def _search(findings: DataFrame, blocks: Broadcast, window: int) -> DataFrame:
     def search(texts: pa.Array, spans: pa.Array) -> pa.Array:
         shards = bounded([pa.record_batch({"text": texts, "spans": spans})], "text")
-        return pa.concat_arrays([_search_shard(*shard.columns, phrases) for shard in shards])
+        return pa.concat_arrays([_search_shard(*s.columns, blocks.value, window) for s in shards])
 
     # Marked so that the optimizer never copies it into a filter, which would index twice.
     found = F.arrow_udf(search, _FINDINGS).asNondeterministic()("row.text", "spans")
-    item_ids = F.array_sort(F.array_compact(F.array_union("item_ids", "found.item_ids")))
-    return findings.withColumn("found", found).select(
-        "row", "found.n_words", "found.spans", item_ids.alias("item_ids")
-    )
+    item_ids = F.array_union(F.coalesce("item_ids", F.array()), "found.item_ids")
+    listed = F.array_sort(F.array_compact(item_ids)).alias("item_ids")
+    return findings.withColumn("found", found).select("row", "found.n_words", "found.spans", listed)
+
+
+def _broadcast_blocks(items: DataFrame) -> Broadcast:
+    table = items.toArrow().combine_chunks()
+    batches = [*bounded(table.to_batches(), "text")] or [pa.record_batch([[], []], table.schema)]
+    return items.sparkSession.sparkContext.broadcast([*map(_Items.of, batches)])
+
+
+def _hits(findings: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The spans and item ids of the texts that hold any of `items`, stored by digest."""
+    blocks = _broadcast_blocks(items)
+    found = _search(findings, blocks, window).where(F.size("spans") > 0)
+    hits = staged(found.select(*digest("row.text"), "spans", "item_ids").distinct())
+    blocks.destroy()
+    return hits
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _item_shares(benchmark: DataFrame, pass_bytes: int) -> Iterator[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 0
-    n_blocks = size // block_bytes + 1
-    for block in range(n_blocks):
-        in_block = F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block
-        yield items.where(in_block & F.col("text").isNotNull()).toArrow()
+    n_passes = size // pass_bytes + 1
+    for number in range(n_passes):
+        is_due = F.pmod(F.xxhash64("item_id", "text"), n_passes) == number
+        yield items.where(is_due & F.col("text").isNotNull())
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 16 << 20
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, pass_bytes: int = 64 << 20
 ) -> DataFrame:
     """Search the `text` of each document for the phrases of `benchmark` (item_id, text).
 
@@ -145,18 +202,23 @@ def find_contamination(
     Returns for each row: `row`, a struct of all its columns; `n_words`; `spans`, the merged runs of
     words inside any occurrence, as half-open ranges of words and of UTF-8 bytes; and `item_ids`,
     the distinct items found, as sorted strings. Null and empty texts have no words. Repeated
-    documents are each searched, and an item without an id marks words but is not listed.
+    documents are each searched, and an item without an id marks words but is not listed. An empty
+    benchmark finds nothing, and an empty corpus gives no rows.
 
-    Tasks hold about `block_bytes` of the benchmark. A larger one takes a pass per block.
+    Tasks hold at most about `pass_bytes` of the benchmark, and index each shard once for all of it.
+    A larger benchmark takes further passes, which store only what they find.
     """
     findings = documents.select(
         whole_row(),
         F.array().cast(_SPANS).alias("spans"),
         F.array().cast("array<string>").alias("item_ids"),
     )
-    for block, items in enumerate(_item_blocks(benchmark, block_bytes)):
-        findings = _search(staged(findings) if block else findings, _Phrases.of(items, window))
-    return findings
+    *earlier, last = _item_shares(benchmark, pass_bytes)
+    if hits := [_hits(findings, items, window) for items in earlier]:
+        gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
+        known = reduce(DataFrame.union, hits).groupBy(*DIGEST).agg(*gathered)
+        findings = sparse_lookup(known, *DIGEST).join(findings.select("row", *digest("row.text")))
+    return _search(findings, _broadcast_blocks(last), window)
 
 
 def words_hit(spans: Column | str = "spans") -> Column:

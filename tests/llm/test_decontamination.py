@@ -3,10 +3,11 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termloom.llm import queries, queries_sql
+from termloom.llm import decontamination, queries, queries_sql
 from termloom.llm.decontamination import (
     cut_contamination,
     drop_contaminated,
@@ -14,6 +15,7 @@ from termloom.llm.decontamination import (
     words_hit,
 )
 from termloom.llm.fm_index import FMIndex
+from termloom.runtime import arrow
 from tests.llm.corpus import frame, in_order, prose, read_rows, words
 from tests.support.compare import assert_matches_sql
 
@@ -62,6 +64,20 @@ def test_a_benchmark_in_several_blocks_gives_the_same_findings(spark):
     assert in_order(whole.collect()) == in_order(in_blocks.collect())
 
 
+@pytest.mark.parametrize("pass_bytes, n_stored", [(1 << 20, 0), (2000, 2)])
+def test_a_large_benchmark_stores_no_copy_of_the_corpus(spark, monkeypatch, pass_bytes, n_stored):
+    stored, staged = [], decontamination.staged
+    monkeypatch.setattr(decontamination, "staged", lambda rows: stored.append(rows) or staged(rows))
+    monkeypatch.setattr(arrow, "CELL_BUDGET", 2000)
+    documents = [(i, prose(i % 100, 30)) for i in range(150)]
+    items = [(i, prose(3 * i, 12)) for i in range(50)]
+    tables = frame(spark, documents), spark.createDataFrame(items, ITEMS)
+    findings = find_contamination(*tables, pass_bytes=pass_bytes)
+    found = findings.select("row.doc_id", "n_words", words_hit(), "item_ids")
+    assert in_order(found.collect()) == list(_by_brute_force(documents, items))
+    assert [table.columns[2:] for table in stored] == [["spans", "item_ids"]] * n_stored
+
+
 def test_spans_are_cut_out_and_clean_documents_left_alone(spark):
     rows = [(1, "É, A b-c. d e! Kept é c D e"), (2, "a b"), (3, "c  d"), (4, None), (5, "a b c")]
     documents = frame(spark, rows)
