@@ -1,8 +1,8 @@
 """From raw documents to a tokenized training corpus, in five stages.
 
 Each stage takes the documents that the one before it kept, and all but the last return rows with
-the same columns. Null and empty texts, null and reused ids, repeated rows, extra columns and empty
-tables pass through every stage, with the results that its operator describes.
+the same columns, whatever those are named. Every stage reads whole texts, and gives no rows for an
+empty table.
 """
 
 from __future__ import annotations
@@ -14,36 +14,58 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.llm import recipe
 from termloom.llm.decontamination import drop_contaminated, find_contamination
 from termloom.llm.near_duplicates import NearDuplicates
+from termloom.runtime.restarts import claim_folder, input_identity, write_once
 from termloom.runtime.session import build_session
-from termloom.runtime.workspace import scratch_path
-from termloom.sources.store import write_once
+from termloom.runtime.workspace import scratch_path, scratch_scope
+from termloom.sources.tables import table_path
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a compression classifier, learned from `labels`, rejects."""
+    """Drop the documents that a compression classifier, learned from `labels`, rejects.
+
+    Only the text decides, so repeated rows stay or go together, and a null text scores like an
+    empty one. With fewer than two labels of either class, the share of good labels decides for all.
+    """
     return recipe.quality_classifier(docs, sf_dir).keep(docs, recipe.MIN_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    That is the one of smallest id, a null id counting as the largest; of repeated rows, one stays.
+    Null and blank texts are copies of nothing, and all stay.
+    """
     return NearDuplicates.find(docs).survivors()
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of `benchmark`."""
+    """Drop the documents that hold a passage of `benchmark`.
+
+    Each row is judged by its text alone, whatever its id. Null and empty texts stay.
+    """
     benchmark = recipe.read_corpus_table(spark, sf_dir, "benchmark")
     return drop_contaminated(find_contamination(docs, benchmark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document not at all, once or twice, so that the sources meet their weights."""
+    """Take each document not at all, once or twice, so that the sources meet their weights.
+
+    Null is a source of its own, and repeated rows each count. A null or blank text is taken as
+    often as its whole source is.
+    """
     return recipe.mix_plan(docs).apply(docs)
 
 
 def store_token_ids(
     spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None
 ) -> DataFrame:
-    """Write the Huffman-coded token store, and list the documents that it holds."""
+    """Write the Huffman-coded token store, and list the documents that it holds.
+
+    Every row is stored, repeats too, in the order of ids and with null ids last. A null or empty
+    text is just the end id.
+    """
     return recipe.store_tokens(docs, path)
 
 
@@ -60,15 +82,20 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to `documents`, and return the last one's rows.
 
     Each stage writes `<name>/<attempt>/rows` under `output_dir`, by default a temporary folder,
-    and the last puts `store` beside them. Stages that an earlier run finished there are kept.
+    and the last puts `store` beside them. Stages that an earlier run finished there are kept. If
+    that run had other input files or settings, this one is refused with a `ValueError`.
     """
     output_dir = output_dir or scratch_path(spark, "corpus")
+    inputs = {name: input_identity(spark, table_path(sf_dir, name)) for name in INPUTS}
+    claim_folder(spark, output_dir, "settings", {"stages": [*dict(STAGES)], **recipe.settings()})
+    claim_folder(spark, output_dir, "inputs", inputs)
     docs = recipe.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
 
         def write(attempt: str) -> None:
             extra = [f"{attempt}/store"] if stage is store_token_ids else []
-            stage(spark, docs, sf_dir, *extra).write.parquet(f"{attempt}/rows")
+            with scratch_scope():
+                stage(spark, docs, sf_dir, *extra).write.parquet(f"{attempt}/rows")
 
         finished = write_once(spark, f"{output_dir}/{name}", write)
         docs = spark.read.parquet(f"{finished}/rows")
