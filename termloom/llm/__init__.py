@@ -1,5 +1,5 @@
 """Preparing training data for language models: scoring, deduplicating, mixing and packing.
 
 Nothing else in the library imports this package. Beyond the library's own requirements it needs
-`tokenizers`, `xxhash` and `zstandard`, on the executors too.
+`sentencepiece`, `tokenizers`, `xxhash` and `zstandard`, on the executors too.
 """

@@ -220,7 +220,8 @@ class LineDuplicates:
 
     Lines end at line feeds and are ordered by document id, then line number. Null ids come last,
     and a hash of the text orders documents that share an id. Rows equal in id and text are one
-    document and get the same result. Blank lines always stay, and a null text stays null.
+    document and get the same result. Blank lines always stay, and a null text stays null. An
+    empty table gives empty results.
     """
 
     documents: DataFrame

@@ -192,7 +192,7 @@ class NearDuplicates:
 
     Words are split at ASCII white space, with A-Z lower-cased. A null text or one without words
     has an empty set and links with nothing. A group's first document is that with the smallest
-    id; null ids come last, and a hash of the text breaks ties.
+    id; null ids come last, and a hash of the text breaks ties. An empty table has no groups.
     """
 
     documents: DataFrame

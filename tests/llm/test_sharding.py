@@ -26,6 +26,17 @@ def test_every_row_is_stored_once(spark, corpus_dir):
     assert in_order(row[:2] for row in found) == in_order((i, _size(text)) for i, text in rows)
 
 
+def test_the_query_splits_buckets_as_one_at_a_time_would(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(queries, "_SHARD_BYTES", 200_000)
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    rows = documents.select("doc_id", address(), "text").collect()
+    buckets = _split([(f"{row.address:060b}", _size(row.text)) for row in rows], 200_000)
+    expected = {row.doc_id: "b" + buckets[f"{row.address:060b}"] for row in rows}
+    found = queries.hash_shards(spark, sample_dir).collect()
+    assert {row.doc_id: row.shard for row in found} == expected
+    assert all(row.depth > 0 and row.shard_bytes <= 200_000 for row in found)
+
+
 def test_only_oversized_buckets_split(spark, monkeypatch):
     monkeypatch.setattr(sharding, "_LEVEL_BITS", 6)
     rows = [(i, prose(i, 1 + i % 40)) for i in range(600)] + [(7, prose(i, 30)) for i in range(60)]
