@@ -136,6 +136,6 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     files = map(tokenizer_path, (recipe.TOKENIZER, recipe.SECOND_TOKENIZER))
     aligned = align_tokens(read_corpus_table(spark, data_dir, "documents"), *files)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    aligned = staged(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    aligned = staged(aligned.withColumn("groups_sha256", digest).drop("groups", "overlaps"))
     counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     return LinkCounts.of(aligned).score(aligned).select("doc_id", *counts, "groups_sha256")

@@ -7,7 +7,7 @@ linked ids over the corpus shows which B token best stands for each A token.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -17,19 +17,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.llm.batches import bounded, changes, joined_bytes, map_texts, offsets_of, split_bytes
+from termloom.llm.batches import bounded, changes, joined_bytes, offsets_of, split_bytes
 from termloom.llm.staging import staged
 from termloom.llm.token_spans import ByteLevelSpans, SentencePieceSpans, Tokens
 from termloom.operators.lookup import Lookup
 from termloom.runtime.arrow import map_rows, to_lists
 from termloom.runtime.sizing import broadcast_limit
 
-# A link: its A id, its B id and the number of bytes that the two tokens have in common.
-ID_BITS, WIDTH_BITS = 24, 16
-_LINK = np.dtype("<i8")
-
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
-_ALIGNED = ", ".join([*(f"{name} bigint" for name in _COUNTS), "links binary", "groups string"])
+# `links` has an A id and a B id per link, of two bytes each or, for larger vocabularies, of four.
+# `overlaps` has the number of bytes that the two tokens have in common.
+_PACKED, _OVERLAP = ["links", "overlaps"], np.dtype("<u2")
+_ALIGNED = " bigint, ".join([*_COUNTS, "links binary, overlaps binary, groups string"])
+# Working memory per byte of text or of links, in numbers. It makes a batch about 2 MB.
+_CELLS_PER_BYTE = np.int64(8)
 _REMEMBERED_BYTES = 40 << 20
 _WORDS_PER_TEXT = 64
 _PAIR_BYTES = 16
@@ -57,6 +58,7 @@ class _Aligner:
     def __init__(self, definition: str, model: bytes):
         self._sides = ByteLevelSpans(definition), SentencePieceSpans(model)
         n_ids = max(len(side.sizes) for side in self._sides)
+        self._id_type = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
         self._labels = pa.array([b"%c%d" % (mark, i) for i in range(n_ids) for mark in b",;|"])
         self._known, self._uses = self._align_pieces(pa.array([b" a"])), np.zeros(1, np.int64)
 
@@ -80,13 +82,14 @@ class _Aligner:
         starts, opens = np.flatnonzero(a_begins | b_begins), a_begins & b_begins
         i, j = np.cumsum(a_begins[starts]) - 1, np.cumsum(b_begins[starts]) - 1
         a_ends, b_ends = (t.starts + side.sizes[t.ids] for t, side in zip((a, b), self._sides))
-        widths = np.minimum(a_ends[i], b_ends[j]) - starts
-        links = (a.ids[i] << ID_BITS | b.ids[j]) << WIDTH_BITS | widths
+        overlaps = (np.minimum(a_ends[i], b_ends[j]) - starts).astype(_OVERLAP)
+        links = np.column_stack([a.ids[i], b.ids[j]]).astype(self._id_type).ravel()
 
         counted = a.starts, b.starts, np.flatnonzero(opens), starts
         offsets = [places.searchsorted(cuts) for places in counted]
         columns = {name: np.diff(some).astype(np.int32) for name, some in zip(_COUNTS, offsets)}
-        columns["links"] = split_bytes(links.astype(_LINK), offsets[-1] * _LINK.itemsize)
+        columns["links"] = split_bytes(links, offsets[-1] * 2 * links.itemsize)
+        columns["overlaps"] = split_bytes(overlaps, offsets[-1] * overlaps.itemsize)
         columns["groups"] = _concatenated(self._groups(a, b, opens), offsets[0] + offsets[1])
         return pa.record_batch({"piece": pieces, **columns})
 
@@ -110,6 +113,8 @@ class _Aligner:
         if (share := _REMEMBERED_BYTES / self._known.nbytes) < 1:
             kept = np.sort(np.argsort(-self._uses, kind="stable")[: int(share * len(self._uses))])
             self._known, self._uses = self._known.take(kept), self._uses[kept]
+        # Arrow would keep the pages of every former copy of the memory.
+        pa.default_memory_pool().release_unused()
         return aligned
 
     def align(self, texts: pa.Array) -> list:
@@ -125,15 +130,19 @@ class _Aligner:
             sizes = np.diff(firsts)
             words, firsts = words.filter(fits.repeat(sizes)), offsets_of(sizes * fits)
         counts = [np.diff(offsets_of(words[name].to_numpy())[firsts]) for name in _COUNTS]
-        links, groups = (_concatenated(words[name], firsts) for name in ("links", "groups"))
-        return [*counts, links, pc.binary_replace_slice(groups, 0, 1, b"").view(pa.string())]
+        *packed, groups = (_concatenated(words[name], firsts) for name in [*_PACKED, "groups"])
+        return [*counts, *packed, pc.binary_replace_slice(groups, 0, 1, b"").view(pa.string())]
+
+
+def _cells(column: str) -> Callable[[pa.RecordBatch], np.ndarray]:
+    return lambda rows: pc.binary_length(rows[column]).fill_null(0).to_numpy() * _CELLS_PER_BYTE
 
 
 def align_tokens(documents: DataFrame, byte_level_file: str, sentencepiece_file: str) -> DataFrame:
-    """(doc_id, n_a, n_b, n_groups, n_links, links, groups) per row of `documents` (doc_id, text).
+    """(doc_id, n_a, n_b, n_groups, n_links, links, overlaps, groups) per (doc_id, text) row.
 
     Both sides encode a space and the whole text, without special tokens, whose strings are plain
-    text. `groups` spells the ids as `a1,a2|b1;a3|b2,b3`, and `link_rows` unpacks `links`.
+    text. `groups` spells the ids as `a1,a2|b1;a3|b2,b3`, and `link_rows` unpacks the rest.
 
     A text that is null or empty, or that either side does not give back byte for byte, has no
     tokens. Every row is aligned on its own, whether or not its id is null or it is repeated. Other
@@ -142,56 +151,54 @@ def align_tokens(documents: DataFrame, byte_level_file: str, sentencepiece_file:
     files = Path(byte_level_file).read_text(encoding="utf-8"), Path(sentencepiece_file).read_bytes()
     shared = documents.sparkSession.sparkContext.broadcast({"files": files})
 
-    def align(texts: pa.Array) -> list:
+    def align(rows: pa.RecordBatch) -> list:
         # A worker keeps a broadcast value between tasks, and with it the words that it has seen.
         if "aligner" not in shared.value:
             shared.value["aligner"] = _Aligner(*shared.value["files"])
-        return shared.value["aligner"].align(texts)
-
-    spaced = F.concat(F.lit(" "), F.nullif("text", F.lit("")))
-    return map_texts(documents.select("doc_id", spaced.alias("text")), ["doc_id"], _ALIGNED, align)
+        return shared.value["aligner"].align(rows["text"])
 
+    spaced = F.concat(F.lit(" "), F.nullif("text", F.lit(""))).alias("text")
+    return map_rows(documents.select("doc_id", spaced), ["doc_id"], _ALIGNED, align, _cells("text"))
 
-def _links_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The links of some documents, end to end, and their offsets."""
-    data, bounds = joined_bytes(rows["links"])
-    return np.frombuffer(data, _LINK), bounds // _LINK.itemsize
 
+def _links_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of some documents, each link's place among them and the links' offsets."""
+    data, offsets = joined_bytes(rows["links"])[0], offsets_of(rows["n_links"].to_numpy())
+    link_bytes = len(data) // offsets[-1] if data else 4
+    links = pa.array(np.frombuffer(data, f"<u{link_bytes}")).dictionary_encode()
+    ids = links.dictionary.to_numpy().view(f"<u{link_bytes // 2}").astype(np.int64)
+    return ids[::2] << 32 | ids[1::2], links.indices.to_numpy(), offsets
 
-def _map_links(aligned: DataFrame, keep: Sequence[str], added: str, compute) -> DataFrame:
-    def cells(rows: pa.RecordBatch) -> np.ndarray:
-        return pc.binary_length(rows["links"]).to_numpy().astype(np.int64)
 
-    rows = aligned.select(*keep, "links")
-    return map_rows(rows, keep, added, lambda some: compute(*_links_of(some)), cells)
+def _pair() -> Column:
+    """An A id and a B id as the one number that `_links_of` makes of them."""
+    return F.shiftleft("a_id", 32).bitwiseOR(F.col("b_id")).alias("pair")
 
 
 def link_rows(aligned: DataFrame) -> DataFrame:
     """(doc_id, a_id, b_id, start, end) per link: the bytes of space and text that both cover."""
 
-    def unpack(links: np.ndarray, offsets: np.ndarray) -> list:
-        (pairs, widths), sizes = np.divmod(links, 1 << WIDTH_BITS), np.diff(offsets)
-        ends = np.cumsum(widths) - offsets_of(widths)[offsets[:-1]].repeat(sizes)
-        fields = [*np.divmod(pairs, 1 << ID_BITS), ends - widths, ends]
+    def unpack(rows: pa.RecordBatch) -> list:
+        (pairs, links, offsets), sizes = _links_of(rows), rows["n_links"].to_numpy()
+        overlaps = np.frombuffer(joined_bytes(rows["overlaps"])[0], _OVERLAP).astype(np.int64)
+        ends = np.cumsum(overlaps) - offsets_of(overlaps)[offsets[:-1]].repeat(sizes)
+        fields = [*np.divmod(pairs[links], 1 << 32), ends - overlaps, ends]
         entries = pa.StructArray.from_arrays(fields, ["a_id", "b_id", "start", "end"])
         return [to_lists(entries, sizes)]
 
     added = "listed array<struct<a_id bigint, b_id bigint, start bigint, end bigint>>"
-    return _map_links(aligned, ["doc_id"], added, unpack).select("doc_id", F.inline("listed"))
+    packed = aligned.select("doc_id", "n_links", *_PACKED)
+    listed = map_rows(packed, ["doc_id"], added, unpack, _cells("links"))
+    return listed.select("doc_id", F.inline("listed"))
 
 
-def _distinct_pairs(links: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The batch's id pairs, and per document and pair that it links: both places and how often."""
-    pairs = pa.array(links >> WIDTH_BITS).dictionary_encode()
-    owners = np.arange(len(offsets) - 1).repeat(np.diff(offsets))
-    keys = np.sort(owners << 32 | pairs.indices.to_numpy())
+def _pairs_per_document(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The batch's pairs, and for each document and pair that it links: both places, how often."""
+    pairs, links, offsets = _links_of(rows)
+    keys = np.sort(np.arange(len(rows)).repeat(np.diff(offsets)) << 32 | links)
     firsts = np.flatnonzero(changes(keys))
     keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
-    return pairs.dictionary.to_numpy(), keys >> 32, keys & 0xFFFFFFFF, counts
-
-
-def _pair() -> Column:
-    return F.shiftleft("a_id", ID_BITS).bitwiseOR(F.col("b_id")).alias("pair")
+    return pairs, keys >> 32, keys & 0xFFFFFFFF, counts
 
 
 @dataclass(frozen=True)
@@ -209,11 +216,12 @@ class LinkCounts:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in bounded(batches, "links"):
-                pairs, _, held, _ = _distinct_pairs(*_links_of(rows))
-                columns = *np.divmod(pairs, 1 << ID_BITS), np.bincount(held)
+                pairs, _, held, _ = _pairs_per_document(rows)
+                columns = *np.divmod(pairs, 1 << 32), np.bincount(held)
                 yield pa.record_batch(list(columns), ["a_id", "b_id", "n"])
 
-        partial = aligned.select("links").mapInArrow(count, "a_id bigint, b_id bigint, n bigint")
+        links = aligned.select("n_links", "links")
+        partial = links.mapInArrow(count, "a_id bigint, b_id bigint, n bigint")
         counts = partial.groupBy("a_id", "b_id").agg(F.sum("n").alias("n_documents"))
         highest = F.max("n_documents").over(Window.partitionBy("a_id"))
         return cls(staged(counts.withColumn("is_best", F.col("n_documents") == highest)))
@@ -223,21 +231,22 @@ class LinkCounts:
         table = self.table.select(_pair(), signed).toArrow().sort_by("pair")
         shared = aligned.sparkSession.sparkContext.broadcast([*map(np.array, table.columns)])
 
-        def score(links: np.ndarray, offsets: np.ndarray) -> list:
-            (known, counts), pairs = shared.value, pa.array(links >> WIDTH_BITS).dictionary_encode()
-            counts = counts[known.searchsorted(pairs.dictionary)].take(pairs.indices)
+        def score(rows: pa.RecordBatch) -> list:
+            (known, counts), (pairs, links, offsets) = shared.value, _links_of(rows)
+            counts = counts[known.searchsorted(pairs)][links]
             return [np.diff(offsets_of(some)[offsets]) for some in (counts > 0, np.abs(counts))]
 
-        return _map_links(aligned, keep, "n_best bigint, count_sum bigint", score)
+        return map_rows(aligned, keep, "n_best bigint, count_sum bigint", score, _cells("links"))
 
     def _scored_by_join(self, aligned: DataFrame, keep: list[str]) -> DataFrame:
-        def tally(links: np.ndarray, offsets: np.ndarray) -> list:
-            pairs, owners, held, counts = _distinct_pairs(links, offsets)
+        def tally(rows: pa.RecordBatch) -> list:
+            pairs, owners, held, counts = _pairs_per_document(rows)
             entries = pa.StructArray.from_arrays([pairs[held], counts], ["pair", "n"])
-            return [to_lists(entries, np.bincount(owners, minlength=len(offsets) - 1))]
+            return [to_lists(entries, np.bincount(owners, minlength=len(rows)))]
 
-        rows = aligned.select(F.struct(*keep).alias("row"), "links")
-        rows = _map_links(rows, ["row"], "tally array<struct<pair bigint, n bigint>>", tally)
+        rows = aligned.select(F.struct(*keep).alias("row"), "n_links", "links")
+        added = "tally array<struct<pair bigint, n bigint>>"
+        rows = map_rows(rows, ["row"], added, tally, _cells("links"))
         rows = staged(rows.withColumn("row_no", F.monotonically_increasing_id()))
         counts = Lookup(self.table.select(_pair(), "n_documents", "is_best"), ("pair",), False)
         factors = {"n_best": F.col("is_best").cast("int"), "count_sum": F.col("n_documents")}
@@ -250,12 +259,12 @@ class LinkCounts:
         return rows.join(sums, "row_no", "left").select("row.*", *totals)
 
     def score(self, aligned: DataFrame) -> DataFrame:
-        """The counted rows, with `n_best` and `count_sum` in place of their `links`.
+        """The counted rows, with `n_best` and `count_sum` in place of their packed links.
 
         `n_best` counts a document's links that are best for their A id, and `count_sum` adds up the
         counts of all its links. Tasks carry the counts if these fit the broadcast limit.
         """
-        keep = [name for name in aligned.columns if name != "links"]
+        keep = [name for name in aligned.columns if name not in _PACKED]
         if self.table.count() * _PAIR_BYTES < broadcast_limit(aligned.sparkSession):
             return self._scored_in_place(aligned, keep)
         return self._scored_by_join(aligned, keep)

@@ -1,5 +1,6 @@
 import hashlib
 import itertools
+import json
 import random
 from collections import Counter, defaultdict
 from functools import cache
@@ -91,10 +92,14 @@ def test_counts_too_many_to_broadcast_are_joined(spark, odd_corpus, nothing_fits
     _assert_query_matches(spark, odd_corpus)
 
 
-def test_links_have_exact_byte_ranges_within_characters_and_byte_fallbacks(spark):
+@pytest.mark.parametrize("n_more_ids", [0, 20_000])
+def test_links_have_exact_ranges_within_characters_and_byte_fallbacks(spark, tmp_path, n_more_ids):
+    definition = json.loads(Path(_files()[0]).read_bytes())
+    definition["model"]["vocab"] |= {f"unused{i}": 50_257 + i for i in range(n_more_ids)}
+    (tmp_path / "a.json").write_text(json.dumps(definition))
     rows = list(enumerate(_hostile_texts(0)))
     expected = [(doc_id, *link) for doc_id, text in rows for link in _aligned(text)[-1]]
-    found = link_rows(align_tokens(frame(spark, rows), *_files()))
+    found = link_rows(align_tokens(frame(spark, rows), f"{tmp_path}/a.json", _files()[1]))
     assert in_order(found.collect()) == in_order(expected)
 
 
