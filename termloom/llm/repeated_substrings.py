@@ -13,7 +13,7 @@ import math
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from termloom.llm.batches import bounded, joined_bytes
 from termloom.llm.columns import let, whole_row
-from termloom.llm.staging import sparse_lookup
+from termloom.llm.staging import materialize_and_free, sparse_lookup
 from termloom.llm.suffix_runs import LEAST_WINDOW, Run, Sampler, SortedRun, pack, unpack
 from termloom.operators.lookup import Lookup
 from termloom.operators.ranking import contenders
@@ -135,8 +135,8 @@ class _MergeSort:
         return self._last_level(pieces)
 
 
-def _maximal_spans(repeats: DataFrame) -> DataFrame:
-    """(id, variant, spans), in order and with those that overlap or touch made one."""
+def _maximal(repeats: DataFrame) -> DataFrame:
+    """The same bytes, with the spans that overlap or touch made one."""
     in_order = Window.partitionBy(*_KEY).orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -144,8 +144,7 @@ def _maximal_spans(repeats: DataFrame) -> DataFrame:
         .withColumn("span", F.count_if("opens").over(in_order))
         .groupBy(*_KEY, "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy(*_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .drop("span")
     )
 
 
@@ -187,7 +186,7 @@ class RepeatedSubstrings:
     spans: Lookup  # id, variant, spans
 
     @classmethod
-    def find(cls, documents: DataFrame, min_bytes: int = 50) -> RepeatedSubstrings:
+    def find(cls, documents: DataFrame, min_bytes: int = 50, waves: int = 2) -> RepeatedSubstrings:
         """Mark each byte under a string of `min_bytes` that a smaller `doc_id` also has in `text`.
 
         The result is exact, for texts of any length. Strings are judged on the input and never run
@@ -195,6 +194,9 @@ class RepeatedSubstrings:
         have no spans. Rows of equal id, repeated ones too, take nothing from each other, and a null
         id counts as the largest there is. Other columns, of any name, are carried along, and an
         empty table gives empty results.
+
+        Each level of merging shuffles about twice the size of the text. `waves` divides the disk
+        that this takes at a time, for a scan of the corpus each.
         """
         if min_bytes < LEAST_WINDOW:
             raise ValueError(f"min_bytes must be at least {LEAST_WINDOW}, not {min_bytes}")
@@ -205,13 +207,18 @@ class RepeatedSubstrings:
         variant = F.when(F.isnotnull("count"), F.xxhash64("row.text")).otherwise(0)
         rows = reused.join(rows).select("row", "id", variant.alias("variant"))
 
-        texts, sampler = rows.select(*_KEY, "row.text"), Sampler(min_bytes)
+        texts = rows.select(*_KEY, "row.text")
         (n_bytes,) = documents.agg(F.sum(F.octet_length("text"))).first()
-        n_suffixes = (n_bytes or 0) * sampler.density
+        crowded = _crowded_anchors(texts, Sampler(min_bytes))
+        samplers = [Sampler(min_bytes, crowded, wave, waves) for wave in range(waves)]
+        n_suffixes = (n_bytes or 0) * samplers[0].density
         cores = documents.sparkSession.sparkContext.defaultParallelism
         n_slots = max(n_suffixes / _RUN_SUFFIXES, min(cores, n_suffixes / _LEAST_SLOT_SUFFIXES), 1)
-        sort = _MergeSort(Sampler(min_bytes, _crowded_anchors(texts, sampler)), math.ceil(n_slots))
-        return cls(rows, sparse_lookup(_maximal_spans(sort.repeats(texts)), *_KEY))
+        sorts = (_MergeSort(sampler, math.ceil(n_slots)) for sampler in samplers)
+        found = [materialize_and_free(_maximal(sort.repeats(texts))) for sort in sorts]
+        listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+        spans = _maximal(reduce(DataFrame.union, found)).groupBy(*_KEY).agg(listed)
+        return cls(rows, sparse_lookup(spans, *_KEY))
 
     def report(self) -> DataFrame:
         """Each document as the struct `row`, with its maximal `spans`, half-open byte ranges."""

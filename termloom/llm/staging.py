@@ -27,6 +27,13 @@ def staged(table: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def materialize_and_free(table: DataFrame) -> DataFrame:
+    """`materialize`, and free the table's shuffle files now rather than at a garbage collection."""
+    stored = materialize(table)
+    table._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 def lookup(table: DataFrame, *keys: str) -> Lookup:
     """Compute a table once and measure it: it is broadcast if small, else joined with salt."""
     return Lookup.of(materialize(table), *keys)

@@ -179,11 +179,14 @@ class Sampler:
     """Chooses the suffixes that reveal every repeated string of `window` bytes.
 
     Windows whose anchor is in the sorted `crowded` each get a suffix of their own. Those need not
-    meet in one place, so the work on a very common anchor spreads like any other.
+    meet in one place, so the work on a very common anchor spreads like any other. The addresses
+    are split among `n_waves` samplers, of which this is number `wave`.
     """
 
     window: int
     crowded: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    wave: int = 0
+    n_waves: int = 1
 
     @property
     def n_offsets(self) -> int:
@@ -201,7 +204,7 @@ class Sampler:
     @property
     def density(self) -> float:
         """The expected number of suffixes per byte of text."""
-        return 3 / (2 * self.n_offsets + 1)
+        return 3 / (2 * self.n_offsets + 1) / self.n_waves
 
     def addresses(self, run: Run) -> np.ndarray:
         """A hash that is equal for all suffixes that could have a window in common."""
@@ -252,4 +255,5 @@ class Sampler:
             strings, sizes, starts = self._chunk(*chunk)
             owner = bounds.searchsorted(first + starts, "right") - 1
             places = np.column_stack([owners[owner], first + starts - bounds[owner]])
-            yield Run(strings, sizes, np.ones(len(sizes), np.int64), places)
+            run = Run(strings, sizes, np.ones(len(sizes), np.int64), places)
+            yield run.take(np.flatnonzero((self.addresses(run) >> 40) % self.n_waves == self.wave))
