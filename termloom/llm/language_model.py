@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from termloom.llm.batches import bounded, joined_bytes, map_texts, split_bytes
 from termloom.llm.maxent import END, REACH, MaxEnt, gradient_step, history_of
-from termloom.llm.staging import staged
+from termloom.llm.staging import materialize_and_free, staged
 from termloom.llm.words import Words
 from termloom.operators.lookup import Lookup
 from termloom.runtime.arrow import to_lists
@@ -196,11 +196,10 @@ def _take_step(model: MaxEnt, tokens: DataFrame, common: Broadcast, n_tasks: int
         grouped = parts.withColumn("group", F.spark_partition_id() % n_groups)
         parts = dealt(grouped, n_tasks, "block", "group").mapInArrow(_add_blocks, schema)
         n_tasks = n_groups
-    steps = dealt(parts, n_tasks, "block").mapInArrow(_block_steps, "block bigint, step binary").rdd
-    for block, step in steps.collect():
+    steps = dealt(parts, n_tasks, "block").mapInArrow(_block_steps, "block bigint, step binary")
+    # Stored first, so that the driver can fetch them a part at a time.
+    for block, step in materialize_and_free(steps).toLocalIterator(prefetchPartitions=True):
         weights[block : block + blocks.step] += np.frombuffer(step, np.float32)
-    # Otherwise every step's copies of the model would pile up until a garbage collection.
-    steps.cleanShuffleDependencies(blocking=True)
     shared.destroy()
 
 
