@@ -31,7 +31,8 @@ HASH_BITS = 18
 _END_TOKEN = b""
 # This many short words travel with the tasks, so that few tokens reach a join.
 _COMMON_WORDS, _COMMON_WORD_BYTES = 1 << 18, 64
-_LEAST_TASK_TOKENS, _MOST_TASK_TOKENS = 1 << 17, 1 << 25
+# A training task sends statistics for all weights, which only millions of tokens repay.
+_LEAST_TASK_TOKENS, _MOST_TASK_TOKENS = 1 << 21, 1 << 25
 _BLOCK_WEIGHTS, _REDUCER_BLOCKS, _FAN_IN = 1 << 15, 128, 128
 # The model starts from counts that are exact up to 46, and beyond that averaged within 2.2%.
 _LEVELS_PER_DOUBLING = 32
