@@ -175,11 +175,10 @@ def _block_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _take_step(model: MaxEnt, tokens: DataFrame, common: Broadcast, n_tasks: int) -> None:
     """Change the weights by the feature counts of `tokens`, which are summed in a tree."""
     shared, weights = tokens.sparkSession.sparkContext.broadcast(model), model.weights.reshape(-1)
-    schema, size = "block bigint, statistics binary", len(weights)
-    blocks = range(0, size, _BLOCK_WEIGHTS)
+    schema, blocks = "block bigint, statistics binary", range(0, len(weights), _BLOCK_WEIGHTS)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size, np.uint32), np.zeros(size)
+        totals = shared.value.no_statistics()
         for batch in bounded(batches, "codes"):
             codes = np.frombuffer(joined_bytes(batch["codes"])[0], np.int32)
             joined = batch.filter(batch["symbol"].is_valid())

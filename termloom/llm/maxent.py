@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from termloom.llm.batches import offsets_of
+from termloom.llm.batches import changes, offsets_of
 
 _WIDTH_BITS = 3
 WIDTH = 1 << _WIDTH_BITS  # the number of choices at each step
@@ -28,6 +28,7 @@ FEATURES = ((1,), (1, 2), (2,))
 REACH = max(map(max, FEATURES))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BATCH = 1 << 13
+_CACHE_LINE = 64
 _STEP = 0.5
 # Acts like this many observations that agree with the model, which holds back rare features.
 _DAMPING = 4.0
@@ -48,14 +49,45 @@ def gradient_step(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return _STEP * (observed - expected) / ((observed + expected) / 2 + _DAMPING)
 
 
-def _feature_keys(history: np.ndarray) -> np.ndarray:
-    keys = np.ones((len(FEATURES), history.shape[1]), np.uint64)
-    for key, distances in zip(keys, FEATURES):
-        for distance in distances:
-            key += history[distance - 1].astype(np.uint64)
-            key *= _MULTIPLIER
-            key ^= key >> 29
-    return keys
+def _context_key(history: np.ndarray, distances: Sequence[int]) -> np.ndarray:
+    key = np.ones(history.shape[1], np.uint64)
+    for distance in distances:
+        key += history[distance - 1].astype(np.uint64)
+        key *= _MULTIPLIER
+        key ^= key >> 29
+    return key
+
+
+def _aligned_zeros(size: int, dtype: type) -> np.ndarray:
+    """Zeros that start on a cache line, so that no row of `WIDTH` of them lies in two."""
+    n_bytes = size * np.dtype(dtype).itemsize
+    spare = np.zeros(n_bytes + _CACHE_LINE, np.uint8)
+    return spare[-spare.ctypes.data % _CACHE_LINE :][:n_bytes].view(dtype)
+
+
+@dataclass(frozen=True)
+class _Events:
+    """Tokens in the order of their symbols, with equal neighbours counted as one event.
+
+    Events at one node of the tree then follow each other, and find its weights still in the cache.
+    """
+
+    symbols: np.ndarray
+    history: np.ndarray
+    counts: np.ndarray
+    tokens: np.ndarray  # where the tokens of each event stood, end to end
+
+    @classmethod
+    def of(cls, symbols: np.ndarray, history: np.ndarray | None) -> _Events:
+        history = history_of(symbols) if history is None else history
+        # A hash of the history fills the bits that symbols leave free. It only brings equals close.
+        symbol_bits = int(_FIRST_SYMBOLS[-1]).bit_length()
+        tie_breaks = _context_key(history, range(1, REACH + 1)) >> symbol_bits
+        tokens = np.argsort(symbols.astype(np.uint64) << 64 - symbol_bits | tie_breaks)
+        symbols, history = symbols[tokens].astype(np.int64), history.take(tokens, axis=1)
+        firsts = np.flatnonzero(np.any([changes(row) for row in (symbols, *history)], axis=0))
+        counts = np.diff(firsts, append=len(tokens))
+        return cls(symbols[firsts], history.take(firsts, axis=1), counts, tokens)
 
 
 @dataclass(frozen=True)
@@ -124,29 +156,39 @@ class MaxEnt:
         bias = Unigram.of(masses, np.broadcast_to(repeats, len(masses)))
         return cls(bias, np.zeros((len(FEATURES) << hash_bits, WIDTH), np.float32), hash_bits)
 
-    def _steps(self, symbols: np.ndarray, history: np.ndarray | None) -> Iterator[tuple]:
-        """Per batch and step: the positions, their weight rows, the choices made and all odds."""
-        history = history_of(symbols) if history is None else history
-        tables = np.arange(len(FEATURES))[:, None] << self.hash_bits
-        for first in range(0, len(symbols), _BATCH):
-            order = first + np.argsort(symbols[first : first + _BATCH])
-            keys = _feature_keys(history.take(order, axis=1))
-            for nodes, chosen, odds in self.bias.paths(symbols[order].astype(np.int64)):
-                mixed = keys[:, -len(nodes) :] ^ nodes.view(np.uint64) * _MULTIPLIER
-                rows = (mixed * _MULTIPLIER >> 64 - self.hash_bits).view(np.int64) + tables
+    def _steps(self, events: _Events) -> Iterator[tuple]:
+        """Per batch and step: a slice of events, their weight rows, their choices and all odds."""
+        tables = np.arange(len(FEATURES), dtype=np.uint64)[:, None] << self.hash_bits
+        for first in range(0, len(events.symbols), _BATCH):
+            end = min(first + _BATCH, len(events.symbols))
+            keys = np.stack([_context_key(events.history[:, first:end], f) for f in FEATURES])
+            for nodes, chosen, odds in self.bias.paths(events.symbols[first:end]):
+                rows = keys[:, -len(nodes) :] ^ nodes.view(np.uint64) * _MULTIPLIER
+                rows *= _MULTIPLIER
+                rows >>= 64 - self.hash_bits
+                rows += tables
+                rows = rows.view(np.int64)
                 for some in rows:
                     odds += self.weights.take(some, axis=0)
-                yield order[-len(nodes) :], rows, chosen, np.exp(odds, out=odds)
+                yield slice(end - len(nodes), end), rows, chosen, np.exp(odds, out=odds)
 
     def log10_probabilities(
         self, symbols: np.ndarray, history: np.ndarray | None = None
     ) -> np.ndarray:
         """For each symbol, given its history."""
-        result, ones = np.zeros(len(symbols)), np.ones(WIDTH, np.float32)
-        for at, _, chosen, odds in self._steps(symbols, history):
-            result[at] += np.log10(odds[np.arange(len(odds)), chosen] / (odds @ ones))
+        events, ones = _Events.of(symbols, history), np.ones(WIDTH, np.float32)
+        scores, starts = np.zeros(len(events.symbols)), np.arange(_BATCH) * WIDTH
+        for at, _, chosen, odds in self._steps(events):
+            scores[at] += np.log10(odds.take(starts[: len(odds)] + chosen) / (odds @ ones))
+        result = np.empty(len(symbols))
+        result[events.tokens] = scores.repeat(events.counts)
         return result
 
+    def no_statistics(self) -> tuple[np.ndarray, np.ndarray]:
+        """The totals that `add_statistics` starts from."""
+        size = self.weights.size
+        return _aligned_zeros(size, np.uint32), _aligned_zeros(size, np.float64)
+
     def add_statistics(
         self, symbols: np.ndarray, totals: Sequence[np.ndarray], history: np.ndarray | None = None
     ) -> None:
@@ -154,12 +196,14 @@ class MaxEnt:
 
         The expected counts are doubles. The difference is the gradient of the log-likelihood.
         """
-        observed, expected = totals
+        events, (observed, expected) = _Events.of(symbols, history), totals
         # Viewed as complex numbers, the probabilities are scattered two at a time.
-        pairs, columns = expected.view(np.complex128), np.tile(np.arange(WIDTH // 2), _BATCH)
-        for _, rows, chosen, odds in self._steps(symbols, history):
-            odds /= odds @ np.ones((WIDTH, WIDTH), np.float32)
-            shares = odds.astype(np.float64).view(np.complex128).ravel()
-            for some in rows * WIDTH:
-                np.add.at(observed, some + chosen, observed.dtype.type(1))
-                np.add.at(pairs, (some // 2).repeat(WIDTH // 2) + columns[: len(shares)], shares)
+        pairs, ones = expected.view(np.complex128), np.ones(WIDTH, np.float32)
+        for at, rows, chosen, odds in self._steps(events):
+            counts = events.counts[at].astype(observed.dtype)
+            shares = odds.view(np.complex64).T.astype(np.complex128, order="C")
+            shares.view(np.float64)[...] *= (counts / (odds @ ones)).repeat(2)
+            for some in rows * (WIDTH // 2):
+                np.add.at(observed, 2 * some + chosen, counts)
+                for column, share in enumerate(shares):
+                    np.add.at(pairs[column:], some, share)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termloom.llm import language_model, queries
 from termloom.llm.language_model import LanguageModel
-from termloom.llm.maxent import END, MaxEnt
+from termloom.llm.maxent import END, MaxEnt, history_of
 from tests.llm.corpus import frame, in_order, prose, read_rows, words
 
 N_SYMBOLS = 1024
@@ -74,6 +74,18 @@ def test_statistics_give_the_gradient_of_the_likelihood():
     assert (totals[0] - totals[1]) @ direction.ravel() == pytest.approx(slope, rel=0.01)
 
 
+def test_repeated_tokens_count_and_score_as_they_do_one_at_a_time():
+    model, symbols = _random_model(), np.random.default_rng(3).choice([END, 3, 70, 900], 400)
+    history, together, apart = history_of(symbols), model.no_statistics(), model.no_statistics()
+    model.add_statistics(symbols, together)
+    scores = []
+    for at in range(len(symbols)):
+        model.add_statistics(symbols[[at]], apart, history[:, [at]])
+        scores.extend(model.log10_probabilities(symbols[[at]], history[:, [at]]))
+    np.testing.assert_allclose(together, apart, rtol=1e-5)
+    np.testing.assert_allclose(model.log10_probabilities(symbols), scores, rtol=1e-5)
+
+
 def test_skip_features_are_learned_however_the_work_is_split(spark, monkeypatch):
     draw = random.Random(0)
     pairs = [("either", "or"), ("neither", "nor")]
