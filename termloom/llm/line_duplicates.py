@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from termloom.functions.barriers import computed_once
 from termloom.llm.columns import DIGEST, DOCUMENT_KEY, digest, document_key, let, whole_row
 from termloom.llm.edit_distance import bigram_parities, edit_distance, least_edits, letter_traces
-from termloom.llm.staging import lookup, sparse_lookup, staged
+from termloom.llm.staging import document_lookup, lookup, sparse_lookup, staged
 from termloom.operators.lookup import Lookup
 from termloom.runtime.partitioning import shuffle_width
 
@@ -263,7 +263,7 @@ class LineDuplicates:
                 F.size(F.collect_set(F.when(is_first, F.col("place.line_no")))).alias("n_near"),
             )
         )
-        return cls(documents, pairs, sparse_lookup(removed, *DOCUMENT_KEY))
+        return cls(documents, pairs, document_lookup(removed))
 
     def report(self) -> DataFrame:
         """Each row as the struct `row`, with its `cleaned` text, n_lines, n_removed and n_near.

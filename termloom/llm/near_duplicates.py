@@ -24,7 +24,7 @@ from termloom.llm.batches import map_texts
 from termloom.llm.columns import DIGEST, DOCUMENT_KEY, document_key, whole_row
 from termloom.llm.components import connected_components, with_component_firsts
 from termloom.llm.odd_sketches import Sketcher
-from termloom.llm.staging import lookup, sparse_lookup, staged
+from termloom.llm.staging import document_lookup, lookup, sparse_lookup, staged
 from termloom.llm.tiles import map_tiles
 from termloom.operators.lookup import Lookup
 from termloom.runtime.arrow import matrix_rows, values
@@ -82,7 +82,7 @@ def _candidates(documents: DataFrame, sketches: DataFrame, collisions: DataFrame
     blocks = lookup(large, "anchor").join(anchors).select("node", "anchor", block.alias("block"))
     placed = sketches.select("node", *DOCUMENT_KEY, "n_shingles", "sketch").join(blocks, "node")
     keyed = documents.select(*document_key(), "text")
-    texts = sparse_lookup(placed, *DOCUMENT_KEY).join(keyed, "inner")
+    texts = document_lookup(placed).join(keyed, "inner")
     return staged(texts.drop(*DOCUMENT_KEY).dropDuplicates(["node"]))
 
 
@@ -236,13 +236,12 @@ class NearDuplicates:
         Of rows equal in id and text, the one whose other columns sort first as JSON stays.
         """
         is_first = F.struct(*DOCUMENT_KEY) == F.struct(*(f"first.{key}" for key in DOCUMENT_KEY))
-        exceptions = sparse_lookup(
+        exceptions = document_lookup(
             self.groups.join(self.sketches.select(*DOCUMENT_KEY, *DIGEST), "inner")
             .groupBy(*DOCUMENT_KEY, is_first.alias("keep_one"))
             .count()
             .where(~F.col("keep_one") | (F.col("count") > 1))
-            .drop("count"),
-            *DOCUMENT_KEY,
+            .drop("count")
         )
         rows = exceptions.join(self.documents.select(whole_row(), *document_key()))
         kept = rows.where(F.col("keep_one").isNull()).select("row")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.llm.columns import DOCUMENT_KEY
 from termloom.operators.lookup import Lookup
 from termloom.runtime.workspace import materialize, scratch_path
 
@@ -59,11 +60,16 @@ class SparseLookup(Lookup):
         passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
         return tuple(marked.where(side).drop("_word", "_bits") for side in (passes, ~passes))
 
+    def _shuffled(self, rows: DataFrame, how: str) -> DataFrame:
+        return super().join(rows, how)
+
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        if self.small or (n_keys := self.table.count()) > _FILTER_WORDS * _MOST_WORD_KEYS:
+        if self.small:
             return super().join(rows, how)
+        if (n_keys := self.table.count()) > _FILTER_WORDS * _MOST_WORD_KEYS:
+            return self._shuffled(rows, how)
         possible, others = self._sifted(rows, min(n_keys // _USUAL_WORD_KEYS + 1, _FILTER_WORDS))
-        joined = super().join(possible, how)
+        joined = self._shuffled(possible, how)
         if how in ("inner", "left_semi"):
             return joined
         return joined.unionByName(others, allowMissingColumns=True)
@@ -72,3 +78,19 @@ class SparseLookup(Lookup):
 def sparse_lookup(table: DataFrame, *keys: str) -> Lookup:
     """`lookup` for a table that most of the joined rows do not match."""
     return SparseLookup.of(materialize(table), *keys)
+
+
+class DocumentLookup(SparseLookup):
+    """A sparse table of documents, joined without salt.
+
+    Copies under different ids have different keys, so salts would cost a pass over all texts for
+    nothing. Only a row that repeats with its id makes a hot key, and adaptive execution splits it.
+    """
+
+    def _shuffled(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.table.hint("merge"), list(self.keys), how)
+
+
+def document_lookup(table: DataFrame) -> Lookup:
+    """`sparse_lookup` by the columns of `document_key`."""
+    return DocumentLookup.of(materialize(table), *DOCUMENT_KEY)

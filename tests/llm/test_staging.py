@@ -2,7 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom.llm import staging
+from termloom.llm.columns import DOCUMENT_KEY, document_key
 from termloom.operators import lookup
+from termloom.runtime.sizing import BROADCAST_LIMIT_SETTING
 from tests.support.compare import assert_rows, rows_of
 
 ENTRIES = [(0, "a"), (4, "b"), (5, "c"), (None, "d")]
@@ -29,3 +31,31 @@ def test_few_rows_without_a_match_are_shuffled_until_the_filter_is_full(
     monkeypatch.setattr(lookup, "_salted_join", lambda shuffled, *_: shuffled)
     table = staging.sparse_lookup(spark.range(0, 10**5, 100), "id")
     assert least <= table.join(spark.range(10**5), "inner").count() <= most
+
+
+def _documents(spark):
+    """A third of the rows are one document."""
+    doc_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 30_000, numPartitions=4).select("id", doc_id.alias("doc_id"))
+    return rows.withColumn("text", F.lit("same")).select("id", *document_key())
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("filter_words", [1 << 21, 1], ids=["filtered", "unfiltered"])
+def test_documents_are_joined_without_salt_and_a_repeated_one_is_split(
+    spark, monkeypatch, how, filter_words
+):
+    own = spark.newSession()
+    own.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    own.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    own.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    own.conf.set("spark.sql.shuffle.partitions", "64")
+    monkeypatch.setattr(staging, "_FILTER_WORDS", filter_words)
+    monkeypatch.delattr(lookup, "_salted_join")
+    rows = _documents(own)
+    table = rows.where("id < 100").groupBy(*DOCUMENT_KEY).agg(F.min("id").alias("first"))
+    joined = staging.document_lookup(table).join(rows, how).select("id", "first")
+    firsts = {i: 0 if i % 3 == 0 else i if i < 100 else None for i in range(30_000)}
+    expected = [row for row in firsts.items() if how == "left" or row[1] is not None]
+    assert sorted(map(tuple, joined.collect())) == expected
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
