@@ -153,9 +153,12 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> tuple[Da
         # A worker keeps a broadcast value between tasks, and with it the words that it has seen.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        ids, offsets = shared.value["encoder"].encode(texts)
+        # A mix repeats a document in adjacent rows, so its copies meet in a batch.
+        distinct = texts.dictionary_encode(null_encoding="encode")
+        ids, offsets = shared.value["encoder"].encode(distinct.dictionary)
         ids, sizes = np.insert(ids.astype(id_type), offsets[1:], end_id), np.diff(offsets) + 1
-        return [sizes, split_bytes(ids, offsets_of(sizes) * id_type.itemsize)]
+        packed = split_bytes(ids, offsets_of(sizes) * id_type.itemsize)
+        return [column.take(distinct.indices) for column in (pa.array(sizes), packed)]
 
     texts = documents.select("doc_id", "text")
     return map_texts(texts, ["doc_id"], "n_tokens bigint, ids binary", encode), id_type
