@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -27,7 +28,7 @@ _FIRST_SYMBOLS = offsets_of(WIDTH**_DEPTHS)
 FEATURES = ((1,), (1, 2), (2,))
 REACH = max(map(max, FEATURES))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BATCH = 1 << 13
+_BATCH = 1 << 15
 _CACHE_LINE = 64
 _STEP = 0.5
 # Acts like this many observations that agree with the model, which holds back rare features.
@@ -92,7 +93,7 @@ class _Events:
 
 @dataclass(frozen=True)
 class Unigram:
-    """The tree's log probabilities, for symbols that come in runs of equal mass.
+    """The tree's probabilities, for symbols that come in runs of equal mass.
 
     A node that lies within one run is uniform, so only those at the start of a run are stored.
     """
@@ -105,21 +106,20 @@ class Unigram:
     def of(cls, masses: np.ndarray, repeats: np.ndarray) -> Unigram:
         starts, totals = offsets_of(repeats), np.append(0.0, np.cumsum(masses * repeats))
 
-        def log_shares(edges: np.ndarray) -> np.ndarray:
-            parts = np.diff(np.interp(edges, starts, totals))
-            shares = parts / np.maximum(parts.sum(axis=-1, keepdims=True), masses.min() / 2)
-            return np.log(shares, out=np.full(shares.shape, -np.inf), where=shares > 0)
+        def shares(edges: np.ndarray) -> np.ndarray:
+            parts = np.diff(np.interp(edges, starts, totals)).clip(0)
+            return parts / np.maximum(parts.sum(axis=-1, keepdims=True), masses.min() / 2)
 
         classes = np.searchsorted(_FIRST_SYMBOLS, starts, side="right") - 1
         shape = _DEPTHS[classes[-1]], len(starts) + 1, WIDTH
-        nodes = np.full(shape, -np.log(WIDTH), np.float32)
+        nodes = np.full(shape, 1 / WIDTH, np.float32)
         for below, rows in enumerate(nodes):
             lowest = starts - (starts - _FIRST_SYMBOLS[classes]) % WIDTH ** (below + 1)
-            rows[:-1] = log_shares(lowest[:, None] + WIDTH**below * np.arange(WIDTH + 1))
-        return cls(starts, log_shares(_FIRST_SYMBOLS).astype(np.float32), nodes)
+            rows[:-1] = shares(lowest[:, None] + WIDTH**below * np.arange(WIDTH + 1))
+        return cls(starts, shares(_FIRST_SYMBOLS).astype(np.float32), nodes)
 
     def paths(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per step of ascending symbols: the nodes, the choices and all log probabilities there.
+        """Per step of ascending symbols: the nodes, the choices and all probabilities there.
 
         Rarer symbols take more steps, so a step concerns as many of the last ones as it has nodes.
         """
@@ -143,7 +143,8 @@ class MaxEnt:
     """The unigram `bias` and 2 ** `hash_bits` rows of weights per feature.
 
     The methods take symbols and, for each, a column of `history` that names the tokens before it.
-    Without a history, the symbols are sequences laid end to end and name themselves.
+    Without a history, the symbols are sequences laid end to end and name themselves. Other weights
+    make another model: those of a model in use must not be changed in place.
     """
 
     bias: Unigram
@@ -156,6 +157,12 @@ class MaxEnt:
         bias = Unigram.of(masses, np.broadcast_to(repeats, len(masses)))
         return cls(bias, np.zeros((len(FEATURES) << hash_bits, WIDTH), np.float32), hash_bits)
 
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        """The exponential of each weight, so that odds are products and no event needs one."""
+        factors = _aligned_zeros(self.weights.size, np.float32).reshape(self.weights.shape)
+        return np.exp(self.weights, out=factors)
+
     def _steps(self, events: _Events) -> Iterator[tuple]:
         """Per batch and step: a slice of events, their weight rows, their choices and all odds."""
         tables = np.arange(len(FEATURES), dtype=np.uint64)[:, None] << self.hash_bits
@@ -169,8 +176,8 @@ class MaxEnt:
                 rows += tables
                 rows = rows.view(np.int64)
                 for some in rows:
-                    odds += self.weights.take(some, axis=0)
-                yield slice(end - len(nodes), end), rows, chosen, np.exp(odds, out=odds)
+                    odds *= self._factors.take(some, axis=0)
+                yield slice(end - len(nodes), end), rows, chosen, odds
 
     def log10_probabilities(
         self, symbols: np.ndarray, history: np.ndarray | None = None

@@ -117,7 +117,7 @@ def test_probabilities_sum_to_one_over_a_large_vocabulary():
     model = MaxEnt.unigram(masses, hash_bits=6)
     shares = 10 ** model.log10_probabilities(symbols, history)
     np.testing.assert_allclose(shares, masses / masses.sum(), rtol=1e-4)
-    model.weights[:] = draw.normal(size=model.weights.shape)
+    model = MaxEnt(model.bias, draw.normal(size=model.weights.shape).astype(np.float32), 6)
     assert (10 ** model.log10_probabilities(symbols, history)).sum() == pytest.approx(1, abs=1e-4)
 
 
