@@ -66,12 +66,10 @@ class _Tokens:
             words.offsets + np.arange(len(texts) + 1),
         )
 
-    def hashes(self) -> np.ndarray:
-        return _hashes(self.vocabulary)[self.ids]
-
-    def places(self, words: pa.Array) -> np.ndarray:
-        """Each token's place in `words`, or -1."""
-        return pc.index_in(self.vocabulary, words).fill_null(-1).to_numpy()[self.ids]
+    def looked_up(self, common: _CommonWords) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's place among the `common` words or -1, and its hash."""
+        hashes = _hashes(self.vocabulary)
+        return common.places(self.vocabulary, hashes)[self.ids], hashes[self.ids]
 
     def listed(self, wanted: np.ndarray, history: np.ndarray) -> pa.Array:
         """For each text, the word and the history of its `wanted` tokens."""
@@ -90,7 +88,7 @@ class _CommonWords:
     words: pa.Array
     counts: np.ndarray
     symbols: np.ndarray
-    hashes: np.ndarray
+    hashes: np.ndarray  # ascending
 
     @classmethod
     def of(cls, vocabulary: DataFrame) -> _CommonWords:
@@ -100,8 +98,16 @@ class _CommonWords:
         levels = short.groupBy("n").count().withColumn("reached", reached)
         too_rare = levels.where(F.col("reached") > _COMMON_WORDS).agg(F.max("n")).first()[0] or 0
         common = short.where(F.col("n") > too_rare).toArrow()
-        words = common["word"].combine_chunks()
-        return cls(words, common["n"].to_numpy(), common["symbol"].to_numpy(), _hashes(words))
+        words, symbols = common["word"].combine_chunks(), common["symbol"].to_numpy()
+        hashes = _hashes(words)
+        order = np.lexsort((symbols, hashes))
+        return cls(words.take(order), common["n"].to_numpy()[order], symbols[order], hashes[order])
+
+    def places(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Each word's place here, or -1. Of words with one hash, only the commonest is found."""
+        places = self.hashes.searchsorted(hashes).astype(np.int32)
+        found = self.words.take(pa.array(places, mask=places == len(self.hashes)))
+        return pc.if_else(pc.equal(found, words), places, None).fill_null(-1).to_numpy()
 
     def decoded(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols and history of the common tokens. A code is a place here, or else ~hash."""
@@ -215,7 +221,7 @@ def _train(
 
     def encode(texts: pa.Array) -> list:
         tokens = _Tokens.of(texts)
-        places, hashes = tokens.places(common.value.words), tokens.hashes()
+        places, hashes = tokens.looked_up(common.value)
         codes = split_bytes(np.where(places < 0, ~hashes, places), 4 * tokens.offsets)
         return [codes, tokens.listed(places < 0, history_of(hashes))]
 
@@ -275,7 +281,8 @@ class LanguageModel:
 
         def score(texts: pa.Array) -> list:
             tokens, common = _Tokens.of(texts), shared.value
-            places, history = tokens.places(common.words), history_of(tokens.hashes())
+            places, hashes = tokens.looked_up(common)
+            history = history_of(hashes)
             is_common, (masses, scores) = places >= 0, np.zeros((2, len(places)))
             places = places[is_common]
             masses[is_common] = np.log10(common.counts + SMOOTHING)[places]

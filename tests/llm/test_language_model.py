@@ -141,6 +141,18 @@ def test_every_word_predicts_and_is_predicted_whether_or_not_tasks_carry_it(spar
     assert scores() == pytest.approx(carried, abs=1e-3)
 
 
+def test_words_with_one_hash_keep_their_own_counts(spark):
+    seen = {}
+    for second in map("w{}".format, itertools.count()):
+        first = seen.setdefault(xxhash.xxh32_intdigest(second.encode()) % (2**31 - 1), second)
+        if first != second:
+            break
+    model = LanguageModel.fit(frame(spark, [(1, f"{first} {first} {second}")]), 1, hash_bits=6)
+    found = sorted(model.score(frame(spark, [(1, first), (2, second)])).collect())
+    assert [row.n_known for row in found] == [2, 2]
+    assert found[0].base_score - found[1].base_score == pytest.approx(math.log10(2.1 / 1.1))
+
+
 def test_every_word_gets_a_symbol_while_the_model_keeps_its_size(spark):
     rows = [(i, " ".join(f"w{i}_{j}" for j in range(1000))) for i in range(530)]
     model = LanguageModel.fit(frame(spark, rows), updates=1)
