@@ -34,6 +34,8 @@ _COMMON_WORDS, _COMMON_WORD_BYTES = 1 << 18, 64
 # A training task sends statistics for all weights, which only millions of tokens repay.
 _LEAST_TASK_TOKENS, _MOST_TASK_TOKENS = 1 << 21, 1 << 25
 _BLOCK_WEIGHTS, _REDUCER_BLOCKS, _FAN_IN = 1 << 15, 128, 128
+# The driver fetches a step in this many parts. Each costs a job, and large ones swell its heap.
+_STEP_PARTS = 24
 # The model starts from counts that are exact up to 46, and beyond that averaged within 2.2%.
 _LEVELS_PER_DOUBLING = 32
 
@@ -195,7 +197,8 @@ def _take_step(model: MaxEnt, tokens: DataFrame, common: Broadcast, n_tasks: int
             yield pa.record_batch({"block": [block], "statistics": [part.tobytes()]})
 
     def dealt(parts: DataFrame, n_copies: int, *keys: str) -> DataFrame:
-        return parts.repartition(-(-n_copies * len(blocks) // _REDUCER_BLOCKS), *keys)
+        n_parts = -(-n_copies * len(blocks) // _REDUCER_BLOCKS)
+        return parts.repartition(max(n_parts, min(len(blocks), _STEP_PARTS)), *keys)
 
     parts = tokens.repartition(n_tasks).mapInArrow(gather, schema)
     while (n_groups := -(-n_tasks // _FAN_IN)) > 1:
@@ -204,7 +207,8 @@ def _take_step(model: MaxEnt, tokens: DataFrame, common: Broadcast, n_tasks: int
         n_tasks = n_groups
     steps = dealt(parts, n_tasks, "block").mapInArrow(_block_steps, "block bigint, step binary")
     # Stored first, so that the driver can fetch them a part at a time.
-    for block, step in materialize_and_free(steps).toLocalIterator(prefetchPartitions=True):
+    stored = materialize_and_free(steps).coalesce(_STEP_PARTS)
+    for block, step in stored.toLocalIterator(prefetchPartitions=True):
         weights[block : block + blocks.step] += np.frombuffer(step, np.float32)
     shared.destroy()
 
