@@ -27,8 +27,10 @@ from termloom.runtime.arrow import to_lists
 
 SMOOTHING = 0.1
 HASH_BITS = 18
+UPDATES = 6
 
 _END_TOKEN = b""
+_NO_MINIBATCH = -1
 # This many short words travel with the tasks, so that few tokens reach a join.
 _COMMON_WORDS, _COMMON_WORD_BYTES = 1 << 18, 64
 # A training task sends statistics for all weights, which only millions of tokens repay.
@@ -77,10 +79,7 @@ class _Tokens:
         """For each text, the word and the history of its `wanted` tokens."""
         fields = [self.vocabulary.take(self.ids[wanted]), *(row[wanted] for row in history)]
         items = pa.StructArray.from_arrays(fields, ["word", *_HISTORY])
-        return to_lists(items, self.sums(wanted.astype(np.int64)))
-
-    def sums(self, per_token: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(per_token, self.offsets[:-1])
+        return to_lists(items, np.add.reduceat(wanted.astype(np.int64), self.offsets[:-1]))
 
 
 @dataclass(frozen=True)
@@ -213,32 +212,52 @@ def _take_step(model: MaxEnt, tokens: DataFrame, common: Broadcast, n_tasks: int
     shared.destroy()
 
 
-def _train(
-    model: MaxEnt,
-    documents: DataFrame,
-    vocabulary: Lookup,
-    common: Broadcast,
-    n_tokens: int,
-    updates: int,
-) -> None:
-    """Deal the documents into `updates` minibatches, and take a gradient step on each."""
-
-    def encode(texts: pa.Array) -> list:
-        tokens = _Tokens.of(texts)
-        places, hashes = tokens.looked_up(common.value)
-        codes = split_bytes(np.where(places < 0, ~hashes, places), 4 * tokens.offsets)
-        return [codes, tokens.listed(places < 0, history_of(hashes))]
-
-    minibatch = F.pmod(F.xxhash64("doc_id", "text"), updates).cast("int").alias("minibatch")
-    texts = documents.select("text", minibatch)
-    encoded = staged(map_texts(texts, ["minibatch"], f"codes binary, {_RARE}", encode), "minibatch")
-    rare = vocabulary.join(encoded.select("minibatch", F.inline("rare")), "inner").drop("word")
-    tokens = encoded.drop("rare").unionByName(staged(rare, "minibatch"), allowMissingColumns=True)
-    cores, share = documents.sparkSession.sparkContext.defaultParallelism, n_tokens // updates
-    n_tasks = max(min(cores, share // _LEAST_TASK_TOKENS), share // _MOST_TASK_TOKENS + 1)
-    for number in range(updates):
-        some = tokens.where(F.col("minibatch") == number).drop("minibatch")
-        _take_step(model, some, common, n_tasks)
+@dataclass(frozen=True)
+class _Encoded:
+    """Documents as numbers, stored by minibatch. Training and scoring read nothing else."""
+
+    texts: DataFrame  # row, doc_id, minibatch and the `codes` that `_CommonWords` decodes
+    rare: DataFrame  # row, minibatch, n, symbol and history of each token that is not common
+
+
+def _common_scores(texts: DataFrame, common: Broadcast, maxent: Broadcast) -> DataFrame:
+    """(row, doc_id, n_tokens) of each encoded text, and the sums over its common tokens."""
+    schema = texts.select("row", "doc_id").schema.add("n_tokens", "long").add("n_common", "long")
+    schema = schema.add("common_mass", "double").add("common_score", "double").toNullable()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        log_masses = np.log10(common.value.counts + SMOOTHING)
+        for batch in bounded(batches, "codes"):
+            data, offsets = joined_bytes(batch["codes"])
+            codes, offsets = np.frombuffer(data, np.int32), offsets // 4
+            is_common, (masses, scores) = codes >= 0, np.zeros((2, len(codes)))
+            masses[is_common] = log_masses[codes[is_common]]
+            scores[is_common] = maxent.value.log10_probabilities(*common.value.decoded(codes))
+            sums = (np.add.reduceat(some, offsets[:-1]) for some in (1 * is_common, masses, scores))
+            columns = [batch["row"], batch["doc_id"], np.diff(offsets), *sums]
+            yield pa.record_batch(columns, schema.names)
+
+    return texts.select("row", "doc_id", "codes").mapInArrow(score, schema)
+
+
+def _rare_scores(rare: DataFrame, maxent: Broadcast) -> DataFrame:
+    """(row, n_rare, rare_mass, rare_score): the sums that `_common_scores` leaves open."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = maxent.value.log10_probabilities(*_joined_tokens(batch))
+            yield pa.record_batch([batch["row"], batch["n"], scores], ["row", "n", "score"])
+
+    return (
+        rare.drop("minibatch")
+        .mapInArrow(score, "row bigint, n bigint, score double")
+        .groupBy("row")
+        .agg(
+            F.count("n").alias("n_rare"),
+            F.sum(F.log10(_or_zero("n") + SMOOTHING)).alias("rare_mass"),
+            F.sum("score").alias("rare_score"),
+        )
+    )
 
 
 @dataclass(frozen=True)
@@ -257,7 +276,7 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, updates: int = 6, hash_bits: int = HASH_BITS
+        cls, documents: DataFrame, updates: int = UPDATES, hash_bits: int = HASH_BITS
     ) -> LanguageModel:
         """Learn from all of `documents` (doc_id, text), with 2 ** `hash_bits` rows per feature.
 
@@ -266,6 +285,36 @@ class LanguageModel:
         Without any documents, every token is unknown. Apart from rounding, the model does not
         depend on the partitioning.
         """
+        model = cls._counted(documents, hash_bits)
+        model._train(model._encoded(documents, _minibatch(updates)), updates)
+        return model
+
+    def score(self, documents: DataFrame) -> DataFrame:
+        """(doc_id, n_tokens, n_known, base_score, score) for each row, null and reused ids too.
+
+        Both scores are log10 probabilities of the whole text: `base_score` by smoothed counts
+        alone, and `score` by the model. A null or empty text is just the end token.
+        """
+        return self._scores(self._encoded(documents, F.lit(_NO_MINIBATCH)))
+
+    @classmethod
+    def fit_and_score(
+        cls,
+        documents: DataFrame,
+        is_training: Column,
+        updates: int = UPDATES,
+        hash_bits: int = HASH_BITS,
+    ) -> tuple[LanguageModel, DataFrame]:
+        """`fit` on the rows where `is_training` is true and `score` all, encoding each text once."""
+        model = cls._counted(documents.where(is_training), hash_bits)
+        minibatch = F.when(is_training, _minibatch(updates)).otherwise(_NO_MINIBATCH)
+        encoded = model._encoded(documents, minibatch)
+        model._train(encoded, updates)
+        return model, model._scores(encoded)
+
+    @classmethod
+    def _counted(cls, documents: DataFrame, hash_bits: int) -> LanguageModel:
+        """The model before any gradient step: it knows only how common each token is."""
         counts = staged(_token_counts(documents.select("text")))
         # Salted, since a long word, or one that was rare in training, may be hot.
         vocabulary = Lookup(_numbered(counts), ("word",), small=False)
@@ -276,69 +325,39 @@ class LanguageModel:
         repeats = np.append(n_words, 1 if len(n_words) else 2)
         maxent = MaxEnt.unigram(np.append(n_tokens, 0) / repeats + SMOOTHING, hash_bits, repeats)
         n_symbols, n_tokens, n_words = (int(some.sum()) for some in (repeats, n_tokens, n_words))
-        _train(maxent, documents, vocabulary, common, n_tokens, updates)
         return cls(vocabulary, common, maxent, n_symbols - 1, n_tokens, n_words)
 
-    def _partial_scores(self, documents: DataFrame, maxent: Broadcast) -> DataFrame:
-        """All that tasks can tell without the full vocabulary, and each text's `rare` tokens."""
-        shared = self.common
-
-        def score(texts: pa.Array) -> list:
-            tokens, common = _Tokens.of(texts), shared.value
-            places, hashes = tokens.looked_up(common)
-            history = history_of(hashes)
-            is_common, (masses, scores) = places >= 0, np.zeros((2, len(places)))
-            places = places[is_common]
-            masses[is_common] = np.log10(common.counts + SMOOTHING)[places]
-            scores[is_common] = maxent.value.log10_probabilities(
-                common.symbols[places], history.compress(is_common, axis=1)
-            )
-            return [
-                np.diff(tokens.offsets),
-                tokens.sums(is_common.astype(np.int64)),
-                tokens.sums(masses),
-                tokens.sums(scores),
-                tokens.listed(~is_common, history),
-            ]
-
-        added = (
-            f"n_tokens bigint, n_common bigint, common_mass double, common_score double, {_RARE}"
-        )
-        partial = map_texts(documents.select("doc_id", "text"), ["doc_id"], added, score)
-        return staged(partial.withColumn("row", F.monotonically_increasing_id()))
-
-    def _rare_scores(self, partial: DataFrame, maxent: Broadcast) -> DataFrame:
-        """(row, n_rare, rare_mass, rare_score): the sums that `_partial_scores` left open."""
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                scores = maxent.value.log10_probabilities(*_joined_tokens(batch))
-                yield pa.record_batch([batch["row"], batch["n"], scores], ["row", "n", "score"])
-
-        symbol = F.coalesce("symbol", F.lit(self.unseen)).alias("symbol")
-        return (
-            self.vocabulary.join(partial.select("row", F.inline("rare")))
-            .select("row", "n", symbol, *_HISTORY)
-            .mapInArrow(score, "row bigint, n bigint, score double")
-            .groupBy("row")
-            .agg(
-                F.count("n").alias("n_rare"),
-                F.sum(F.log10(_or_zero("n") + SMOOTHING)).alias("rare_mass"),
-                F.sum("score").alias("rare_score"),
-            )
-        )
-
-    def score(self, documents: DataFrame) -> DataFrame:
-        """(doc_id, n_tokens, n_known, base_score, score) for each row, null and reused ids too.
-
-        Both scores are log10 probabilities of the whole text: `base_score` by smoothed counts
-        alone, and `score` by the model. A null or empty text is just the end token.
-        """
-        maxent = documents.sparkSession.sparkContext.broadcast(self.maxent)
-        partial = self._partial_scores(documents, maxent)
+    def _encoded(self, documents: DataFrame, minibatch: Column) -> _Encoded:
+        common = self.common
+
+        def encode(texts: pa.Array) -> list:
+            tokens = _Tokens.of(texts)
+            places, hashes = tokens.looked_up(common.value)
+            codes = split_bytes(np.where(places < 0, ~hashes, places), 4 * tokens.offsets)
+            return [codes, tokens.listed(places < 0, history_of(hashes))]
+
+        texts = documents.select("doc_id", "text", minibatch.alias("minibatch"))
+        texts = map_texts(texts, ["doc_id", "minibatch"], f"codes binary, {_RARE}", encode)
+        texts = staged(texts.withColumn("row", F.monotonically_increasing_id()), "minibatch")
+        rare = self.vocabulary.join(texts.select("row", "minibatch", F.inline("rare")))
+        rare = rare.drop("word").withColumn("symbol", F.coalesce("symbol", F.lit(self.unseen)))
+        return _Encoded(texts.drop("rare"), staged(rare, "minibatch"))
+
+    def _train(self, encoded: _Encoded, updates: int) -> None:
+        """Take a gradient step on each of `updates` minibatches."""
+        tokens = encoded.texts.unionByName(encoded.rare, allowMissingColumns=True)
+        cores, share = tokens.sparkSession.sparkContext.defaultParallelism, self.n_tokens // updates
+        n_tasks = max(min(cores, share // _LEAST_TASK_TOKENS), share // _MOST_TASK_TOKENS + 1)
+        for number in range(updates):
+            some = tokens.where(F.col("minibatch") == number).select("codes", "symbol", *_HISTORY)
+            _take_step(self.maxent, some, self.common, n_tasks)
+
+    def _scores(self, encoded: _Encoded) -> DataFrame:
+        maxent = encoded.texts.sparkSession.sparkContext.broadcast(self.maxent)
+        partial = _common_scores(encoded.texts, self.common, maxent)
         mass = F.col("common_mass") + _or_zero("rare_mass")
         all_mass = float(np.log10(self.n_tokens + SMOOTHING * (self.n_distinct + 1)))
-        return partial.join(self._rare_scores(partial, maxent), "row", "left").select(
+        return partial.join(_rare_scores(encoded.rare, maxent).hint("merge"), "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("n_common") + _or_zero("n_rare")).alias("n_known"),
@@ -347,5 +366,9 @@ class LanguageModel:
         )
 
 
+def _minibatch(updates: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "text"), updates).cast("int")
+
+
 def _or_zero(name: str) -> Column:
     return F.coalesce(name, F.lit(0))

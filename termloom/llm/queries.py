@@ -30,8 +30,8 @@ def maxent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document by a language model learned from nine tenths of them."""
     documents = read_corpus_table(spark, data_dir, "documents")
     is_held_out = held_out(_LANGUAGE_MODEL_FOLDS)
-    model = LanguageModel.fit(documents.where(~is_held_out))
-    return model.score(documents).select(
+    model, scores = LanguageModel.fit_and_score(documents, ~is_held_out)
+    return scores.select(
         "doc_id",
         is_held_out.alias("held_out"),
         "n_tokens",

@@ -220,3 +220,5 @@ def test_scores_are_those_of_a_plain_trainer(spark):
     found = LanguageModel.fit(training, updates=3, hash_bits=9).score(rows).collect()
     expected = _plain_scores(minibatches, texts, hash_bits=9)
     assert [row.score for row in sorted(found)] == pytest.approx(expected, abs=1e-3)
+    _, at_once = LanguageModel.fit_and_score(rows, F.col("doc_id") < 40, updates=3, hash_bits=9)
+    assert np.array(sorted(at_once.collect())) == pytest.approx(np.array(sorted(found)), abs=1e-3)
