@@ -305,7 +305,11 @@ class LanguageModel:
         updates: int = UPDATES,
         hash_bits: int = HASH_BITS,
     ) -> tuple[LanguageModel, DataFrame]:
-        """`fit` on the rows where `is_training` is true and `score` all, encoding each text once."""
+        """The model that `fit` learns from some rows, and its `score` of all of them.
+
+        Each text is encoded once for both. A row whose `is_training` is false or null is
+        only scored.
+        """
         model = cls._counted(documents.where(is_training), hash_bits)
         minibatch = F.when(is_training, _minibatch(updates)).otherwise(_NO_MINIBATCH)
         encoded = model._encoded(documents, minibatch)
