@@ -27,6 +27,8 @@ ITERATIONS = 50
 # Documents are iterated in groups whose weights fit a core's cache.
 _GROUP_CELLS = 1 << 17
 
+_STEP_PRODUCTS = np.array([step * (9.0 - step) for step in range(5)])
+
 
 def digamma(x: np.ndarray) -> np.ndarray:
     """The digamma function of positive numbers: ten recurrence steps, then Stirling's series."""
@@ -37,6 +39,20 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return np.log(x) - 0.5 / x - series - steps
 
 
+def exp_digamma(x: np.ndarray) -> np.ndarray:
+    """`exp(digamma(x))` with half the divisions and no logarithm.
+
+    The ten recurrence steps are taken in pairs from both ends, and the series is the exponential's.
+    """
+    shifted = x + 9.0
+    pairs = np.add.outer(_STEP_PRODUCTS, x * shifted)
+    steps = np.add.reduce(np.divide(-1.0, pairs, out=pairs)) * (x + shifted)
+    shifted += 0.5
+    r = 1.0 / (shifted * shifted)
+    series = r * (1 / 24 - r * (37 / 5760 - r * (10313 / 2903040 - r * (5509121 / 1393459200))))
+    return shifted * (1.0 + series) * np.exp(steps)
+
+
 def _similar_lengths(sizes: np.ndarray, n_topics: int) -> Iterator[np.ndarray]:
     """Groups of non-empty documents that need little padding to have the same length."""
     present = np.flatnonzero(sizes)

@@ -1,4 +1,4 @@
-"""Fitting topics with MLlib's LDA, on TF-IDF weights rather than counts.
+"""Fitting LDA topics, on TF-IDF weights rather than counts.
 
 A model depends on the corpus and the settings alone. Partitions, cores and row order change only
 the order in which sums are taken, and so at most their last digits.
@@ -9,21 +9,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from termloom.functions.arrays import array_sum, dominant_topic
-from termloom.functions.barriers import computed_once
 from termloom.operators.features import VOCABULARY_SIZE, Vocabulary
-from termloom.operators.topics.optimizer import BatchOptimizer, as_model, batch_optimizer
+from termloom.operators.topics.expectation import SettledDocuments, term_pulls
+from termloom.operators.topics.optimizer import BatchOptimizer, as_model, masses_of
 from termloom.operators.topics.passes import SETTLING_PASSES, FitState, TopicProgress
 from termloom.operators.topics.reports import resolve_terms
 from termloom.runtime import arrow
@@ -67,21 +64,9 @@ def _run_pass(optimizer: BatchOptimizer, state: FitState) -> FitState:
     return FitState(*optimizer.one_pass(state.masses, state.prior))
 
 
-def sparse_vector(size: int, indices: str, values: str) -> Column:
-    """An MLlib sparse vector. JSON is the one way to build it without leaving the JVM."""
-    fields = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        F.col(indices).alias("indices"),
-        F.col(values).alias("values"),
-    )
-    text = F.to_json(F.struct(fields.alias("vector")))
-    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
-
-
 @dataclass(frozen=True)
 class TopicFeatures:
-    """A corpus ready for fitting: `(keys, n_terms, features)` rows and their vocabulary."""
+    """A corpus ready for fitting: `(keys, n_terms, indices, tfidf)` rows and their vocabulary."""
 
     documents: DataFrame
     vocabulary: Vocabulary
@@ -96,9 +81,7 @@ class TopicFeatures:
     ) -> TopicFeatures:
         """Weigh a corpus by a given vocabulary, such as that of a model to assign it with."""
         documents = vocabulary.training_vectors(bags, keys, partitions).select(
-            *keys,
-            array_sum("counts").cast("bigint").alias("n_terms"),
-            sparse_vector(max(vocabulary.size, 1), "indices", "tfidf").alias("features"),
+            *keys, array_sum("counts").cast("bigint").alias("n_terms"), "indices", "tfidf"
         )
         return cls(materialize(documents), vocabulary)
 
@@ -130,16 +113,16 @@ class TopicModel:
         if n_terms * n_topics > MAX_MODEL_CELLS:
             raise ValueError(f"{n_terms:,} terms by {n_topics} topics is too large to broadcast")
         state, history = FitState.start(n_terms, n_topics, settings.random(0)), []
-        with batch_optimizer(features.documents, n_terms, learn_prior) as optimizer:
-            for number in range(1, settings.iterations + 1):
-                before, revived = state, []
-                if 1 < number <= settings.iterations + 1 - SETTLING_PASSES:
-                    before, revived = state.revived(settings.random(number))
-                state = keep(number, partial(_run_pass, optimizer, before))
-                progress = state.progress(before, number, revived)
-                moved = max(topic.moved for topic in progress)
-                logger.info("Pass %d revived %s and moved topics by %.4f", number, revived, moved)
-                history += progress
+        optimizer = BatchOptimizer(features.documents, learn_prior)
+        for number in range(1, settings.iterations + 1):
+            before, revived = state, []
+            if 1 < number <= settings.iterations + 1 - SETTLING_PASSES:
+                before, revived = state.revived(settings.random(number))
+            state = keep(number, partial(_run_pass, optimizer, before))
+            progress = state.progress(before, number, revived)
+            moved = max(topic.moved for topic in progress)
+            logger.info("Pass %d revived %s and moved topics by %.4f", number, revived, moved)
+            history += progress
         model = as_model(features.documents.sparkSession, state.masses, state.prior)
         return cls(model, features.vocabulary, tuple(history))
 
@@ -150,16 +133,24 @@ class TopicModel:
 
     def assign(self, features: TopicFeatures) -> DataFrame:
         """`(keys, n_terms, mixture, topic)`; zeros and a null topic where TF-IDF is all zero."""
-        mixture = computed_once(vector_to_array(F.col("topicDistribution")))
-        inferred = self.lda.transform(features.documents).withColumn("mixture", mixture)
-        topic = dominant_topic("mixture", tolerance=0.0)
-        return inferred.drop("features", "topicDistribution").withColumn("topic", topic)
+        topics, prior = term_pulls(self._masses), np.array(self.prior)
+        inferred = arrow.map_rows(
+            features.documents,
+            features.documents.drop("indices", "tfidf").columns,
+            "mixture array<double>",
+            lambda batch: [arrow.matrix_rows(SettledDocuments(batch, topics, prior).mixtures())],
+            cells=lambda batch: 3 * arrow.lengths(batch["indices"]) + len(prior),
+        )
+        return inferred.withColumn("topic", dominant_topic("mixture", tolerance=0.0))
+
+    @cached_property
+    def _masses(self) -> np.ndarray:
+        return masses_of(self.vocabulary.table.sparkSession, self.lda)
 
     @property
     def probabilities(self) -> np.ndarray:
         """Each term's probability in each topic, a row per term index."""
-        masses = self.lda.topicsMatrix().toArray()
-        return masses / masses.sum(axis=0)
+        return self._masses / self._masses.sum(axis=0)
 
     def describe(self, n_terms: int = 50) -> DataFrame:
         """`(topic, term_indices, term_weights)`, topics from 0 and the heaviest term first.

@@ -1,24 +1,28 @@
-"""MLlib's variational LDA optimizer, driven one whole pass at a time.
+"""Batch variational Bayes for LDA, one whole pass at a time, and its result as an MLlib model.
 
-The public estimator samples its batches with replacement, so a pass skips a third of the documents
-even at a rate of 1. It also starts each document from numbers drawn by partition, so one seed gives
-other topics on another cluster. Only members that Spark does not publish can turn those two off.
-This module alone calls them, and the package is limited to the Spark releases it was tested on.
+The updates are those of MLlib's online optimizer with the whole corpus as its batch and every
+document started from ones. MLlib steps one document at a time, which takes many times as long.
+
+Making a model from given masses takes members that Spark does not publish. This module alone calls
+them, and the package is limited to the Spark releases it was tested on.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.linalg import Vectors
+import pyarrow as pa
+from pyspark.ml.clustering import LDA, LDAModel, LocalLDAModel
 from pyspark.mllib.common import callJavaFunc
 from pyspark.mllib.linalg import DenseMatrix, DenseVector
 from pyspark.sql import DataFrame, SparkSession
 
+from termloom.operators.topics.expectation import SettledDocuments, mllib_digamma, term_pulls
+from termloom.runtime import arrow
+
 SUPPORTED_SPARK = ("4.1",)
 
 # The weight that every term has in every topic to begin with. TF-IDF favours rare terms; under
@@ -58,53 +62,53 @@ def as_model(spark: SparkSession, masses: np.ndarray, prior: np.ndarray) -> Loca
     return LocalLDAModel(_clustering(spark, "ml").LocalLDAModel(*parts))
 
 
+def masses_of(spark: SparkSession, model: LDAModel) -> np.ndarray:
+    """The masses of an MLlib model, a row per term."""
+    return _fetched(spark, model._java_obj.topicsMatrix()).reshape(-1, model.vocabSize()).T
+
+
+def _trigamma(x: np.ndarray) -> np.ndarray:
+    """The derivative of the digamma function: ten recurrence steps, then Stirling's series."""
+    steps = (np.add.outer(np.arange(10.0), x) ** -2).sum(axis=0)
+    x = x + 10.0
+    r = 1.0 / (x * x)
+    series = r * (1 / 6 - r * (1 / 30 - r * (1 / 42 - r * (1 / 30 - r * 5 / 66))))
+    return steps + r / 2 + (1.0 + series) / x
+
+
+def _improved_prior(prior: np.ndarray, mean_log_shares: np.ndarray) -> np.ndarray:
+    """One Newton step (Blei et al., 2003, A.4.2), unless it would leave a mass not positive."""
+    slope = mean_log_shares - mllib_digamma(prior) + mllib_digamma(prior.sum())
+    curvature = -_trigamma(prior)
+    shared = (slope / curvature).sum() / (1 / _trigamma(prior.sum()) + (1 / curvature).sum())
+    stepped = prior - (slope - shared) / curvature
+    return stepped if (stepped > 0).all() else prior
+
+
+@dataclass(frozen=True)
 class BatchOptimizer:
-    """Batch variational Bayes: the online optimizer with the whole corpus as its batch."""
-
-    def __init__(self, spark: SparkSession, vectors, learn_prior: bool) -> None:
-        self._spark, self._vectors = spark, vectors
-        self._masses = self._prior = None
-        self._optimizer = (
-            _clustering(spark, "mllib")
-            .OnlineLDAOptimizer()
-            .setMiniBatchFraction(1.0)
-            .setKappa(0.0)
-            .setOptimizeDocConcentration(learn_prior)
-            .setSampleWithReplacement(False)
-            .setGammaShape(_NO_SPREAD)
-        )
+    """Passes over `(indices, tfidf)` rows. Each pass reads them all, so they should be stored."""
+
+    documents: DataFrame
+    learn_prior: bool = False
 
     def one_pass(self, masses: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The masses and the prior after every document has been seen exactly once."""
-        if masses is not self._masses or prior is not self._prior:
-            self._restart_from(masses, prior)
-        fitted = self._optimizer.next().getLDAModel(None)
-        self._prior = _fetched(self._spark, fitted.docConcentration())
-        self._masses = _fetched(self._spark, fitted.topicsMatrix()).reshape(len(prior), -1).T
-        return self._masses, self._prior
-
-    def _restart_from(self, masses: np.ndarray, prior: np.ndarray) -> None:
-        start = _jvm_model(self._spark, masses, prior)
-        if not np.array_equal(prior, self._prior):
-            settings = _clustering(self._spark, "mllib").LDA().setK(len(prior))
-            settings.setDocConcentration(start.docConcentration()).setTopicConcentration(TERM_PRIOR)
-            self._optimizer.initialize(self._vectors, settings)
-        self._optimizer.setLambda(start.topicsMatrix().transpose().asBreeze())
-
-
-@contextmanager
-def batch_optimizer(
-    documents: DataFrame, n_terms: int, learn_prior: bool = False
-) -> Iterator[BatchOptimizer]:
-    """An optimizer over the `features` of `documents`, which stay cached while it is open."""
-    spark, features = documents.sparkSession, documents.select("features")
-    if features.isEmpty():
-        # MLlib refuses an empty corpus, and a blank document teaches it nothing.
-        features = spark.createDataFrame([(Vectors.sparse(n_terms, []),)], features.schema)
-    converter = getattr(getattr(_clustering(spark, "ml"), "LDA$"), "MODULE$")
-    level = spark._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK()
-    vectors = converter.getOldDataset(features._jdf, "features").persist(level)
-    try:
-        yield BatchOptimizer(spark, vectors, learn_prior)
-    finally:
-        vectors.unpersist(False)
+        topics = self.documents.sparkSession.sparkContext.broadcast(term_pulls(masses))
+
+        def statistics(batch: pa.RecordBatch) -> np.ndarray:
+            settled = SettledDocuments(batch, topics.value, prior)
+            parts = settled.weighted.sum(), settled.log_shares(), settled.expected_counts()
+            return np.concatenate(parts, axis=None)
+
+        try:
+            vectors = self.documents.select("indices", "tfidf")
+            totals = arrow.sum_batches(vectors, statistics, 1 + len(prior) + masses.size)
+        finally:
+            topics.destroy()
+        (n_documents,), log_shares, counts = np.split(totals, [1, 1 + len(prior)])
+        if not n_documents:
+            return masses, prior
+        if self.learn_prior:
+            prior = _improved_prior(prior, log_shares / n_documents)
+        return counts.reshape(masses.shape) + TERM_PRIOR, prior
