@@ -5,16 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.lookup import Lookup
 from termloom.operators.ranking import contenders, top_rows
+from termloom.runtime import arrow
 from termloom.runtime.workspace import materialize
 
 VOCABULARY_SIZE = 50_000
 
 _LEAST_TASK_ENTRIES, _MOST_TASK_ENTRIES = 20_000, 2_000_000
+# About how many numbers' worth of memory it takes to hash and sort one term.
+_CELLS_PER_TERM = 32
 
 
 def term_frequencies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,8 +30,30 @@ def term_frequencies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys, "term").agg(F.count("term").alias("tf"))
 
 
-def term_bags(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`(keys, bag)` from `(keys, term)` rows: a document's distinct terms, each with its `tf`."""
+def _counted_terms(documents: pa.Array) -> pa.Array:
+    """The bag of each list of terms. Null terms are left out."""
+    encoded = documents.flatten().dictionary_encode()
+    codes, n_codes = encoded.indices.fill_null(-1).to_numpy(), len(encoded.dictionary)
+    owners = np.repeat(np.arange(len(documents)), arrow.lengths(documents))
+    pairs, counts = np.unique((owners * n_codes + codes)[codes >= 0], return_counts=True)
+    owners, codes = np.divmod(pairs, n_codes)
+    entries = pa.StructArray.from_arrays([encoded.dictionary.take(codes), counts], ["term", "tf"])
+    return arrow.to_lists(entries, np.bincount(owners, minlength=len(documents)))
+
+
+def term_bags(rows: DataFrame, keys: Sequence[str], terms: Column | None = None) -> DataFrame:
+    """`(keys, bag)` from `(keys, term)` rows: a document's distinct terms, each with its `tf`.
+
+    If every row is a whole document, give its array as `terms`. It is then counted where it lies.
+    """
+    if terms is not None:
+        return arrow.map_rows(
+            rows.select(*keys, terms.alias("terms")),
+            keys,
+            "bag array<struct<term: string, tf: bigint>>",
+            compute=lambda batch: [_counted_terms(batch["terms"])],
+            cells=lambda batch: _CELLS_PER_TERM * arrow.lengths(batch["terms"]),
+        )
     entry = F.when(F.col("term").isNotNull(), F.struct("term", "tf"))
     return term_frequencies(rows, keys).groupBy(*keys).agg(F.collect_list(entry).alias("bag"))
 

@@ -107,8 +107,8 @@ def topic_model_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def lda_bigram_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn ten topics over terms and adjacent pairs of terms, so that phrases can lead a topic."""
     prepared = collect_tokens(read_paper_terms(spark, data_dir), PAPER_KEY, "term", "terms")
-    with_pairs = F.explode_outer(F.concat("terms", bigrams("terms"))).alias("term")
-    model, _ = _fit(materialize(term_bags(prepared.select(*PAPER_KEY, with_pairs), PAPER_KEY)))
+    with_pairs = F.concat("terms", bigrams("terms"))
+    model, _ = _fit(materialize(term_bags(prepared, PAPER_KEY, with_pairs)))
     return model.top_terms().drop("term_index")
 
 

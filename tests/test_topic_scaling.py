@@ -4,12 +4,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
+from termloom.operators import features
 from termloom.operators.topics import expectation
 from termloom.operators.topics.expectation import SettledDocuments, term_pulls
 from termloom.operators.topics.optimizer import as_model
 from termloom.operators.topics.passes import FitState
 from termloom.runtime import arrow
+from tests.test_scaling import plan_of
 
 N_TERMS = 400
 START = FitState.start(N_TERMS, 5, np.random.default_rng(1))
@@ -52,3 +55,14 @@ def test_the_sums_of_all_tasks_add_up(spark, n_rows):
     rows, unit = spark.range(n_rows, numPartitions=7), np.arange(20_000.0)
     total = arrow.sum_batches(rows, lambda batch: arrow.values(batch["id"]).sum() * unit, len(unit))
     assert np.array_equal(total, sum(range(n_rows)) * unit)
+
+
+@pytest.mark.parametrize("n_tasks", [1, 8])
+def test_arrays_of_terms_are_counted_without_regrouping(spark, n_tasks):
+    arrays = [["b", "a", None, "b", "a b", "é", "", "B"], [], None, [None], ["a"] * 3]
+    documents = spark.createDataFrame(enumerate(arrays), "id int, terms array<string>")
+    in_place = features.term_bags(documents.coalesce(n_tasks), ["id"], F.col("terms"))
+    rows = documents.select("id", F.explode_outer("terms").alias("term"))
+    expected = {key: sorted(bag) for key, bag in features.term_bags(rows, ["id"]).collect()}
+    assert {key: sorted(bag) for key, bag in in_place.collect()} == expected
+    assert "Aggregate" not in plan_of(in_place) and "Exchange" not in plan_of(in_place)
