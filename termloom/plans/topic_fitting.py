@@ -17,7 +17,13 @@ from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettin
 from termloom.operators.topics.passes import history_table
 from termloom.plans.features import stem_groups
 from termloom.runtime.partitioning import single_row
-from termloom.runtime.workspace import materialize, report_path, scratch_path, stage_as_parquet
+from termloom.runtime.workspace import (
+    materialize,
+    materialize_clustered,
+    report_path,
+    scratch_path,
+    stage_as_parquet,
+)
 from termloom.sources.datasets import PAPER_KEY, read_paper_terms, stored_paper_bags
 from termloom.sources.tables import read_table
 
@@ -70,7 +76,7 @@ def topic_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def lda_unseen_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and export topics without the newest year, then assign every paper with the export."""
     keys, settings = [*PAPER_KEY, "year"], TopicSettings()
-    bags = materialize(term_bags(read_paper_terms(spark, data_dir, keys), keys))
+    bags = materialize_clustered(term_bags(read_paper_terms(spark, data_dir, keys), keys))
     newest = bags.agg(F.max("year")).first()[0]
     unseen = F.coalesce(F.col("year") == F.lit(newest), F.lit(False))
     model = TopicModel.fit(TopicFeatures.fit(bags.where(~unseen), keys, settings), settings)

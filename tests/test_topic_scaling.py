@@ -11,6 +11,7 @@ from termloom.operators.topics import expectation
 from termloom.operators.topics.expectation import SettledDocuments, term_pulls
 from termloom.operators.topics.optimizer import as_model
 from termloom.operators.topics.passes import FitState
+from termloom.plans import topic_fitting
 from termloom.runtime import arrow
 from tests.test_scaling import plan_of
 
@@ -66,3 +67,8 @@ def test_arrays_of_terms_are_counted_without_regrouping(spark, n_tasks):
     expected = {key: sorted(bag) for key, bag in features.term_bags(rows, ["id"]).collect()}
     assert {key: sorted(bag) for key, bag in in_place.collect()} == expected
     assert "Aggregate" not in plan_of(in_place) and "Exchange" not in plan_of(in_place)
+
+
+def test_an_export_assigns_stored_papers_without_shuffling_their_terms(spark, awkward_dir):
+    assigned = topic_fitting.lda_unseen_papers(spark, awkward_dir)
+    assert "Exchange hashpartitioning" not in plan_of(assigned) and assigned.count() == 12
