@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.text import lower_case
 from termloom.operators.lookup import Lookup
 from termloom.operators.ranking import contenders, top_rows
 from termloom.runtime import arrow
@@ -123,9 +124,14 @@ class Vocabulary:
         return cls(terms, size)
 
     @classmethod
-    def fit(cls, bags: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabulary:
-        """Choose and weigh the terms of a corpus."""
-        return cls.of(materialize(with_idf(fit_vocabulary(bag_statistics(bags), size), bags)))
+    def fit(
+        cls, bags: DataFrame, size: int = VOCABULARY_SIZE, stop_words: Sequence[str] = ()
+    ) -> Vocabulary:
+        """Choose and weigh the terms of a corpus, bar those whose lower case is a stop word."""
+        statistics = bag_statistics(bags)
+        if stop_words:
+            statistics = statistics.where(~lower_case("term").isin(*stop_words))
+        return cls.of(materialize(with_idf(fit_vocabulary(statistics, size), bags)))
 
     @property
     def table(self) -> DataFrame:

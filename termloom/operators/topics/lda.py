@@ -86,9 +86,15 @@ class TopicFeatures:
         return cls(materialize(documents), vocabulary)
 
     @classmethod
-    def fit(cls, bags: DataFrame, keys: Sequence[str], settings: TopicSettings) -> TopicFeatures:
+    def fit(
+        cls,
+        bags: DataFrame,
+        keys: Sequence[str],
+        settings: TopicSettings,
+        stop_words: Sequence[str] = (),
+    ) -> TopicFeatures:
         """Choose the vocabulary too. `bags` is read three times, so it should be stored."""
-        vocabulary = Vocabulary.fit(bags, settings.vocabulary_size)
+        vocabulary = Vocabulary.fit(bags, settings.vocabulary_size, stop_words)
         return cls.build(bags, keys, vocabulary, settings.partitions)
 
 

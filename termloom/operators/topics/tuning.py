@@ -51,11 +51,6 @@ def _noise_words(leaders: DataFrame, min_topics: int) -> list[str]:
     return sorted(row.word for row in noise.collect())
 
 
-def _without_words(bags: DataFrame, words: Sequence[str]) -> DataFrame:
-    kept = F.filter("bag", lambda entry: ~lower_case(entry.term).isin(*words))
-    return bags.withColumn("bag", kept)
-
-
 @dataclass(frozen=True)
 class Refit:
     """The course of a tuning loop."""
@@ -80,7 +75,7 @@ def refit_without_noise(
     """
     fits, stop_words = [], []
     for fit in range(max_refits + 1):
-        model = TopicModel.fit(TopicFeatures.fit(bags, keys, settings), settings)
+        model = TopicModel.fit(TopicFeatures.fit(bags, keys, settings, stop_words), settings)
         leaders = model.top_terms(n_leading).drop("term_index")
         noise = _noise_words(leaders, min_topics)
         is_noise = lower_case("term").isin(*noise)
@@ -88,7 +83,7 @@ def refit_without_noise(
         fits.append(leaders.select(F.lit(fit).alias("fit"), "*").withColumns(flags))
         if not noise or fit == max_refits:
             break
-        bags, stop_words = _without_words(bags, noise), stop_words + noise
+        stop_words += noise
     if noise:
         logger.warning("After %d refits, topics are still led by %s", max_refits, ", ".join(noise))
     return Refit(reduce(DataFrame.union, fits), stop_words, noise)

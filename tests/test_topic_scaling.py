@@ -72,3 +72,12 @@ def test_arrays_of_terms_are_counted_without_regrouping(spark, n_tasks):
 def test_an_export_assigns_stored_papers_without_shuffling_their_terms(spark, awkward_dir):
     assigned = topic_fitting.lda_unseen_papers(spark, awkward_dir)
     assert "Exchange hashpartitioning" not in plan_of(assigned) and assigned.count() == 12
+
+
+def test_stopped_words_give_up_their_places_in_the_vocabulary(spark):
+    arrays = [["Fig", "fig", "fig", "a", "b", "b"], ["fig"], ["a", "c"]]
+    documents = spark.createDataFrame(enumerate(arrays), "id int, terms array<string>")
+    bags = features.term_bags(documents, ["id"], F.col("terms"))
+    table = features.Vocabulary.fit(bags, 2, ["fig"]).table
+    expected = {"a": np.log(4 / 3), "b": np.log(4 / 2)}
+    assert dict(table.select("term", "idf").collect()) == pytest.approx(expected)
