@@ -18,7 +18,7 @@ from termloom.operators.text import Lexicon, assemble_documents, prepare_text
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
 from termloom.runtime import files
 from termloom.runtime.concurrency import side_by_side
-from termloom.runtime.partitioning import cluster_by
+from termloom.runtime.partitioning import spread
 from termloom.runtime.workspace import materialize, stage_as_parquet, write_and_read
 from termloom.sources.datasets import read_lexicon
 from termloom.sources.deliveries import AUTHOR_SCHEMA, PAPER_SCHEMA
@@ -44,8 +44,7 @@ def _model_records(
     flagged = records.withColumn("has_body", F.isnotnull("full_text"))
     documents = assemble_documents(flagged, carried, "full_text")
     prepared = stage_as_parquet(prepare_text(documents, carried, lexicon))
-    training = cluster_by(prepared.where("has_body").select(*_KEY, "terms"), _KEY)
-    bags = term_bags(training.select(*_KEY, F.explode_outer("terms").alias("term")), _KEY)
+    bags = term_bags(spread(prepared.where("has_body")), _KEY, F.col("terms"))
     features = TopicFeatures.fit(materialize(bags), _KEY, settings)
     model = TopicModel.fit(features, settings)
 

@@ -17,6 +17,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     The steps stay in the caller's scratch scope and job group, and are cancelled with it.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        inherit = inheritable_thread_target(spark)
-        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+        # Each call copies the job properties. Steps sharing a copy would mix up their query ids.
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

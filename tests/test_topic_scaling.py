@@ -1,18 +1,24 @@
 """Topic fits work on batches of documents, and give what MLlib gives one document at a time."""
 
+from threading import Barrier
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from termloom.jobs import exported_corpus
 from termloom.operators import features
 from termloom.operators.topics import expectation
 from termloom.operators.topics.expectation import SettledDocuments, term_pulls
+from termloom.operators.topics.lda import TopicSettings
 from termloom.operators.topics.optimizer import as_model
 from termloom.operators.topics.passes import FitState
 from termloom.plans import topic_fitting
 from termloom.runtime import arrow
+from termloom.runtime.concurrency import side_by_side
+from termloom.sources.datasets import read_lexicon
 from tests.test_scaling import plan_of
 
 N_TERMS = 400
@@ -81,3 +87,31 @@ def test_stopped_words_give_up_their_places_in_the_vocabulary(spark):
     table = features.Vocabulary.fit(bags, 2, ["fig"]).table
     expected = {"a": np.log(4 / 3), "b": np.log(4 / 2)}
     assert dict(table.select("term", "idf").collect()) == pytest.approx(expected)
+
+
+def test_an_exported_corpus_does_not_regroup_its_terms(spark, awkward_dir, tmp_path, monkeypatch):
+    plans, store = [], exported_corpus.materialize
+
+    def recording(table):
+        plans.append(plan_of(table))
+        return store(table)
+
+    monkeypatch.setattr(exported_corpus, "materialize", recording)
+    header = "source_id,year,title,abstract,full_text"
+    (tmp_path / "papers.csv").write_text(f"{header}\n1,2000,A,,graph edge\n2,2001,B,,kernel\n")
+    (tmp_path / "authors.csv").write_text("source_id,first_name,last_name,institution\n1,A,B,C\n")
+    lexicon, settings = read_lexicon(spark, awkward_dir), TopicSettings(2, iterations=1)
+    papers = exported_corpus.run_folder(spark, str(tmp_path), f"{tmp_path}/out", lexicon, settings)
+    (bags,) = plans
+    assert "Aggregate" not in bags and papers.where("topic > 0").count() == 2
+
+
+def test_steps_side_by_side_have_their_own_job_properties(spark):
+    both_set = Barrier(2, timeout=60)
+
+    def step(name):
+        spark.sparkContext.setLocalProperty("step", name)
+        both_set.wait()
+        return spark.sparkContext.getLocalProperty("step")
+
+    assert side_by_side(spark, lambda: step("a"), lambda: step("b")) == ["a", "b"]
