@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,6 +112,20 @@ def with_idf(statistics: DataFrame, documents: DataFrame) -> DataFrame:
     return statistics.withColumn("idf", inverse_document_frequency(F.col("df"), n_documents))
 
 
+def _sparse_vectors(bags: pa.Array, vocabulary: pa.Table) -> list[pa.Array]:
+    """The indices, counts and TF-IDF weights of bags. `vocabulary` is sorted by `term_index`."""
+    entries = bags.flatten()
+    places = pc.index_in(entries.field("term"), vocabulary["term"], skip_nulls=True)
+    places = places.fill_null(-1).to_numpy()
+    known = np.flatnonzero(places >= 0)
+    owners = np.repeat(np.arange(len(bags)), arrow.lengths(bags))[known]
+    known = known[np.argsort(owners * len(vocabulary) + places[known])]
+    counts = arrow.values(entries.field("tf"))[known]
+    indices, idf = (arrow.values(vocabulary[name])[places[known]] for name in ("term_index", "idf"))
+    sizes = np.bincount(owners, minlength=len(bags))
+    return [arrow.to_lists(part, sizes) for part in (indices, counts, counts * idf.astype(float))]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Numbered terms with their weights: `(term_index, term, idf, ...)` rows."""
@@ -157,10 +172,29 @@ class Vocabulary:
             cores = bags.sparkSession.sparkContext.defaultParallelism
             busy = min(cores, n_entries // _LEAST_TASK_ENTRIES)
             partitions = max(busy, n_entries // _MOST_TASK_ENTRIES + 1)
+        if self.terms.small:
+            return self.vectors(bags, keys).repartition(partitions, *keys)
         return self.vectors(bags.repartition(partitions, *keys), keys)
 
     def vectors(self, bags: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """`(keys, indices, counts, tfidf)`: one sparse vector per document, indices ascending."""
+        """`(keys, indices, counts, tfidf)`: one sparse vector per document, indices ascending.
+
+        A vocabulary within the broadcast limit goes to the tasks, so that no bag is taken apart.
+        """
+        if not self.terms.small:
+            return self._joined_vectors(bags, keys)
+        vocabulary = self.table.select("term_index", "term", "idf").toArrow().sort_by("term_index")
+        index = self.table.schema["term_index"].dataType.simpleString()
+        count = bags.schema["bag"].dataType.elementType["tf"].dataType.simpleString()
+        return arrow.map_rows(
+            bags.select(*keys, "bag"),
+            keys,
+            f"indices array<{index}>, counts array<{count}>, tfidf array<double>",
+            compute=lambda batch: _sparse_vectors(batch["bag"], vocabulary),
+            cells=lambda batch: _CELLS_PER_TERM * arrow.lengths(batch["bag"]),
+        )
+
+    def _joined_vectors(self, bags: DataFrame, keys: Sequence[str]) -> DataFrame:
         entry = F.when(F.col("term_index").isNotNull(), F.struct("term_index", "tf", "tfidf"))
         return (
             self._entries(bags, keys, "left")

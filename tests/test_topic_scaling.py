@@ -1,5 +1,6 @@
 """Topic fits work on batches of documents, and give what MLlib gives one document at a time."""
 
+from dataclasses import replace
 from threading import Barrier
 
 import numpy as np
@@ -18,7 +19,7 @@ from termloom.operators.topics.passes import FitState
 from termloom.plans import topic_fitting
 from termloom.runtime import arrow
 from termloom.runtime.concurrency import side_by_side
-from termloom.sources.datasets import read_lexicon
+from termloom.sources.datasets import PAPER_KEY, read_lexicon, stored_paper_bags
 from tests.test_scaling import plan_of
 
 N_TERMS = 400
@@ -115,3 +116,13 @@ def test_steps_side_by_side_have_their_own_job_properties(spark):
         return spark.sparkContext.getLocalProperty("step")
 
     assert side_by_side(spark, lambda: step("a"), lambda: step("b")) == ["a", "b"]
+
+
+@pytest.mark.parametrize("size", [3, 1000])
+def test_bags_become_vectors_without_being_taken_apart(spark, awkward_dir, size):
+    bags = stored_paper_bags(spark, awkward_dir)
+    small = features.Vocabulary.fit(bags, size)
+    large = replace(small, terms=replace(small.terms, small=False))
+    in_place, joined = (vocabulary.vectors(bags, PAPER_KEY) for vocabulary in (small, large))
+    assert sorted(in_place.collect()) == sorted(joined.collect())
+    assert in_place.dtypes == joined.dtypes and "Aggregate" not in plan_of(in_place)
