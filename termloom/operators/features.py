@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -166,12 +167,13 @@ class Vocabulary:
         """`vectors` for iterative fits, in so many partitions. No fitted model depends on that.
 
         By default every core gets a task, as long as each is large enough to repay a model's copy.
+        A larger corpus takes whole waves of tasks, so that no core idles at the end of a pass.
         """
         if partitions is None:
             n_entries = self.table.agg(F.sum("df")).first()[0] or 0
             cores = bags.sparkSession.sparkContext.defaultParallelism
-            busy = min(cores, n_entries // _LEAST_TASK_ENTRIES)
-            partitions = max(busy, n_entries // _MOST_TASK_ENTRIES + 1)
+            busy = max(1, min(cores, n_entries // _LEAST_TASK_ENTRIES))
+            partitions = busy * math.ceil((n_entries // _MOST_TASK_ENTRIES + 1) / busy)
         if self.terms.small:
             return self.vectors(bags, keys).repartition(partitions, *keys)
         return self.vectors(bags.repartition(partitions, *keys), keys)

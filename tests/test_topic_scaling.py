@@ -6,6 +6,7 @@ from threading import Barrier
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -126,3 +127,11 @@ def test_bags_become_vectors_without_being_taken_apart(spark, awkward_dir, size)
     in_place, joined = (vocabulary.vectors(bags, PAPER_KEY) for vocabulary in (small, large))
     assert sorted(in_place.collect()) == sorted(joined.collect())
     assert in_place.dtypes == joined.dtypes and "Aggregate" not in plan_of(in_place)
+
+
+def test_a_pass_takes_whole_waves_of_tasks(spark, monkeypatch):
+    bags = spark.range(60).selectExpr("id", "array(named_struct('term', 'a', 'tf', 1L)) AS bag")
+    monkeypatch.setattr(features, "_LEAST_TASK_ENTRIES", 1)
+    monkeypatch.setattr(features, "_MOST_TASK_ENTRIES", 10)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 5)
+    assert features.Vocabulary.fit(bags).training_vectors(bags, ["id"]).rdd.getNumPartitions() == 10
