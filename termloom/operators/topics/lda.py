@@ -137,12 +137,16 @@ class TopicModel:
         """Each topic's mass in a document before its terms count."""
         return self.lda.estimatedDocConcentration().toArray().tolist()
 
-    def assign(self, features: TopicFeatures) -> DataFrame:
-        """`(keys, n_terms, mixture, topic)`; zeros and a null topic where TF-IDF is all zero."""
+    def assign(self, features: TopicFeatures, keep_vectors: bool = False) -> DataFrame:
+        """`(keys, n_terms, mixture, topic)`; zeros and a null topic where TF-IDF is all zero.
+
+        With `keep_vectors`, each document also keeps its `indices` and `tfidf`.
+        """
+        dropped = () if keep_vectors else ("indices", "tfidf")
         topics, prior = term_pulls(self._masses), np.array(self.prior)
         inferred = arrow.map_rows(
             features.documents,
-            features.documents.drop("indices", "tfidf").columns,
+            features.documents.drop(*dropped).columns,
             "mixture array<double>",
             lambda batch: [arrow.matrix_rows(SettledDocuments(batch, topics, prior).mixtures())],
             cells=lambda batch: 3 * arrow.lengths(batch["indices"]) + len(prior),

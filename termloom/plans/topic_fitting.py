@@ -59,10 +59,8 @@ def lda_topic_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lda_topic_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn ten topics and give each its size and how alike its papers are, to judge the fit."""
-    bags = stored_paper_bags(spark, data_dir)
-    model, features = _fit(bags)
-    vectors = model.vocabulary.vectors(bags, PAPER_KEY)
-    assigned = vectors.join(model.assign(features).select(*PAPER_KEY, "topic"), list(PAPER_KEY))
+    model, features = _fit(stored_paper_bags(spark, data_dir))
+    assigned = model.assign(features, keep_vectors=True)
     return reports.separation(assigned).withColumnRenamed("n_documents", "n_papers")
 
 

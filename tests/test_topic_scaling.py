@@ -135,3 +135,7 @@ def test_a_pass_takes_whole_waves_of_tasks(spark, monkeypatch):
     monkeypatch.setattr(features, "_MOST_TASK_ENTRIES", 10)
     monkeypatch.setattr(SparkContext, "defaultParallelism", 5)
     assert features.Vocabulary.fit(bags).training_vectors(bags, ["id"]).rdd.getNumPartitions() == 10
+
+
+def test_separation_does_not_join_papers_to_their_own_vectors(spark, awkward_dir):
+    assert "Join" not in plan_of(topic_fitting.lda_topic_separation(spark, awkward_dir))
