@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from termloom.jobs import exported_corpus
 from termloom.operators import features
-from termloom.operators.topics import expectation
+from termloom.operators.topics import expectation, optimizer
 from termloom.operators.topics.expectation import SettledDocuments, term_pulls
 from termloom.operators.topics.lda import TopicSettings
-from termloom.operators.topics.optimizer import as_model
+from termloom.operators.topics.optimizer import TERM_PRIOR, BatchOptimizer, as_model
 from termloom.operators.topics.passes import FitState
 from termloom.plans import topic_fitting
 from termloom.runtime import arrow
@@ -139,3 +139,23 @@ def test_a_pass_takes_whole_waves_of_tasks(spark, monkeypatch):
 
 def test_separation_does_not_join_papers_to_their_own_vectors(spark, awkward_dir):
     assert "Join" not in plan_of(topic_fitting.lda_topic_separation(spark, awkward_dir))
+
+
+def test_a_pass_learns_the_masses_and_the_prior_that_mllib_does(spark, batch):
+    mllib = optimizer._clustering(spark, "mllib")
+    start = optimizer._jvm_model(spark, START.masses, START.prior)
+    converter = getattr(getattr(optimizer._clustering(spark, "ml"), "LDA$"), "MODULE$")
+    online = mllib.OnlineLDAOptimizer().setMiniBatchFraction(1.0).setKappa(0.0)
+    online.setOptimizeDocConcentration(True).setSampleWithReplacement(False)
+    online.setGammaShape(optimizer._NO_SPREAD)
+    settings = mllib.LDA().setK(len(START.prior)).setDocConcentration(start.docConcentration())
+    vectors = converter.getOldDataset(mllib_vectors(spark, batch)._jdf, "features")
+    online.initialize(vectors, settings.setTopicConcentration(TERM_PRIOR))
+    online.setLambda(start.topicsMatrix().transpose().asBreeze())
+    expected = online.next().getLDAModel(None)
+
+    documents = spark.createDataFrame(pa.table(batch)).repartition(3)
+    masses, prior = BatchOptimizer(documents, learn_prior=True).one_pass(START.masses, START.prior)
+    for found, numbers in (masses, expected.topicsMatrix()), (prior, expected.docConcentration()):
+        np.testing.assert_allclose(found.ravel("F"), optimizer._fetched(spark, numbers), rtol=1e-8)
+    assert not np.allclose(prior, START.prior)
