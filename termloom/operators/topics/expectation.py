@@ -1,13 +1,15 @@
 """The expectation step of an LDA fit, on one Arrow batch of `(indices, tfidf)` rows.
 
-Under young topics a document takes hundreds of steps to settle, and a few take thousands. So
-documents step together in groups, and the slow ones of all groups are regrouped. Each stops by its
-own change and is padded by its own length, so no result depends on the other rows.
+Under young topics a document takes hundreds of steps to settle, and a few take thousands. So as
+many as fit a core's cache step together, and one that settles gives its place to the next. Each
+stops by its own change and is padded by its own length, so no result depends on the other rows.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
+import math
+from functools import cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +20,19 @@ from termloom.runtime import arrow
 # A document has settled once a step changes its topic masses by no more than this on average.
 TOLERANCE = 1e-3
 
-# A group is large enough to repay NumPy's calls, and each of its blocks fits a core's cache.
-_GROUP_CELLS, _BLOCK_CELLS = 1 << 18, 1 << 16
-# Regrouping a document costs about as much as this many of its steps.
-_REGROUPING_STEPS = 8
+# The most numbers in all blocks that step together, and in one. Every step reads them twice.
+_GROUP_CELLS, _BLOCK_CELLS = 1 << 18, 3 << 16
+# Finding and replacing the settled documents costs about as much as this many steps.
+_REPLACING_STEPS = 1
 _CACHE_LINE_BYTES = 64
 # Keeps a document of hardly any weight from underflowing in all topics at once.
 _LEAST_PULL = 1e-100
 
+# Masses that differ only in these last bits share a polynomial, so each doubling has 128 of them.
+_PIECE_BITS, _PIECE_DEGREE = 45, 4
+# Below the first piece only the least pull is left, and no document weighs as much as the last.
+_FIRST_PIECE, _LAST_PIECE = np.array([2.0**-10, 2.0**50]).view(np.int64) >> _PIECE_BITS
+
 
 def _shortfall(x: np.ndarray) -> np.ndarray:
     """By how much MLlib's digamma, which starts its series at 49, is too low: at most 3e-9."""
@@ -42,6 +49,27 @@ def _pull(masses: np.ndarray) -> np.ndarray:
     return exp_digamma(masses) * (1.0 - _shortfall(masses)) + _LEAST_PULL
 
 
+@cache
+def _pull_polynomials() -> np.ndarray:
+    """A row per piece: `_pull` in falling powers of the distance from the piece's start."""
+    edges = (np.arange(_FIRST_PIECE, _LAST_PIECE + 1) << _PIECE_BITS).view(float)
+    nodes, spans = (np.polynomial.chebyshev.chebpts1(_PIECE_DEGREE + 1) + 1) / 2, np.diff(edges)
+    unit = np.linalg.solve(np.vander(nodes), _pull(edges[:-1] + np.outer(nodes, spans)))
+    return np.ascontiguousarray(unit.T / np.vander(spans, len(nodes)))
+
+
+def _tabled_pull(masses: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """`_pull` of a vector in half the time, within 1e-14 of the larger of it and 1."""
+    pieces = masses.view(np.int64) >> _PIECE_BITS
+    distance = masses - (pieces << _PIECE_BITS).view(float)
+    factors = _pull_polynomials().take(pieces - _FIRST_PIECE, axis=0, mode="clip").T
+    pull = factors[0] * distance
+    for power in range(1, _PIECE_DEGREE):
+        pull += factors[power]
+        pull *= distance
+    return np.add(pull, factors[-1], out)
+
+
 def term_pulls(masses: np.ndarray) -> np.ndarray:
     """Each term's geometric mean probability in each topic, a row per term."""
     return np.column_stack([_pull(topic) / _pull(topic.sum()) for topic in masses.T])
@@ -55,16 +83,61 @@ def _aligned(numbers: np.ndarray) -> np.ndarray:
     return copy
 
 
+def _packed(numbers: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Some rows, moved to the front of their array so that they stay aligned and cached."""
+    front = numbers[: len(rows)]
+    front[...] = numbers[rows]
+    return front
+
+
 def _padded(sizes: np.ndarray) -> np.ndarray:
     """Lengths rounded up to a multiple of 8, and to one of four widths per doubling."""
     unit = 1 << np.maximum(np.frexp(sizes)[1] - 3, 3)
     return -(-sizes // unit) * unit
 
 
-def _runs(labels: np.ndarray) -> list[slice]:
-    """The stretches of equal neighbours."""
-    edges = [0, *(np.flatnonzero(np.diff(labels)) + 1), len(labels)]
-    return [slice(*ends) for ends in pairwise(edges)]
+class _Block:
+    """The documents of one width, a row of `terms` and `amounts` each, of which some are seated.
+
+    Once one has settled, its row of `ratios` holds each amount over the term's fitted weight.
+    """
+
+    def __init__(
+        self, members: np.ndarray, terms: np.ndarray, amounts: np.ndarray, topics: np.ndarray
+    ) -> None:
+        self.members, self.terms, self._topics = members, terms, topics
+        self._all_amounts = amounts[:, None]
+        self.ratios = np.empty_like(self._all_amounts)
+        self._cells_each = terms.shape[1] * (topics.shape[1] + 2)
+        n_seats = max(1, _BLOCK_CELLS // self._cells_each)
+        self.seated, self.waiting = np.split(np.arange(len(members)), [n_seats])
+        self._amounts, self._table = map(_aligned, self._load(self.seated))
+        self._fit = _aligned(self._amounts)
+
+    @property
+    def cells(self) -> int:
+        return len(self.seated) * self._cells_each
+
+    def _load(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._all_amounts[rows], self._topics.take(self.terms[rows], axis=0).swapaxes(1, 2)
+
+    def gains(self, pull: np.ndarray, out: np.ndarray) -> None:
+        """The weight that each topic wins in each seated document, per unit of its pull."""
+        ratios = np.divide(self._amounts, np.matmul(pull, self._table, self._fit), self._fit)
+        np.matmul(ratios, self._table.swapaxes(1, 2), out)
+
+    def release(self, seats: np.ndarray, pull: np.ndarray) -> None:
+        """Note the ratios of the settled documents, and pass on or remove their seats."""
+        self.ratios[self.seated[seats]] = self._amounts[seats] / (pull[seats] @ self._table[seats])
+        fresh, self.waiting = self.waiting[: len(seats)], self.waiting[len(seats) :]
+        taken, spare = seats[: len(fresh)], seats[len(fresh) :]
+        if len(taken):
+            self.seated[taken] = fresh
+            self._amounts[taken], self._table[taken] = self._load(fresh)
+        if len(spare):
+            kept = np.delete(np.arange(len(self.seated)), spare)
+            self.seated, self._fit = self.seated[kept], self._fit[: len(kept)]
+            self._amounts, self._table = _packed(self._amounts, kept), _packed(self._table, kept)
 
 
 class SettledDocuments:
@@ -77,62 +150,68 @@ class SettledDocuments:
         self._topics, self._prior = topics, prior
         self._indices = arrow.values(batch["indices"]).astype(np.intp)
         self._amounts, self._sizes = arrow.values(batch["tfidf"]), arrow.lengths(batch["tfidf"])
-        self._starts, self._widths = np.cumsum(self._sizes) - self._sizes, _padded(self._sizes)
-        self._ratios = np.zeros(len(self._amounts))
+        self._starts, widths = np.cumsum(self._sizes) - self._sizes, _padded(self._sizes)
         self.masses = np.ones((len(batch), len(prior)))
         self.weighted = self._sizes > 0
         heaviest = np.maximum.reduceat(self._amounts, self._starts[self.weighted])
         self.weighted[self._sizes > 0] = heaviest > 0
 
-        by_width = np.argsort(self._widths, kind="stable")
-        waiting = by_width[self.weighted[by_width]]
-        while len(waiting):
-            groups = _runs(self._cells_so_far(waiting) // _GROUP_CELLS)
-            waiting = np.concatenate([self._advance(waiting[group]) for group in groups])
-
-    def _cells_so_far(self, members: np.ndarray) -> np.ndarray:
-        return np.cumsum(self._widths[members]) * (len(self._prior) + 2)
-
-    def _block(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For documents of one width: where their entries lie, their amounts and their topics."""
-        slots = np.arange(self._widths[members[0]])
+        # Long documents take the most steps. By starting first, they finish beside the others.
+        self._blocks, group, self._stretch = [], [], 2 * _REPLACING_STEPS
+        for width in np.unique(widths[self.weighted])[::-1]:
+            block = self._block(np.flatnonzero(self.weighted & (widths == width)), width)
+            while group and sum(other.cells for other in group) + block.cells > _GROUP_CELLS:
+                group = self._advance(group)
+            self._blocks.append(block)
+            group.append(block)
+            while len(block.waiting):
+                group = self._advance(group)
+        while group:
+            group = self._advance(group)
+
+    def _block(self, members: np.ndarray, width: int) -> _Block:
+        slots = np.arange(width)
         filled = slots < self._sizes[members, None]
         entries = self._starts[members, None] + slots * filled
-        table = self._topics.take(self._indices[entries], axis=0).transpose(0, 2, 1)
-        amounts = self._amounts[entries] * filled
-        return entries[:, None], _aligned(amounts[:, None]), _aligned(table)
-
-    def _advance(self, members: np.ndarray) -> np.ndarray:
-        """Step a group until regrouping beats carrying its settled documents; return the others."""
-        cuts = _runs(self._widths[members] + self._cells_so_far(members) // _BLOCK_CELLS)
-        blocks = [(rows, *self._block(members[rows])) for rows in cuts]
-        masses, moving = self.masses[members], np.ones(len(members), bool)
-        pull, gains, n_topics = np.empty_like(masses), np.empty_like(masses), len(self._prior)
-        operands = []
-        for rows, _, amounts, table in blocks:
-            views = pull[rows, None], gains[rows, None], table.swapaxes(1, 2)
-            operands.append((*views, table, amounts, _aligned(amounts)))
-        n_moving, idle_steps = len(members), 0
-        while idle_steps < _REGROUPING_STEPS * n_moving:
-            pull[...] = _pull(masses)
+        amounts = self._amounts.take(entries) * filled
+        return _Block(members, self._indices.take(entries), amounts, self._topics)
+
+    def _course(self, placed: list[tuple[_Block, slice]], start: np.ndarray) -> np.ndarray:
+        """The seated documents' masses at the start and after each step of a stretch."""
+        course = np.empty((self._stretch + 1, start.size))
+        course[0] = start.ravel()
+        pull, gains = np.empty_like(start), np.empty_like(start)
+        operands = [(block, pull[rows, None], gains[rows, None]) for block, rows in placed]
+        pull, gains, prior = pull.ravel(), gains.ravel(), np.tile(self._prior, len(start))
+        for before, after in pairwise(course):
+            _tabled_pull(before, pull)
             # The blocks of the last step's end are still in the cache.
             operands.reverse()
-            for pulled, gained, transposed, table, amounts, fit in operands:
-                np.matmul(pulled, table, out=fit)
-                np.matmul(np.divide(amounts, fit, out=fit), transposed, out=gained)
-            before, masses = masses, self._prior + pull * gains
-            still = moving & (np.einsum("dk->d", np.abs(masses - before)) > TOLERANCE * n_topics)
-            if (n_still := np.count_nonzero(still)) < n_moving:
-                (settled,) = (moving ^ still).nonzero()
-                self.masses[members[settled]] = masses[settled]
-                moving, n_moving = still, n_still
-            idle_steps += len(members) - n_moving
-        self.masses[members[moving]] = masses[moving]
-        pull = _pull(self.masses[members])
-        for rows, entries, amounts, table in blocks:
-            held = (amounts > 0) & ~moving[rows, None, None]
-            self._ratios[entries[held]] = amounts[held] / (pull[rows, None] @ table)[held]
-        return members[moving]
+            for block, pulled, gained in operands:
+                block.gains(pulled, gained)
+            np.add(prior, np.multiply(pull, gains, gains), after)
+        return course.reshape(-1, *start.shape)
+
+    def _advance(self, group: list[_Block]) -> list[_Block]:
+        """Take a stretch of steps and replace the settled documents; return the busy blocks."""
+        members = np.concatenate([block.members[block.seated] for block in group])
+        edges = accumulate((len(block.seated) for block in group), initial=0)
+        placed = [(block, slice(*ends)) for block, ends in zip(group, pairwise(edges))]
+        course = self._course(placed, self.masses[members])
+        change = np.einsum("sdk->sd", np.abs(course[1:] - course[:-1]))
+        moving = change > TOLERANCE * len(self._prior)
+        settled = ~moving.all(axis=0)
+        last = np.where(settled, moving.argmin(axis=0) + 1, self._stretch)
+        self.masses[members] = masses = course[last, np.arange(len(members))]
+        pull = _tabled_pull(masses.ravel()).reshape(len(members), 1, -1)
+        for block, rows in placed:
+            (seats,) = settled[rows].nonzero()
+            if len(seats):
+                block.release(seats, pull[rows])
+        # At this length, the steps taken after settling cost as much as the replacing does.
+        lifetime = self._stretch * len(members) / max(np.count_nonzero(settled), 0.25)
+        self._stretch = min(round(math.sqrt(2 * _REPLACING_STEPS * lifetime)), 2 * self._stretch)
+        return [block for block in group if len(block.seated)]
 
     def mixtures(self) -> np.ndarray:
         """Each document's topic shares; zeros for one without weight."""
@@ -140,11 +219,12 @@ class SettledDocuments:
 
     def expected_counts(self) -> np.ndarray:
         """How much of each term's weight falls to each topic, a row per term."""
-        counts = np.empty(self._topics.shape[::-1])
-        for topic, pull in enumerate(_pull(self.masses).T):
-            shares = np.repeat(pull, self._sizes)
-            shares *= self._ratios
-            counts[topic] = np.bincount(self._indices, shares, len(self._topics))
+        counts = np.zeros(self._topics.shape[::-1])
+        for count, pull in zip(counts, _pull(self.masses).T):
+            for block in self._blocks:
+                shares = np.repeat(pull[block.members], block.terms.shape[1])
+                shares *= block.ratios.ravel()
+                np.add.at(count, block.terms.ravel(), shares)
         return counts.T * self._topics
 
     def log_shares(self) -> np.ndarray:

@@ -149,7 +149,7 @@ class TopicModel:
             features.documents.drop(*dropped).columns,
             "mixture array<double>",
             lambda batch: [arrow.matrix_rows(SettledDocuments(batch, topics, prior).mixtures())],
-            cells=lambda batch: 3 * arrow.lengths(batch["indices"]) + len(prior),
+            cells=lambda batch: 6 * arrow.lengths(batch["indices"]) + len(prior),
         )
         return inferred.withColumn("topic", dominant_topic("mixture", tolerance=0.0))
 

@@ -59,6 +59,44 @@ def test_a_mixture_does_not_depend_on_the_other_documents(batch, monkeypatch):
     assert np.array_equal(together, mixtures(batch))
 
 
+def test_a_documents_terms_are_looked_up_once_however_long_it_takes(batch):
+    n_documents = []
+
+    class Watched(np.ndarray):
+        def take(self, terms, axis):
+            n_documents.append(len(terms))
+            return np.asarray(self).take(terms, axis)
+
+    settled = SettledDocuments(batch, term_pulls(START.masses).view(Watched), START.prior)
+    assert sum(n_documents) == settled.weighted.sum() == len(batch) - 2
+
+
+@pytest.mark.parametrize("prior", [START.prior, np.array([0.005, 0.02, 0.1, 1.0, 60.0])])
+def test_documents_that_take_turns_settle_as_they_do_alone(batch, monkeypatch, prior):
+    monkeypatch.setattr(expectation, "_GROUP_CELLS", 800)
+    monkeypatch.setattr(expectation, "_BLOCK_CELLS", 500)
+    topics, counts = term_pulls(START.masses), np.zeros(START.masses.shape)
+    settled = SettledDocuments(batch, topics, prior)
+    for row, found in zip(batch.to_pylist()[2:], settled.masses[2:]):
+        table, masses, before = topics[row["indices"]], np.ones(len(prior)), np.inf
+        while True:
+            shares = table * expectation._pull(masses)
+            shares *= (row["tfidf"] / shares.sum(axis=1))[:, None]
+            if np.abs(masses - before).mean() <= expectation.TOLERANCE:
+                break
+            masses, before = prior + shares.sum(axis=0), masses
+        counts[row["indices"]] += shares
+        np.testing.assert_allclose(found, masses, rtol=1e-10)
+    np.testing.assert_allclose(settled.expected_counts(), counts, rtol=1e-10)
+
+
+def test_tabled_pulls_differ_from_computed_ones_by_rounding_only():
+    whole = np.arange(1.0, 100.0)
+    masses = np.concatenate([np.geomspace(1e-9, 1e15, 200_000), whole, np.nextafter(whole, 0)])
+    tabled, computed = expectation._tabled_pull(masses), expectation._pull(masses)
+    assert (np.abs(tabled - computed) < 1e-14 * np.maximum(computed, 1)).all() and tabled.min() > 0
+
+
 @pytest.mark.parametrize("n_rows", [0, 100])
 def test_the_sums_of_all_tasks_add_up(spark, n_rows):
     rows, unit = spark.range(n_rows, numPartitions=7), np.arange(20_000.0)
