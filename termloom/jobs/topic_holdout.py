@@ -19,8 +19,7 @@ from termloom.operators.topics.inference import SavedTopics
 from termloom.operators.topics.lda import TopicFeatures, TopicModel, TopicSettings
 from termloom.runtime import files
 from termloom.runtime.concurrency import side_by_side
-from termloom.runtime.partitioning import cluster_by
-from termloom.runtime.workspace import materialize, write_and_read
+from termloom.runtime.workspace import materialize, materialize_clustered, write_and_read
 from termloom.sources.csv import write_report
 from termloom.sources.datasets import PAPER_KEY, paper_documents, read_lexicon, read_saved_topics
 from termloom.sources.tables import read_table
@@ -65,14 +64,14 @@ def run(
     files.require_absent(spark, output_dir)
     documents = paper_documents(read_table(spark, input_dir, "papers"))
     terms = term_rows(documents, PAPER_KEY, lexicon or read_lexicon(spark, input_dir))
-    bags = materialize(term_bags(terms, PAPER_KEY))
+    bags = materialize_clustered(term_bags(terms, PAPER_KEY))
     is_unseen = F.col("paper_no") % hold_out_every == 0
     features = TopicFeatures.fit(bags.where(~is_unseen), PAPER_KEY, settings)
     model = TopicModel.fit(features, settings, learn_prior=True)
     export_model(model, output_dir)
 
     export, unseen = read_saved_topics(spark, output_dir), bags.where(is_unseen)
-    counted = cluster_by(unseen, PAPER_KEY).select(*PAPER_KEY, F.inline_outer("bag"))
+    counted = unseen.select(*PAPER_KEY, F.inline_outer("bag"))
     assigned, fitted = side_by_side(
         spark,
         lambda: write_and_read(export.infer_counted(counted, PAPER_KEY), f"{output_dir}/unseen"),

@@ -10,7 +10,7 @@ from pyspark import SparkContext
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from termloom.jobs import exported_corpus
+from termloom.jobs import exported_corpus, topic_holdout
 from termloom.operators import features
 from termloom.operators.topics import expectation, optimizer
 from termloom.operators.topics.expectation import SettledDocuments, term_pulls
@@ -120,6 +120,20 @@ def test_an_export_assigns_stored_papers_without_shuffling_their_terms(spark, aw
     assert "Exchange hashpartitioning" not in plan_of(assigned) and assigned.count() == 12
 
 
+def test_held_out_papers_are_assigned_where_they_lie(spark, awkward_dir, tmp_path, monkeypatch):
+    plans, write = [], topic_holdout.write_and_read
+
+    def recording(table, path):
+        plans.append(plan_of(table))
+        return write(table, path)
+
+    monkeypatch.setattr(topic_holdout, "write_and_read", recording)
+    settings = TopicSettings(2, iterations=1)
+    run = topic_holdout.run(spark, awkward_dir, f"{tmp_path}/out", settings=settings)
+    (assigned,) = plans
+    assert "Exchange hashpartitioning" not in assigned and not run.unseen.isEmpty()
+
+
 def test_stopped_words_give_up_their_places_in_the_vocabulary(spark):
     arrays = [["Fig", "fig", "fig", "a", "b", "b"], ["fig"], ["a", "c"]]
     documents = spark.createDataFrame(enumerate(arrays), "id int, terms array<string>")
