@@ -91,8 +91,8 @@ def _packed(numbers: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _padded(sizes: np.ndarray) -> np.ndarray:
-    """Lengths rounded up to a multiple of 8, and to one of four widths per doubling."""
-    unit = 1 << np.maximum(np.frexp(sizes)[1] - 3, 3)
+    """Lengths rounded up to a multiple of 8, and to one of eight widths per doubling."""
+    unit = 1 << np.maximum(np.frexp(sizes)[1] - 4, 3)
     return -(-sizes // unit) * unit
 
 

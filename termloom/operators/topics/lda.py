@@ -83,7 +83,8 @@ class TopicFeatures:
         documents = vocabulary.training_vectors(bags, keys, partitions).select(
             *keys, array_sum("counts").cast("bigint").alias("n_terms"), "indices", "tfidf"
         )
-        return cls(materialize(documents), vocabulary)
+        # Documents of one width step together, so a batch is quickest if it holds few widths.
+        return cls(materialize(documents.sortWithinPartitions(F.size("indices"))), vocabulary)
 
     @classmethod
     def fit(

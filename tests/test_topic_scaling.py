@@ -14,7 +14,7 @@ from termloom.jobs import exported_corpus, topic_holdout
 from termloom.operators import features
 from termloom.operators.topics import expectation, optimizer
 from termloom.operators.topics.expectation import SettledDocuments, term_pulls
-from termloom.operators.topics.lda import TopicSettings
+from termloom.operators.topics.lda import TopicFeatures, TopicSettings
 from termloom.operators.topics.optimizer import TERM_PRIOR, BatchOptimizer, as_model
 from termloom.operators.topics.passes import FitState
 from termloom.plans import topic_fitting
@@ -90,6 +90,20 @@ def test_documents_that_take_turns_settle_as_they_do_alone(batch, monkeypatch, p
     np.testing.assert_allclose(settled.expected_counts(), counts, rtol=1e-10)
 
 
+def test_padding_adds_less_than_an_eighth_to_a_long_document():
+    sizes = np.arange(64, 60_000)
+    padding = expectation._padded(sizes) - sizes
+    assert (padding >= 0).all() and (padding < sizes / 8).all()
+
+
+def test_a_task_meets_its_documents_in_order_of_length(spark):
+    terms = F.expr("transform(sequence(0, id * 7 % 20), n -> string(n))")
+    bags = features.term_bags(spark.range(40), ["id"], terms)
+    documents = TopicFeatures.fit(bags, ["id"], TopicSettings(partitions=2)).documents
+    met = documents.select(F.spark_partition_id(), F.size("indices")).collect()
+    assert met == sorted(met) and len(met) == 40
+
+
 def test_tabled_pulls_differ_from_computed_ones_by_rounding_only():
     whole = np.arange(1.0, 100.0)
     masses = np.concatenate([np.geomspace(1e-9, 1e15, 200_000), whole, np.nextafter(whole, 0)])
