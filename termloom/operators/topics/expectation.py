@@ -28,8 +28,8 @@ _CACHE_LINE_BYTES = 64
 # Keeps a document of hardly any weight from underflowing in all topics at once.
 _LEAST_PULL = 1e-100
 
-# Masses that differ only in these last bits share a polynomial, so each doubling has 128 of them.
-_PIECE_BITS, _PIECE_DEGREE = 45, 4
+# Masses that differ only in these last bits share a polynomial, so each doubling has 1024 of them.
+_PIECE_BITS, _PIECE_DEGREE = 42, 3
 # Below the first piece only the least pull is left, and no document weighs as much as the last.
 _FIRST_PIECE, _LAST_PIECE = np.array([2.0**-10, 2.0**50]).view(np.int64) >> _PIECE_BITS
 
@@ -51,23 +51,28 @@ def _pull(masses: np.ndarray) -> np.ndarray:
 
 @cache
 def _pull_polynomials() -> np.ndarray:
-    """A row per piece: `_pull` in falling powers of the distance from the piece's start."""
+    """A row per piece: `_pull` in falling powers of the mass."""
     edges = (np.arange(_FIRST_PIECE, _LAST_PIECE + 1) << _PIECE_BITS).view(float)
     nodes, spans = (np.polynomial.chebyshev.chebpts1(_PIECE_DEGREE + 1) + 1) / 2, np.diff(edges)
     unit = np.linalg.solve(np.vander(nodes), _pull(edges[:-1] + np.outer(nodes, spans)))
-    return np.ascontiguousarray(unit.T / np.vander(spans, len(nodes)))
+    factors = unit / np.vander(spans, len(nodes)).T
+    # They were fitted to the distance from the piece's start; Horner's scheme moves that to 0.
+    for last in range(_PIECE_DEGREE, 0, -1):
+        for power in range(last):
+            factors[power + 1] -= factors[power] * edges[:-1]
+    return np.ascontiguousarray(factors.T)
 
 
 def _tabled_pull(masses: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
-    """`_pull` of a vector in half the time, within 1e-14 of the larger of it and 1."""
+    """`_pull` of a vector from a table, within 1e-14 of the larger of it and 1."""
     pieces = masses.view(np.int64) >> _PIECE_BITS
-    distance = masses - (pieces << _PIECE_BITS).view(float)
-    factors = _pull_polynomials().take(pieces - _FIRST_PIECE, axis=0, mode="clip").T
-    pull = factors[0] * distance
+    pieces -= _FIRST_PIECE
+    factors = _pull_polynomials().take(pieces, axis=0, mode="clip").T
+    pull = np.multiply(factors[0], masses, out)
     for power in range(1, _PIECE_DEGREE):
         pull += factors[power]
-        pull *= distance
-    return np.add(pull, factors[-1], out)
+        pull *= masses
+    return np.add(pull, factors[-1], pull)
 
 
 def term_pulls(masses: np.ndarray) -> np.ndarray:
@@ -198,7 +203,8 @@ class SettledDocuments:
         edges = accumulate((len(block.seated) for block in group), initial=0)
         placed = [(block, slice(*ends)) for block, ends in zip(group, pairwise(edges))]
         course = self._course(placed, self.masses[members])
-        change = np.einsum("sdk->sd", np.abs(course[1:] - course[:-1]))
+        moves = course[1:] - course[:-1]
+        change = np.einsum("sdk->sd", np.abs(moves, moves))
         moving = change > TOLERANCE * len(self._prior)
         settled = ~moving.all(axis=0)
         last = np.where(settled, moving.argmin(axis=0) + 1, self._stretch)

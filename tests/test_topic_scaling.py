@@ -1,5 +1,6 @@
 """Topic fits work on batches of documents, and give what MLlib gives one document at a time."""
 
+import tracemalloc
 from dataclasses import replace
 from threading import Barrier
 
@@ -111,6 +112,20 @@ def test_tabled_pulls_differ_from_computed_ones_by_rounding_only():
     assert (np.abs(tabled - computed) < 1e-14 * np.maximum(computed, 1)).all() and tabled.min() > 0
 
 
+def test_a_step_reads_its_pulls_without_copies_of_the_masses():
+    masses = np.geomspace(0.1, 1e4, 100_000)
+    pull = expectation._tabled_pull(masses[::-1])
+    tracemalloc.start()
+    try:
+        expectation._tabled_pull(masses, pull)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    # Each mass needs the number of its piece and that piece's four factors.
+    assert peak < 6 * masses.nbytes
+    np.testing.assert_allclose(pull, expectation._pull(masses), rtol=2e-13)
+
+
 @pytest.mark.parametrize("n_rows", [0, 100])
 def test_the_sums_of_all_tasks_add_up(spark, n_rows):
     rows, unit = spark.range(n_rows, numPartitions=7), np.arange(20_000.0)
