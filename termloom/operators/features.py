@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import array_sum
 from termloom.functions.text import lower_case
 from termloom.operators.lookup import Lookup
 from termloom.operators.ranking import contenders, top_rows
@@ -164,7 +165,7 @@ class Vocabulary:
     def training_vectors(
         self, bags: DataFrame, keys: Sequence[str], partitions: int | None = None
     ) -> DataFrame:
-        """`vectors` for iterative fits, in so many partitions. No fitted model depends on that.
+        """`(keys, n_terms, indices, tfidf)` in so many partitions. No fitted model depends on that.
 
         By default every core gets a task, as long as each is large enough to repay a model's copy.
         A larger corpus takes whole waves of tasks, so that no core idles at the end of a pass.
@@ -174,9 +175,12 @@ class Vocabulary:
             cores = bags.sparkSession.sparkContext.defaultParallelism
             busy = max(1, min(cores, n_entries // _LEAST_TASK_ENTRIES))
             partitions = busy * math.ceil((n_entries // _MOST_TASK_ENTRIES + 1) / busy)
+        columns = [*keys, array_sum("counts").cast("bigint").alias("n_terms"), "indices", "tfidf"]
         if self.terms.small:
-            return self.vectors(bags, keys).repartition(partitions, *keys)
-        return self.vectors(bags.repartition(partitions, *keys), keys)
+            # Every task starts by loading the vocabulary, so there are no more than in a pass.
+            vectors = self.vectors(bags.coalesce(partitions), keys)
+            return vectors.select(columns).repartition(partitions, *keys)
+        return self.vectors(bags.repartition(partitions, *keys), keys).select(columns)
 
     def vectors(self, bags: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`(keys, indices, counts, tfidf)`: one sparse vector per document, indices ascending.

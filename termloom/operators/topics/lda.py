@@ -17,7 +17,7 @@ from pyspark.ml.clustering import LDAModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import array_sum, dominant_topic
+from termloom.functions.arrays import dominant_topic
 from termloom.operators.features import VOCABULARY_SIZE, Vocabulary
 from termloom.operators.topics.expectation import SettledDocuments, term_pulls
 from termloom.operators.topics.optimizer import BatchOptimizer, as_model, masses_of
@@ -80,9 +80,7 @@ class TopicFeatures:
         partitions: int | None = None,
     ) -> TopicFeatures:
         """Weigh a corpus by a given vocabulary, such as that of a model to assign it with."""
-        documents = vocabulary.training_vectors(bags, keys, partitions).select(
-            *keys, array_sum("counts").cast("bigint").alias("n_terms"), "indices", "tfidf"
-        )
+        documents = vocabulary.training_vectors(bags, keys, partitions)
         # Documents of one width step together, so a batch is quickest if it holds few widths.
         return cls(materialize(documents.sortWithinPartitions(F.size("indices"))), vocabulary)
 

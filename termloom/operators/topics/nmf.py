@@ -114,7 +114,7 @@ def factorise(
     if shape[0] * rank > MAX_FACTOR_CELLS:
         raise ValueError(f"{shape[0]:,} terms by {rank} topics is too large a model to broadcast")
     spark = bags.sparkSession
-    vectors = materialize(vocabulary.training_vectors(bags, keys).drop("counts"))
+    vectors = materialize(vocabulary.training_vectors(bags, keys).drop("n_terms"))
     term_factors = _fit_term_factors(vectors, shape, seed, max_passes, tolerance)
     shared = spark.sparkContext.broadcast(np.asfortranarray(term_factors))
     documents = arrow.map_rows(

@@ -218,6 +218,19 @@ def test_a_pass_takes_whole_waves_of_tasks(spark, monkeypatch):
     assert features.Vocabulary.fit(bags).training_vectors(bags, ["id"]).rdd.getNumPartitions() == 10
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_training_vectors_carry_a_documents_length_but_not_its_counts(spark, small):
+    arrays = [["a", "b", "a", "rare"], ["b"], []]
+    documents = spark.createDataFrame(enumerate(arrays), "id int, terms array<string>")
+    bags = features.term_bags(documents, ["id"], F.col("terms"))
+    fitted = features.Vocabulary.fit(bags, 2)
+    vocabulary = replace(fitted, terms=replace(fitted.terms, small=small))
+    vectors = vocabulary.training_vectors(bags, ["id"], 2)
+    assert vectors.columns == ["id", "n_terms", "indices", "tfidf"]
+    assert sorted(vectors.drop("tfidf").collect()) == [(0, 3, [0, 1]), (1, 1, [1]), (2, 0, [])]
+    assert vectors.rdd.getNumPartitions() == 2
+
+
 def test_separation_does_not_join_papers_to_their_own_vectors(spark, awkward_dir):
     assert "Join" not in plan_of(topic_fitting.lda_topic_separation(spark, awkward_dir))
 
