@@ -21,7 +21,8 @@ from termloom.runtime.workspace import materialize
 
 VOCABULARY_SIZE = 50_000
 
-_LEAST_TASK_ENTRIES, _MOST_TASK_ENTRIES = 20_000, 2_000_000
+# In every pass a task loads a model and shuffles as many sums, which its vectors should outweigh.
+_LEAST_TASK_ENTRIES, _MOST_TASK_ENTRIES = 20_000, 8_000_000
 # About how many numbers' worth of memory it takes to hash and sort one term.
 _CELLS_PER_TERM = 32
 

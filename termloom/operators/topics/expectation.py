@@ -101,6 +101,11 @@ def _padded(sizes: np.ndarray) -> np.ndarray:
     return -(-sizes // unit) * unit
 
 
+def working_cells(batch: pa.RecordBatch, n_topics: int) -> np.ndarray:
+    """About how many numbers `SettledDocuments` holds for each document of a batch."""
+    return 6 * arrow.lengths(batch["indices"]) + n_topics
+
+
 class _Block:
     """The documents of one width, a row of `terms` and `amounts` each, of which some are seated.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.arrays import dominant_topic
 from termloom.operators.features import VOCABULARY_SIZE, Vocabulary
-from termloom.operators.topics.expectation import SettledDocuments, term_pulls
+from termloom.operators.topics.expectation import SettledDocuments, term_pulls, working_cells
 from termloom.operators.topics.optimizer import BatchOptimizer, as_model, masses_of
 from termloom.operators.topics.passes import SETTLING_PASSES, FitState, TopicProgress
 from termloom.operators.topics.reports import resolve_terms
@@ -148,7 +148,7 @@ class TopicModel:
             features.documents.drop(*dropped).columns,
             "mixture array<double>",
             lambda batch: [arrow.matrix_rows(SettledDocuments(batch, topics, prior).mixtures())],
-            cells=lambda batch: 6 * arrow.lengths(batch["indices"]) + len(prior),
+            cells=lambda batch: working_cells(batch, len(prior)),
         )
         return inferred.withColumn("topic", dominant_topic("mixture", tolerance=0.0))
 

@@ -20,7 +20,12 @@ from pyspark.mllib.common import callJavaFunc
 from pyspark.mllib.linalg import DenseMatrix, DenseVector
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.operators.topics.expectation import SettledDocuments, mllib_digamma, term_pulls
+from termloom.operators.topics.expectation import (
+    SettledDocuments,
+    mllib_digamma,
+    term_pulls,
+    working_cells,
+)
 from termloom.runtime import arrow
 
 SUPPORTED_SPARK = ("4.1",)
@@ -101,9 +106,12 @@ class BatchOptimizer:
             parts = settled.weighted.sum(), settled.log_shares(), settled.expected_counts()
             return np.concatenate(parts, axis=None)
 
+        def in_slices(batch: pa.RecordBatch) -> np.ndarray:
+            return sum(map(statistics, arrow.slices(batch, working_cells(batch, len(prior)))))
+
         try:
             vectors = self.documents.select("indices", "tfidf")
-            totals = arrow.sum_batches(vectors, statistics, 1 + len(prior) + masses.size)
+            totals = arrow.sum_batches(vectors, in_slices, 1 + len(prior) + masses.size)
         finally:
             topics.destroy()
         (n_documents,), log_shares, counts = np.split(totals, [1, 1 + len(prior)])

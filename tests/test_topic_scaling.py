@@ -235,6 +235,32 @@ def test_separation_does_not_join_papers_to_their_own_vectors(spark, awkward_dir
     assert "Join" not in plan_of(topic_fitting.lda_topic_separation(spark, awkward_dir))
 
 
+def test_a_pass_over_a_large_corpus_shuffles_far_less_than_it_reads(spark, monkeypatch):
+    bags = spark.range(3).selectExpr("id", "array(named_struct('term', 'a', 'tf', 1L)) AS bag")
+    n_entries, n_sums = 400_000_000, features.VOCABULARY_SIZE * TopicSettings().n_topics
+    table = features.Vocabulary.fit(bags).table.withColumn("df", F.lit(n_entries))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 5)
+    vectors = features.Vocabulary.of(table).training_vectors(bags, ["id"])
+    assert vectors.rdd.getNumPartitions() * n_sums < n_entries / 10
+
+
+def test_a_pass_holds_a_bounded_number_of_terms_at_a_time(spark, batch, monkeypatch):
+    held = []
+
+    def watched(part, *model):
+        held.append(arrow.lengths(part["indices"]).sum())
+        return SettledDocuments(part, *model)
+
+    fit = BatchOptimizer(spark.createDataFrame(pa.table(batch)), learn_prior=True)
+    whole = fit.one_pass(START.masses, START.prior)
+    monkeypatch.setattr(arrow, "sum_batches", lambda table, compute, size: compute(batch))
+    monkeypatch.setattr(arrow, "CELL_BUDGET", 6 * N_TERMS)
+    monkeypatch.setattr(optimizer, "SettledDocuments", watched)
+    for found, expected in zip(fit.one_pass(START.masses, START.prior), whole):
+        np.testing.assert_allclose(found, expected, rtol=1e-12)
+    assert max(held) <= 2 * N_TERMS < sum(held) == len(arrow.values(batch["indices"]))
+
+
 def test_a_pass_learns_the_masses_and_the_prior_that_mllib_does(spark, batch):
     mllib = optimizer._clustering(spark, "mllib")
     start = optimizer._jvm_model(spark, START.masses, START.prior)
