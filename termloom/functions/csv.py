@@ -39,7 +39,9 @@ def split_fields(record: Column | str) -> Column:
 
 def field_text(field: Column, trim: bool = False) -> Column:
     """A field without its quoting. `trim` takes trailing white space off unquoted fields."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    # A quote is one byte. Cutting by characters would walk through the whole field several times.
+    body = F.substring(field.cast("binary"), 2, F.octet_length(field) - 2).cast("string")
+    inner = F.replace(body, F.lit('""'), F.lit('"'))
     bare = F.rtrim(field, F.lit(string.whitespace)) if trim else field
     return F.when(field.startswith('"'), inner).otherwise(bare)
 

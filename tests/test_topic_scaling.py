@@ -11,6 +11,7 @@ from pyspark import SparkContext
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from termloom.functions.csv import field_text
 from termloom.jobs import exported_corpus, topic_holdout
 from termloom.operators import features
 from termloom.operators.topics import expectation, optimizer
@@ -189,6 +190,15 @@ def test_an_exported_corpus_does_not_regroup_its_terms(spark, awkward_dir, tmp_p
     assert "Aggregate" not in bags and papers.where("topic > 0").count() == 2
 
 
+def test_a_papers_body_loses_its_quotes_without_being_decoded(spark):
+    # Made up for the test: the last body ends in the middle of a character.
+    bodies = [b"", b'"', 'é "ﬁ" 𝛼'.encode(), b"a\xe2"]
+    quoted = [(b'"%b"' % body.replace(b'"', b'""'),) for body in bodies]
+    text = field_text(F.col("field").cast("string")).cast("binary")
+    found = spark.createDataFrame(quoted, "field binary").select(text).collect()
+    assert [body for (body,) in found] == bodies
+
+
 def test_steps_side_by_side_have_their_own_job_properties(spark):
     both_set = Barrier(2, timeout=60)
 
