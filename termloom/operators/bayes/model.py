nb_paper_year: score common terms without shuffling their tokens

Symptom: Once the model outgrew a broadcast, scoring shuffled every token to its weights and then shuffled one sum per class back for each paper and task.
Evidence: On 0.05 GB of papers, 371 MB were shuffled: 101 MB for 8.9M tokens and 156 MB for the partial sums.
Fix: Broadcast the terms that hold more than a fixed share of the training tokens, of which there is a bounded number for any corpus, and send only the other tokens through the salted join.
Effect: at 1 GB of input CPU 870 -> 805 s, shuffle 4.21 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 623 -> 245 MB; at 6 GB of input CPU 4175 -> 3193 s, shuffle 40.66 -> 13.92 GB, spill 1.05 -> 0.00 GB, read 2.79 -> 2.79 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 1276 -> 877 MB; with hot keys, at 1 GB of input CPU 908 -> 781 s, shuffle 4.21 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 623 -> 245 MB.

@@ -1,7 +1,8 @@
 """Training and applying naive Bayes with add-one smoothing and an unsmoothed prior.
 
 MLlib's version smooths the prior and needs the whole vocabulary on one machine. Here the model
-is a table with one row per term, which is broadcast only while it is small.
+is a table with one row per term, which is broadcast only while it is small. Of a larger one, a
+bounded number of the commonest terms is, so that most tokens are still scored where they lie.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ from termloom.operators.lookup import Lookup
 from termloom.operators.ranking import contenders
 from termloom.operators.text import explode_tokens, in_text_order
 from termloom.runtime.partitioning import single_row
-from termloom.runtime.sizing import collect_bounded
+from termloom.runtime.sizing import broadcast_limit, collect_bounded
 from termloom.runtime.workspace import materialize
 
+# Longer terms never count as common, so that the size of a common term's row has a bound.
+_COMMON_TERM_BYTES = 64
+
 
 def _doubles(values: Sequence[float]) -> Column:
     return F.lit([float(value) for value in values]).cast("array<double>")
@@ -173,14 +177,35 @@ class NaiveBayesModel:
             )
         )
 
+    def _is_common(self) -> Column:
+        """Whether a term is among the commonest, whose weights fit a broadcast for any corpus.
+
+        Fewer than k terms can each make up more than one k-th of the training tokens.
+        """
+        row_bytes = _COMMON_TERM_BYTES + 8 * len(self.classes)
+        most_terms = broadcast_limit(self.counts.table.sparkSession) // row_bytes
+        frequent = array_sum("counts") * most_terms > float(sum(self.n_tokens))
+        return frequent & (F.octet_length("term") <= _COMMON_TERM_BYTES)
+
+    def _weighted(self, tokens: DataFrame) -> DataFrame:
+        """Add the `weights` of each known `term`. Rows without weights only keep their document."""
+        table, weights = self.counts.table, self._log_likelihoods().alias("weights")
+        if self.counts.small:
+            return replace(self.counts, table=table.select("term", weights)).join(tokens)
+        is_common = self._is_common()
+        common = materialize(table.where(is_common).select("term", weights))
+        rare = replace(self.counts, table=table.where(~is_common).select("term", weights))
+        # Stored, since the salted join reads its rows twice.
+        others = materialize(tokens.join(F.broadcast(common.select("term")), "term", "left_anti"))
+        in_place = tokens.join(F.broadcast(common), "term", "left")
+        return in_place.unionByName(rare.join(others, "inner"))
+
     def score_arrays(self, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`(keys, n_known, scores)`; a document without known tokens scores the log priors."""
-        weights = self.counts.table.select("term", self._log_likelihoods().alias("weights"))
         tokens = documents.select(*keys, F.explode_outer("tokens").alias("term"))
         evidence = sum_by_position("weights", len(self.classes))
         summed = (
-            replace(self.counts, table=weights)
-            .join(tokens)
+            self._weighted(tokens)
             .groupBy(*keys)
             .agg(F.count("weights").alias("n_known"), evidence.alias("scores"))
         )

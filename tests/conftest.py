@@ -70,6 +70,14 @@ def nothing_fits_broadcast(spark):
             yield
 
 
+@pytest.fixture
+def little_fits_broadcast(spark):
+    """Leaves room for some dozens of short rows."""
+    with _setting(spark, BROADCAST_LIMIT_SETTING, "4000"):
+        with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            yield
+
+
 @pytest.fixture
 def tiny_file_blocks(spark):
     """Cuts even short files into blocks, most of which start in the middle of a record."""

@@ -15,6 +15,7 @@ from termloom.sources.tables import read_table
 from tests.support import tables
 from tests.support.compare import assert_matches_sql, assert_rows, read_rows, rows_of
 from tests.support.faults import stop_at_commit
+from tests.support.shuffles import shuffled_rows
 
 # The worked sentiment example of Jurafsky and Martin, Speech and Language Processing.
 TEXTBOOK = [
@@ -75,6 +76,40 @@ def test_hundreds_of_classes(spark):
     assert_rows(predictions.drop("log_score"), [(label, label) for label in range(400)])
 
 
+def uneven_corpus(spark):
+    """Made-up texts of two very common words, a very common long one and a rare one each."""
+    texts = [f"{'the of ' * (50 + i % 3)} {'x' * 65} rare{i}" for i in range(200)]
+    return documents(spark, [(text, i % 3) for i, text in enumerate(texts)])
+
+
+def test_a_large_model_shuffles_only_the_rarer_tokens(spark, little_fits_broadcast):
+    corpus = uneven_corpus(spark)
+    model = NaiveBayesModel.train(corpus)
+    assert not model.counts.small
+    assert shuffled_rows(spark, lambda: model.predict(corpus, ["id"]).collect()) < 2000
+
+
+def test_a_large_model_scores_odd_documents_as_a_small_one_does(spark, request):
+    rows = [
+        (1, ["the", "rare7", "unseen", None, "rare7", "x" * 65]),
+        (2, ["rare1"]),
+        (2, ["of", "rare2"]),
+        (None, ["the"]),
+        (None, ["rare3"]),
+        (3, ["unseen"]),
+        (4, []),
+        (5, None),
+    ]
+    odd = spark.createDataFrame(rows, "id int, tokens array<string>")
+    small = rows_of(NaiveBayesModel.train(uneven_corpus(spark)).score(odd, ["id"]))
+    request.getfixturevalue("little_fits_broadcast")
+    assert_rows(NaiveBayesModel.train(uneven_corpus(spark)).score(odd, ["id"]), small)
+
+
+def test_paper_years_hold_when_nothing_is_broadcast(spark, data_dir, nothing_fits_broadcast):
+    assert_matches_sql(bayes.nb_paper_year(spark, data_dir), bayes_sql.PAPER_YEARS, data_dir)
+
+
 def test_held_out_languages_are_recognised(spark, sample_dir):
     rows = bayes.nb_language_holdout(spark, sample_dir).collect()
     assert np.mean([row.lang == row.predicted for row in rows]) > 0.95
