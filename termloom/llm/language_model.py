maxent_scores: train on the stored tokens without shuffling them

Symptom: Every gradient step shuffled its whole minibatch of encoded tokens only to set the number of training tasks.
Evidence: On 0.51 GB of documents, 2,907 MB were shuffled, 540 MB of them in these six repartitions.
Fix: Merge the minibatch's files into the same number of tasks, shared between common and rare tokens by their counts, and shuffle only when there are too few files.
Effect: at 0.6 GB of input CPU 966 -> 1080 s, shuffle 3.86 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.51 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 6141 -> 5998 s, shuffle 16.13 -> 10.19 GB, spill 0.00 -> 0.00 GB, read 23.95 -> 23.95 GB, longest task 41 -> 54 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 0.6 GB of input CPU 605 -> 496 s, shuffle 1.21 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -179,6 +179,13 @@ def _block_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": total["block"], "step": [step.tobytes()]})
 
 
+def _in_tasks(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Stored rows in so many tasks. They are shuffled only if they lie in too few files."""
+    n_tasks = max(n_tasks, 1)
+    in_place = rows.rdd.getNumPartitions() >= n_tasks
+    return rows.coalesce(n_tasks) if in_place else rows.repartition(n_tasks)
+
+
 def _take_step(model: MaxEnt, tokens: DataFrame, common: Broadcast, n_tasks: int) -> None:
     """Change the weights by the feature counts of `tokens`, which are summed in a tree."""
     shared, weights = tokens.sparkSession.sparkContext.broadcast(model), model.weights.reshape(-1)
@@ -199,7 +206,7 @@ def _take_step(model: MaxEnt, tokens: DataFrame, common: Broadcast, n_tasks: int
         n_parts = -(-n_copies * len(blocks) // _REDUCER_BLOCKS)
         return parts.repartition(max(n_parts, min(len(blocks), _STEP_PARTS)), *keys)
 
-    parts = tokens.repartition(n_tasks).mapInArrow(gather, schema)
+    parts = tokens.coalesce(n_tasks).mapInArrow(gather, schema)
     while (n_groups := -(-n_tasks // _FAN_IN)) > 1:
         grouped = parts.withColumn("group", F.spark_partition_id() % n_groups)
         parts = dealt(grouped, n_tasks, "block", "group").mapInArrow(_add_blocks, schema)
@@ -349,12 +356,18 @@ class LanguageModel:
 
     def _train(self, encoded: _Encoded, updates: int) -> None:
         """Take a gradient step on each of `updates` minibatches."""
-        tokens = encoded.texts.unionByName(encoded.rare, allowMissingColumns=True)
-        cores, share = tokens.sparkSession.sparkContext.defaultParallelism, self.n_tokens // updates
+        cores = encoded.texts.sparkSession.sparkContext.defaultParallelism
+        share = self.n_tokens // updates
         n_tasks = max(min(cores, share // _LEAST_TASK_TOKENS), share // _MOST_TASK_TOKENS + 1)
+        # Common and rare tokens lie in different files, so each kind gets its share of the tasks.
+        n_rare = self.n_tokens - int(self.common.value.counts.sum())
+        rare_tasks = round(n_tasks * n_rare / max(self.n_tokens, 1))
         for number in range(updates):
-            some = tokens.where(F.col("minibatch") == number).select("codes", "symbol", *_HISTORY)
-            _take_step(self.maxent, some, self.common, n_tasks)
+            is_due = F.col("minibatch") == number
+            texts = _in_tasks(encoded.texts.where(is_due).select("codes"), n_tasks - rare_tasks)
+            rare = _in_tasks(encoded.rare.where(is_due).select("symbol", *_HISTORY), rare_tasks)
+            tokens = texts.unionByName(rare, allowMissingColumns=True)
+            _take_step(self.maxent, tokens, self.common, n_tasks)
 
     def _scores(self, encoded: _Encoded) -> DataFrame:
         maxent = encoded.texts.sparkSession.sparkContext.broadcast(self.maxent)

@@ -15,6 +15,7 @@ from termloom.llm import language_model, queries
 from termloom.llm.language_model import LanguageModel
 from termloom.llm.maxent import END, MaxEnt, history_of
 from tests.llm.corpus import frame, in_order, prose, read_rows, words
+from tests.support.shuffles import shuffled_rows
 
 N_SYMBOLS = 1024
 
@@ -104,6 +105,27 @@ def test_skip_features_are_learned_however_the_work_is_split(spark, monkeypatch)
     assert scores() == pytest.approx(plain, abs=1e-3)
 
 
+def test_training_reads_the_stored_texts_without_shuffling_them(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_MOST_TASK_TOKENS", 40_000)
+    texts = spark.range(20_000, numPartitions=4).selectExpr("id AS doc_id", "'a b c' AS text")
+    assert shuffled_rows(spark, lambda: LanguageModel.fit(texts, updates=1, hash_bits=6)) < 1000
+
+
+def test_odd_rows_score_the_same_from_one_file_or_several(spark, monkeypatch):
+    odd = [(None, "a b"), (1, None), (2, ""), (2, "a rare"), (3, "b " + "x" * 65)] * 2
+    rows = frame(spark, [*odd, *((i, prose(i, 30, 200)) for i in range(4, 40))])
+
+    def scores(training):
+        model = LanguageModel.fit(training, updates=2, hash_bits=8)
+        return np.array([row[1:] for row in in_order(model.score(rows).collect())])
+
+    in_one_task = scores(rows)
+    monkeypatch.setattr(language_model, "_COMMON_WORDS", 40)
+    monkeypatch.setattr(language_model, "_MOST_TASK_TOKENS", 150)
+    for n_files in (1, 8):
+        assert scores(rows.repartition(n_files)) == pytest.approx(in_one_task, abs=1e-3)
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     model = LanguageModel.fit(frame(spark, []), updates=1)
     (row,) = model.score(frame(spark, [(1, "a b")])).collect()
